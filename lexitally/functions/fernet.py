@@ -10,9 +10,12 @@ A key is the padded URL-safe base64 of a 16-byte signing key followed by a 16-by
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import ColumnOrName, trim_whitespace
+from lexitally.functions.text import ColumnOrName, spell_out, trim_whitespace
 
-KEY_PATTERN = "[A-Za-z0-9_-]{43}="
+_BASE64_CHARACTER = f"[{spell_out('A-Za-z0-9')}_-]"
+KEY_PATTERN = f"{_BASE64_CHARACTER}{{43}}="
+# Before padding, only these characters have all their spare bits at zero.
+_EXACT_BASE64 = rf"\A{_BASE64_CHARACTER}*(?:[AQgw]==|[AEIMQUYcgkosw048]=)?\z"
 
 _VERSION = b"\x80"
 _TIME_BYTES = 8
@@ -71,7 +74,7 @@ def token_bytes(token: ColumnOrName) -> Column:
     altered spelling of a token is accepted.
     """
     text = trim_whitespace(token)
-    well_formed = (F.length(text) % 4 == 0) & text.rlike(r"\A[A-Za-z0-9_-]*(?:[AQgw]==|[AEIMQUYcgkosw048]=)?\z")
+    well_formed = (F.length(text) % 4 == 0) & text.rlike(_EXACT_BASE64)
     return F.when(well_formed, _from_base64(text))
 
 

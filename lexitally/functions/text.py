@@ -11,10 +11,26 @@ ColumnOrName = Column | str
 
 DEFAULT_CHARSET = "a-z0-9"
 UNICODE_CHARSET = r"\p{L}\p{N}"
+NON_WHITESPACE = r"\S"
 ASCII_WHITESPACE = " \t\n\v\f\r"
 
-# Character sets spelled like this cannot hold white space, so they need no second test per character.
-_LETTERS_AND_DIGITS = re.compile(r"(?:[A-Za-z0-9](?:-[A-Za-z0-9])?|\\p\{[LN]\})+")
+_RANGE = re.compile(r"[a-z]-[a-z]|[A-Z]-[A-Z]|[0-9]-[0-9]")
+# A character set made only of these holds no white space and means the same wherever it stands in a class.
+_PLAIN_CHARSET = re.compile(rf"(?:{_RANGE.pattern}|\\p\{{[LNM]\}}|[^\s\\\[\]^&-])+")
+
+
+def spell_out(charset: str) -> str:
+    """List the ASCII letter and digit ranges of a plain character set one character at a time.
+
+    Java looks listed characters up in a table but tests ranges one after another, which can be many
+    times slower. A backward range is left as it is, to be rejected.
+    """
+
+    def characters(found: re.Match) -> str:
+        first, _, last = found[0]
+        return "".join(map(chr, range(ord(first), ord(last) + 1))) or found[0]
+
+    return _RANGE.sub(characters, charset)
 
 
 @dataclass(frozen=True)
@@ -65,19 +81,23 @@ class Tokenizer:
 
     @property
     def allowed_class(self) -> str:
-        """A pattern for one allowed character."""
-        return f"[{self.charset}]" if self.charset else r"[^\s\S]"
+        """A pattern for one character of a word."""
+        if _PLAIN_CHARSET.fullmatch(self.charset):
+            return f"[{spell_out(self.charset)}]"
+        if self.charset == NON_WHITESPACE:
+            return NON_WHITESPACE
+        return f"[[{self.charset}]&&{NON_WHITESPACE}]" if self.charset else r"[^\s\S]"
 
     @property
     def disallowed_class(self) -> str:
         """A pattern for one character that is neither allowed nor a space."""
-        return f"[^ {self.allowed_class}]"
+        if not self.charset or _PLAIN_CHARSET.fullmatch(self.charset):
+            return f"[^ {spell_out(self.charset)}]"
+        return f"[^ [{self.charset}]]"
 
     @property
     def _word_pattern(self) -> str:
-        if _LETTERS_AND_DIGITS.fullmatch(self.charset):
-            return f"{self.allowed_class}+"
-        return rf"[{self.allowed_class}&&\S]+"
+        return f"{self.allowed_class}+"
 
     @property
     def _disallowed_pattern(self) -> str:
@@ -88,7 +108,7 @@ DEFAULT_TOKENIZER = Tokenizer()
 
 # Keeps everything between ASCII white space exactly as written. No word of any other tokenizer
 # spans two of these tokens, so counts of raw tokens can be re-tokenized in place of the text.
-RAW_TOKENIZER = Tokenizer(lowercase=False, charset=r"\S")
+RAW_TOKENIZER = Tokenizer(lowercase=False, charset=NON_WHITESPACE)
 
 
 def split_whitespace(text: ColumnOrName) -> Column:

@@ -41,10 +41,13 @@ def cluster_files(counts: DataFrame, *, n_clusters: int = 6, n_features: int = 5
     roots = F.transform("entries.count", lambda count: F.sqrt(count / F.col("feature_words")))
     vector = sparse_vector(n_features, F.col("entries.index"), roots)
     files = materialize(feature_counts(counts, features).select("file_id", "feature_words", vector.alias("features")))
-    if files.isEmpty():
+    k = files.select(F.xxhash64("features")).distinct().limit(n_clusters).count()
+    if k < 2:
         return files.select("file_id", "feature_words", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster").fit(files)
-    return settle_clusters(model.transform(files), n_clusters).select("file_id", "feature_words", "cluster", "distance")
+    # MLlib fails if its seeding finds fewer than k points, and among many copies a step may find just one.
+    kmeans = KMeans(k=k, initSteps=k, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+    settled = settle_clusters(kmeans.fit(files).transform(files), k)
+    return settled.select("file_id", "feature_words", "cluster", "distance")
 
 
 def settle_clusters(assigned: DataFrame, n_clusters: int) -> DataFrame:

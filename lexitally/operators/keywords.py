@@ -5,28 +5,27 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counting import grand_total, report_order
 from lexitally.operators.ordering import top_rows_per_group
-from lexitally.operators.skew import SALT, group_sums, lookup_join, salted, with_group_sums
+from lexitally.operators.skew import SALT, attach, group_sums, lookup_join, salted, with_group_sums
 
 _SCORE_DECIMALS = 9
 
 
 def top_content_words(counts: DataFrame, by: str, stop_words: DataFrame, limit: int = 20) -> DataFrame:
     """Each group's most frequent words outside a stop list, with their ``share`` of all its words."""
-    content = lookup_join(counts, stop_words, ["word"], [by], "anti")
+    # An anti join would be pushed below the counting, which the totals could then not share.
+    marked = lookup_join(counts, stop_words.withColumn("stop", F.lit(True)), ["word"], [by], "left")
+    content = marked.where(F.col("stop").isNull())
     totals = counts.groupBy(by).agg(F.sum("count").alias("total"))
-    return (
-        top_rows_per_group(content, [by], report_order(), limit)
-        .join(totals, by, "left")
-        .select(by, "position", "word", "count", (F.col("count") / F.col("total")).alias("share"))
-    )
+    leading = attach(top_rows_per_group(content, [by], report_order(), limit), totals, [by])
+    return leading.select(by, "position", "word", "count", (F.col("count") / F.col("total")).alias("share"))
 
 
 def overused_words(counts: DataFrame, by: str, limit: int = 20) -> DataFrame:
     """The words that each group uses more than the others do, by log-likelihood ``score``."""
     rows = salted(counts, [by, "word"])
+    with_word_total = attach(rows, group_sums(rows, ["word"], word_total=F.col("count")), ["word", SALT])
     compared = (
-        rows.join(group_sums(rows, ["word"], word_total=F.col("count")), ["word", SALT], "left")
-        .join(group_sums(rows, [by], size=F.col("count")), [by, SALT], "left")
+        attach(with_word_total, group_sums(rows, [by], size=F.col("count")), [by, SALT])
         .withColumn("other_count", F.col("word_total") - F.col("count"))
         .withColumn("other_size", grand_total(counts) - F.col("size"))
     )

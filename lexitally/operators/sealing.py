@@ -79,7 +79,7 @@ def encrypt_totals(totals: DataFrame, keys: DataFrame) -> DataFrame:
         F.when(key.isNull(), "no_key").otherwise("ok").alias("status"),
         "token",
         F.length("token").alias("token_length"),
-        parse_total(F.col("content")).alias("decrypted"),
+        F.col("content").cast("string").try_cast("long").alias("decrypted"),
     )
 
 

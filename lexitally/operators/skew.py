@@ -59,16 +59,27 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a summary of the same rows, with null keys equal to each other.
+
+    A plain join would add not-null filters on one side only. The two sides would then no longer
+    share their shuffle, and the text behind them would be scanned twice.
+    """
+    twins = {key: f"_summary_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(summary.withColumnsRenamed(twins), same_key, "left").drop(*twins.values())
+
+
 def group_sums(salted_rows: DataFrame, keys: Sequence[str], **addends: Column) -> DataFrame:
-    """The sums of whole groups, once per group and salt, ready to be joined back on both."""
+    """The sums of whole groups, once per group and salt, ready to be attached on both."""
     slices = salted_rows.groupBy(*keys, SALT).agg(*[F.sum(value).alias(name) for name, value in addends.items()])
     return slices.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in addends})
 
 
 def with_group_sums(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **addends: Column) -> DataFrame:
-    """``sum(...) OVER (PARTITION BY keys)`` for non-null keys, without a whole group in one task."""
+    """``sum(...) OVER (PARTITION BY keys)`` without a whole group in one task."""
     rows = salted(rows, spread_by)
-    return rows.join(group_sums(rows, keys, **addends), [*keys, SALT], "left").drop(SALT)
+    return attach(rows, group_sums(rows, keys, **addends), [*keys, SALT]).drop(SALT)
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -19,7 +19,7 @@ def learn_topics(
     n_topics: int = 8,
     vocabulary_size: int = 4_000,
     n_leading_words: int = 10,
-    iterations: int = 16,
+    iterations: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """One row per file and topic: the topic's ``weight`` in the file and its ``leading_words``.
@@ -40,8 +40,10 @@ def learn_topics(
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bags = feature_counts(counts, vocabulary).repartition(partitions, "file_id")
     bags = materialize(bags.select("file_id", bag.alias("features")))
+    # Every pass sees every file, and the prior starts flat; small batches or a sparse start tend to fuse topics.
+    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])
     with cached(bags):
-        model = LDA(k=n_topics, seed=seed, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0).fit(bags)
+        model = lda.setSeed(seed).fit(bags)
 
     terms = model.describeTopics(n_leading_words).select("topic", F.posexplode("termIndices").alias("place", "index"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]

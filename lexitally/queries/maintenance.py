@@ -8,6 +8,7 @@ from lexitally.operators.counting import count_words
 from lexitally.plans import count_maintenance
 from lexitally.plans.quarantine import load_count_lines
 from lexitally.queries import sql_parts as sql
+from lexitally.sources.stored_tables import open_word_counts
 from lexitally.sources.tables import read_corpus, read_table
 from lexitally.workspace import materialize, work_folder
 
@@ -20,7 +21,7 @@ def incremental_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_corpus(spark, data_dir)
     newest_day = read_table(spark, data_dir, "corpus_lines").agg(utc_day(F.max("landed_at"))).first()[0]
     is_new = F.col("landed_at") >= utc_midnight(F.lit(newest_day).cast("date"))
-    table = count_maintenance.open_word_counts(spark, work_folder(spark, "word-counts"))
+    table = open_word_counts(spark, work_folder(spark, "word-counts"), max_deltas=0)
     table.upsert(count_words(lines.where(~is_new)), f"before-{newest_day}")
     increment = materialize(count_words(lines.where(is_new)))
     table.upsert(increment, f"day-{newest_day}")
@@ -38,7 +39,7 @@ FROM (SELECT word, count(*) AS count,
 def replaced_file_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored counts of all first versions change when corrected for the files uploaded again."""
     files, lines = read_table(spark, data_dir, "corpus_files"), read_corpus(spark, data_dir)
-    table = count_maintenance.open_word_counts(spark, work_folder(spark, "word-counts"))
+    table = open_word_counts(spark, work_folder(spark, "word-counts"), max_deltas=0)
     count_maintenance.store_first_versions(table, files, lines)
     before = table.read()
     count_maintenance.correct_replaced_files(table, files, lines, "replacements")

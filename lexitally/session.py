@@ -14,4 +14,5 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName("lexitally").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("lexitally").config(map=chosen).getOrCreate()

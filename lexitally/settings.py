@@ -45,8 +45,13 @@ class ReportSettings:
         """The published file."""
         return f"{self.output_dir}/{self.filename}"
 
+    @property
+    def stored_key_path(self) -> str:
+        """The key file."""
+        return self.key_path or f"{self.output_dir}/{KEY_FILE_NAME}"
+
     def resolve_key(self, spark: SparkSession) -> ReportKey | None:
         """A key whenever encryption is on. With encryption off none is read or created."""
         if not self.encrypt:
             return None
-        return self.key or ReportKey.load_or_create(spark, self.key_path or f"{self.output_dir}/{KEY_FILE_NAME}")
+        return self.key or ReportKey.load_or_create(spark, self.stored_key_path)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.count_lines import CSV_OPTIONS, format_row, parse_total
-from lexitally.functions.names import from_partition_value, to_partition_value
+from lexitally.functions.names import to_partition_value
 from lexitally.operators.counting import parse_count_lines, sort_counts
 from lexitally.operators.ordering import with_running_sums
 from lexitally.sources.filesystem import PART_FILE_PATTERN, escape_glob
-from lexitally.sources.text import with_place_in_file
+from lexitally.sources.text import read_partitioned_text, with_place_in_file
 
 
 def write_counts_tsv(counts: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
@@ -20,7 +20,7 @@ def write_counts_tsv(counts: DataFrame, folder: str, by: Sequence[str] = ()) ->
 
 def read_counts_tsv(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """The well-formed rows of the count files in a folder. A word may come more than once."""
-    return parse_count_lines(_read_lines(spark, folder, by), by)
+    return parse_count_lines(read_partitioned_text(spark, folder, by), by)
 
 
 def write_totals(totals: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
@@ -30,7 +30,7 @@ def write_totals(totals: DataFrame, folder: str, by: Sequence[str] = ()) -> None
 
 def read_totals(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """What ``write_totals`` stored."""
-    return _read_lines(spark, folder, by).select(*by, parse_total(F.col("value")).alias("total_words"))
+    return read_partitioned_text(spark, folder, by).select(*by, parse_total(F.col("value")).alias("total_words"))
 
 
 def write_counts_csv(counts: DataFrame, folder: str) -> None:
@@ -51,8 +51,3 @@ def read_counts_csv(spark: SparkSession, folder: str) -> DataFrame:
 def _write_lines(rows: DataFrame, line: Column, folder: str, by: Sequence[str]) -> None:
     lines = rows.select(*[to_partition_value(F.col(name)).alias(name) for name in by], line.alias("value"))
     lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).text(folder)
-
-
-def _read_lines(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFrame:
-    lines = spark.read.schema(", ".join(f"{name} STRING" for name in ("value", *by))).text(escape_glob(folder))
-    return lines.select(*[from_partition_value(F.col(name)).alias(name) for name in by], "value")

@@ -172,11 +172,24 @@ class FileStore:
         return system.listStatus(target, self._hadoop.fs.GlobFilter(pattern)) if system.exists(target) else []
 
     def _rename(self, source: JavaObject, path: str, replace: bool) -> None:
-        target = self._resolve(path)[1]
+        """One atomic step on HDFS and on local disks. Object stores have no such step."""
+        system, target = self._resolve(path)
+        if system.isDirectory(target):
+            raise IsADirectoryError(f"{path} is a folder")
+        if replace and self._is_plain_local_file(system, target):
+            if not system.rename(source, target):
+                raise OSError(f"cannot replace {path}")
+            return
         modes = self._hadoop.fs.Options.Rename
         context = self._hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf)
         context.rename(source, target, self._java_array(modes, [modes.OVERWRITE if replace else modes.NONE]))
 
+    def _is_plain_local_file(self, system: JavaObject, target: JavaObject) -> bool:
+        """A checksum that another tool left beside a local file has to be replaced along with it."""
+        if system.getUri().getScheme() != "file":
+            return False
+        return not self.exists(f"{target.getParent().toString()}/.{target.getName()}.crc")
+
     @staticmethod
     def _can_concat(system: JavaObject, part: JavaObject) -> bool:
         return system.hasPathCapability(part, _CONCAT_CAPABILITY) and not system.getFileStatus(part).isEncrypted()

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import from_partition_value, is_visible, to_partition_value
+from lexitally.functions.names import is_visible, to_partition_value
 from lexitally.operators.uploads import NAME, latest_uploads, lines_of
-from lexitally.sources.filesystem import FileStore, escape_glob
-from lexitally.sources.text import with_place_in_file, write_text_file
+from lexitally.sources.filesystem import FileStore
+from lexitally.sources.text import read_partitioned_text, with_place_in_file, write_text_file
 from lexitally.workspace import materialize
 
 
@@ -58,13 +58,8 @@ def read_landed(spark: SparkSession, zone: str, *, visible_only: bool = False) -
 
     ``visible_only`` skips hidden files, unfinished copies and subfolders without opening them.
     """
-    scan = spark.read.schema("value STRING, input_dir STRING, file_name STRING").text(escape_glob(zone))
-    lines = scan.select(
-        *[from_partition_value(F.col(name)).alias(name) for name in NAME],
-        "value",
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_size").alias("part_bytes"),
-    )
+    part = [F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_size").alias("part_bytes")]
+    lines = read_partitioned_text(spark, zone, NAME, *part)
     return lines.where(is_visible(F.col("file_name"))) if visible_only else lines
 
 

@@ -1,11 +1,13 @@
 """Parquet tables that take each change once and stay readable while they change.
 
-Every change is written to a new folder. A small pointer file names the folders that make up the
-table, and replacing it is what commits the change. A table has one writer at a time.
+Every change goes to a new numbered folder and is committed by the manifest that is written into it
+last. The newest manifest names the folders that make up the table. Nothing is ever overwritten, so
+this is as safe on an object store as on HDFS. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,16 @@ from lexitally.sources.filesystem import FileStore, escape_glob
 
 Combine = Callable[[DataFrame], DataFrame]
 
+WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
+_MANIFEST_NAME = "_manifest.json"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    change_id: str | None = None
+    folders: list[str] = field(default_factory=list)
+
 
 class StoredTable:
     """A table whose content is replaced as a whole."""
@@ -25,7 +37,6 @@ class StoredTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._store = FileStore(spark)
-        self._pointer_path = f"{path}/_current.json"
         self._superseded: list[str] = []
 
     @property
@@ -35,28 +46,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of now; empty before the first change."""
-        return self._scan(self._pointer()["folders"])
+        return self._scan(self._current().folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content."""
-        self._commit(rows, kept=[])
+        self._commit(self._current(), rows, kept=[])
 
-    def _commit(self, rows: DataFrame, kept: list[str], **notes: str) -> None:
-        previous = self._pointer()
-        folder = self._store.new_folder(self.path, "data")
+    def _commit(self, previous: _Manifest, rows: DataFrame, kept: list[str], change_id: str | None = None) -> None:
+        version = previous.version + 1
+        folder = self._store.new_folder(self.path, f"v{version:012d}")
         rows.to(self._schema).write.mode("append").parquet(folder)
-        pointer = {**previous, **notes, "folders": [*kept, folder.rpartition("/")[2]]}
-        self._store.write_small_file(self._pointer_path, json.dumps(pointer))
+        manifest = _Manifest(version, change_id, [*kept, folder.rpartition("/")[2]])
+        self._store.write_small_file(f"{folder}/{_MANIFEST_NAME}", json.dumps(asdict(manifest)))
         if not kept:
             # Readers may still be on the version just replaced, so only the one before it is let go.
             for name in self._superseded:
                 self._store.discard(f"{self.path}/{name}")
-            self._superseded = previous["folders"]
+            self._superseded = previous.folders
 
-    def _pointer(self) -> dict:
-        if not self._store.exists(self._pointer_path):
-            return {"folders": []}
-        return json.loads(self._store.read_small_file(self._pointer_path))
+    def _current(self) -> _Manifest:
+        for name in sorted(self._store.folder_names(self.path, "v*"), reverse=True):
+            path = f"{self.path}/{name}/{_MANIFEST_NAME}"
+            if self._store.exists(path):
+                return _Manifest(**json.loads(self._store.read_small_file(path)))
+        return _Manifest()
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[escape_glob(f"{self.path}/{name}") for name in folders])
@@ -65,9 +78,9 @@ class StoredTable:
 class CountTable(StoredTable):
     """A table of mergeable aggregates, with one row per key.
 
-    ``combine`` reduces rows to one per key. A merge normally writes only the keys it touches, and
-    readers get them combined with the stored values. Once ``max_deltas`` such merges have piled up,
-    the next one rewrites the table; with 0 every merge does.
+    ``combine`` reduces rows to one per key. An upsert normally writes only the keys it touches, and
+    readers get them combined with the stored values. Once ``max_deltas`` such upserts have piled up,
+    the next one rewrites the table; with 0 every upsert does.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine, *, max_deltas: int = 8):
@@ -77,31 +90,40 @@ class CountTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The table as of now, one row per key."""
-        folders = self._pointer()["folders"]
+        folders = self._current().folders
         return self._combine(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def upsert(self, changes: DataFrame, change_id: str) -> bool:
-        """Insert new keys and update known ones, unless the change was applied before. Returns whether it ran.
-
-        The pointer names the last change. Before it moves on, that name is filed as a receipt.
-        """
-        pointer = self._pointer()
-        folders, last_change = pointer["folders"], pointer.get("last_change")
-        if change_id == last_change or self._store.exists(self._receipt_path(change_id)):
+        """Insert new keys and update known ones, unless the change was applied before. Returns whether it ran."""
+        current = self._current()
+        if change_id == current.change_id or self._store.exists(self._receipt(change_id)):
             return False
-        if last_change is not None:
-            self._store.ensure_folder(self._receipt_path(last_change))
         touched = self._combine(changes)
-        if len(folders) > self._max_deltas:
-            self._commit(self._combine(touched.unionByName(self._scan(folders))), kept=[], last_change=change_id)
+        if len(current.folders) > self._max_deltas:
+            self._commit(current, self._combine(touched.unionByName(self._scan(current.folders))), [], change_id)
         else:
-            self._commit(touched, kept=folders, last_change=change_id)
+            self._commit(current, touched, current.folders, change_id)
         return True
 
-    def _receipt_path(self, change_id: str) -> str:
+    def _commit(self, previous: _Manifest, rows: DataFrame, kept: list[str], change_id: str | None = None) -> None:
+        """A manifest names only its own change, so that gets a receipt before a newer manifest hides it."""
+        if previous.change_id is not None:
+            self._store.ensure_folder(self._receipt(previous.change_id))
+        super()._commit(previous, rows, kept, change_id)
+
+    def _receipt(self, change_id: str) -> str:
         return f"{self.path}/_applied/change-{quote(change_id, safe='')}"
 
 
 def combine_by(keys: Sequence[str], **measures: Callable[[Column], Column]) -> Combine:
     """A ``combine`` that groups by the keys and reduces each named column with its aggregate."""
     return lambda rows: rows.groupBy(*keys).agg(*[reduce(F.col(name)).alias(name) for name, reduce in measures.items()])
+
+
+def open_word_counts(spark: SparkSession, path: str, *, max_deltas: int = 8) -> CountTable:
+    """A stored table of ``word`` and ``count``. A word whose count falls to zero is deleted."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
+
+    return CountTable(spark, path, WORD_COUNT_SCHEMA, combine, max_deltas=max_deltas)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import percent_decode
+from lexitally.functions.names import from_partition_value, percent_decode
 from lexitally.functions.text import DEFAULT_TOKENIZER, ColumnOrName, Tokenizer
 from lexitally.operators.ordering import with_running_sums
 from lexitally.sources.filesystem import FileStore, escape_glob
@@ -32,6 +32,17 @@ def read_text_folder(spark: SparkSession, folder: str, *, missing_ok: bool = Fal
     return spark.read.text([escape_glob(path) for path in paths], pathGlobFilter="[!_.]*")
 
 
+def read_partitioned_text(spark: SparkSession, folder: str, by: Sequence[str], *extra: Column) -> DataFrame:
+    """The lines below a folder that is partitioned by names, which were spelled by ``to_partition_value``.
+
+    ``extra`` may select file metadata. A folder without partitions is an empty table.
+    """
+    if by and not FileStore(spark).count_entries(folder, f"{by[0]}=*"):
+        return spark.read.text([]).select(*[F.lit("").alias(name) for name in by], "value", *extra)
+    scan = spark.read.schema(", ".join(f"{name} STRING" for name in ("value", *by))).text(escape_glob(folder))
+    return scan.select(*[from_partition_value(F.col(name)).alias(name) for name in by], "value", *extra)
+
+
 def watch_text_folder(spark: SparkSession, folder: str, *, files_per_batch: int | None = 1) -> DataFrame:
     """The same lines as a stream: each file is read once, oldest first, however old it is.
 

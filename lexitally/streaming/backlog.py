@@ -16,9 +16,8 @@ from lexitally.functions.dates import utc_week
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.operators.counting import count_words, first_in_report_order, total_words
 from lexitally.sources.filesystem import FileStore, escape_glob
-from lexitally.sources.stored_tables import CountTable, combine_by
+from lexitally.sources.stored_tables import open_word_counts
 from lexitally.sources.text import arrival_options
-from lexitally.streaming.counts import WORD_COUNT_SCHEMA
 from lexitally.streaming.jobs import StreamJob
 from lexitally.workspace import cached
 
@@ -57,7 +56,7 @@ def running_totals_stream(
     Each row has its batch's own partition, so a replayed batch writes its row again and adds none.
     """
     store = FileStore(spark)
-    counts = CountTable(spark, f"{path}/counts", WORD_COUNT_SCHEMA, combine_by(["word"], count=F.sum))
+    counts = open_word_counts(spark, f"{path}/counts")
     history, manifests = f"{path}/history", f"{backlog}/{_MANIFESTS}"
     store.ensure_folder(history)
     store.ensure_folder(manifests)

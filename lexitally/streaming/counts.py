@@ -14,11 +14,9 @@ from lexitally.functions.numbers import WIDE_INTEGER, narrow_to_bigint
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.operators.counting import clean_words, count_words, parse_count_lines, tokenize
 from lexitally.operators.uploads import first_uploads, lines_of
-from lexitally.sources.stored_tables import CountTable, StoredTable, combine_by
+from lexitally.sources.stored_tables import WORD_COUNT_SCHEMA, CountTable, StoredTable, combine_by, open_word_counts
 from lexitally.streaming.jobs import StreamJob, snapshot_into, upsert_into
 
-WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
-
 
 def word_count_stream(
     lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER, *, text: str = "value"
@@ -52,7 +50,7 @@ def first_version_stream(
     lines: DataFrame, files: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER
 ) -> StreamJob:
     """Keep counts over the first upload of each visible name in ``files``; other lines are passed over."""
-    table = CountTable(lines.sparkSession, path, WORD_COUNT_SCHEMA, combine_by(["word"], count=F.sum))
+    table = open_word_counts(lines.sparkSession, path)
     counted = first_uploads(files.where(is_visible(F.col("file_name")))).select("file_id")
     return upsert_into(
         table,

@@ -1,5 +1,6 @@
 """Running a stream once or continuously, and feeding a stored table from it."""
 
+import signal
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from lexitally.sources.stored_tables import CountTable, StoredTable
 from lexitally.sources.text import arrival_options
 
 POLL_INTERVAL = "2 seconds"
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 # For state as large as a vocabulary: keep it off the heap, and upload only each batch's changes.
 _LARGE_STATE_SETTINGS = {
@@ -54,6 +56,18 @@ class StreamJob:
         finally:
             query.stop()
 
+    def run_until_signalled(self, interval: str = POLL_INTERVAL) -> None:
+        """Keep watching until the process gets SIGINT or SIGTERM. A batch cut short is redone at the next start."""
+        received = []
+        handlers = {number: signal.signal(number, lambda got, _frame: received.append(got)) for number in _STOP_SIGNALS}
+        try:
+            with self.running(interval) as query:
+                while not received and not query.awaitTermination(1):
+                    pass
+        finally:
+            for number, handler in handlers.items():
+                signal.signal(number, handler)
+
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         """A query copies the session's settings as it starts. Those that the user has set are kept."""
         wanted = _LARGE_STATE_SETTINGS if self.large_state else {}

@@ -126,7 +126,7 @@ def _job(options: argparse.Namespace) -> tuple[SparkSession, ReportSettings]:
 
 def _summarize(report: Report) -> None:
     if report.exists():
-        print(f"{report.path}: {report.total().first().total_words} words")
+        print(f"{report.path}: {report.total()} words")
     else:
         print(f"{report.path}: nothing published yet")
 

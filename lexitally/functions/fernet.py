@@ -106,11 +106,12 @@ def _sha256(data: Column) -> Column:
 
 def _padded_key(signing_key: Column, pad: bytes) -> Column:
     """The key, zero-filled to one hash block and XORed with the pad. Spark can XOR only integers."""
-    width = 4
+    width = 8
     mask = int.from_bytes(pad * width, "big")
     pieces = []
     for start in range(1, _BLOCK_BYTES, width):
-        number = F.conv(F.hex(F.substring(signing_key, start, width)), 16, 10).try_cast("long")
+        # A negative base asks for a signed number, which fits BIGINT.
+        number = F.conv(F.hex(F.substring(signing_key, start, width)), 16, -10).try_cast("long")
         pieces.append(F.unhex(F.lpad(F.hex(number.bitwiseXOR(mask)), 2 * width, "0")))
     return F.concat(*pieces, F.lit(pad * (_HASH_BLOCK_BYTES - _BLOCK_BYTES)))
 

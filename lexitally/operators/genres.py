@@ -24,7 +24,7 @@ class GenreModel:
         self._columns = [f"genre_{index}" for index in range(len(classes))]
         if not classes:
             return
-        labelled = lookup_join(counts, labels.select("file_id", "genre"), ["file_id"], ["word"])
+        labelled = lookup_join(counts, labels.select("file_id", "genre"), ["file_id"])
         per_genre = [
             F.sum(F.when(F.col("genre") == genre, F.col("count")).otherwise(0)).alias(name)
             for genre, name in zip(self.genres, self._columns)
@@ -37,9 +37,9 @@ class GenreModel:
         """Add ``predicted_genre`` to ``files``. Unknown words are ignored; ties go by code point."""
         if not self.genres:
             return files.withColumn("predicted_genre", F.lit(None).cast("string"))
-        asked = lookup_join(counts, files.select("file_id"), ["file_id"], ["word"], "semi")
+        asked = lookup_join(counts, files.select("file_id"), ["file_id"], "semi")
         evidence = (
-            lookup_join(asked, self._words, ["word"], ["file_id"])
+            lookup_join(asked, self._words, ["word"])
             .groupBy("file_id")
             .agg(
                 *[

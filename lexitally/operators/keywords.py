@@ -3,31 +3,30 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.operators.counting import grand_total, report_order
+from lexitally.operators.counting import report_order
 from lexitally.operators.ordering import top_rows_per_group
-from lexitally.operators.skew import SALT, attach, group_sums, lookup_join, salted, with_group_sums
+from lexitally.operators.skew import lookup_join, with_group_sums
+from lexitally.workspace import materialize
 
 _SCORE_DECIMALS = 9
 
 
 def top_content_words(counts: DataFrame, by: str, stop_words: DataFrame, limit: int = 20) -> DataFrame:
     """Each group's most frequent words outside a stop list, with their ``share`` of all its words."""
-    # An anti join would be pushed below the counting, which the totals could then not share.
-    marked = lookup_join(counts, stop_words.withColumn("stop", F.lit(True)), ["word"], [by], "left")
-    content = marked.where(F.col("stop").isNull())
-    totals = counts.groupBy(by).agg(F.sum("count").alias("total"))
-    leading = attach(top_rows_per_group(content, [by], report_order(), limit), totals, [by])
-    return leading.select(by, "position", "word", "count", (F.col("count") / F.col("total")).alias("share"))
+    counts = materialize(counts)
+    leading = top_rows_per_group(lookup_join(counts, stop_words, ["word"], "anti"), [by], report_order(), limit)
+    share = F.col("count") / F.col("size")
+    return leading.join(_group_sizes(counts, by), by).select(by, "position", "word", "count", share.alias("share"))
 
 
 def overused_words(counts: DataFrame, by: str, limit: int = 20) -> DataFrame:
     """The words that each group uses more than the others do, by log-likelihood ``score``."""
-    rows = salted(counts, [by, "word"])
-    with_word_total = attach(rows, group_sums(rows, ["word"], word_total=F.col("count")), ["word", SALT])
+    counts = materialize(counts)
+    sizes = materialize(_group_sizes(counts, by))
     compared = (
-        attach(with_word_total, group_sums(rows, [by], size=F.col("count")), [by, SALT])
+        lookup_join(with_group_sums(counts, ["word"], word_total=F.col("count")), sizes, [by])
         .withColumn("other_count", F.col("word_total") - F.col("count"))
-        .withColumn("other_size", grand_total(counts) - F.col("size"))
+        .withColumn("other_size", sizes.agg(F.sum("size")).scalar() - F.col("size"))
     )
     here, size, elsewhere, other_size = F.col("count"), F.col("size"), F.col("other_count"), F.col("other_size")
     rate = (here + elsewhere) / (size + other_size)
@@ -45,12 +44,13 @@ def overused_words(counts: DataFrame, by: str, limit: int = 20) -> DataFrame:
 
 
 def with_file_frequency(counts: DataFrame) -> DataFrame:
-    """Add to counts per file and word ``n_files``, the number of files that hold the word."""
-    return with_group_sums(counts, ["word"], ["file_id"], n_files=F.lit(1))
+    """Add to materialized counts per file and word ``n_files``, the number of files that hold the word."""
+    return with_group_sums(counts, ["word"], n_files=F.lit(1))
 
 
 def characteristic_words(counts: DataFrame, limit: int = 5) -> DataFrame:
     """Each file's words with the highest TF-IDF ``score``. Scores that differ only by float noise tie."""
+    counts = materialize(counts)
     all_files = counts.agg(F.count_distinct("file_id")).scalar()
     scored = with_file_frequency(counts).withColumn("score", F.col("count") * F.log(all_files / F.col("n_files")))
     comparable = F.rint(F.col("score") * 10**_SCORE_DECIMALS)
@@ -71,7 +71,7 @@ def trending_words(counts: DataFrame, limit: int = 20) -> DataFrame:
         weeks = Window.partitionBy(*keys).orderBy(week)
         return F.when(F.lag(week).over(weeks) == F.date_sub(week, 7), F.lag(name).over(weeks))
 
-    sizes = counts.groupBy(week).agg(F.sum("count").alias("size")).withColumn("previous_size", week_before("size"))
+    sizes = _group_sizes(counts, "week_start").withColumn("previous_size", week_before("size"))
     risen = counts.withColumn("previous_count", F.coalesce(week_before("count", "word"), F.lit(0))).withColumn(
         "ratio", (F.col("count") + 1) / (F.col("previous_count") + 1)
     )
@@ -81,3 +81,7 @@ def trending_words(counts: DataFrame, limit: int = 20) -> DataFrame:
         .join(sizes.where(F.col("previous_size").isNotNull()), "week_start")
         .select("week_start", "position", "word", "count", "previous_count", growth.alias("growth"))
     )
+
+
+def _group_sizes(counts: DataFrame, by: str) -> DataFrame:
+    return counts.groupBy(by).agg(F.sum("count").alias("size"))

@@ -1,7 +1,7 @@
 """Positions, running sums, predecessors and top rows of ordered groups of any size.
 
-A plain window sends each group to one task. Here a group is cut into chunks that follow its order.
-Windows run inside the chunks, and only one or two rows per chunk meet to carry values across them.
+A plain window sends each group to one task. Here a group is cut into pieces that follow its order.
+The work is done inside the pieces, and only one or two rows of each meet to carry values across them.
 Group keys must not be null.
 """
 
@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import ColumnOrName
+from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
 LINE_CHUNK_BITS = 16
+# Rows that follow each other in a task have consecutive numbers in this column.
+SERIAL = "serial"
 _CHUNK = "_chunk"
 
 
@@ -46,14 +49,42 @@ def with_running_sums(
     )
 
 
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **addends: Column) -> DataFrame:
-    """Add ``position``, from 1 within each group, and optional running sums, for any total order.
+def sort_into_runs(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort the rows and add the ``task`` that holds each and its ``serial`` number there.
 
-    The chunks are the partitions of a range shuffle. Their bounds come from a sample, so they are
-    checkpointed to make sure that every later step sees the same ones.
+    A sort draws its ranges from a sample, so the result is materialized for all later steps to agree on.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return with_running_sums(ranged, keys, F.col("_range"), order, position=F.lit(1), **addends).drop("_range")
+    ordered = rows.orderBy(*order)
+    return materialize(ordered.withColumns({"task": F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}))
+
+
+def count_along_runs(
+    rows: DataFrame, keys: Sequence[str], run: Sequence[str], run_order: Sequence[ColumnOrName] = (), **steps: Column
+) -> DataFrame:
+    """Add running sums to materialized rows that already lie in order, without moving them again.
+
+    Rows equal in ``keys`` and ``run`` must have consecutive ``serial`` numbers and equal ``steps``. A
+    group's runs are taken by ``run_order``, or else by ``run``. A step of ``lit(1)`` numbers the rows.
+    """
+    place = [*keys, *run]
+    earlier_runs = Window.partitionBy(*keys).orderBy(*(run_order or run)).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy(*place)
+        .agg(F.min(SERIAL).alias("_first"), *[F.sum(step).alias(name) for name, step in steps.items()])
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_runs)) for name in steps})
+    )
+    taken = F.col(SERIAL) - F.col("_first") + 1
+    return (
+        lookup_join(rows, materialize(starts), place)
+        .withColumns({name: F.col(name) + taken * step for name, step in steps.items()})
+        .drop("_first")
+    )
+
+
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``position``, from 1 within each group, for any total order. The rows are shuffled once."""
+    runs = sort_into_runs(rows, [*keys, *order])
+    return count_along_runs(runs, keys, ["task"], position=F.lit(1)).drop("task", SERIAL)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], line_no: str, value: Column, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ def read_totals(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFr
     )
     headed = _with_outline(reports, lines).join(headers, ["report_id", "header_line_no"], "left")
     encrypted = F.col("encrypted")
-    opened = unseal(with_keys(headed, keys, "report_id"), F.when(encrypted, F.col("stored")), F.col(KEY))
+    opened = unseal(with_keys(headed, keys), F.when(encrypted, F.col("stored")), F.col(KEY))
     status = (
         F.when(F.col("n_lines") == 0, "empty")
         .when(F.col("stored").isNull(), "no_header")
@@ -42,9 +42,7 @@ def read_totals(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFr
 def read_rows(reports: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
     """The well-formed rows of the reports, each split by its own format, with the ``keep`` report columns."""
     outlines = materialize(_with_outline(reports, lines).select("report_id", "row_format", "header_line_no", *keep))
-    body = lookup_join(lines, outlines, ["report_id"], ["line_no"]).where(
-        ~F.col("line_no").eqNullSafe(F.col("header_line_no"))
-    )
+    body = lookup_join(lines, outlines, ["report_id"]).where(~F.col("line_no").eqNullSafe(F.col("header_line_no")))
     separator = F.when(F.col("row_format") == "csv", SEPARATORS["csv"]).otherwise(SEPARATORS["tsv"])
     return parse_count_lines(body, ["report_id", "line_no", *keep], separator)
 

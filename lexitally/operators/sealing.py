@@ -32,9 +32,9 @@ def choose_key(keys: DataFrame, *, newest: bool) -> tuple[int, Column]:
     return key_id, usable.where(F.col("key_id") == key_id).select(KEY).scalar()
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Attach each row's key, which is null if its ``key_id`` is null, unknown or unusable."""
-    return lookup_join(rows, usable_keys(keys), ["key_id"], [row_id], "left")
+    return lookup_join(rows, usable_keys(keys), ["key_id"], "left")
 
 
 def seal(rows: DataFrame, content: Column, key: Column, name: str = "token") -> DataFrame:
@@ -73,7 +73,7 @@ def encrypt_totals(totals: DataFrame, keys: DataFrame) -> DataFrame:
     A null total counts as 0. A row without a usable key gets status ``no_key`` and no token.
     """
     key = F.col(KEY)
-    sealed = seal(with_keys(totals, keys, "total_id"), F.coalesce("total_words", F.lit(0)).cast("string"), key)
+    sealed = seal(with_keys(totals, keys), F.coalesce("total_words", F.lit(0)).cast("string"), key)
     return unseal(sealed, F.col("token"), key).select(
         "total_id",
         F.when(key.isNull(), "no_key").otherwise("ok").alias("status"),
@@ -127,5 +127,5 @@ def sum_totals_per_day(sealed: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _open_sent_totals(sealed: DataFrame, keys: DataFrame, *keep: str) -> DataFrame:
     """Resent rows are identical, so they are dropped before any cryptography is spent on them."""
-    sent = with_keys(sealed.select("seal_id", "key_id", "token", *keep).distinct(), keys, "seal_id")
+    sent = with_keys(sealed.select("seal_id", "key_id", "token", *keep).distinct(), keys)
     return unseal(sent, F.col("token"), F.col(KEY)).withColumn("total_words", parse_total(F.col("content")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer, word_windows
 from lexitally.operators.counting import grand_total
 from lexitally.operators.ordering import with_previous
-from lexitally.operators.skew import SALT, group_sums, salted
+from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
 PAIR = ("first_word", "second_word")
@@ -40,14 +40,11 @@ def count_word_pairs(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER)
 
 def with_lift(pairs: DataFrame) -> DataFrame:
     """Add ``lift``: how many times more often a pair occurs than if its words were independent."""
-    rows = materialize(salted(pairs, PAIR))
-    count = F.col("count")
-    lift = count.cast("double") * grand_total(rows) / (F.col("starting").cast("double") * F.col("ending"))
-    return (
-        rows.join(group_sums(rows, ["first_word"], starting=count), ["first_word", SALT], "left")
-        .join(group_sums(rows, ["second_word"], ending=count), ["second_word", SALT], "left")
-        .select(*PAIR, "count", lift.alias("lift"))
-    )
+    pairs = scored = materialize(pairs)
+    for word, name in zip(PAIR, ("starting", "ending")):
+        scored = lookup_join(scored, materialize(pairs.groupBy(word).agg(F.sum("count").alias(name))), [word])
+    lift = F.col("count").cast("double") * grand_total(pairs) / (F.col("starting").cast("double") * F.col("ending"))
+    return scored.select(*PAIR, "count", lift.alias("lift"))
 
 
 def frequent_phrases(

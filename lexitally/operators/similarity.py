@@ -22,7 +22,7 @@ def compare_groups(counts: DataFrame, by: str) -> DataFrame:
     groups = materialize(with_positions(sizes, [], [by]).withColumn("index", F.col("position") - 1))
     n_groups = max(groups.count(), 1)
     width = min(n_groups, TILE_WIDTH)
-    cells = lookup_join(counts, groups.select(by, "index"), [by], ["word"]).select("word", "index", "count")
+    cells = lookup_join(counts, groups.select(by, "index"), [by]).select("word", "index", "count")
 
     own_tile = F.floor(F.col("index") / width)
     upper_tiles = groups.select(

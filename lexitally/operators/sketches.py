@@ -93,7 +93,7 @@ def estimate_top_words(
     estimates = groups.where(~too_flat).select(by, F.inline("leaders"))
     flat = groups.where(too_flat).select(by)
     if not flat.isEmpty():
-        counts = count_words(lookup_join(lines, flat, [by], lines.columns, "semi"), [by], tokenizer=tokenizer)
+        counts = count_words(lookup_join(lines, flat, [by], "semi"), [by], tokenizer=tokenizer)
         estimates = estimates.unionByName(counts.withColumnRenamed("count", "estimate"))
     leading = top_rows_per_group(estimates, [by], report_order("estimate"), limit)
     return leading.join(groups, by).select(by, "position", "word", "estimate", "total_words")

@@ -1,16 +1,18 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, which
-is not so when one of them is an aggregate. These helpers do not depend on it.
+is not so when one of them is an aggregate. These helpers do not depend on it. None of their
+broadcasts exceeds ``spark.lexitally.broadcastLimitBytes``, and a null key matches a null key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-SALT = "_salt"
+from lexitally.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.lexitally.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT_BYTES = 64 << 20
@@ -19,67 +21,74 @@ _HASH_ENTRY_BYTES = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and say whether they are within ``spark.lexitally.broadcastLimitBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT_BYTES)))
-    row_bytes = sum((_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(_HASH_ENTRY_BYTES))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    """Measure the rows and say whether they are within the broadcast limit."""
+    size = rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0
+    return size <= _broadcast_limit(rows.sparkSession)
 
 
-def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add a salt that can spread one key over every shuffle partition.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for a broadcast if they measure small enough, for joins without hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
-    It is a hash of columns that vary within a key, so a retried task gives each row the same salt.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(partitions)))
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a lookup of any size that has one row per key; ``how`` is inner, left, semi or anti.
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Shuffle join with a lookup of any size that has one row per key.
+    A lookup that measures small enough is broadcast whole. Of a larger one only the frequent keys
+    are, so their rows stay where they are and just the rows of rare keys are shuffled. With words
+    as keys, that leaves most of a corpus in place.
 
-    A lookup row is copied only to the salts that its key really has, so rare keys cost nothing
-    extra. ``how`` may be ``inner``, ``left``, ``semi`` or ``anti``.
+    Either side may be evaluated more than once, so materialize one that is costly to compute.
     """
-    rows = salted(rows, spread_by)
-    copies = rows.select(*keys, SALT).distinct().join(lookup, list(keys))
-    return rows.join(copies, [*keys, SALT], how).drop(SALT)
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how)
+    frequent = materialize(frequent_entries(rows, lookup.withColumn("_listed", F.lit(True)), keys))
+    frequent_keys = F.broadcast(frequent.select(*keys))
+    frequent_lookup = F.broadcast(frequent.where("_listed").select(lookup.columns))
+    in_place = _join(_join(rows, frequent_keys, keys, "semi"), frequent_lookup, keys, how)
+    shuffled = _join(_join(rows, frequent_keys, keys, "anti"), lookup.hint("merge"), keys, how)
+    return in_place.unionByName(shuffled)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Broadcast the lookup if it measures small enough, else fall back on ``salted_join``.
+def frequent_entries(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are worth broadcasting, with their lookup columns, which are null if they have none.
 
-    Measuring evaluates the lookup, so materialize one that is costly to compute.
+    A key qualifies if its share of the rows is at least its entry's share of the broadcast limit.
+    The shares of the rows add up to one, so the entries together cannot pass the limit.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
+    entries = _join(sizes, lookup, keys, "left")
+    return entries.where(_row_bytes(lookup.schema) <= share * _broadcast_limit(rows.sparkSession)).drop("_rows")
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a summary of the same rows, with null keys equal to each other.
+def with_group_sums(rows: DataFrame, keys: Sequence[str], **addends: Column) -> DataFrame:
+    """``sum(...) OVER (PARTITION BY keys)`` without a whole group in one task.
 
-    A plain join would add not-null filters on one side only. The two sides would then no longer
-    share their shuffle, and the text behind them would be scanned twice.
+    A row that is alone in its group is its own sum, which keeps the long tail out of the join. The
+    rows are read more than once, so they should be materialized.
     """
-    twins = {key: f"_summary_{key}" for key in keys}
+    sums = rows.groupBy(*keys).agg(
+        F.count("*").alias("_members"), *[F.sum(value).alias(name) for name, value in addends.items()]
+    )
+    shared = materialize(sums.where(F.col("_members") > 1).drop("_members"))
+    joined = lookup_join(rows, shared, keys, "left")
+    return joined.withColumns({name: F.coalesce(F.col(name), value) for name, value in addends.items()})
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(summary.withColumnsRenamed(twins), same_key, "left").drop(*twins.values())
+    return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def group_sums(salted_rows: DataFrame, keys: Sequence[str], **addends: Column) -> DataFrame:
-    """The sums of whole groups, once per group and salt, ready to be attached on both."""
-    slices = salted_rows.groupBy(*keys, SALT).agg(*[F.sum(value).alias(name) for name, value in addends.items()])
-    return slices.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in addends})
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT_BYTES)))
 
 
-def with_group_sums(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **addends: Column) -> DataFrame:
-    """``sum(...) OVER (PARTITION BY keys)`` without a whole group in one task."""
-    rows = salted(rows, spread_by)
-    return attach(rows, group_sums(rows, keys, **addends), [*keys, SALT]).drop(SALT)
+def _row_bytes(schema: StructType) -> Column:
+    """About how much room a row takes in a broadcast hash table."""
+    return sum((_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(_HASH_ENTRY_BYTES))
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counting import report_order
 from lexitally.operators.skew import with_group_sums
+from lexitally.session import shuffle_partitions
 from lexitally.workspace import materialize
 
 SHORTEST_WORD = 5
@@ -23,10 +24,9 @@ def spelling_parents(counts: DataFrame) -> DataFrame:
     pattern holds at most one word per letter, and only its most frequent word matters.
     """
     eligible = counts.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD) & ~F.col("word").rlike("[0-9]"))
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A fixed number of partitions, because adaptive execution cannot know that the rows are about to multiply.
     patterns = (
-        eligible.repartition(partitions, "word")
+        eligible.repartition(shuffle_partitions(counts.sparkSession), "word")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("word"))))
         .withColumn("replaced", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(F.col("cut") + F.col("replaced") <= F.length("word"))
@@ -48,7 +48,7 @@ def fold_spellings(counts: DataFrame) -> DataFrame:
     rooted = counts.join(_roots(materialize(spelling_parents(counts))), "word", "left").withColumns(
         {"root": F.coalesce("root", "word"), "hops": F.coalesce("hops", F.lit(0))}
     )
-    folded = with_group_sums(rooted, ["root"], ["word"], root_count=F.col("count"))
+    folded = with_group_sums(materialize(rooted), ["root"], root_count=F.col("count"))
     return folded.select("word", "count", "root", "hops", "root_count")
 
 

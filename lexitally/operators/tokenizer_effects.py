@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import DEFAULT_TOKENIZER, RAW_TOKENIZER, Tokenizer
 from lexitally.operators.counting import count_words, first_in_report_order, recount
 from lexitally.operators.skew import with_group_sums
+from lexitally.workspace import materialize
 
 
 def compare_tokenizers(lines: DataFrame, tokenizers: Mapping[str, Tokenizer], *, text: str = "value") -> DataFrame:
@@ -52,8 +53,8 @@ def compare_stripping(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER
 
 def with_folded_counts(counts: DataFrame) -> DataFrame:
     """Add to each spelling the ``folded_count`` of all spellings that differ from it only in case."""
-    spellings = counts.withColumn("folded", F.lower("word"))
-    folded = with_group_sums(spellings, ["folded"], ["word"], folded_count=F.col("count"))
+    spellings = materialize(counts).withColumn("folded", F.lower("word"))
+    folded = with_group_sums(spellings, ["folded"], folded_count=F.col("count"))
     return folded.select("word", "count", "folded_count")
 
 

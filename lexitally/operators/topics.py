@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.vectors import sparse_vector
 from lexitally.operators.clustering import feature_counts
 from lexitally.operators.ordering import top_rows
+from lexitally.session import shuffle_partitions
 from lexitally.workspace import cached, materialize
 
 TOPIC_SCHEMA = "file_id BIGINT, topic INT, weight DOUBLE, leading_words STRING"
@@ -37,8 +38,7 @@ def learn_topics(
     words = counts.groupBy("word").agg(F.round(salience, 6).alias("salience"))
     vocabulary = materialize(top_rows(words, [F.desc("salience"), "word"], vocabulary_size))
     bag = sparse_vector(vocabulary.count(), F.col("entries.index"), F.col("entries.count").cast("ARRAY<DOUBLE>"))
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bags = feature_counts(counts, vocabulary).repartition(partitions, "file_id")
+    bags = feature_counts(counts, vocabulary).repartition(shuffle_partitions(counts.sparkSession), "file_id")
     bags = materialize(bags.select("file_id", bag.alias("features")))
     # Every pass sees every file, and the prior starts flat; small batches or a sparse start tend to fuse topics.
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])

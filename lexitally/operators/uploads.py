@@ -35,4 +35,4 @@ def replacements(files: DataFrame) -> DataFrame:
 
 def lines_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """The lines that belong to the uploads, with the uploads' columns. One huge file is no problem."""
-    return lookup_join(lines, uploads, ["file_id"], ["line_no"])
+    return lookup_join(lines, uploads, ["file_id"])

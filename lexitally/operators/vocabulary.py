@@ -1,18 +1,27 @@
-"""The shape of a vocabulary: ranks, totals, growth and the laws that describe them."""
+"""The shape of a vocabulary: ranks, totals, growth and the laws that describe them.
+
+Text of n words has fewer than sqrt(2n) different counts. So a table with a row per count, such as
+the frequency spectrum, stays small enough for a window however large the vocabulary is.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.dates import utc_day
 from lexitally.operators.counting import count_words_and_lines, first_in_report_order, grand_total, report_order
-from lexitally.operators.ordering import with_positions
+from lexitally.operators.ordering import count_along_runs, sort_into_runs
+from lexitally.session import shuffle_partitions
 from lexitally.workspace import materialize
 
+RANKS_PER_BLOCK = 1 << 14
+
 
 def rank_vocabulary(counts: DataFrame) -> DataFrame:
     """Each word's ``position`` and the ``coverage`` of the text by the words up to it."""
-    ranked = with_positions(counts, [], report_order(), cumulative_count=F.col("count"))
-    coverage = F.col("cumulative_count") / grand_total(ranked)
+    runs = sort_into_runs(counts, report_order())
+    steps = {"position": F.lit(1), "cumulative_count": F.col("count")}
+    ranked = count_along_runs(runs, [], ["task", "count"], ["task", F.desc("count")], **steps)
+    coverage = F.col("cumulative_count") / grand_total(runs)
     return ranked.select("position", "word", "count", "cumulative_count", coverage.alias("coverage"))
 
 
@@ -29,28 +38,27 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
 def totals_rollup(lines: DataFrame) -> DataFrame:
     """Lines, words and exact vocabulary per folder and day, per folder, and over everything.
 
-    The rollup multiplies the rows of the finest count table, not the word occurrences.
+    The finest count table has each word once per folder and day, so that level only counts its rows.
+    The two levels above first reduce it to one row per folder and word, and per word.
     """
-    levels = ["input_dir", "landed_day"]
+    folder, day = "input_dir", "landed_day"
     measures = ["n_lines", "total_words", "distinct_words"]
-    level = F.when(F.grouping("input_dir") == 1, "all").when(F.grouping("landed_day") == 1, "folder").otherwise("day")
-    totals = (
-        count_words_and_lines(lines.withColumn("landed_day", utc_day("landed_at")), levels)
-        .rollup(*levels)
-        .agg(
-            level.alias("level"),
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("count").alias("total_words"),
-            F.count_distinct("word").alias("distinct_words"),
-        )
+    finest = count_words_and_lines(lines.withColumn(day, utc_day("landed_at")), [folder, day])
+    level = F.when(F.grouping(day) == 0, "day").when(F.grouping(folder) == 0, "folder").otherwise("all")
+    word_rows = F.count_if(F.col("count") > 0)
+    parts = finest.groupingSets([[folder, day], [folder, "word"], ["word"]], folder, day, "word").agg(
+        level.alias("level"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("count").alias("total_words"),
+        F.when(F.grouping(day) == 0, word_rows).otherwise(F.least(word_rows, F.lit(1))).alias("distinct_words"),
     )
-    # A rollup of nothing has no rows, but an empty corpus still has a grand total.
+    # Grouping sets of nothing have no rows, but an empty corpus still has a grand total.
     neutral = lines.sparkSession.range(1, numPartitions=1).select(
         F.lit("all").alias("level"), *[F.lit(0).alias(name) for name in measures]
     )
     return (
-        totals.unionByName(neutral, allowMissingColumns=True)
-        .groupBy("level", *levels)
+        parts.unionByName(neutral, allowMissingColumns=True)
+        .groupBy("level", folder, day)
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
 
@@ -91,10 +99,10 @@ def fit_rank_frequency(counts: DataFrame, by: str) -> DataFrame:
 
     The fit is null where all words are equally frequent, as there is no fall to measure.
     """
-    log_count, log_rank = F.log("count"), F.log("position")
+    log_count, log_rank = F.log("count"), F.log("rank")
     falls = F.min("count") < F.max("count")
     return (
-        with_positions(counts, [by], report_order())
+        _ranked_counts(counts, by)
         .groupBy(by)
         .agg(
             F.count("*").alias("distinct_words"),
@@ -124,3 +132,15 @@ def fit_vocabulary_size(counts: DataFrame, by: str) -> DataFrame:
         .withColumn("expected_words", F.exp(line["intercept"] + line["slope"] * log_length))
         .withColumn("richness", F.col("distinct_words") / F.col("expected_words"))
     )
+
+
+def _ranked_counts(counts: DataFrame, by: str) -> DataFrame:
+    """Every ``rank`` of each group with its ``count``, unfolded from the spectrum so that no word is sorted."""
+    spectrum = counts.groupBy(by, "count").agg(F.count("*").alias("n_words"))
+    last, start = F.col("last_rank"), F.col("start")
+    return (
+        spectrum.withColumn("last_rank", F.sum("n_words").over(Window.partitionBy(by).orderBy(F.desc("count"))))
+        .withColumn("start", F.explode(F.sequence(last - F.col("n_words") + 1, last, F.lit(RANKS_PER_BLOCK))))
+        .repartition(shuffle_partitions(counts.sparkSession), by, "start")
+        .select(by, "count", F.explode(F.sequence(start, F.least(start + RANKS_PER_BLOCK - 1, last))).alias("rank"))
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.operators.sequences import PAIR, pairs_within_lines
-from lexitally.operators.skew import fits_broadcast, salted_join
+from lexitally.operators.skew import fits_broadcast, lookup_join
+from lexitally.session import shuffle_partitions
 from lexitally.workspace import cached, materialize
 
 EDGES_PER_SLICE = 100_000
@@ -58,15 +59,15 @@ def _slices(n_neighbours: Column) -> Column:
 
 def _edges(links: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
     """Both directions of each link between node ids, partitioned for ``_send``."""
-    for end, other in (("a", "b"), ("b", "a")):
+    for end in ("a", "b"):
         ends = nodes.select(F.col("word").alias(end), F.struct("id", "n_neighbours").alias(f"node_{end}"))
-        links = links.join(F.broadcast(ends), end) if small else salted_join(links, ends, [end], [other])
+        links = lookup_join(links, ends, [end])
     directions = [
         F.struct(F.col(source).alias("origin"), F.col(target)["id"].alias("target"))
         for source, target in (("node_a", "node_b"), ("node_b", "node_a"))
     ]
     edges = links.select(F.inline(F.array(*directions)), "weight").withColumn("source", F.col("origin.id"))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(links.sparkSession)
     if small:
         return edges.drop("origin").repartition(partitions, "target")
     sliced = edges.withColumn("slice", F.pmod(F.xxhash64("target"), _slices(F.col("origin.n_neighbours"))))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lexitally.functions.names import UNFINISHED_SUFFIX
 from lexitally.functions.text import DEFAULT_CHARSET, RAW_TOKENIZER, Tokenizer
 from lexitally.operators.counting import count_words, recount
-from lexitally.operators.skew import with_group_sums
 from lexitally.settings import DEFAULT_FILENAME, DEFAULT_INPUT_DIR, DEFAULT_OUTPUT_DIR, ReportSettings
 from lexitally.sources.filesystem import FileStore
 from lexitally.sources.keys import KEY_FILE_NAME, ReportKey
@@ -59,10 +58,8 @@ def run_configured_reports(
 
 def read_configured_reports(spark: SparkSession, base_dir: str, key: ReportKey | None) -> DataFrame:
     """``config_id``, ``line_no``, ``line`` with headers decrypted, and whether the stored total is ``encrypted``."""
-    lines = read_reports(spark, base_dir, key, allow_plain=True)
-    flagged = with_group_sums(lines, ["path"], ["line_no"], n_tokens=F.col("encrypted").cast("int"))
-    config_id = F.substring_index("path", "/", 1).cast("long")
-    return flagged.select(config_id.alias("config_id"), "line_no", "line", (F.col("n_tokens") > 0).alias("encrypted"))
+    config_id = F.substring_index("path", "/", 1).cast("long").alias("config_id")
+    return read_reports(spark, base_dir, key, allow_plain=True).select(config_id, "line_no", "line", "encrypted")
 
 
 def _settings(spark: SparkSession, config: Row) -> ReportSettings:

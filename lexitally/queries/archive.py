@@ -68,7 +68,8 @@ def merge_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_LATEST_REPORTS_SQL = sql.report_rows(f"""(
 SELECT word, sum(count)::BIGINT AS count
-FROM (SELECT {sql.CLEAN_WORD} AS word, count FROM {_FIRST_ROWS} JOIN {_PUBLICATIONS} USING (report_id) WHERE recency = 1)
+FROM (SELECT {sql.CLEAN_WORD} AS word, count
+      FROM {_FIRST_ROWS} JOIN {_PUBLICATIONS} USING (report_id) WHERE recency = 1)
 WHERE word <> '' GROUP BY word)""")
 
 

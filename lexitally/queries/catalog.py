@@ -13,11 +13,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` in the package."""
+    """Every public function of ``(spark, data_dir)`` that a module of the package defines."""
     found = {}
     for module_info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+            is_own = function.__module__ == module_info.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))
 

@@ -43,7 +43,7 @@ def counts_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         count_files.write_counts_tsv(counts, f"{folder}/counts", by)
         count_files.write_totals(total_words(counts, by), f"{folder}/totals", by)
     totals = count_files.read_totals(spark, f"{folder}/totals", by)
-    return lookup_join(count_files.read_counts_tsv(spark, f"{folder}/counts", by), totals, by, ["word"])
+    return lookup_join(count_files.read_counts_tsv(spark, f"{folder}/counts", by), totals, by)
 
 
 COUNTS_TSV_EXPORT_SQL = f"""

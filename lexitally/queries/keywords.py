@@ -8,7 +8,6 @@ from lexitally.operators.counting import count_words, listed_words
 from lexitally.operators.similarity import compare_groups
 from lexitally.queries import sql_parts as sql
 from lexitally.sources.tables import read_corpus, read_table
-from lexitally.workspace import materialize
 
 
 def top_content_words_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ FROM scored QUALIFY position <= 20"""
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's five most characteristic words: frequent in it and rare among files."""
-    return keywords.characteristic_words(materialize(count_words(read_corpus(spark, data_dir), ["file_id"])))
+    return keywords.characteristic_words(count_words(read_corpus(spark, data_dir), ["file_id"]))
 
 
 FILE_KEYWORDS_SQL = f"""

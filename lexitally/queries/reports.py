@@ -92,7 +92,8 @@ WITH counts AS (
 SELECT input_dir, 1::BIGINT AS line_no, 'total_words:' || coalesce(sum(count), 0) AS line
 FROM (SELECT DISTINCT input_dir FROM corpus_files) LEFT JOIN counts USING (input_dir) GROUP BY input_dir
 UNION ALL
-SELECT input_dir, 1 + row_number() OVER (PARTITION BY input_dir {sql.REPORT_ORDER}), word || chr(9) || count FROM counts"""
+SELECT input_dir, 1 + row_number() OVER (PARTITION BY input_dir {sql.REPORT_ORDER}), word || chr(9) || count
+FROM counts"""
 
 
 def configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:

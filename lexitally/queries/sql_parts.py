@@ -25,7 +25,8 @@ def uploads(direction: str) -> str:
     """The first (``ASC``) or last (``DESC``) upload of every name."""
     return f"""(
 SELECT * FROM corpus_files
-QUALIFY row_number() OVER (PARTITION BY input_dir, file_name ORDER BY landed_at {direction}, file_id {direction}) = 1)"""
+QUALIFY row_number() OVER (
+  PARTITION BY input_dir, file_name ORDER BY landed_at {direction}, file_id {direction}) = 1)"""
 
 
 def parsed(lines: str, separator: str) -> str:

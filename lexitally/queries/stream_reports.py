@@ -1,6 +1,8 @@
 """The streaming report job, fed with the corpus as text files. Each query returns the final report."""
 
+from contextlib import AbstractContextManager
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,18 +12,17 @@ from lexitally.queries.reports import job_folders
 from lexitally.sources.filesystem import FileStore
 from lexitally.sources.tables import read_corpus
 from lexitally.sources.text import write_text_folder
-from lexitally.streaming.replay import split_by_key
+from lexitally.streaming.replay import Delivery, Split, feed_running, prepare_deliveries
 from lexitally.streaming.report import published_report, report_stream
 
 
 def stream_word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files waiting in a folder in about three batches, republishing after each, then stop."""
-    with job_folders(spark) as settings:
-        deliveries = _deliveries(spark, data_dir, 3)
+    with job_folders(spark) as settings, _deliveries(spark, data_dir, 3) as deliveries:
         for delivery in deliveries:
-            write_text_folder(delivery, settings.input_dir, mode="append")
-        n_files = FileStore(spark).count_entries(settings.input_dir, "part-*")
-        report_stream(spark, settings, files_per_batch=-(-n_files // len(deliveries))).run_once()
+            delivery.drop_into(settings.input_dir)
+        n_files = FileStore(spark).count_entries(settings.input_dir, "*")
+        report_stream(spark, settings, files_per_batch=ceil(n_files / len(deliveries))).run_once()
         return published_report(spark, settings).lines()
 
 
@@ -30,14 +31,11 @@ STREAM_WORD_COUNT_REPORT_SQL = sql.report_lines(sql.CORPUS_COUNTS, "','")
 
 def stream_continuous_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one run watching a folder while further deliveries arrive, and stop it once all are counted."""
-    waiting, *later = _deliveries(spark, data_dir, 3)
-    with job_folders(spark) as settings:
-        write_text_folder(waiting, settings.input_dir, mode="append")
+    with job_folders(spark) as settings, _deliveries(spark, data_dir, 3) as (waiting, *later):
+        waiting.drop_into(settings.input_dir)
         job = report_stream(spark, settings, files_per_batch=None)
         with job.running() as query:
-            for delivery in later:
-                write_text_folder(delivery, settings.input_dir, mode="append")
-            query.processAllAvailable()
+            feed_running(query, later, settings.input_dir)
         return job.result()
 
 
@@ -46,9 +44,9 @@ STREAM_CONTINUOUS_REPORT_SQL = sql.report_rows(sql.CORPUS_COUNTS)
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the job anew for each of two deliveries and once more for none; it keeps its counts throughout."""
-    with job_folders(spark) as settings:
-        for delivery in _deliveries(spark, data_dir, 2):
-            write_text_folder(delivery, settings.input_dir, mode="append")
+    with job_folders(spark) as settings, _deliveries(spark, data_dir, 2) as deliveries:
+        for delivery in deliveries:
+            delivery.drop_into(settings.input_dir)
             report_stream(spark, settings, files_per_batch=None).run_once()
         report_stream(spark, settings).run_once()
         return published_report(spark, settings).rows()
@@ -72,5 +70,5 @@ SELECT word, count(*) AS count
 FROM (SELECT unnest(regexp_extract_all(lower(value), '[a-z]+')) AS word FROM corpus_lines) GROUP BY ALL)""")
 
 
-def _deliveries(spark: SparkSession, data_dir: str, parts: int) -> list[DataFrame]:
-    return split_by_key(read_corpus(spark, data_dir), ["file_id"], parts)
+def _deliveries(spark: SparkSession, data_dir: str, parts: int) -> AbstractContextManager[list[Delivery]]:
+    return prepare_deliveries(read_corpus(spark, data_dir), Split.by_key(["file_id"], parts), text="value")

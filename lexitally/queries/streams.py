@@ -1,14 +1,17 @@
 """The streaming jobs, backfilled from the tables. Each query returns what its job has stored at the end."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.counting import listed_words
 from lexitally.queries import sql_parts as sql
 from lexitally.sources.tables import read_corpus, read_documents, read_table
-from lexitally.sources.text import watch_text_folder, write_text_folder
+from lexitally.sources.text import watch_text_folder
 from lexitally.streaming import backlog, counts, ingest, monitoring
-from lexitally.streaming.replay import replay, split_by_key, split_by_time
+from lexitally.streaming.jobs import StreamJob
+from lexitally.streaming.replay import Split, prepare_deliveries, replay
 from lexitally.workspace import work_folder
 
 
@@ -16,20 +19,22 @@ def stream_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the documents, picked up from text files in a watched folder and appended to a table."""
     folder = work_folder(spark, "watched")
     job = ingest.append_stream(watch_text_folder(spark, f"{folder}/arrivals", files_per_batch=None), f"{folder}/table")
-    for delivery in split_by_key(read_documents(spark, data_dir), ["doc_id"], 2):
-        write_text_folder(delivery, f"{folder}/arrivals", text="text", mode="append")
-        job.run_once()
+    with prepare_deliveries(read_documents(spark, data_dir), Split.by_key(["doc_id"], 2), text="text") as deliveries:
+        for delivery in deliveries:
+            delivery.drop_into(f"{folder}/arrivals")
+            job.run_once()
     return job.result()
 
 
 STREAM_TEXT_SCAN_SQL = r"""
-SELECT unnest(regexp_extract_all(coalesce(text, '') || chr(10), '([^\r\n]*)(?:\r\n|\r|\n)', 1)) AS value FROM documents"""
+SELECT unnest(regexp_extract_all(coalesce(text, '') || chr(10), '([^\r\n]*)(?:\r\n|\r|\n)', 1)) AS value
+FROM documents"""
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the documents, held as stream state and stored whole after every batch."""
     documents = read_documents(spark, data_dir).select("doc_id", F.col("text").alias("value"))
-    return replay(split_by_key(documents, ["doc_id"]), counts.word_count_stream)
+    return replay(documents, Split.by_key(["doc_id"]), counts.word_count_stream)
 
 
 STREAM_WORD_COUNT_SQL = f"SELECT * FROM {sql.DOCUMENT_COUNTS}"
@@ -37,7 +42,8 @@ STREAM_WORD_COUNT_SQL = f"SELECT * FROM {sql.DOCUMENT_COUNTS}"
 
 def stream_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus after the lines of every arriving file were appended to it exactly once."""
-    return replay(split_by_time(read_table(spark, data_dir, "corpus_lines"), "landed_at"), ingest.corpus_stream)
+    lines = read_table(spark, data_dir, "corpus_lines")
+    return replay(lines, Split.by_time(lines, "landed_at"), ingest.corpus_stream)
 
 
 STREAM_LINE_INGEST_SQL = f"SELECT file_id, line_no, {sql.LANDED_DAY} AS landed_day, value FROM corpus_lines"
@@ -65,7 +71,7 @@ FROM so_far GROUP BY week_start"""
 
 def stream_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A count table with each word's first and last day, kept by merging in the words of each batch."""
-    return replay(_arrivals(spark, data_dir), counts.dated_count_stream)
+    return _replay_corpus(spark, data_dir, counts.dated_count_stream)
 
 
 STREAM_COUNT_UPSERT_SQL = f"""
@@ -76,7 +82,7 @@ FROM {sql.OCCURRENCES} GROUP BY word"""
 def stream_first_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of a stream of uploads in which each visible name is read once, so overwrites do not count."""
     files = read_table(spark, data_dir, "corpus_files")
-    return replay(_arrivals(spark, data_dir), lambda lines, path: counts.first_version_stream(lines, files, path))
+    return _replay_corpus(spark, data_dir, lambda lines, path: counts.first_version_stream(lines, files, path))
 
 
 STREAM_FIRST_VERSION_COUNTS_SQL = f"""
@@ -86,7 +92,7 @@ WHERE {sql.VISIBLE} GROUP BY word"""
 
 def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per day of writing, from a stream in which files arrive days or weeks late."""
-    return replay(_arrivals(spark, data_dir), counts.daily_count_stream)
+    return _replay_corpus(spark, data_dir, counts.daily_count_stream)
 
 
 STREAM_DAILY_WORD_COUNTS_SQL = f"""
@@ -97,7 +103,7 @@ FROM {sql.OCCURRENCES} GROUP BY ALL"""
 def stream_watch_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the words on the watch list in sliding seven-day windows."""
     watched = listed_words(read_table(spark, data_dir, "word_lists"), "watch")
-    return replay(_arrivals(spark, data_dir), lambda lines, path: monitoring.watched_word_stream(lines, watched, path))
+    return _replay_corpus(spark, data_dir, lambda lines, path: monitoring.watched_word_stream(lines, watched, path))
 
 
 STREAM_WATCH_WORD_WINDOWS_SQL = f"""
@@ -110,7 +116,7 @@ GROUP BY ALL"""
 def stream_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals over the count files that other runs deliver."""
     lines = read_table(spark, data_dir, "count_lines")
-    return replay(split_by_key(lines, ["run_id", "shard_no"]), counts.merged_count_stream)
+    return replay(lines, Split.by_key(["run_id", "shard_no"]), counts.merged_count_stream)
 
 
 STREAM_MERGE_COUNTS_SQL = f"""
@@ -120,8 +126,10 @@ FROM (SELECT {sql.CLEAN_WORD} AS word, count FROM {sql.COUNT_ROWS}) WHERE word <
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up more than a thousandth of a stream, tracked in state of fixed size."""
-    return replay(_arrivals(spark, data_dir), monitoring.heavy_hitter_stream)
+    return _replay_corpus(spark, data_dir, monitoring.heavy_hitter_stream)
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return split_by_time(read_corpus(spark, data_dir), "landed_at")
+def _replay_corpus(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+    """Feed the corpus to a job in the order in which it landed."""
+    split = Split.by_time(read_table(spark, data_dir, "corpus_lines"), "landed_at")
+    return replay(read_corpus(spark, data_dir), split, make_job)

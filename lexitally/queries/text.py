@@ -107,7 +107,8 @@ def discarded_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISCARDED_CHARACTERS_SQL = """
-WITH lines AS (SELECT row_number() OVER () AS line, regexp_extract_all(lower(value), '(?s).') AS letters FROM corpus_lines),
+WITH lines AS (
+  SELECT row_number() OVER () AS line, regexp_extract_all(lower(value), '(?s).') AS letters FROM corpus_lines),
 letters AS (SELECT line, generate_subscripts(letters, 1) AS place, unnest(letters) AS letter FROM lines),
 judged AS (
   SELECT letter, regexp_full_match(lag(letter) OVER along || lead(letter) OVER along, '[a-z0-9]{2}') AS inside

@@ -38,7 +38,8 @@ def word_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_TOTALS_ROLLUP_SQL = f"""
 SELECT ['day', 'folder', NULL, 'all'][grouping(input_dir, landed_day) + 1] AS level, input_dir, landed_day,
        count(*) FILTER (word IS NULL) AS n_lines, count(word) AS total_words, count(DISTINCT word) AS distinct_words
-FROM (SELECT input_dir, {sql.LANDED_DAY} AS landed_day, unnest(list_append({sql.WORDS}, NULL)) AS word FROM corpus_lines)
+FROM (SELECT input_dir, {sql.LANDED_DAY} AS landed_day, unnest(list_append({sql.WORDS}, NULL)) AS word
+      FROM corpus_lines)
 GROUP BY ROLLUP (input_dir, landed_day)"""
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs work best under. None is needed for right results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations run the same stages again and again, and need not compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -16,3 +19,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("lexitally").config(map=chosen).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, for steps whose cost adaptive execution cannot tell from their input's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the user has set."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in added:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lexitally.functions.count_lines import CSV_OPTIONS, format_row, parse_total
 from lexitally.functions.names import to_partition_value
 from lexitally.operators.counting import parse_count_lines, sort_counts
-from lexitally.operators.ordering import with_running_sums
+from lexitally.operators.ordering import count_along_runs
 from lexitally.sources.filesystem import PART_FILE_PATTERN, escape_glob
 from lexitally.sources.text import read_partitioned_text, with_place_in_file
+from lexitally.workspace import materialize
 
 
 def write_counts_tsv(counts: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
@@ -41,10 +42,9 @@ def write_counts_csv(counts: DataFrame, folder: str) -> None:
 def read_counts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``position`` across all parts, ``word`` and ``count`` of what ``write_counts_csv`` stored."""
     scan = spark.read.schema("word STRING, count BIGINT").options(**CSV_OPTIONS).csv(escape_glob(folder))
-    name = F.substring_index("path", "/", -1)
-    task, file_of_task = (F.regexp_extract(name, PART_FILE_PATTERN, group).cast("int") for group in (1, 2))
-    chunk = F.struct(task.alias("task"), file_of_task.alias("file"), "split")
-    numbered = with_running_sums(with_place_in_file(scan), [], chunk, ["order"], position=F.lit(1))
+    task, file_of_task = (F.regexp_extract("file", PART_FILE_PATTERN, group).cast("int") for group in (1, 2))
+    placed = materialize(with_place_in_file(scan, "file_name"))
+    numbered = count_along_runs(placed, [], ["file", "split"], [task, file_of_task, "split"], position=F.lit(1))
     return numbered.select("position", "word", "count")
 
 

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -102,22 +102,16 @@ class FileStore:
     def read_small_file(self, path: str) -> str:
         """The whole of a key, pointer or other control file."""
         system, target = self._resolve(path)
-        stream = system.open(target)
-        try:
+        with closing(system.open(target)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def read_first_line(self, path: str) -> str:
         """The first line of a text file, without reading the rest."""
         system, target = self._resolve(path)
-        reader = self._hadoop.util.LineReader(system.open(target))
-        try:
+        with closing(self._hadoop.util.LineReader(system.open(target))) as reader:
             line = self._hadoop.io.Text()
             reader.readLine(line)
             return line.toString()
-        finally:
-            reader.close()
 
     def latest_change(self, folder: str, pattern: str) -> int:
         """When the newest matching entry was modified, in Unix milliseconds; 0 if there is none."""
@@ -129,19 +123,25 @@ class FileStore:
         """Write a control file so that readers see all of it or none of it."""
         with self.scratch_folder(self.parent(path)) as scratch:
             system, draft = self._resolve(f"{scratch}/draft")
-            stream = system.create(draft)
-            try:
+            with closing(system.create(draft)) as stream:
                 if private:
                     system.setPermission(draft, self._hadoop.fs.permission.FsPermission("600"))
                 stream.write(text.encode())
-            finally:
-                stream.close()
             if modified_at is not None:
                 system.setTimes(draft, modified_at, -1)
             self._rename(draft, path, replace)
 
-    def join_parts(self, folder: str, path: str) -> None:
-        """Make the part files of a scratch folder into one file that replaces ``path``.
+    def move_parts(self, folder: str, target: str, prefix: str) -> None:
+        """Move the part files of a scratch folder into another folder, with a prefix to their names."""
+        self.ensure_folder(target)
+        system, destination = self._resolve(target)
+        for entry in self._matching(folder, "part-*"):
+            part = entry.getPath()
+            if not system.rename(part, self._path_class(destination, prefix + part.getName())):
+                raise OSError(f"cannot move {part.toString()} to {target}")
+
+    def join_parts(self, folder: str, path: str, *, start: str = "") -> None:
+        """Make some ``start`` text and the part files of a scratch folder into one file that replaces ``path``.
 
         HDFS joins files by relinking their blocks, so no data moves. Stores that cannot do so get
         a plain byte copy through a small buffer. The old file stays until the new one is whole.
@@ -149,6 +149,10 @@ class FileStore:
         system, joined = self._resolve(f"{folder}/joined")
         parts = [entry.getPath() for entry in self._matching(folder, "part-*") if entry.getLen() > 0]
         parts.sort(key=lambda part: [int(number) for number in re.match(PART_FILE_PATTERN, part.getName()).groups()])
+        if start:
+            parts.insert(0, self._resolve(f"{folder}/start")[1])
+            with closing(system.create(parts[0])) as output:
+                output.write(start.encode())
         if len(parts) == 1:
             joined = parts[0]
         elif parts and self._can_concat(system, parts[0]):
@@ -195,16 +199,10 @@ class FileStore:
         return system.hasPathCapability(part, _CONCAT_CAPABILITY) and not system.getFileStatus(part).isEncrypted()
 
     def _copy_into(self, system: JavaObject, parts: list[JavaObject], target: JavaObject) -> None:
-        output = system.create(target)
-        try:
+        with closing(system.create(target)) as output:
             for part in parts:
-                source = system.open(part)
-                try:
+                with closing(system.open(part)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            output.close()
 
     def _java_array(self, java_class: JavaObject, items: list[JavaObject]) -> JavaObject:
         array = self._gateway.new_array(java_class, len(items))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lexitally.functions import fernet
 from lexitally.functions.text import ASCII_WHITESPACE
@@ -50,7 +50,11 @@ class ReportKey:
                     raise
         return cls.load(spark, path)
 
+    def row(self, spark: SparkSession, **values: int | str) -> DataFrame:
+        """One row with the ``key`` and further values. The key travels as data, because plans print literals."""
+        holder = spark.createDataFrame(pa.Table.from_pylist([{"key": self.text, **values}]))
+        return holder.withColumn("key", fernet.parse_key("key"))
+
     def column(self, spark: SparkSession) -> Column:
-        """The key for use in expressions. It travels as data, because plans print their literals."""
-        holder = spark.createDataFrame(pa.table({"key_text": [self.text]}))
-        return holder.select(fernet.parse_key("key_text").alias("key")).scalar()
+        """The key for use in expressions over any table."""
+        return self.row(spark).scalar()

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.names import is_visible, to_partition_value
+from lexitally.operators.ordering import SERIAL
 from lexitally.operators.uploads import NAME, latest_uploads, lines_of
+from lexitally.session import shuffle_partitions
 from lexitally.sources.filesystem import FileStore
 from lexitally.sources.text import read_partitioned_text, with_place_in_file, write_text_file
 from lexitally.workspace import materialize
@@ -35,7 +37,7 @@ def land_dataset(
 def land_text(spark: SparkSession, source_path: str, input_dir: str, name: str) -> str:
     """``land_dataset`` for any text that Spark can read; several files are joined in name order."""
     lines = with_place_in_file(spark.read.text(source_path))
-    return land_dataset(lines, input_dir, name, order=["path", "split", "order"])
+    return land_dataset(lines, input_dir, name, order=["file", "split", SERIAL])
 
 
 def land_uploads(files: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
@@ -49,6 +51,7 @@ def land_uploads(files: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     # The text writer ends every row with a line feed. The CSV writer emits nothing for a lone null,
     # which gives an upload without lines the empty file that replaces its predecessor.
     empty = places.join(lines.select("file_id").distinct(), "file_id", "anti")
+    empty = empty.repartition(shuffle_partitions(files.sparkSession), *NAME)
     _replacing(empty.select(*NAME, F.lit(None).cast("string"))).option("extension", "txt").csv(zone)
     return uploads
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.count_lines import format_header, format_row, header_value, parse_row, parse_total
+from lexitally.functions.names import percent_decode
 from lexitally.operators.counting import limit_counts, report_order, total_words
 from lexitally.operators.ordering import top_rows_per_group
 from lexitally.operators.sealing import unseal, with_headers
 from lexitally.operators.skew import lookup_join
 from lexitally.sources.filesystem import FileStore, escape_glob
 from lexitally.sources.keys import ReportKey
-from lexitally.sources.text import read_numbered_lines, write_text_file
-from lexitally.workspace import cached, rows_in_groups
+from lexitally.sources.text import number_lines, write_text_file
+from lexitally.workspace import cached, materialize, rows_in_groups
 
 _RENAME_THREADS = 16
 
@@ -36,31 +37,54 @@ class Report:
     def publish(self, counts: DataFrame, top_n: int | None = None) -> None:
         """Replace the file. Its total covers all counts, also those that ``top_n`` cuts off."""
         with cached(counts):
-            header = with_headers(total_words(counts), _key_column(counts, self.key)).select("header")
-            rows = header.unionByName(limit_counts(counts, top_n), allowMissingColumns=True)
-            write_text_file(rows, self.path, _line(self.row_format), _line_order())
+            total, key = self._with_key(total_words=total_words(counts).first().total_words)
+            header = with_headers(total, key).select("header").first().header
+            line = format_row(F.col("word"), F.col("count"), self.row_format)
+            write_text_file(limit_counts(counts, top_n), self.path, line, report_order(), header=header)
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
         return FileStore(self.spark).exists(self.path)
 
-    def total(self) -> DataFrame:
-        """One row with ``total_words``, from the first line alone; null if that is not a header."""
-        first_line = self.spark.createDataFrame(pa.table({"line": [FileStore(self.spark).read_first_line(self.path)]}))
-        return _with_total(first_line, header_value(F.col("line")), self.key, allow_plain=False).select("total_words")
+    def total(self) -> int | None:
+        """The total, from the first line alone; None if that is not a header."""
+        return self._total_in(FileStore(self.spark).read_first_line(self.path))
 
     def lines(self) -> DataFrame:
-        """``line_no`` from 1 and ``line``, the header shown with its plain total."""
-        return _read_lines(self.spark, escape_glob(self.path), self.key, allow_plain=False).select("line_no", "line")
+        """``line_no`` from 1 and ``line`` as they are now, the header shown with its plain total."""
+        lines, total = self._read()
+        header = F.when(F.col("line_no") == 1, format_header(total))
+        return lines.select("line_no", F.coalesce(header, "line").alias("line"))
 
     def rows(self) -> DataFrame:
         """``position`` from 1, ``word``, ``count`` and ``total_words``. A file without a header is all rows."""
-        body = read_numbered_lines(self.spark, escape_glob(self.path)).where(_stored_total().isNull())
-        parsed = body.withColumns(
-            {"row": parse_row(F.col("line"), self.row_format), "total_words": self.total().scalar()}
+        lines, total = self._read()
+        parsed = lines.select(
+            (F.col("line_no") - total.isNotNull().cast("int")).alias("position"),
+            parse_row(F.col("line"), self.row_format).alias("row"),
         )
-        position = F.col("line_no") - F.col("total_words").isNotNull().cast("int")
-        return parsed.select(position.alias("position"), "row.word", "row.count", "total_words")
+        body = parsed.where(F.col("position") > 0)
+        return body.select("position", "row.word", "row.count", total.alias("total_words"))
+
+    def _read(self) -> tuple[DataFrame, Column]:
+        """The numbered lines and their total. A header that changes meanwhile betrays a new publication."""
+        store = FileStore(self.spark)
+        first_line = store.read_first_line(self.path)
+        total = self._total_in(first_line)
+        lines = number_lines(self.spark.read.text(escape_glob(self.path)), "file_name")
+        if store.read_first_line(self.path) != first_line:
+            raise OSError(f"{self.path} was replaced while it was being read")
+        return lines, F.lit(total).cast("long")
+
+    def _total_in(self, first_line: str) -> int | None:
+        line, key = self._with_key(line=first_line)
+        return _with_total(line, key, allow_plain=False).select("total_words").first().total_words
+
+    def _with_key(self, **values: int | str) -> tuple[DataFrame, Column | None]:
+        """One row of values and its key column. Spark evaluates such a row without starting a job."""
+        if self.key is None:
+            return self.spark.createDataFrame(pa.Table.from_pylist([values])), None
+        return self.key.row(self.spark, **values), F.col("key")
 
 
 def publish_reports(counts: DataFrame, reports: DataFrame, by: str, base_dir: str, key: ReportKey | None) -> None:
@@ -75,8 +99,10 @@ def publish_reports(counts: DataFrame, reports: DataFrame, by: str, base_dir: st
     staging_name = F.sha2(F.col(by).cast("string"), 256).alias("report")
     with cached(counts), store.scratch_folder(base_dir) as scratch:
         rows = _headers(counts, reports, by, key).unionByName(_cut(counts, reports, by), allowMissingColumns=True)
-        ordered = rows.select("*", staging_name).orderBy("report", *_line_order())
-        ordered.select("report", _line("tsv")).write.partitionBy("report").text(f"{scratch}/parts")
+        # A header has no count, so it comes first.
+        ordered = rows.select("*", staging_name).orderBy("report", F.desc_nulls_first("count"), "word")
+        line = F.coalesce("header", format_row(F.col("word"), F.col("count"), "tsv"))
+        ordered.select("report", line).write.partitionBy("report").text(f"{scratch}/parts")
 
         def move_into_place(report: Row) -> None:
             store.join_parts(f"{scratch}/parts/report={report.report}", f"{base_dir}/{report.path}")
@@ -89,27 +115,26 @@ def publish_reports(counts: DataFrame, reports: DataFrame, by: str, base_dir: st
 def read_reports(spark: SparkSession, base_dir: str, key: ReportKey | None, *, allow_plain: bool = False) -> DataFrame:
     """All reports below a folder, as ``path`` relative to it, ``line_no`` and ``line``.
 
-    Headers are shown with their plain total, and their ``encrypted`` tells whether a token is stored.
+    Headers are shown with their plain total, and ``encrypted`` tells whether the report stores a token.
     ``allow_plain`` accepts plain totals next to encrypted ones.
     """
-    lines = _read_lines(spark, escape_glob(base_dir), key, allow_plain)
+    lines = number_lines(spark.read.text(escape_glob(base_dir), recursiveFileLookup=True))
+    is_first = F.col("line_no") == 1
     leading_folders = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{FileStore(spark).depth(base_dir)}}}/"
-    return lines.withColumn("path", F.regexp_replace("path", leading_folders, ""))
+    files = _with_total(lines.where(is_first), _key_column(lines, key), allow_plain).select(
+        "file",
+        F.regexp_replace(percent_decode(F.col("file")), leading_folders, "").alias("path"),
+        format_header(F.col("total_words")).alias("header"),
+        (F.col("total_words").isNotNull() & parse_total(header_value(F.col("line"))).isNull()).alias("encrypted"),
+    )
+    line = F.coalesce(F.when(is_first, F.col("header")), "line")
+    return lookup_join(lines, materialize(files), ["file"]).select("path", "line_no", line.alias("line"), "encrypted")
 
 
 def _key_column(rows: DataFrame, key: ReportKey | None) -> Column | None:
     return None if key is None else key.column(rows.sparkSession)
 
 
-def _line(row_format: str) -> Column:
-    return F.coalesce(F.col("header"), format_row(F.col("word"), F.col("count"), row_format))
-
-
-def _line_order() -> list[Column]:
-    """The header has no count, so it comes first."""
-    return [F.desc_nulls_first("count"), F.asc("word")]
-
-
 def _headers(counts: DataFrame, reports: DataFrame, by: str, key: ReportKey | None) -> DataFrame:
     totals = reports.join(total_words(counts, [by]), by, "left").fillna({"total_words": 0})
     header = F.when(F.col("encrypt"), F.col("header")).otherwise(format_header(F.col("total_words")))
@@ -122,31 +147,18 @@ def _cut(counts: DataFrame, reports: DataFrame, by: str) -> DataFrame:
     deepest = limits.agg(F.max("top_n")).first()[0]
     if deepest is None:
         return counts
-    limited = lookup_join(counts, limits, [by], ["word"], "left")
+    limited = lookup_join(counts, limits, [by], "left")
     leading = top_rows_per_group(limited.where(F.col("top_n").isNotNull()), [by], report_order(), deepest)
     kept = leading.where(F.col("position") <= F.col("top_n")).select(counts.columns)
     return limited.where(F.col("top_n").isNull()).select(counts.columns).unionByName(kept)
 
 
-def _stored_total() -> Column:
-    return F.when(F.col("line_no") == 1, header_value(F.col("line")))
-
-
-def _read_lines(spark: SparkSession, pattern: str, key: ReportKey | None, allow_plain: bool) -> DataFrame:
-    stored = _stored_total()
-    return _with_total(read_numbered_lines(spark, pattern), stored, key, allow_plain).select(
-        "path",
-        "line_no",
-        F.coalesce(format_header(F.col("total_words")), F.col("line")).alias("line"),
-        F.when(stored.isNotNull(), parse_total(stored).isNull()).alias("encrypted"),
-    )
-
-
-def _with_total(rows: DataFrame, stored: Column, key: ReportKey | None, allow_plain: bool) -> DataFrame:
-    """Add the ``total_words`` that a header value stands for; null in rows that have none."""
+def _with_total(first_lines: DataFrame, key: Column | None, allow_plain: bool) -> DataFrame:
+    """Add the ``total_words`` that each ``line`` states; null where the line is not a header."""
+    stored = header_value(F.col("line"))
     readings = [parse_total(stored)] if key is None or allow_plain else []
     if key is not None:
-        rows = unseal(rows, stored, _key_column(rows, key))
+        first_lines = unseal(first_lines, stored, key)
         readings.append(parse_total(F.col("content")))
     unreadable = F.raise_error("the total of a report is damaged or needs another key")
-    return rows.withColumn("total_words", F.when(stored.isNotNull(), F.coalesce(*readings, unreadable)))
+    return first_lines.withColumn("total_words", F.when(stored.isNotNull(), F.coalesce(*readings, unreadable)))

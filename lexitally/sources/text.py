@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import from_partition_value, percent_decode
+from lexitally.functions.names import from_partition_value
 from lexitally.functions.text import DEFAULT_TOKENIZER, ColumnOrName, Tokenizer
-from lexitally.operators.ordering import with_running_sums
+from lexitally.operators.ordering import SERIAL, count_along_runs
+from lexitally.session import session_defaults
 from lexitally.sources.filesystem import FileStore, escape_glob
+from lexitally.workspace import materialize
 
 # Spark takes subfolders named like this for partitions, and then reads them in place of the files.
 _PARTITION_LIKE = "[!.]*=*"
+# By default Spark lists each partition folder in a task of its own, which costs more than the listing.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_text_folder(spark: SparkSession, folder: str, *, missing_ok: bool = False) -> DataFrame:
@@ -39,7 +43,8 @@ def read_partitioned_text(spark: SparkSession, folder: str, by: Sequence[str], *
     """
     if by and not FileStore(spark).count_entries(folder, f"{by[0]}=*"):
         return spark.read.text([]).select(*[F.lit("").alias(name) for name in by], "value", *extra)
-    scan = spark.read.schema(", ".join(f"{name} STRING" for name in ("value", *by))).text(escape_glob(folder))
+    with session_defaults(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        scan = spark.read.schema(", ".join(f"{name} STRING" for name in ("value", *by))).text(escape_glob(folder))
     return scan.select(*[from_partition_value(F.col(name)).alias(name) for name in by], "value", *extra)
 
 
@@ -75,8 +80,10 @@ def write_normalized(lines: DataFrame, folder: str, tokenizer: Tokenizer = DEFAU
     write_text_folder(lines, folder, text=tokenizer.normalize("value"))
 
 
-def write_text_file(rows: DataFrame, path: str, line: Column, order: Sequence[ColumnOrName]) -> None:
-    """Replace one named file with ordered lines.
+def write_text_file(
+    rows: DataFrame, path: str, line: Column, order: Sequence[ColumnOrName], *, header: str | None = None
+) -> None:
+    """Replace one named file with an optional header line and ordered lines.
 
     The lines are sorted and written in parallel to hidden scratch parts beside the file, which are
     then joined and renamed into place. After a failure the earlier file is still there.
@@ -84,21 +91,27 @@ def write_text_file(rows: DataFrame, path: str, line: Column, order: Sequence[Co
     store = FileStore(rows.sparkSession)
     with store.scratch_folder(store.parent(path)) as scratch:
         write_text_folder(rows.orderBy(*order), f"{scratch}/parts", text=line, mode="errorifexists")
-        store.join_parts(f"{scratch}/parts", path)
+        store.join_parts(f"{scratch}/parts", path, start="" if header is None else f"{header}\n")
 
 
-def with_place_in_file(scan: DataFrame) -> DataFrame:
-    """Add to a file scan ``path``, the byte offset of each row's ``split``, and its ``order`` in there."""
+def with_place_in_file(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
+    """Add to a file scan each row's ``file``, the byte offset of its ``split`` and its ``serial`` number there.
+
+    ``file_field`` is the piece of file metadata that tells the files apart.
+    """
     return scan.select(
         "*",
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata")[file_field].alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
+        F.monotonically_increasing_id().alias(SERIAL),
     )
 
 
-def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``path``, ``line_no`` from 1 and ``line`` for the matching files. Large files are still read in splits."""
-    placed = with_place_in_file(spark.read.text(pattern, recursiveFileLookup=True))
-    numbered = with_running_sums(placed, ["path"], F.col("split"), ["order"], line_no=F.lit(1))
-    return numbered.select(percent_decode(F.col("path")).alias("path"), "line_no", F.col("value").alias("line"))
+def number_lines(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
+    """``file``, ``line_no`` from 1 and ``line`` of a text scan. Files are read in splits and never shuffled.
+
+    The splits depend on how many executors there are at the moment, so the files are read just once.
+    """
+    placed = materialize(with_place_in_file(scan, file_field))
+    numbered = count_along_runs(placed, ["file"], ["split"], line_no=F.lit(1))
+    return numbered.select("file", "line_no", F.col("value").alias("line"))

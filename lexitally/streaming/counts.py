@@ -52,11 +52,8 @@ def first_version_stream(
     """Keep counts over the first upload of each visible name in ``files``; other lines are passed over."""
     table = open_word_counts(lines.sparkSession, path)
     counted = first_uploads(files.where(is_visible(F.col("file_name")))).select("file_id")
-    return upsert_into(
-        table,
-        lines.select("file_id", "line_no", "value"),
-        lambda batch: _occurrences(lines_of(batch, counted), [], tokenizer),
-    )
+    arriving = lines.select("file_id", "value")
+    return upsert_into(table, arriving, lambda batch: _occurrences(lines_of(batch, counted), [], tokenizer))
 
 
 def merged_count_stream(count_lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> StreamJob:

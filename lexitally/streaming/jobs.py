@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lexitally.session import session_defaults
 from lexitally.sources.filesystem import FileStore, escape_glob
 from lexitally.sources.stored_tables import CountTable, StoredTable
 from lexitally.sources.text import arrival_options
@@ -69,16 +70,9 @@ class StreamJob:
                 signal.signal(number, handler)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        """A query copies the session's settings as it starts. Those that the user has set are kept."""
-        wanted = _LARGE_STATE_SETTINGS if self.large_state else {}
-        added = [name for name in wanted if self.spark.conf.get(name, None) is None]
-        try:
-            for name in added:
-                self.spark.conf.set(name, wanted[name])
+        """A query copies the session's settings as it starts, so they need not outlast this call."""
+        with session_defaults(self.spark, _LARGE_STATE_SETTINGS if self.large_state else {}):
             return self.writer.trigger(**trigger).start()
-        finally:
-            for name in added:
-                self.spark.conf.unset(name)
 
 
 def watch_table_folder(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.dates import utc_day
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
-from lexitally.operators.counting import tokenize
+from lexitally.operators.counting import count_words, tokenize
 from lexitally.operators.sketches import frequent_word_sketches, leading_words
-from lexitally.operators.skew import lookup_join
+from lexitally.operators.skew import broadcast_if_small
 from lexitally.sources.stored_tables import CountTable, StoredTable, combine_by
 from lexitally.streaming.jobs import StreamJob, snapshot_into, upsert_into
 
@@ -29,12 +29,12 @@ def watched_word_stream(
     table = CountTable(lines.sparkSession, path, "window_start DATE, word STRING, count BIGINT", combine)
 
     def changes(batch: DataFrame) -> DataFrame:
-        words = tokenize(batch, ["day", "file_id", "line_no"], tokenizer=tokenizer)
-        daily = lookup_join(words, watched, ["word"], ["file_id", "line_no"], "semi").groupBy("day", "word").count()
+        # Spark moves a broadcast semi join below the counting, so other words are never shuffled.
+        daily = count_words(batch, ["day"], tokenizer=tokenizer).join(broadcast_if_small(watched), "word", "semi")
         starts = F.array(*[F.date_sub("day", back) for back in range(days)])
         return daily.withColumn("window_start", F.explode(starts))
 
-    return upsert_into(table, lines.select("file_id", "line_no", "value", utc_day("landed_at").alias("day")), changes)
+    return upsert_into(table, lines.select("value", utc_day("landed_at").alias("day")), changes)
 
 
 def heavy_hitter_stream(lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> StreamJob:

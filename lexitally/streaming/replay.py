@@ -1,39 +1,99 @@
 """Feeding a stored table to a streaming job in deliveries, to backfill the job from history."""
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from lexitally.sources.filesystem import FileStore
 from lexitally.streaming.jobs import StreamJob, watch_table_folder
-from lexitally.workspace import work_folder
+from lexitally.workspace import shared_folder, work_folder
 
+_NUMBER = "delivery"
+_POLL_SECONDS = 0.05
 
-def split_by_time(rows: DataFrame, instant: str, parts: int = 3) -> list[DataFrame]:
-    """All rows, in consecutive spans of equal length of a non-null timestamp, oldest first."""
-    first, last = rows.agg(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant))).first()
-    if first is None:
-        return [rows] * parts
-    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // parts)) for part in range(parts + 1)]
-    return [rows.where((F.col(instant) >= start) & (F.col(instant) < end)) for start, end in pairwise(bounds)]
 
+@dataclass(frozen=True)
+class Split:
+    """How to divide a table: every row gets a ``number`` from 0 up to but excluding ``parts``."""
 
-def split_by_key(rows: DataFrame, keys: Sequence[str], parts: int = 3) -> list[DataFrame]:
-    """All rows, in parts that keep the rows of a key together."""
-    return [rows.where(F.pmod(F.xxhash64(*keys), F.lit(parts)) == part) for part in range(parts)]
+    number: Column
+    parts: int
 
+    @classmethod
+    def by_key(cls, keys: Sequence[str], parts: int = 3) -> "Split":
+        """Keep the rows of a key together."""
+        return cls(F.pmod(F.xxhash64(*keys), F.lit(parts)), parts)
 
-def replay(deliveries: Sequence[DataFrame], make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+    @classmethod
+    def by_time(cls, rows: DataFrame, instant: str, parts: int = 3) -> "Split":
+        """Consecutive spans of equal length of a non-null timestamp of the rows, oldest first."""
+        micros = F.unix_micros(instant)
+        first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+        starts = [first + (last + 1 - first) * part // parts for part in range(1, parts)]
+        return cls(sum(((micros >= start).cast("int") for start in starts), F.lit(0)), parts)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Finished files that wait to be handed to a stream."""
+
+    store: FileStore
+    folder: str
+    prefix: str
+
+    def drop_into(self, watched_folder: str) -> None:
+        """Move the files over. Each appears whole, under a name that no other delivery uses."""
+        self.store.move_parts(self.folder, watched_folder, self.prefix)
+
+
+@contextmanager
+def prepare_deliveries(rows: DataFrame, split: Split, *, text: str | None = None) -> Iterator[list[Delivery]]:
+    """Write all deliveries of a table in one pass: as Parquet, or as the lines of the column ``text``.
+
+    A delivery without rows still has a file, so that it makes a batch like any other.
+    """
+    store = FileStore(rows.sparkSession)
+    file_format = "parquet" if text is None else "text"
+    content = rows.columns if text is None else [F.coalesce(text, F.lit(""))]
+    numbered = rows.select(*content, split.number.alias(_NUMBER))
+    with store.scratch_folder(shared_folder(rows.sparkSession), "deliveries") as scratch:
+        numbered.write.partitionBy(_NUMBER).save(scratch, file_format, "append")
+        deliveries = []
+        for number in range(split.parts):
+            folder = f"{scratch}/{_NUMBER}={number}"
+            if not store.exists(folder):
+                numbered.drop(_NUMBER).where(F.lit(False)).write.save(folder, file_format)
+            deliveries.append(Delivery(store, folder, f"{_NUMBER}-{number}-"))
+        yield deliveries
+
+
+def feed_running(query: StreamingQuery, deliveries: Sequence[Delivery], watched_folder: str) -> None:
+    """Hand a newly started query one more delivery after each batch, and wait until it has read them all."""
+    for batch_id, delivery in enumerate(deliveries):
+        while query.lastProgress is None or query.lastProgress.batchId < batch_id:
+            if query.awaitTermination(_POLL_SECONDS):
+                raise RuntimeError("the query was stopped before it had all deliveries")
+        delivery.drop_into(watched_folder)
+    query.processAllAvailable()
+
+
+def replay(rows: DataFrame, split: Split, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
     """Drop each delivery into a watched folder and run the job on it, as a schedule would.
 
     ``make_job`` gets the stream and a path for its table. The job stops after every delivery and
     resumes from its checkpoint for the next. Returns its final result.
     """
-    spark = deliveries[0].sparkSession
-    folder = work_folder(spark, "replay")
-    job = make_job(watch_table_folder(spark, f"{folder}/arrivals", deliveries[0].schema), f"{folder}/table")
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(f"{folder}/arrivals")
-        job.run_once()
+    spark = rows.sparkSession
+    with (
+        prepare_deliveries(rows, split) as deliveries,
+        FileStore(spark).scratch_folder(shared_folder(spark), "arrivals") as arrivals,
+    ):
+        job = make_job(watch_table_folder(spark, arrivals, rows.schema), work_folder(spark, "replayed"))
+        for delivery in deliveries:
+            delivery.drop_into(arrivals)
+            job.run_once()
     return job.result()

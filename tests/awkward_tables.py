@@ -103,7 +103,7 @@ def _corpus():
     texts = [*ODD_LINES, "two\nlines\r\nor three\rThe THE the\n", " padded ", *_prose(9, 5)]
     sources = [None, "", "web", "Web"]
     return {
-        "corpus_files": [(file_id, folder, name, None, when, genre) for file_id, folder, name, when, genre, _ in uploads],
+        "corpus_files": [(*identity, None, when, genre) for *identity, when, genre, _ in uploads],
         "corpus_lines": lines,
         "documents": [
             (index, text, "en" if index % 2 else None, sources[min(index, 2 + index % 2)], None)
@@ -147,7 +147,8 @@ def _reports():
 def _totals():
     good = seal(KEYS[2], b"42")
     spare_bit_set = good[:-3] + chr(ord(good[-3]) + 1) + "=="
-    contents = [b"0", b"007", b"%d" % BIGGEST, b"%d" % BIGGEST, b"%d" % (BIGGEST + 1), b"", b"-1", b" 1", b"1\n", b"\xff"]
+    contents = [b"0", b"007", b"%d" % BIGGEST, b"%d" % BIGGEST, b"%d" % (BIGGEST + 1)]
+    contents += [b"", b"-1", b" 1", b"1\n", b"\xff"]
     damaged = [None, "", "42", "====", good[:-4], good.rstrip("="), good[:50] + " " + good[50:], spare_bit_set]
     badly_made = [seal(KEYS[2], b"1", version=0x81), seal(KEYS[2], b"1" * 16, pad=False), seal(KEYS[2], b"", pad=False)]
     sent = [
@@ -157,7 +158,8 @@ def _totals():
         (5, seal(KEYS[5], b"5")),
     ]
     sealed = [(index, key_id, at(index // 6, 23), token) for index, (key_id, token) in enumerate(sent)]
-    totals = [(2, 7), (2, 7), (3, None), (3, -5), (5, 10**15 - 1), (5, 10**15), (5, BIGGEST), (None, 1), (4, 1), (404, 1)]
+    totals = [(2, 7), (2, 7), (3, None), (3, -5), (5, 10**15 - 1), (5, 10**15), (5, BIGGEST)]
+    totals += [(None, 1), (4, 1), (404, 1)]
     return {
         "sealed_totals": sealed + sealed[:3],
         "run_totals": [(index, key_id, at(0), total) for index, (key_id, total) in enumerate(totals)],
@@ -167,7 +169,10 @@ def _totals():
 
 def _small_tables():
     count_lines = [(index % 5, index % 2, index, value) for index, value in enumerate(COUNT_VALUES)]
-    entries = {"stop": ["The", " of ", "of", None, "", "the sea", "\tship"], "watch": ["WHALE", "whale ", None, "nowhere"]}
+    entries = {
+        "stop": ["The", " of ", "of", None, "", "the sea", "\tship"],
+        "watch": ["WHALE", "whale ", None, "nowhere"],
+    }
     return {
         "count_lines": count_lines + count_lines[:20],
         "word_lists": [(name, word) for name, listed in entries.items() for word in listed],

@@ -4,12 +4,15 @@ import os
 
 import pytest
 
-from lexitally.operators import ordering, similarity, word_graph
+from lexitally.operators import ordering, similarity, vocabulary, word_graph
 from lexitally.operators.skew import BROADCAST_LIMIT_SETTING
 from lexitally.session import build_session
 from tests import awkward_tables
 from tests.helpers import session_settings
 
+# The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -33,12 +36,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Send small data down the paths that large data takes: no broadcasts, and many splits, chunks and slices."""
+    """Send small data down the paths of large data: only hot keys are broadcast, and everything comes in pieces."""
     monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 1)
     monkeypatch.setattr(similarity, "TILE_WIDTH", 2)
+    monkeypatch.setattr(vocabulary, "RANKS_PER_BLOCK", 2)
     monkeypatch.setattr(word_graph, "EDGES_PER_SLICE", 2)
     settings = {
-        BROADCAST_LIMIT_SETTING: "-1",
+        BROADCAST_LIMIT_SETTING: "120",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.optimizer.windowGroupLimitThreshold": "1",

@@ -108,7 +108,8 @@ def test_a_report_of_many_parts_and_splits_keeps_its_order(
     spark, as_if_large, tmp_path, monkeypatch, can_concat, row_format
 ):
     monkeypatch.setattr(FileStore, "_can_concat", staticmethod(lambda system, part: can_concat))
-    counts = Counter({f"w{index}": index % 7 for index in range(900)} | {"a,b": 3, '"': 2, 'x\\"': 1, "total_words:": 5})
+    awkward = {"a,b": 3, '"': 2, 'x\\"': 1, "total_words:": 5}
+    counts = Counter({f"w{index}": index % 7 for index in range(900)} | awkward)
     report = Report(spark, str(tmp_path / "report.txt"), ReportKey(made_up_key(1)), row_format)
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "70"}):
         report.publish(spark.createDataFrame(counts.items(), ["word", "count"]))
@@ -139,8 +140,9 @@ def test_a_report_never_replaces_a_folder(spark, settings):
 
 def test_many_reports_are_not_published_plain_for_want_of_a_key(spark, tmp_path):
     reports = spark.createDataFrame([(1, "a.txt", 0, True)], ["id", "path", "top_n", "encrypt"])
+    counts = spark.createDataFrame([(1, "a", 1)], ["id", "word", "count"])
     with pytest.raises(ValueError, match="need a key"):
-        publish_reports(spark.createDataFrame([(1, "a", 1)], ["id", "word", "count"]), reports, "id", str(tmp_path), None)
+        publish_reports(counts, reports, "id", str(tmp_path), None)
 
 
 def test_each_configuration_gets_its_own_file_and_bad_ones_are_named(spark, awkward_dir, tmp_path):
@@ -155,7 +157,8 @@ def test_each_configuration_gets_its_own_file_and_bad_ones_are_named(spark, awkw
 @pytest.mark.parametrize("subfolder", ["old", "year=2024"])
 def test_only_the_finished_visible_files_of_a_folder_are_read(spark, tmp_path, subfolder):
     skipped = ["_x", "_x=1", "_metadata", ".x", "x._COPYING_", f"{subfolder}/x.txt"]
-    write_files(tmp_path, {"a[1].txt": "one\r\n\r\ntwo", "b": " three \n", "empty": ""} | dict.fromkeys(skipped, "no\n"))
+    write_files(tmp_path, {"a[1].txt": "one\r\n\r\ntwo", "b": " three \n", "empty": ""})
+    write_files(tmp_path, dict.fromkeys(skipped, "no\n"))
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("fünf\n".encode()))
     assert_rows(read_text_folder(spark, str(tmp_path)), [("one",), ("",), ("two",), (" three ",), ("fünf",)])
 

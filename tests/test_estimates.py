@@ -22,7 +22,8 @@ def wide_dir(tmp_path_factory):
         landed_at = awkward_tables.at(line_no % 12)
         skewed = " ".join(f"w{int(math.exp(chance.uniform(0, 14)))}" for _ in range(100))
         flat = " ".join(f"u{line_no}x{place}" for place in range(20))
-        lines += [(1, line_no, "skewed", landed_at, None, f"whale {skewed}"), (2, line_no, "flat", landed_at, None, flat)]
+        lines.append((1, line_no, "skewed", landed_at, None, f"whale {skewed}"))
+        lines.append((2, line_no, "flat", landed_at, None, flat))
     return awkward_tables.write(tmp_path_factory.mktemp("wide"), {**awkward_tables.build(), "corpus_lines": lines})
 
 

@@ -43,7 +43,8 @@ def test_a_name_cannot_lead_out_of_the_input_folder(spark, tmp_path, name):
 def test_a_large_upload_is_stored_in_ordered_parts(spark, as_if_large, awkward_dir, tmp_path):
     files, lines = (read_table(spark, awkward_dir, name) for name in ("corpus_files", "corpus_lines"))
     landing.land_uploads(files, lines, str(tmp_path))
-    dump = sorted((row["line_no"], row["value"] or "") for row in table(awkward_dir, "corpus_lines") if row["file_id"] == 1)
+    corpus = table(awkward_dir, "corpus_lines")
+    dump = sorted((row["line_no"], row["value"] or "") for row in corpus if row["file_id"] == 1)
     n_parts, text = stored_text(tmp_path, "input_dir", "dump.txt")
     assert n_parts > 1
     assert text == "".join(f"{value}\n" for _, value in dump)
@@ -53,7 +54,7 @@ def test_later_uploads_replace_their_names_and_landing_again_changes_nothing(spa
     def land(*uploads):
         files = [(file_id, "in", name, None, at(file_id), None) for file_id, name, _ in uploads]
         lines = [(file_id, 1, "in", at(0), None, value) for file_id, _, value in uploads if value]
-        tables = spark.createDataFrame(files, SCHEMAS["corpus_files"]), spark.createDataFrame(lines, SCHEMAS["corpus_lines"])
+        tables = map(spark.createDataFrame, (files, lines), (SCHEMAS["corpus_files"], SCHEMAS["corpus_lines"]))
         return landing.describe_landed(landing.land_uploads(*tables, str(tmp_path)), str(tmp_path))
 
     land((1, "kept", "one"), (2, "revised", "two"), (3, "emptied", "three"))

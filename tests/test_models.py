@@ -110,7 +110,9 @@ def test_every_file_with_words_gets_a_mix_of_topics(spark, data_dir):
 def test_planted_topics_are_found(spark, seed):
     chance = random.Random(2)
     themes = ["sea", "farm", "city"]
-    rows = [(n, f"{themes[n % 3]}{word}", chance.randint(1, 9)) for n in range(90) for word in chance.sample(range(20), 12)]
+    rows = [
+        (n, f"{themes[n % 3]}{word}", chance.randint(1, 9)) for n in range(90) for word in chance.sample(range(20), 12)
+    ]
     counts = spark.createDataFrame(rows + [(n, "the", 30) for n in range(90)], COUNTS)
     main_topics = learn_topics(counts, n_topics=3, vocabulary_size=60, seed=seed).where("weight > 0.8").collect()
     assert len(main_topics) == 90

@@ -32,9 +32,33 @@ ONE_SCAN_QUERIES = {
     "trending_words": {"landed_at", "value"},
     "approx_vocabulary_size": {"input_dir", "value"},
     "approx_line_length_quantiles": {"input_dir", "value"},
+    "approx_top_words": {"input_dir", "value"},
+    "sort_counts": {"text"},
+    "ranked_vocabulary": {"value"},
+    "rank_frequency_fit": {"input_dir", "value"},
+    "vocabulary_size_fit": {"file_id", "value"},
+    "file_keywords": {"file_id", "value"},
+    "folder_similarity": {"input_dir", "value"},
+    "word_pair_counts": {"file_id", "line_no", "value"},
+    "fold_spelling_variants": {"value"},
+    "genre_from_word_counts": {"file_id", "value"},
 }
 
 
+@pytest.fixture
+def materialized_plans(spark, monkeypatch):
+    """The plans of all intermediate results, which the plan of a query's own result no longer shows."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def note_and_checkpoint(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", note_and_checkpoint)
+    return plans
+
+
 @pytest.fixture
 def large_tables(spark, monkeypatch):
     """Plan as for tables that are too large to spread or to broadcast unchecked."""
@@ -54,8 +78,10 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize(("name", "columns"), ONE_SCAN_QUERIES.items(), ids=ONE_SCAN_QUERIES)
-def test_text_is_scanned_once_pruned_and_kept_in_the_jvm(spark, sample_dir, large_tables, name, columns):
-    plan = final_plan(all_queries()[name](spark, sample_dir))
+def test_text_is_scanned_once_pruned_and_kept_in_the_jvm(
+    spark, sample_dir, large_tables, materialized_plans, name, columns
+):
+    plan = "\n".join([final_plan(all_queries()[name](spark, sample_dir)), *materialized_plans])
     scans = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
     assert [scan for scan in scans if scan & {"text", "value"}] == [columns]
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|REPARTITION", plan)
@@ -87,9 +113,20 @@ def test_running_sums_and_predecessors_cross_chunks(as_if_large, skewed):
     by_line = ordering.with_running_sums(
         skewed, ["key"], ordering.line_chunk("line_no"), ["line_no"], so_far=F.col("amount")
     )
-    by_range = ordering.with_positions(skewed, ["key"], ["line_no"], so_far=F.col("amount")).drop("position")
-    for summed in (by_line, by_range):
-        assert_rows(ordering.with_previous(summed, ["key"], "line_no", F.col("amount"), "before"), expected)
+    assert_rows(ordering.with_previous(by_line, ["key"], "line_no", F.col("amount"), "before"), expected)
+
+
+def test_positions_and_running_sums_cross_the_ranges_of_a_sort(as_if_large, skewed):
+    expected = []
+    for key in {row[0] for row in rows_of(skewed)}:
+        group = sorted((row for row in rows_of(skewed) if row[0] == key), key=lambda row: (row[2], row[1]))
+        sums = accumulate(amount for *_, amount in group)
+        expected += [(*row, position, so_far) for position, (row, so_far) in enumerate(zip(group, sums), 1)]
+    runs = ordering.sort_into_runs(skewed, ["key", "amount", "line_no"])
+    summed = ordering.count_along_runs(runs, ["key"], ["task", "amount"], position=F.lit(1), so_far=F.col("amount"))
+    assert_rows(summed.select(*skewed.columns, "position", "so_far"), expected)
+    assert_rows(ordering.with_positions(skewed, ["key"], ["amount", "line_no"]), [row[:-1] for row in expected])
+    assert_hot_key_is_spread(runs)
 
 
 def test_group_sums_are_whole_while_the_hot_group_is_spread(as_if_large, skewed):
@@ -97,21 +134,31 @@ def test_group_sums_are_whole_while_the_hot_group_is_spread(as_if_large, skewed)
     totals = Counter()
     for key, _, amount in rows_of(rows):
         totals[key] += amount
-    summed = skew.with_group_sums(rows, ["key"], ["line_no"], total=F.col("amount"))
+    summed = skew.with_group_sums(rows, ["key"], total=F.col("amount"))
     assert_rows(summed, [(*row, totals[row[0]]) for row in rows_of(rows)])
     assert_hot_key_is_spread(summed)
 
 
+@pytest.mark.parametrize("first_listed_key", [0, 1])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, how):
-    lookup = spark.range(8).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
-    joined = skew.lookup_join(skewed, lookup, ["key"], ["line_no"], how)
+def test_a_join_to_a_large_lookup_equals_a_plain_one(spark, as_if_large, skewed, how, first_listed_key):
+    lookup = spark.range(first_listed_key, 8).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
+    assert not skew.fits_broadcast(lookup)
+    joined = skew.lookup_join(skewed, lookup, ["key"], how)
     assert_rows(joined, rows_of(skewed.join(lookup, "key", how)))
-    assert "Broadcast" not in final_plan(joined)
-    if how != "anti":
+    assert "SortMergeJoin" in final_plan(joined)
+    if not joined.where("key = 0").isEmpty():
         assert_hot_key_is_spread(joined)
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(0, []), (200, [0]), (2_000, [0, 1, 3, 5, 7, 11, 13, 15, 17, 19])])
+def test_only_entries_that_earn_their_bytes_are_broadcast(spark, skewed, limit, expected):
+    label = F.repeat(F.lit("x"), F.when(F.col("id") == 9, 500).otherwise(1))
+    lookup = spark.range(10).select(F.col("id").alias("key"), label.alias("label"))
+    with session_settings(spark, {skew.BROADCAST_LIMIT_SETTING: str(limit)}):
+        assert sorted(key for key, _ in rows_of(skew.frequent_entries(skewed, lookup, ["key"]))) == expected
+
+
 def assert_hot_key_is_spread(rows):
     tasks = Counter(task for key, task in rows_of(rows.select("key", F.spark_partition_id())) if key == 0)
     assert len(tasks) > 1

@@ -16,7 +16,7 @@ from lexitally.sources.reports import Report
 from lexitally.sources.tables import read_table
 from lexitally.streaming import backlog, counts, ingest, monitoring
 from lexitally.streaming.jobs import watch_table_folder
-from lexitally.streaming.replay import split_by_key, split_by_time
+from lexitally.streaming.replay import Split, prepare_deliveries
 from lexitally.streaming.report import published_report, report_stream
 from tests.helpers import assert_rows, names_in, rows_of, write_files
 
@@ -143,7 +143,9 @@ TABLE_JOBS = {
     "daily counts": lambda stream, path, read: counts.daily_count_stream(stream, path),
     "first versions": lambda stream, path, read: counts.first_version_stream(stream, read("corpus_files"), path),
     "merged counts": lambda stream, path, read: counts.merged_count_stream(stream, path),
-    "watched": lambda stream, path, read: monitoring.watched_word_stream(stream, listed_words(read("word_lists")), path),
+    "watched": lambda stream, path, read: monitoring.watched_word_stream(
+        stream, listed_words(read("word_lists")), path
+    ),
     "heavy hitters": lambda stream, path, read: monitoring.heavy_hitter_stream(stream, path),
     "ingest": lambda stream, path, read: ingest.corpus_stream(stream, path),
 }
@@ -157,11 +159,12 @@ def test_batches_restarts_and_replays_give_the_result_of_one_batch(spark, awkwar
         stream = watch_table_folder(spark, str(tmp_path / "arrivals"), rows.schema)
         return TABLE_JOBS[name](stream, str(tmp_path / table_name), lambda other: read_table(spark, awkward_dir, other))
 
-    for delivery in split_by_key(rows, ["line_no"], 2):
-        delivery.write.mode("append").parquet(str(tmp_path / "arrivals"))
-        job("interrupted").run_once()
-        batch_id = forget_last_commit(tmp_path / "interrupted" / "_checkpoint")
-        assert job("interrupted").run_once().recentProgress[0].batchId == batch_id
+    with prepare_deliveries(rows, Split.by_key(["line_no"], 2)) as deliveries:
+        for delivery in deliveries:
+            delivery.drop_into(str(tmp_path / "arrivals"))
+            job("interrupted").run_once()
+            batch_id = forget_last_commit(tmp_path / "interrupted" / "_checkpoint")
+            assert job("interrupted").run_once().recentProgress[0].batchId == batch_id
     job("at_once").run_once()
     expected = rows_of(job("at_once").result())
     assert expected
@@ -183,5 +186,14 @@ def test_the_history_has_one_row_per_delivery_in_order_despite_a_replay(spark, a
 
 def test_deliveries_by_time_cover_every_row_in_order(spark, awkward_dir):
     lines = read_table(spark, awkward_dir, "corpus_lines").select("landed_at")
-    parts = [sorted(rows_of(part)) for part in split_by_time(lines, "landed_at", 4)]
+    with prepare_deliveries(lines, Split.by_time(lines, "landed_at", 4)) as deliveries:
+        parts = [sorted(rows_of(spark.read.parquet(delivery.folder))) for delivery in deliveries]
     assert all(parts) and sum(parts, []) == sorted(rows_of(lines))
+
+
+def test_a_delivery_without_rows_still_brings_a_file(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "only line")], "file_id INT, value STRING")
+    with prepare_deliveries(lines, Split.by_key(["file_id"], 3), text="value") as deliveries:
+        for delivery in deliveries:
+            delivery.drop_into(str(tmp_path))
+    assert sorted(path.read_text() for path in tmp_path.iterdir()) == ["", "", "only line\n"]

@@ -23,7 +23,8 @@ def test_fold_spelling_variants(spark, data_dir):
     eligible = {word for word in counts if 5 <= len(word) <= 30 and word.isalpha()}
     paths = {}
     for word, count in ranked(counts):
-        neighbours = ranked({other: counts[other] for other in one_edit_away(word) & eligible}) if word in eligible else []
+        others = one_edit_away(word) & eligible if word in eligible else ()
+        neighbours = ranked({other: counts[other] for other in others})
         has_parent = neighbours and neighbours[0][1] >= 2 * count
         paths[word] = [*paths[neighbours[0][0]], word] if has_parent else [word]
     root_counts = Counter()

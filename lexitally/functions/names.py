@@ -8,10 +8,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _GUARD = "~"
 
 
+def skip_reason(file_name: Column) -> Column:
+    """Why a file is not read: ``hidden``, ``unfinished`` or ``in_subfolder``. Null if it is read."""
+    return (
+        F.when(file_name.startswith("_") | file_name.startswith("."), "hidden")
+        .when(file_name.endswith(UNFINISHED_SUFFIX), "unfinished")
+        .when(file_name.contains("/"), "in_subfolder")
+    )
+
+
 def is_visible(file_name: Column) -> Column:
-    """False for hidden names, copies still in flight and names inside a subfolder."""
-    hidden = file_name.startswith("_") | file_name.startswith(".")
-    return ~(hidden | file_name.endswith(UNFINISHED_SUFFIX) | file_name.contains("/"))
+    """Whether a file of this name counts as input."""
+    return skip_reason(file_name).isNull()
 
 
 def percent_encode(name: Column) -> Column:

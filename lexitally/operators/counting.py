@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.count_lines import SEPARATORS, line_count, line_word
 from lexitally.functions.numbers import checked_sum
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
+from lexitally.operators.ordering import top_rows
 
 
 def tokenize(
@@ -105,7 +106,9 @@ def sort_counts(counts: DataFrame) -> DataFrame:
 
 def limit_counts(counts: DataFrame, top_n: int | None) -> DataFrame:
     """The ``top_n`` words that come first in report order; all words unless it is positive."""
-    return sort_counts(counts).limit(top_n) if top_n is not None and top_n > 0 else counts
+    if top_n is None or top_n <= 0:
+        return counts
+    return top_rows(counts, report_order(), top_n).drop("position")
 
 
 def listed_words(word_lists: DataFrame, list_name: str | None = None) -> DataFrame:

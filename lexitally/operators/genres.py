@@ -5,6 +5,7 @@ word has to be hashed or left out.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,45 +13,53 @@ from pyspark.sql import functions as F
 from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
+# Every word of the model has a count for each genre. More labels than this are free text, not genres.
+MAX_GENRES = 1_000
 
+
+@dataclass(frozen=True)
+class Genre:
+    """A label with the logarithms of its training files and of its smoothed number of words."""
+
+    name: str
+    log_files: float
+    log_words: float
+
+
+@dataclass(frozen=True)
 class GenreModel:
-    """Naive Bayes with add-one smoothing over the training vocabulary and priors by share of files."""
-
-    def __init__(self, counts: DataFrame, labels: DataFrame):
-        """Learn from counts per ``file_id`` and word, and from ``labels`` of ``file_id`` and ``genre``."""
-        classes = sorted(labels.groupBy("genre").count().collect())
-        self.genres = [genre for genre, _ in classes]
-        self._log_priors = [math.log(n_files) for _, n_files in classes]
-        self._columns = [f"genre_{index}" for index in range(len(classes))]
-        if not classes:
-            return
+    """Naive Bayes with add-one smoothing over the training vocabulary and priors by share of files.
+
+    ``words`` has the array ``seen`` for every training word, with its count in each of ``genres``.
+    """
+
+    genres: list[Genre]
+    words: DataFrame
+
+    @classmethod
+    def fit(cls, counts: DataFrame, labels: DataFrame) -> "GenreModel":
+        """Learn from materialized counts per ``file_id`` and word, and ``labels`` of ``file_id`` and ``genre``."""
+        classes = sorted(labels.groupBy("genre").count().take(MAX_GENRES + 1))
+        if len(classes) > MAX_GENRES:
+            raise ValueError(f"the labels name more than {MAX_GENRES} genres")
         labelled = lookup_join(counts, labels.select("file_id", "genre"), ["file_id"])
-        per_genre = [
-            F.sum(F.when(F.col("genre") == genre, F.col("count")).otherwise(0)).alias(name)
-            for genre, name in zip(self.genres, self._columns)
-        ]
-        self._words = materialize(labelled.groupBy("word").agg(*per_genre))
-        vocabulary, *sizes = self._words.agg(F.count("*"), *[F.sum(name) for name in self._columns]).first()
-        self._log_sizes = [math.log(size + vocabulary) if vocabulary else 0.0 for size in sizes]
+        seen = [F.sum(F.when(F.col("genre") == name, F.col("count")).otherwise(0)) for name, _ in classes]
+        words = materialize(labelled.groupBy("word").agg(F.array(*seen).alias("seen")))
+        smoothed = [F.sum(F.col("seen")[index] + 1) for index in range(len(classes))]
+        sizes = words.agg(F.array(*smoothed)).first()[0]
+        genres = [Genre(name, math.log(n_files), math.log(size or 1)) for (name, n_files), size in zip(classes, sizes)]
+        return cls(genres, words)
 
     def predict(self, counts: DataFrame, files: DataFrame) -> DataFrame:
         """Add ``predicted_genre`` to ``files``. Unknown words are ignored; ties go by code point."""
         if not self.genres:
             return files.withColumn("predicted_genre", F.lit(None).cast("string"))
-        asked = lookup_join(counts, files.select("file_id"), ["file_id"], "semi")
-        evidence = (
-            lookup_join(asked, self._words, ["word"])
-            .groupBy("file_id")
-            .agg(
-                *[
-                    F.sum(F.col("count") * (F.log1p(name) - log_size)).alias(name)
-                    for name, log_size in zip(self._columns, self._log_sizes)
-                ]
-            )
-        )
-        candidates = [
-            F.struct((-log_prior - F.zeroifnull(name)).alias("surprise"), F.lit(genre).alias("genre"))
-            for genre, name, log_prior in zip(self.genres, self._columns, self._log_priors)
-        ]
+        likelihoods, candidates = [], []
+        for index, genre in enumerate(self.genres):
+            likelihoods.append(F.sum(F.col("count") * (F.log1p(F.col("seen")[index]) - genre.log_words)))
+            surprise = -genre.log_files - F.zeroifnull(F.col("likelihoods")[index])
+            candidates.append(F.struct(surprise.alias("surprise"), F.lit(genre.name).alias("genre")))
+        known = lookup_join(counts, self.words, ["word"])
+        evidence = known.groupBy("file_id").agg(F.array(*likelihoods).alias("likelihoods"))
         best = F.array_min(F.array(*candidates))["genre"]
         return files.join(evidence, "file_id", "left").select(*files.columns, best.alias("predicted_genre"))

@@ -6,6 +6,7 @@ Group keys must not be null.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,39 +15,10 @@ from lexitally.functions.text import ColumnOrName
 from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
-LINE_CHUNK_BITS = 16
 # Rows that follow each other in a task have consecutive numbers in this column.
 SERIAL = "serial"
-_CHUNK = "_chunk"
-
-
-def line_chunk(line_no: ColumnOrName) -> Column:
-    """A chunk for rows numbered within a file: at most 65,536 line numbers share one."""
-    return F.shiftright(line_no, LINE_CHUNK_BITS)
-
-
-def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[ColumnOrName], **addends: Column
-) -> DataFrame:
-    """Add running sums within each group; summing ``lit(1)`` numbers the rows from 1.
-
-    Rows are taken by ``chunk`` and then by ``order``.
-    """
-    rows = rows.withColumn(_CHUNK, chunk)
-    place = [*keys, _CHUNK]
-    in_chunk = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_chunks = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*place)
-        .agg(*[F.sum(value).alias(name) for name, value in addends.items()])
-        .select(*place, F.struct(*[F.sum(name).over(earlier_chunks).alias(name) for name in addends]).alias("_before"))
-    )
-    return (
-        rows.withColumns({name: F.sum(value).over(in_chunk) for name, value in addends.items()})
-        .join(offsets, place, "left")
-        .withColumns({name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in addends})
-        .drop(_CHUNK, "_before")
-    )
+LINE_CHUNK_BITS = 16
+SHORT_LIST_ROWS = 10_000
 
 
 def sort_into_runs(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -90,24 +62,25 @@ def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
 def with_previous(rows: DataFrame, keys: Sequence[str], line_no: str, value: Column, name: str) -> DataFrame:
     """Add the non-null ``value`` of the group's preceding row, or null in its first row.
 
-    Line numbers must be unique within a group.
+    Line numbers must be unique within a group. Most rows find their predecessor in their own chunk of
+    65,536 numbers. Only a chunk's first and last row go on to a chunk of chunks, and from there to the group.
     """
-    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(line_no)
-    lagged = rows.withColumn(_CHUNK, line_chunk(line_no)).withColumns(
-        {name: F.lag(value).over(in_chunk), "_ends_chunk": F.lead(line_no).over(in_chunk).isNull()}
-    )
-    starts_chunk = F.col(name).isNull()
-    chunk_starts = (
-        lagged.where(starts_chunk | F.col("_ends_chunk"))
-        .withColumn("_carried", F.lag(value).over(Window.partitionBy(*keys).orderBy(line_no)))
-        .where(starts_chunk)
-        .select(*rows.columns, F.col("_carried").alias(name))
-    )
-    return lagged.where(~starts_chunk).select(*rows.columns, name).unionByName(chunk_starts)
+    settled, border = [], rows.withColumn("_waiting", F.lit(True))
+    starts_chunk, waiting = F.col(name).isNull(), F.col("_waiting")
+    for bits in (LINE_CHUNK_BITS, 2 * LINE_CHUNK_BITS):
+        chunk = Window.partitionBy(*keys, F.shiftright(line_no, bits)).orderBy(line_no)
+        lagged = border.withColumns({name: F.lag(value).over(chunk), "_next": F.lead(line_no).over(chunk)})
+        settled.append(lagged.where(waiting & ~starts_chunk))
+        border = lagged.where(starts_chunk | F.isnull("_next")).select(*rows.columns, starts_chunk.alias("_waiting"))
+    group = Window.partitionBy(*keys).orderBy(line_no)
+    settled.append(border.withColumn(name, F.lag(value).over(group)).where(waiting))
+    return reduce(DataFrame.unionByName, [part.select(*rows.columns, name) for part in settled])
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
-    """The first rows with their ``position``. Each task keeps only ``limit`` rows."""
+    """The first rows with their ``position``. A short list is merged from the first rows of each task."""
+    if limit > SHORT_LIST_ROWS:
+        return with_positions(rows, [], order).where(F.col("position") <= limit)
     return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from lexitally.functions.count_lines import HEADER_PREFIX, SEPARATORS, header_value, parse_total
 from lexitally.functions.numbers import checked_sum
 from lexitally.operators.counting import merge_counts, parse_count_lines
-from lexitally.operators.ordering import line_chunk, top_rows_per_group, with_previous, with_running_sums
+from lexitally.operators.ordering import top_rows_per_group, with_positions, with_previous
 from lexitally.operators.sealing import KEY, unseal, with_keys
 from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
 
 def read_totals(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add to each report its ``total_words``, ``n_body_lines`` and a ``status``.
+    """Add to each report a ``status``, its ``total_words``, ``header_line_no`` and ``n_body_lines``.
 
     The status is ``ok`` or why there is no total: ``empty``, ``no_header``, ``no_key``, ``bad_token``
     or ``bad_total``.
@@ -35,7 +35,7 @@ def read_totals(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFr
     total = parse_total(F.when(encrypted, F.col("content").cast("string")).otherwise(F.col("stored")))
     n_body_lines = F.col("n_lines") - F.col("stored").isNotNull().cast("int")
     return opened.withColumn("total_words", total).select(
-        *reports.columns, status.alias("status"), "total_words", n_body_lines.alias("n_body_lines")
+        *reports.columns, status.alias("status"), "total_words", "header_line_no", n_body_lines.alias("n_body_lines")
     )
 
 
@@ -49,7 +49,7 @@ def read_rows(reports: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
 
 def number_rows(rows: DataFrame) -> DataFrame:
     """Add each row's ``position`` among the rows of its report."""
-    return with_running_sums(rows, ["report_id"], line_chunk("line_no"), ["line_no"], position=F.lit(1))
+    return with_positions(rows, ["report_id"], ["line_no"])
 
 
 def audit_reports(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -85,6 +85,21 @@ def audit_reports(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> Data
     )
 
 
+def total_history(reports: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The readable totals of each path in the order of publication, each with its ``change`` since the last.
+
+    A stream only ever adds. So a comma-separated report whose total is below that of a comma-separated
+    predecessor is marked as ``lost_state``.
+    """
+    readable = materialize(read_totals(reports, lines, keys)).where(F.col("total_words").isNotNull())
+    numbered = with_positions(readable, ["output_path"], ["published_at", "report_id"])
+    paired = with_previous(numbered, ["output_path"], "position", F.struct("total_words", "row_format"), "before")
+    change = F.col("total_words") - F.col("before.total_words")
+    from_stream = (F.col("row_format") == "csv") & F.col("before.row_format").eqNullSafe("csv")
+    compared = paired.withColumns({"change": change, "lost_state": from_stream & (change < 0)})
+    return compared.select("output_path", "position", "report_id", "total_words", "change", "lost_state")
+
+
 def report_changes(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """The words ``added``, ``removed`` or ``changed`` between the last two publications of each path."""
     recent = _newest(reports, 2)
@@ -109,6 +124,16 @@ def merge_current_reports(reports: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_counts(rows.groupBy("report_id", "word").agg(F.min_by("count", "line_no").alias("count")))
 
 
+def replace_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines with a new ``header`` at each given ``report_id`` and ``header_line_no``. Rows are not shuffled."""
+    replaced = (
+        lines.where(_looks_like_header())
+        .join(headers.withColumnRenamed("header_line_no", "line_no"), ["report_id", "line_no"], "left")
+        .withColumn("value", F.coalesce("header", "value"))
+    )
+    return lines.where(~_looks_like_header()).unionByName(replaced.drop("header"))
+
+
 def _newest(reports: DataFrame, limit: int) -> DataFrame:
     return top_rows_per_group(reports, ["output_path"], [F.desc("published_at"), F.desc("report_id")], limit)
 

@@ -94,7 +94,11 @@ def _row_bytes(schema: StructType) -> Column:
 def _bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(_FIELD_BYTES))
-    if isinstance(data_type, (ArrayType, MapType)):
+    if isinstance(data_type, ArrayType):
+        empty = F.lit(_FIELD_BYTES).cast("long")
+        filled = F.aggregate(value, empty, lambda total, element: total + _bytes(element, data_type.elementType))
+        return F.coalesce(filled, empty)
+    if isinstance(data_type, MapType):
         raise TypeError(f"cannot measure a lookup column of type {data_type.simpleString()}")
     if isinstance(data_type, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + _FIELD_BYTES

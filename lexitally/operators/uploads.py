@@ -1,8 +1,11 @@
 """The catalog of uploads: uploads of one name in one folder are versions of the same file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.names import skip_reason
+from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
+from lexitally.operators.counting import text_totals
 from lexitally.operators.skew import lookup_join
 
 NAME = ("input_dir", "file_name")
@@ -36,3 +39,40 @@ def replacements(files: DataFrame) -> DataFrame:
 def lines_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """The lines that belong to the uploads, with the uploads' columns. One huge file is no problem."""
     return lookup_join(lines, uploads, ["file_id"])
+
+
+def explain_uploads(files: DataFrame, lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
+    """Each upload's ``total_words`` and its fate ``in_batch`` and ``in_stream``: ``counted``, or why not.
+
+    Both jobs skip the same names. Beyond that, the batch job does not find an upload that was
+    ``replaced``, and the stream does not read a name that it has ``seen``, which is how their reports differ.
+    """
+
+    def fate(version: str, otherwise: str) -> Column:
+        by_version = F.when(F.col("file_id") == F.col(version), "counted").otherwise(otherwise)
+        return F.coalesce(skip_reason(F.col("file_name")), by_version)
+
+    fates = lookup_join(files, file_versions(files), NAME).select(
+        "file_id", *NAME, fate("last_id", "replaced").alias("in_batch"), fate("first_id", "seen").alias("in_stream")
+    )
+    return fates.join(text_totals(lines, ["file_id"], tokenizer=tokenizer), "file_id", "left").fillna(0)
+
+
+def audit_lines(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
+    """Per file its distinct ``n_lines``, the ``n_resent`` extra copies and the ``n_lost`` gaps in its numbering.
+
+    ``total_words`` is what the jobs count, and ``resent_words`` the part of it that the copies add.
+    """
+    copies, words = F.col("count"), F.col("words")
+    return (
+        lines.groupBy("file_id", "line_no", tokenizer.word_total("value").alias("words"))
+        .count()
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(copies - 1).alias("n_resent"),
+            (F.max("line_no") - F.count("*")).alias("n_lost"),
+            F.sum(copies * words).alias("total_words"),
+            F.sum((copies - 1) * words).alias("resent_words"),
+        )
+    )

@@ -1,20 +1,41 @@
-"""Moving stored totals to the newest key, so that the older keys can be retired."""
+"""Moving stored totals and archived reports to the newest key, so that the older keys can be retired.
+
+Each job reads back what it stored, as a check to run before any key is given up.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.count_lines import parse_total
-from lexitally.operators.sealing import choose_key, rotate_keys, unseal
+from lexitally.operators.report_archive import read_totals, replace_headers
+from lexitally.operators.sealing import choose_key, rotate_keys, unseal, with_headers
 from lexitally.sources.tables import write_table
+from lexitally.workspace import materialize
 
 
 def rotate_to_newest_key(sealed: DataFrame, keys: DataFrame, path: str) -> DataFrame:
     """Write the re-encrypted table, which holds tokens but no plain totals.
 
-    Returns the stored rows with the ``total_words`` that each new token opens to, as a check to run
-    before any key is given up.
+    Returns the stored rows with the ``total_words`` that each new token opens to.
     """
     key_id, key = choose_key(keys, newest=True)
     stored = write_table(rotate_keys(sealed, keys, key_id, key), path)
     opened = unseal(stored, F.when(F.col("status") == "rotated", F.col("token")), key)
     return opened.select(*stored.columns, parse_total(F.col("content")).alias("total_words"))
+
+
+def rotate_archive(reports: DataFrame, lines: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """Write a copy of the archive, as ``reports`` and ``lines`` in a folder, with its headers re-encrypted.
+
+    Plain reports and those whose total cannot be read are copied unchanged. Returns each stored
+    report's ``key_id``, whether it was ``rotated``, and its ``status`` and ``total_words`` as read back.
+    """
+    key_id, key = choose_key(keys, newest=True)
+    readable = read_totals(reports, lines, keys).where(F.col("encrypted") & F.col("total_words").isNotNull())
+    headers = materialize(with_headers(readable, key).select("report_id", "header_line_no", "header"))
+    marked = reports.join(headers, "report_id", "left").withColumn("rotated", F.col("header").isNotNull())
+    rekeyed = marked.withColumn("key_id", F.when(F.col("rotated"), key_id).otherwise(F.col("key_id")))
+    stored_reports = write_table(rekeyed.select(*reports.columns, "rotated"), f"{folder}/reports")
+    stored_lines = write_table(replace_headers(lines, headers), f"{folder}/lines")
+    read_back = read_totals(stored_reports, stored_lines, keys)
+    return read_back.select("report_id", "key_id", "rotated", "status", "total_words")

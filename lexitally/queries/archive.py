@@ -43,6 +43,11 @@ def report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_archive.audit_reports(*_archive(spark, data_dir), read_table(spark, data_dir, "report_keys"))
 
 
+def report_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each report's total moved from one publication to the next, and where a stream must have lost counts."""
+    return report_archive.total_history(*_archive(spark, data_dir), read_table(spark, data_dir, "report_keys"))
+
+
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that appeared, vanished or changed count between the last two publications of each report."""
     return report_archive.report_changes(*_archive(spark, data_dir))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lexitally.functions.count_lines import format_header, header_value, parse_total
 from lexitally.operators import sealing
 from lexitally.operators.counting import text_totals
-from lexitally.plans.key_rotation import rotate_to_newest_key
+from lexitally.operators.key_usage import tally_key_usage
+from lexitally.plans.key_rotation import rotate_archive, rotate_to_newest_key
+from lexitally.queries import sql_parts as sql
 from lexitally.sources.tables import read_documents, read_table
 from lexitally.workspace import work_folder
 
@@ -31,6 +33,31 @@ def rotate_total_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_to_newest_key(_sealed(spark, data_dir), _keys(spark, data_dir), work_folder(spark, "rotated"))
 
 
+def rotate_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived reports as stored after moving every readable encrypted header to the newest key."""
+    reports, lines = read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_lines")
+    return rotate_archive(reports, lines, _keys(spark, data_dir), work_folder(spark, "rotated"))
+
+
+def key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every key, whether it is usable and how many reports and totals still depend on it."""
+    reports, waiting = read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "run_totals")
+    return tally_key_usage(_keys(spark, data_dir), reports, _sealed(spark, data_dir), waiting)
+
+
+KEY_USAGE_SQL = f"""
+WITH uses AS (
+  SELECT key_id, published_at AS used_at, report_id FROM report_files WHERE encrypted
+  UNION ALL BY NAME SELECT key_id, received_at AS used_at, seal_id FROM sealed_totals
+  UNION ALL BY NAME SELECT key_id, finished_at AS used_at, total_id FROM run_totals)
+SELECT key_id,
+       CASE WHEN regexp_full_match(key_text, '{sql.WHITESPACE}*[A-Za-z0-9_-]{{43}}={sql.WHITESPACE}*') THEN 'usable'
+            WHEN key_path IS NULL THEN 'unknown' ELSE 'unusable' END AS status,
+       count(report_id) AS n_reports, count(DISTINCT seal_id) AS n_sealed, count(total_id) AS n_waiting,
+       max(used_at AT TIME ZONE 'UTC')::DATE AS last_used_day
+FROM report_keys FULL JOIN uses USING (key_id) GROUP BY ALL"""
+
+
 def encrypted_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document source's total as a plain and as an encrypted header, and what the latter opens to."""
     _, key = sealing.choose_key(_keys(spark, data_dir), newest=False)

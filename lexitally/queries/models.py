@@ -31,7 +31,7 @@ def genre_from_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "corpus_files")
     teaches = F.col("genre").isNotNull() & (utc_day("landed_at") < TRAINING_ENDS)
     counts = materialize(_file_counts(spark, data_dir))
-    predicted = GenreModel(counts, files.where(teaches)).predict(counts, files.where(~teaches))
+    predicted = GenreModel.fit(counts, files.where(teaches)).predict(counts, files.where(~teaches))
     sizes = counts.groupBy("file_id").agg(F.sum("count").alias("size"))
     return predicted.join(sizes, "file_id", "left").select(
         "file_id", F.zeroifnull("size").alias("total_words"), "genre", "predicted_genre"

@@ -134,6 +134,9 @@ def _reports():
         ("l", 2, "tsv", None, False, None, [f"total_words:{BIGGEST + 1}"]),
         ("m", 2, "tsv", -1, False, None, ["total_words:0"]),
         ("n", 2, "tsv", None, False, None, [" total_words:0"]),
+        ("o", 5, "csv", None, False, None, ["total_words:2", "restarted,2"]),
+        ("o", 4, "csv", None, True, 3, [header(3, b"8"), "before,8", header(3, b"8")]),
+        ("o", 6, "tsv", None, False, None, ["total_words:1", "batch\t1"]),
     ]
     lines = [(77, 1, "unknown\t1")]
     for report_id, (*_, values) in enumerate(reports):

@@ -12,6 +12,8 @@ from tests.helpers import session_settings
 
 # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+# On a local disk, Spark's default way to rename checkpoint files starts several processes per file.
+PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -38,6 +41,7 @@ def spark(tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Send small data down the paths of large data: only hot keys are broadcast, and everything comes in pieces."""
     monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 1)
+    monkeypatch.setattr(ordering, "SHORT_LIST_ROWS", 2)
     monkeypatch.setattr(similarity, "TILE_WIDTH", 2)
     monkeypatch.setattr(vocabulary, "RANKS_PER_BLOCK", 2)
     monkeypatch.setattr(word_graph, "EDGES_PER_SLICE", 2)

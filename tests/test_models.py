@@ -92,7 +92,7 @@ def test_genres_of_held_out_files_beat_the_most_common_guess(spark, sample_dir):
 def test_without_training_words_the_priors_decide(spark):
     counts = spark.createDataFrame([(9, "word", 1)], COUNTS)
     labels = spark.createDataFrame([(1, "b"), (2, "a"), (3, "c"), (4, "c"), (5, "b")], "file_id BIGINT, genre STRING")
-    assert_rows(GenreModel(counts, labels).predict(counts, counts.select("file_id")), [(9, "b")])
+    assert_rows(GenreModel.fit(counts, labels).predict(counts, counts.select("file_id")), [(9, "b")])
 
 
 def test_every_file_with_words_gets_a_mix_of_topics(spark, data_dir):

@@ -1,14 +1,17 @@
 """Reading and auditing archived reports, held against a report-by-report reading in plain Python."""
 
 import re
+from collections import defaultdict
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
 
-from lexitally.queries import archive
+from lexitally.plans.key_rotation import rotate_archive
+from lexitally.queries import archive, encryption
+from lexitally.sources.tables import read_table
 from tests import awkward_tables
-from tests.helpers import WHITESPACE, assert_rows, table
+from tests.helpers import WHITESPACE, assert_rows, rows_of, table
 from tests.plain_fernet import as_total, is_usable, unseal
 
 
@@ -49,6 +52,40 @@ def test_report_audit(spark, data_dir):
     assert_rows(archive.report_audit(spark, data_dir), expected)
 
 
+def test_report_total_history(spark, data_dir):
+    histories, expected = defaultdict(list), []
+    for report, status, total, _ in read_each_report(data_dir):
+        if status == "ok":
+            entry = (report["published_at"], report["report_id"], report["row_format"], total)
+            histories[report["output_path"]].append(entry)
+    for path, history in histories.items():
+        last_format = last_total = None
+        for position, (_, report_id, row_format, total) in enumerate(sorted(history), 1):
+            change = None if last_total is None else total - last_total
+            lost_state = row_format == last_format == "csv" and change < 0
+            expected.append((path, position, report_id, total, change, lost_state))
+            last_format, last_total = row_format, total
+    assert_rows(archive.report_total_history(spark, data_dir), expected)
+
+
+def test_rotate_report_keys(spark, data_dir):
+    newest = max(row["key_id"] for row in table(data_dir, "report_keys") if is_usable(row["key_text"]))
+    expected = []
+    for report, status, total, _ in read_each_report(data_dir):
+        rotated = report["encrypted"] and status == "ok"
+        expected.append((report["report_id"], newest if rotated else report["key_id"], rotated, status, total))
+    assert_rows(encryption.rotate_report_keys(spark, data_dir), expected)
+
+
+def test_rotating_changes_only_the_readable_encrypted_headers(spark, awkward_dir, tmp_path):
+    tables = [read_table(spark, awkward_dir, name) for name in ("report_files", "report_lines", "report_keys")]
+    rotate_archive(*tables, str(tmp_path))
+    before, after = sorted(rows_of(tables[1])), sorted(rows_of(spark.read.parquet(str(tmp_path / "lines"))))
+    assert [line[:2] for line in after] == [line[:2] for line in before]
+    new_tokens = [new[2].removeprefix("total_words:") for old, new in zip(before, after) if old != new]
+    assert [unseal(awkward_tables.KEYS[5], token) for token in new_tokens] == [b"11", b"50", b"8"]
+
+
 def test_the_awkward_reports_show_every_status(awkward_dir):
     statuses = {status for _, status, _, _ in read_each_report(awkward_dir)}
     assert statuses == {"ok", "empty", "no_header", "no_key", "bad_token", "bad_total"}

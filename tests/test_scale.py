@@ -43,6 +43,8 @@ ONE_SCAN_QUERIES = {
     "fold_spelling_variants": {"value"},
     "genre_from_word_counts": {"file_id", "value"},
 }
+# These spread a small counted table over all tasks before they multiply its rows.
+SPREAD_AFTER_COUNTING = {"rank_frequency_fit": ["input_dir"], "fold_spelling_variants": ["word"]}
 
 
 @pytest.fixture
@@ -84,7 +86,9 @@ def test_text_is_scanned_once_pruned_and_kept_in_the_jvm(
     plan = "\n".join([final_plan(all_queries()[name](spark, sample_dir)), *materialized_plans])
     scans = [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
     assert [scan for scan in scans if scan & {"text", "value"}] == [columns]
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|REPARTITION", plan)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+    spread_by = re.findall(r"Exchange \w+\((\w+).*REPARTITION", plan)
+    assert spread_by == SPREAD_AFTER_COUNTING.get(name, []) and plan.count("REPARTITION") == len(spread_by)
 
 
 def test_counting_shuffles_once_after_combining_and_filters_reach_the_scan(spark, sample_dir, large_tables):
@@ -104,16 +108,20 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_running_sums_and_predecessors_cross_chunks(as_if_large, skewed):
-    expected = []
-    for key in {row[0] for row in rows_of(skewed)}:
-        group = sorted(row for row in rows_of(skewed) if row[0] == key)
-        amounts = [amount for *_, amount in group]
-        expected += [(*row, *added) for row, *added in zip(group, accumulate(amounts), [None, *amounts])]
-    by_line = ordering.with_running_sums(
-        skewed, ["key"], ordering.line_chunk("line_no"), ["line_no"], so_far=F.col("amount")
-    )
-    assert_rows(ordering.with_previous(by_line, ["key"], "line_no", F.col("amount"), "before"), expected)
+@pytest.mark.parametrize("stretch", [1, 3, 10**15])
+def test_predecessors_cross_chunks_however_sparse_the_numbers(as_if_large, skewed, stretch):
+    rows, expected = skewed.withColumn("line_no", F.col("line_no") * stretch), []
+    for key in {row[0] for row in rows_of(rows)}:
+        group = sorted(row for row in rows_of(rows) if row[0] == key)
+        expected += [(*row, before) for row, before in zip(group, [None, *[amount for *_, amount in group]])]
+    assert_rows(ordering.with_previous(rows, ["key"], "line_no", F.col("amount"), "before"), expected)
+
+
+def test_a_long_top_list_is_not_gathered_in_one_task(as_if_large, skewed):
+    leading = ordering.top_rows(skewed, ["line_no"], 500)
+    expected = sorted(rows_of(skewed), key=lambda row: row[1])[:500]
+    assert_rows(leading, [(*row, position) for position, row in enumerate(expected, 1)])
+    assert_hot_key_is_spread(leading)
 
 
 def test_positions_and_running_sums_cross_the_ranges_of_a_sort(as_if_large, skewed):

@@ -1,6 +1,9 @@
 """Topics of a corpus by latent Dirichlet allocation over counts per file and word."""
 
-from pyspark.ml.clustering import LDA
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,10 @@ from lexitally.workspace import cached, materialize
 
 TOPIC_SCHEMA = "file_id BIGINT, topic INT, weight DOUBLE, leading_words STRING"
 
+# All counts of a longer file are scaled down to this sum. It keeps its proportions, but one huge file
+# can neither decide every topic nor hold up inference, whose tolerance is an absolute number of words.
+HEAVIEST_FILE = 1_000
+
 
 def learn_topics(
     counts: DataFrame,
@@ -25,38 +32,50 @@ def learn_topics(
 ) -> DataFrame:
     """One row per file and topic: the topic's ``weight`` in the file and its ``leading_words``.
 
-    The model's vocabulary is the words with the greatest summed TF-IDF, which passes over both rare
-    words and words that every file has. Each file's weights sum to 1, and they are equal for a file
-    that has no word of that vocabulary.
+    Each file's weights sum to 1. They are equal for a file that has no word of the model's vocabulary.
     """
     counts = materialize(counts)
-    files = counts.select("file_id").distinct()
+    files = materialize(counts.select("file_id").distinct())
     n_files = files.count()
     if n_files == 0:
         return counts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    salience = F.sum(F.log1p("count")) * F.log((n_files + 1) / F.count("*"))
-    words = counts.groupBy("word").agg(F.round(salience, 6).alias("salience"))
-    vocabulary = materialize(top_rows(words, [F.desc("salience"), "word"], vocabulary_size))
-    bag = sparse_vector(vocabulary.count(), F.col("entries.index"), F.col("entries.count").cast("ARRAY<DOUBLE>"))
-    bags = feature_counts(counts, vocabulary).repartition(shuffle_partitions(counts.sparkSession), "file_id")
-    bags = materialize(bags.select("file_id", bag.alias("features")))
+    vocabulary = materialize(_telling_words(counts, n_files, vocabulary_size))
+    words = [word for _, word in sorted(vocabulary.select("position", "word").collect())]
+    bags = materialize(_bags_of_words(counts, vocabulary, len(words)))
     # Every pass sees every file, and the prior starts flat; small batches or a sparse start tend to fuse topics.
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])
     with cached(bags):
         model = lda.setSeed(seed).fit(bags)
 
-    terms = model.describeTopics(n_leading_words).select("topic", F.posexplode("termIndices").alias("place", "index"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    topics = (
-        terms.join(vocabulary, F.col("index") + 1 == F.col("position"))
-        .groupBy("topic")
-        .agg(F.array_join(in_order, " ").alias("leading_words"))
-    )
     mixes = model.transform(bags).select("file_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
     mix = F.coalesce("mix", F.array_repeat(F.lit(1 / n_topics), n_topics))
     return (
         files.join(mixes, "file_id", "left")
         .select("file_id", F.posexplode(mix).alias("topic", "weight"))
-        .join(F.broadcast(topics), "topic")
-        .select("file_id", "topic", "weight", "leading_words")
+        .withColumn("leading_words", F.lit(_name_topics(model, words, n_leading_words))[F.col("topic")])
+    )
+
+
+def _telling_words(counts: DataFrame, n_files: int, limit: int) -> DataFrame:
+    """The words with the greatest summed TF-IDF. Those in most files come last, as they set no file apart."""
+    files_with_word = F.count("*")
+    salience = F.sum(F.log1p("count")) * F.log((n_files + 1) / files_with_word)
+    words = counts.groupBy("word").agg(
+        (2 * files_with_word > n_files).alias("ubiquitous"), F.round(salience, 6).alias("salience")
     )
+    return top_rows(words, ["ubiquitous", F.desc("salience"), "word"], limit)
+
+
+def _bags_of_words(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+    scale = F.least(F.lit(1.0), HEAVIEST_FILE / F.col("feature_words"))
+    bag = sparse_vector(size, F.col("entries.index"), F.transform("entries.count", lambda count: count * scale))
+    files = feature_counts(counts, vocabulary).repartition(shuffle_partitions(counts.sparkSession), "file_id")
+    return files.select("file_id", bag.alias("features"))
+
+
+def _name_topics(model: LDAModel, words: Sequence[str], n_words: int) -> list[str]:
+    """Per topic the words that add most to its divergence from the average topic: likely in it and not elsewhere."""
+    weights = model.topicsMatrix().toArray()
+    shares = weights / weights.sum(axis=0)
+    distinction = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
+    return [" ".join(words[index] for index in np.argsort(-topic, kind="stable")[:n_words]) for topic in distinction.T]

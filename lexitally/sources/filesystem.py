@@ -13,6 +13,7 @@ PART_FILE_PATTERN = r"^part-(\d+)-.*[-.]c(\d+)(?:\.|$)"
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1 << 20
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def escape_glob(path: str) -> str:
@@ -51,6 +52,10 @@ class FileStore:
         """How many names lie between the root of the file system and the end of a path."""
         return self._resolve(path)[1].depth()
 
+    def many_files_options(self, folder: str) -> dict[str, str]:
+        """Writer options that spare a local disk the checksum file beside each of a great many files."""
+        return dict(_NO_LOCAL_CHECKSUMS) if _is_local(self._resolve(folder)[0]) else {}
+
     def count_entries(self, folder: str, pattern: str) -> int:
         """How many entries of a folder match a glob pattern."""
         return len(self._matching(folder, pattern))
@@ -167,7 +172,7 @@ class FileStore:
         """The file system and full path. Local files are handled without checksum side files."""
         target = self._path_class(path)
         system = target.getFileSystem(self._conf)
-        if system.getUri().getScheme() == "file":
+        if _is_local(system):
             system = self._hadoop.fs.FileSystem.getLocal(self._conf).getRaw()
         return system, system.makeQualified(target)
 
@@ -190,9 +195,7 @@ class FileStore:
 
     def _is_plain_local_file(self, system: JavaObject, target: JavaObject) -> bool:
         """A checksum that another tool left beside a local file has to be replaced along with it."""
-        if system.getUri().getScheme() != "file":
-            return False
-        return not self.exists(f"{target.getParent().toString()}/.{target.getName()}.crc")
+        return _is_local(system) and not self.exists(f"{target.getParent().toString()}/.{target.getName()}.crc")
 
     @staticmethod
     def _can_concat(system: JavaObject, part: JavaObject) -> bool:
@@ -209,3 +212,7 @@ class FileStore:
         for index, item in enumerate(items):
             array[index] = item
         return array
+
+
+def _is_local(system: JavaObject) -> bool:
+    return system.getUri().getScheme() == "file"

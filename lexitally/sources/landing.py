@@ -46,13 +46,13 @@ def land_uploads(files: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     uploads = materialize(latest_uploads(files))
     places = uploads.withColumns({name: to_partition_value(F.col(name)) for name in NAME})
     ordered = lines_of(lines.select("file_id", "line_no", "value"), places).orderBy(*NAME, "line_no")
-    _replacing(ordered.select(*NAME, F.coalesce("value", F.lit("")))).text(zone)
+    _replacing(ordered.select(*NAME, F.coalesce("value", F.lit(""))), zone).text(zone)
 
     # The text writer ends every row with a line feed. The CSV writer emits nothing for a lone null,
     # which gives an upload without lines the empty file that replaces its predecessor.
     empty = places.join(lines.select("file_id").distinct(), "file_id", "anti")
     empty = empty.repartition(shuffle_partitions(files.sparkSession), *NAME)
-    _replacing(empty.select(*NAME, F.lit(None).cast("string"))).option("extension", "txt").csv(zone)
+    _replacing(empty.select(*NAME, F.lit(None).cast("string")), zone).option("extension", "txt").csv(zone)
     return uploads
 
 
@@ -73,5 +73,6 @@ def describe_landed(uploads: DataFrame, zone: str) -> DataFrame:
     return uploads.join(stored, list(NAME), "left").fillna({"n_lines": 0, "n_bytes": 0})
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*NAME)
+def _replacing(rows: DataFrame, zone: str) -> DataFrameWriter:
+    options = FileStore(rows.sparkSession).many_files_options(zone)
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).partitionBy(*NAME)

@@ -118,3 +118,13 @@ def test_planted_topics_are_found(spark, seed):
     assert len(main_topics) == 90
     for row in main_topics:
         assert all(word.startswith(themes[row.file_id % 3]) for word in row.leading_words.split())
+
+
+def test_one_enormous_file_does_not_decide_the_topics(spark):
+    themes = ["sea", "farm"]
+    rows = [(n, f"{themes[n % 2]}{word}", 1 + (n + word) % 5) for n in range(200) for word in range(20)]
+    dump = [(-1, f"{theme}{word}", 10**13) for theme in themes for word in range(0, 20, 2)]
+    mixes = learn_topics(spark.createDataFrame(rows + dump, COUNTS), n_topics=2).collect()
+    assert len({(row.file_id % 2, row.topic) for row in mixes if row.weight > 0.8}) == 2
+    assert sum(row.weight > 0.8 for row in mixes) == 200
+    assert [row.weight for row in mixes if row.file_id == -1] == pytest.approx([0.5, 0.5], abs=0.1)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.names import is_visible, to_partition_value
+from lexitally.functions.text import ColumnOrName
 from lexitally.operators.ordering import SERIAL
 from lexitally.operators.uploads import NAME, latest_uploads, lines_of
 from lexitally.session import shuffle_partitions
@@ -30,7 +31,7 @@ def land_dataset(
     if ".." in name.split("/") or not name.strip("/."):
         raise ValueError(f"{name!r} does not name a file inside the input folder")
     path = f"{input_dir}/{name}"
-    write_text_file(source, path, F.col(text), order)
+    write_text_file(source, path, F.col(text), _splitting_copies(order))
     return path
 
 
@@ -45,7 +46,8 @@ def land_uploads(files: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     FileStore(files.sparkSession).ensure_folder(zone)
     uploads = materialize(latest_uploads(files))
     places = uploads.withColumns({name: to_partition_value(F.col(name)) for name in NAME})
-    ordered = lines_of(lines.select("file_id", "line_no", "value"), places).orderBy(*NAME, "line_no")
+    landing = lines_of(lines.select("file_id", "line_no", "value"), places)
+    ordered = landing.orderBy(_splitting_copies([*NAME, "line_no"]))
     _replacing(ordered.select(*NAME, F.coalesce("value", F.lit(""))), zone).text(zone)
 
     # The text writer ends every row with a line feed. The CSV writer emits nothing for a lone null,
@@ -73,6 +75,11 @@ def describe_landed(uploads: DataFrame, zone: str) -> DataFrame:
     return uploads.join(stored, list(NAME), "left").fillna({"n_lines": 0, "n_bytes": 0})
 
 
+def _splitting_copies(order: Sequence[str]) -> list[ColumnOrName]:
+    """A sort sends equal rows to one task. Copies of a resent line are told apart by the task they come from."""
+    return [*order, F.spark_partition_id()]
+
+
 def _replacing(rows: DataFrame, zone: str) -> DataFrameWriter:
     options = FileStore(rows.sparkSession).many_files_options(zone)
     return rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).partitionBy(*NAME)

@@ -1,6 +1,6 @@
 """The Parquet tables of a data folder: ``<data_dir>/<name>.parquet``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.sources.filesystem import FileStore, escape_glob
@@ -32,7 +32,7 @@ SCHEMAS = {
 # Spark's smallest default file split, and the usual upper size of a Parquet row group.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _ROW_GROUP_BYTES = 128 << 20
-_SPREAD_BLOCK_BITS = 10
+_SPREAD_BLOCK_BITS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,20 +48,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """``corpus_lines``, ready to be tokenized on all cores."""
-    block = F.shiftright("line_no", _SPREAD_BLOCK_BITS)
-    return _read_text_table(spark, data_dir, "corpus_lines", [F.col("file_id"), block])
+    return _read_text_table(spark, data_dir, "corpus_lines")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents``, ready to be tokenized on all cores."""
-    return _read_text_table(spark, data_dir, "documents", [F.col("doc_id")])
+    return _read_text_table(spark, data_dir, "documents")
 
 
-def _read_text_table(spark: SparkSession, data_dir: str, name: str, spread_by: list[Column]) -> DataFrame:
+def _read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Shuffle a table only if it has too few row groups to keep the cores busy.
 
     Tokenizing costs several times more than moving the text, so that pays for small tables. A
-    table of any real size is tokenized where it is read.
+    table of any real size is tokenized where it is read. Rows are dealt out in small blocks by their
+    place in the file, which is even whatever their keys are, and the same when a task is retried.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
@@ -70,7 +70,8 @@ def _read_text_table(spark: SparkSession, data_dir: str, name: str, spread_by: l
         return table
     if bytes_per_core >= _SMALLEST_SPLIT_BYTES and 2 * _splits_with_rows(table) > cores:
         return table
-    return table.repartition(cores, *spread_by)
+    block = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _SPREAD_BLOCK_BITS))
+    return table.withColumn("_block", block).repartition(cores, "_block").drop("_block")
 
 
 def _splits_with_rows(table: DataFrame) -> int:

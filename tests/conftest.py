@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from lexitally.operators import ordering, similarity, vocabulary, word_graph
-from lexitally.operators.skew import BROADCAST_LIMIT_SETTING
 from lexitally.session import build_session
 from tests import awkward_tables
-from tests.helpers import session_settings
+from tests.data_cases import DATA_CASES, large_data_paths, open_case
 
 # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -38,22 +36,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small data down the paths of large data: only hot keys are broadcast, and everything comes in pieces."""
-    monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 1)
-    monkeypatch.setattr(ordering, "SHORT_LIST_ROWS", 2)
-    monkeypatch.setattr(similarity, "TILE_WIDTH", 2)
-    monkeypatch.setattr(vocabulary, "RANKS_PER_BLOCK", 2)
-    monkeypatch.setattr(word_graph, "EDGES_PER_SLICE", 2)
-    settings = {
-        BROADCAST_LIMIT_SETTING: "120",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.optimizer.windowGroupLimitThreshold": "1",
-        "spark.sql.files.maxPartitionBytes": "2048",
-        "spark.sql.files.openCostInBytes": "256",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    """Run a test on the code paths of large data."""
+    with large_data_paths(spark):
         yield
 
 
@@ -77,10 +62,8 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward-as-if-large", "empty"])
+@pytest.fixture(params=DATA_CASES)
 def data_dir(request):
     """Each data folder in turn."""
-    name, _, mode = request.param.partition("-")
-    if mode:
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{name}_dir")
+    with open_case(request) as folder:
+        yield folder

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -40,8 +41,9 @@ def ranked(counts):
 
 
 def rows_of(frame):
-    """A DataFrame's rows as tuples, with timestamps aware of their zone."""
-    return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
+    """The rows of a DataFrame or Arrow table as tuples, with timestamps aware of their zone."""
+    fetched = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    return list(zip(*[column.to_pylist() for column in fetched.columns]))
 
 
 def assert_rows(frame, expected):

@@ -50,6 +50,13 @@ def test_a_large_upload_is_stored_in_ordered_parts(spark, as_if_large, awkward_d
     assert text == "".join(f"{value}\n" for _, value in dump)
 
 
+def test_the_copies_of_one_line_are_written_by_several_tasks(spark, as_if_large, tmp_path):
+    files = spark.createDataFrame([(1, "in", "echo.txt", None, at(0), None)], SCHEMAS["corpus_files"])
+    lines = spark.range(900, numPartitions=9).selectExpr("1L AS file_id", "1L AS line_no", "'again' AS value")
+    landing.land_uploads(files, lines, str(tmp_path))
+    assert stored_text(tmp_path, "in", "echo.txt") == (3, "again\n" * 900)
+
+
 def test_later_uploads_replace_their_names_and_landing_again_changes_nothing(spark, tmp_path):
     def land(*uploads):
         files = [(file_id, "in", name, None, at(file_id), None) for file_id, name, _ in uploads]

@@ -1,22 +1,39 @@
 """Every query that SQL can state returns exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from lexitally.queries.catalog import all_queries, sql_of
 from lexitally.sources.tables import SCHEMAS
+from tests.data_cases import DATA_CASES, open_case
 from tests.helpers import assert_rows
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+QUERIES_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module", params=DATA_CASES)
+def finished_runs(request, spark):
+    """A data folder and the selected queries' results. They run side by side, as each leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with open_case(request) as data_dir, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+
+        def run(name):
+            return STATED[name](spark, data_dir).toArrow()
+
+        return data_dir, {name: pool.submit(run, name) for name in sorted(selected)}
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_equals_its_sql(spark, data_dir, query):
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(finished_runs, name):
+    data_dir, runs = finished_runs
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        cursor = database.execute(sql_of(query))
+        for table in SCHEMAS:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        cursor = database.execute(sql_of(STATED[name]))
         columns, expected = [column[0] for column in cursor.description], cursor.fetchall()
-    result = query(spark, data_dir)
-    assert result.columns == columns
+    result = runs[name].result()
+    assert result.column_names == columns
     assert_rows(result, expected)

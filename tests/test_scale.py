@@ -13,6 +13,7 @@ from lexitally.operators import ordering, skew
 from lexitally.operators.counting import count_words
 from lexitally.queries.catalog import all_queries
 from lexitally.sources import tables
+from tests import awkward_tables
 from tests.helpers import assert_rows, final_plan, rows_of, session_settings
 
 ONE_SCAN_QUERIES = {
@@ -98,6 +99,13 @@ def test_counting_shuffles_once_after_combining_and_filters_reach_the_scan(spark
     assert "EqualTo(input_dir,library)" in plan
 
 
+def test_a_small_table_is_spread_even_if_all_its_rows_are_copies(spark, tmp_path):
+    copies = {"corpus_lines": [(1, 1, "in", awkward_tables.at(0), None, "again")] * 6_000}
+    lines = tables.read_corpus(spark, awkward_tables.write(tmp_path, copies))
+    tasks = Counter(rows_of(lines.select(F.spark_partition_id())))
+    assert tasks.total() == 6_000 and max(tasks.values()) < 3_000
+
+
 def test_top_words_need_no_global_sort(spark, sample_dir, large_tables):
     plan = final_plan(all_queries()["top_n_words"](spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -1,5 +1,7 @@
 """UTC days and weeks that do not depend on the session's time zone."""
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,6 @@ def utc_week(instant: ColumnOrName) -> Column:
     return F.trunc(utc_day(instant), "week")
 
 
-def utc_midnight(day: ColumnOrName) -> Column:
-    """The instant at which a UTC date begins. Unlike ``utc_day``, a filter on it reaches the scan."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+def utc_midnight(day: date) -> Column:
+    """The instant at which a UTC date begins. Unlike with ``utc_day``, a filter on it reaches the scan."""
+    return F.lit(datetime.combine(day, time.min, timezone.utc))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HIDDEN_PREFIXES = ("_", ".")
 UNFINISHED_SUFFIX = "._COPYING_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _GUARD = "~"
@@ -11,7 +12,7 @@ _GUARD = "~"
 def skip_reason(file_name: Column) -> Column:
     """Why a file is not read: ``hidden``, ``unfinished`` or ``in_subfolder``. Null if it is read."""
     return (
-        F.when(file_name.startswith("_") | file_name.startswith("."), "hidden")
+        F.when(F.substring(file_name, 1, 1).isin(*HIDDEN_PREFIXES), "hidden")
         .when(file_name.endswith(UNFINISHED_SUFFIX), "unfinished")
         .when(file_name.contains("/"), "in_subfolder")
     )

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import UNFINISHED_SUFFIX
+from lexitally.functions.names import HIDDEN_PREFIXES, UNFINISHED_SUFFIX
 from lexitally.functions.text import DEFAULT_CHARSET, RAW_TOKENIZER, Tokenizer
 from lexitally.operators.counting import count_words, recount
 from lexitally.settings import DEFAULT_FILENAME, DEFAULT_INPUT_DIR, DEFAULT_OUTPUT_DIR, ReportSettings
@@ -66,7 +66,7 @@ def _settings(spark: SparkSession, config: Row) -> ReportSettings:
     tokenizer = Tokenizer(config.lowercase, config.allowed_charset)
     tokenizer.validate(spark)
     names = [name for name in f"{config.output_dir}/{config.filename}".split("/") if name not in ("", ".")]
-    hidden = [name for name in names if name.startswith((".", "_")) or name.endswith(UNFINISHED_SUFFIX)]
+    hidden = [name for name in names if name.startswith(HIDDEN_PREFIXES) or name.endswith(UNFINISHED_SUFFIX)]
     if hidden or not config.filename.strip("/."):
         raise ValueError("the report must be a visible file inside the configuration's own folder")
     return ReportSettings(

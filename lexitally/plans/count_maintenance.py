@@ -1,20 +1,38 @@
 """Keeping a stored count table right as text is added or replaced, without recounting the rest."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.dates import utc_midnight
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.operators.counting import count_words, recount
 from lexitally.operators.uploads import first_uploads, lines_of, replacements
 from lexitally.sources.stored_tables import CountTable
 
 
-def explain_increment(merged: DataFrame, increment: DataFrame) -> DataFrame:
-    """Add to a merged count table what the increment ``added`` to each word, and the ``action`` that meant."""
-    added = F.col("added")
-    action = F.when(added == 0, "unchanged").when(added == F.col("count"), "inserted").otherwise("updated")
-    joined = merged.join(increment.withColumnRenamed("count", "added"), "word", "left")
-    return joined.fillna({"added": 0}).withColumn("action", action)
+def store_earlier_days(
+    table: CountTable, lines: DataFrame, day: date, tokenizer: Tokenizer = DEFAULT_TOKENIZER
+) -> None:
+    """Fill the table with the counts over all lines that landed before a UTC day."""
+    earlier = lines.where(F.col("landed_at") < utc_midnight(day))
+    table.upsert(count_words(earlier, tokenizer=tokenizer), "earlier-days")
+
+
+def merge_day(table: CountTable, lines: DataFrame, day: date, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> bool:
+    """Add the counts of one finished UTC day, reading no other. Returns False if the table already has it."""
+    landed_at = F.col("landed_at")
+    increment = lines.where((landed_at >= utc_midnight(day)) & (landed_at < utc_midnight(day + timedelta(days=1))))
+    return table.upsert(count_words(increment, tokenizer=tokenizer), f"day-{day}")
+
+
+def explain_increment(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each word's ``count`` after a merge, what the merge ``added`` to it, and the ``action`` that meant."""
+    added = F.col("delta")
+    action = F.when(added == 0, "unchanged").when(F.col("count_before") == 0, "inserted").otherwise("updated")
+    compared = compare_counts(before, after)
+    return compared.select("word", F.col("count_after").alias("count"), added.alias("added"), action.alias("action"))
 
 
 def store_first_versions(

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.functions.text import RAW_TOKENIZER
-from lexitally.operators.counting import count_words, total_words
-from lexitally.operators.skew import lookup_join
+from lexitally.operators.counting import count_words
 from lexitally.plans.word_index import build_word_index
 from lexitally.queries import sql_parts as sql
 from lexitally.sources import count_files, landing, text
 from lexitally.sources.tables import read_corpus, read_table
-from lexitally.workspace import cached, work_folder
+from lexitally.workspace import work_folder
 
 
 def land_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +38,8 @@ SELECT regexp_replace(lower(coalesce(value, '')), '[^ a-z0-9]+', ' ', 'g') AS va
 def counts_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's counts stored as unordered tab-separated files, with its total stored apart."""
     folder, by = work_folder(spark, "tsv"), ["input_dir"]
-    with cached(count_words(read_corpus(spark, data_dir), by)) as counts:
-        count_files.write_counts_tsv(counts, f"{folder}/counts", by)
-        count_files.write_totals(total_words(counts, by), f"{folder}/totals", by)
-    totals = count_files.read_totals(spark, f"{folder}/totals", by)
-    return lookup_join(count_files.read_counts_tsv(spark, f"{folder}/counts", by), totals, by)
+    count_files.export_counts(count_words(read_corpus(spark, data_dir), by), folder, by)
+    return count_files.read_export(spark, folder, by)
 
 
 COUNTS_TSV_EXPORT_SQL = f"""

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.dates import utc_day, utc_midnight
-from lexitally.operators.counting import count_words
+from lexitally.functions.dates import utc_day
 from lexitally.plans import count_maintenance
 from lexitally.plans.quarantine import load_count_lines
 from lexitally.queries import sql_parts as sql
 from lexitally.sources.stored_tables import open_word_counts
 from lexitally.sources.tables import read_corpus, read_table
-from lexitally.workspace import materialize, work_folder
+from lexitally.workspace import work_folder
 
 
 def incremental_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +19,14 @@ def incremental_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_corpus(spark, data_dir)
     newest_day = read_table(spark, data_dir, "corpus_lines").agg(utc_day(F.max("landed_at"))).first()[0]
-    is_new = F.col("landed_at") >= utc_midnight(F.lit(newest_day).cast("date"))
     table = open_word_counts(spark, work_folder(spark, "word-counts"), max_deltas=0)
-    table.upsert(count_words(lines.where(~is_new)), f"before-{newest_day}")
-    increment = materialize(count_words(lines.where(is_new)))
-    table.upsert(increment, f"day-{newest_day}")
-    table.upsert(increment, f"day-{newest_day}")
-    return count_maintenance.explain_increment(table.read(), increment)
+    before = table.read()
+    if newest_day is not None:
+        count_maintenance.store_earlier_days(table, lines, newest_day)
+        before = table.read()
+        count_maintenance.merge_day(table, lines, newest_day)
+        count_maintenance.merge_day(table, lines, newest_day)
+    return count_maintenance.explain_increment(before, table.read())
 
 
 INCREMENTAL_COUNT_UPSERT_SQL = f"""

@@ -13,27 +13,46 @@ RECOMMENDED_SETTINGS = {
     # Streams and iterations run the same stages again and again, and need not compile them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("lexitally").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("lexitally").config(map=chosen).getOrCreate()
+    _fill_in(spark, machine_settings(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """A single machine gets a shuffle partition per core. With Spark's 200, a stream mostly tends state stores."""
+    return {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_single_machine(spark) else {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost adaptive execution cannot tell from their input's size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the user has set."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
+    added = _fill_in(spark, settings)
     try:
-        for name in added:
-            spark.conf.set(name, settings[name])
         yield
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that have no value yet, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.count_lines import CSV_OPTIONS, format_row, parse_total
 from lexitally.functions.names import to_partition_value
-from lexitally.operators.counting import parse_count_lines, sort_counts
+from lexitally.operators.counting import parse_count_lines, sort_counts, total_words
 from lexitally.operators.ordering import count_along_runs
+from lexitally.operators.skew import lookup_join
 from lexitally.sources.filesystem import PART_FILE_PATTERN, escape_glob
 from lexitally.sources.text import read_partitioned_text, with_place_in_file
-from lexitally.workspace import materialize
+from lexitally.workspace import cached, materialize
 
 
 def write_counts_tsv(counts: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
@@ -24,14 +25,18 @@ def read_counts_tsv(spark: SparkSession, folder: str, by: Sequence[str] = ()) ->
     return parse_count_lines(read_partitioned_text(spark, folder, by), by)
 
 
-def write_totals(totals: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
-    """Replace a folder with each ``total_words`` as one decimal line."""
-    _write_lines(totals, F.col("total_words").cast("string"), folder, by)
+def export_counts(counts: DataFrame, folder: str, by: Sequence[str]) -> None:
+    """Replace each group's tab-separated ``counts`` in a folder, and apart from them its one line in ``totals``."""
+    with cached(counts):
+        write_counts_tsv(counts, f"{folder}/counts", by)
+        _write_lines(total_words(counts, by), F.col("total_words").cast("string"), f"{folder}/totals", by)
 
 
-def read_totals(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
-    """What ``write_totals`` stored."""
-    return read_partitioned_text(spark, folder, by).select(*by, parse_total(F.col("value")).alias("total_words"))
+def read_export(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFrame:
+    """The counts that ``export_counts`` stored, each with the stored ``total_words`` of its group."""
+    total = parse_total(F.col("value")).alias("total_words")
+    totals = read_partitioned_text(spark, f"{folder}/totals", by).select(*by, total)
+    return lookup_join(read_counts_tsv(spark, f"{folder}/counts", by), totals, by)
 
 
 def write_counts_csv(counts: DataFrame, folder: str) -> None:

@@ -13,7 +13,6 @@ PART_FILE_PATTERN = r"^part-(\d+)-.*[-.]c(\d+)(?:\.|$)"
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1 << 20
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def escape_glob(path: str) -> str:
@@ -52,9 +51,9 @@ class FileStore:
         """How many names lie between the root of the file system and the end of a path."""
         return self._resolve(path)[1].depth()
 
-    def many_files_options(self, folder: str) -> dict[str, str]:
-        """Writer options that spare a local disk the checksum file beside each of a great many files."""
-        return dict(_NO_LOCAL_CHECKSUMS) if _is_local(self._resolve(folder)[0]) else {}
+    def is_local(self, path: str) -> bool:
+        """Whether a path is on a mounted disk."""
+        return _is_local(self._resolve(path)[0])
 
     def count_entries(self, folder: str, pattern: str) -> int:
         """How many entries of a folder match a glob pattern."""

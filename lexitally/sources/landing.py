@@ -19,6 +19,9 @@ from lexitally.sources.filesystem import FileStore
 from lexitally.sources.text import read_partitioned_text, with_place_in_file, write_text_file
 from lexitally.workspace import materialize
 
+# On a mounted disk, Hadoop would otherwise write a checksum file beside every dataset.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def land_dataset(
     source: DataFrame, input_dir: str, name: str, *, text: str = "value", order: Sequence[str] = ("line_no",)
@@ -81,5 +84,5 @@ def _splitting_copies(order: Sequence[str]) -> list[ColumnOrName]:
 
 
 def _replacing(rows: DataFrame, zone: str) -> DataFrameWriter:
-    options = FileStore(rows.sparkSession).many_files_options(zone)
+    options = _NO_LOCAL_CHECKSUMS if FileStore(rows.sparkSession).is_local(zone) else {}
     return rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).partitionBy(*NAME)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.count_lines import format_header, format_row, header_value, parse_row, parse_total
-from lexitally.functions.names import percent_decode
+from lexitally.functions.names import HIDDEN_PREFIXES, percent_decode
 from lexitally.operators.counting import limit_counts, report_order, total_words
 from lexitally.operators.ordering import top_rows_per_group
 from lexitally.operators.sealing import unseal, with_headers
@@ -68,6 +68,8 @@ class Report:
 
     def _read(self) -> tuple[DataFrame, Column]:
         """The numbered lines and their total. A header that changes meanwhile betrays a new publication."""
+        if self.path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
+            raise ValueError(f"Spark does not read hidden files such as {self.path}")
         store = FileStore(self.spark)
         first_line = store.read_first_line(self.path)
         total = self._total_in(first_line)

@@ -80,5 +80,5 @@ def running_totals_stream(
         return spark.read.schema(HISTORY_SCHEMA).parquet(escape_glob(history)).drop("batch_id")
 
     announced = spark.readStream.schema("week_start DATE, folder STRING").options(**arrival_options(1))
-    writer = announced.json(escape_glob(manifests)).writeStream.option("checkpointLocation", counts.checkpoint)
-    return StreamJob(spark, writer.foreachBatch(record), read_history)
+    writer = announced.json(escape_glob(manifests)).writeStream.foreachBatch(record)
+    return StreamJob(spark, writer, counts.checkpoint, read_history)

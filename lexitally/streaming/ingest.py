@@ -14,12 +14,12 @@ def append_stream(rows: DataFrame, path: str, *partition_by: str) -> StreamJob:
     leftovers of a batch that was cut short are never seen.
     """
     spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_checkpoint")
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
     def stored() -> DataFrame:
         return spark.read.schema(rows.schema).parquet(escape_glob(path)).select(rows.columns)
 
-    return StreamJob(spark, writer.partitionBy(*partition_by), stored)
+    return StreamJob(spark, writer, f"{path}/_checkpoint", stored)
 
 
 def corpus_stream(lines: DataFrame, path: str) -> StreamJob:

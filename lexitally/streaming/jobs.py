@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from lexitally.session import session_defaults
+from lexitally.session import machine_settings, session_defaults
 from lexitally.sources.filesystem import FileStore, escape_glob
 from lexitally.sources.stored_tables import CountTable, StoredTable
 from lexitally.sources.text import arrival_options
@@ -25,6 +25,12 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted disk, Spark's default way to rename a checkpoint file starts several processes and is no safer.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,7 @@ class StreamJob:
 
     spark: SparkSession
     writer: DataStreamWriter
+    checkpoint: str
     result: Callable[[], DataFrame]
     large_state: bool = False
 
@@ -71,8 +78,13 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they need not outlast this call."""
-        with session_defaults(self.spark, _LARGE_STATE_SETTINGS if self.large_state else {}):
-            return self.writer.trigger(**trigger).start()
+        settings = machine_settings(self.spark)
+        if self.large_state:
+            settings |= _LARGE_STATE_SETTINGS
+        if FileStore(self.spark).is_local(self.checkpoint):
+            settings |= _LOCAL_CHECKPOINT_SETTINGS
+        with session_defaults(self.spark, settings):
+            return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def watch_table_folder(
@@ -86,14 +98,13 @@ def watch_table_folder(
 def upsert_into(table: CountTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
     """Merge each batch's ``changes`` into a table, once even if the batch is replayed.
 
-    The table is the only state, so a batch costs what it holds and nothing has to expire.
+    The table is the only state, so no memory grows with the vocabulary and nothing has to expire.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(changes(batch), f"batch-{batch_id}")
 
-    writer = stream.writeStream.option("checkpointLocation", table.checkpoint).foreachBatch(upsert)
-    return StreamJob(stream.sparkSession, writer, table.read)
+    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(upsert), table.checkpoint, table.read)
 
 
 def snapshot_into(
@@ -104,5 +115,5 @@ def snapshot_into(
     def replace(state: DataFrame, _batch_id: int) -> None:
         table.replace(present(state))
 
-    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", table.checkpoint)
-    return StreamJob(aggregate.sparkSession, writer.foreachBatch(replace), table.read, large_state)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    return StreamJob(aggregate.sparkSession, writer, table.checkpoint, table.read, large_state)

@@ -35,10 +35,9 @@ def report_stream(
     writer = (
         count_words(lines, tokenizer=settings.tokenizer)
         .writeStream.outputMode("complete")
-        .option("checkpointLocation", _checkpoint(spark, settings, from_scratch))
         .foreachBatch(lambda counts, _batch_id: report.publish(counts, settings.top_n))
     )
-    return StreamJob(spark, writer, report.rows, large_state=True)
+    return StreamJob(spark, writer, _checkpoint(spark, settings, from_scratch), report.rows, large_state=True)
 
 
 def _checkpoint(spark: SparkSession, settings: ReportSettings, from_scratch: bool) -> str:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from lexitally.session import is_single_machine
 from lexitally.sources.filesystem import FileStore
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -56,6 +57,6 @@ def rows_in_groups(rows: DataFrame, size: int) -> Iterator[list[Row]]:
 
 
 def _single_machine_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return FileStore(spark).session_folder(f"file:{Path(tempfile.gettempdir()).as_posix()}", "lexitally")

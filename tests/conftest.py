@@ -10,8 +10,6 @@ from tests.data_cases import DATA_CASES, large_data_paths, open_case
 
 # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-# On a local disk, Spark's default way to rename checkpoint files starts several processes per file.
-PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
             "spark.ui.showConsoleProgress": "false",
         }
     )

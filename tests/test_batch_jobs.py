@@ -131,6 +131,21 @@ def test_reading_fails_unless_the_key_is_the_right_one(spark, tmp_path, written_
         report(read_with).lines().collect()
 
 
+def test_a_hidden_report_is_not_taken_for_an_empty_one(spark, tmp_path):
+    write_files(tmp_path, {"_report.txt": "total_words:2\na\t2\n"})
+    with pytest.raises(ValueError, match="hidden"):
+        Report(spark, str(tmp_path / "_report.txt"), None).rows()
+
+
+def test_rows_once_read_outlast_the_next_publication(spark, tmp_path):
+    report = Report(spark, str(tmp_path / "report.txt"), None)
+    report.publish(spark.createDataFrame([("old", 1)], ["word", "count"]))
+    rows = report.rows()
+    report.publish(spark.createDataFrame([("newer", 22)], ["word", "count"]))
+    assert_rows(rows, [(1, "old", 1, 1)])
+    assert report.total() == 22
+
+
 def test_a_report_never_replaces_a_folder(spark, settings):
     write_files(settings.report_path, {"precious.txt": "kept"})
     with pytest.raises(IsADirectoryError):

@@ -1,12 +1,16 @@
 """Stored tables take each change once and survive failures."""
 
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lexitally.plans.count_maintenance import merge_day
 from lexitally.sources.stored_tables import WORD_COUNT_SCHEMA, open_word_counts
-from tests.helpers import assert_rows
+from lexitally.sources.tables import read_table
+from tests.helpers import assert_rows, counts_by
 
 merge_styles = pytest.mark.parametrize("max_deltas", [0, 2])
 
@@ -46,6 +50,14 @@ def test_a_failed_change_leaves_the_table_as_it_was_and_can_be_retried(spark, tm
     assert_rows(table.read(), [("a", 3)])
 
 
+def test_days_can_be_merged_in_any_order_and_each_counts_once(spark, awkward_dir, tmp_path):
+    lines, table = read_table(spark, awkward_dir, "corpus_lines"), open_word_counts(spark, str(tmp_path))
+    daily = counts_by(awkward_dir, lambda line: line["landed_at"].date())
+    sunday, monday = date(2024, 1, 7), date(2024, 1, 8)
+    assert [merge_day(table, lines, day) for day in (monday, sunday, monday)] == [True, True, False]
+    assert_rows(table.read(), (daily[sunday] + daily[monday]).items())
+
+
 def test_data_without_a_manifest_is_not_part_of_the_table(spark, tmp_path):
     table = open_word_counts(spark, str(tmp_path))
     table.upsert(counts(spark, a=1), "first")

@@ -137,6 +137,14 @@ def test_the_vocabulary_is_kept_off_the_heap_without_changing_the_session(spark,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_single_machine_keeps_one_state_store_per_core_unless_told_otherwise(spark, settings):
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    arrive(settings, "1.txt", "a")
+    (state,) = report_stream(untuned, settings).run_once().lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 TABLE_JOBS = {
     "running counts": lambda stream, path, read: counts.word_count_stream(stream, path),
     "dated counts": lambda stream, path, read: counts.dated_count_stream(stream, path),

@@ -9,13 +9,13 @@ from lexitally.operators.counting import text_totals
 from lexitally.operators.key_usage import tally_key_usage
 from lexitally.plans.key_rotation import rotate_archive, rotate_to_newest_key
 from lexitally.queries import sql_parts as sql
-from lexitally.sources.tables import read_documents, read_table
+from lexitally.sources.tables import read_documents, read_spread, read_table
 from lexitally.workspace import work_folder
 
 
 def encrypt_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's total as an authenticated token under the run's own key."""
-    return sealing.encrypt_totals(read_table(spark, data_dir, "run_totals"), _keys(spark, data_dir))
+    return sealing.encrypt_totals(read_spread(spark, data_dir, "run_totals"), _keys(spark, data_dir))
 
 
 def decrypt_totals(spark: SparkSession, data_dir: str) -> DataFrame:

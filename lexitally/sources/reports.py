@@ -95,14 +95,15 @@ def publish_reports(counts: DataFrame, reports: DataFrame, by: str, base_dir: st
     ``reports`` has a row per report: the column ``by`` that selects its counts, its ``path`` below
     ``base_dir``, ``top_n`` and ``encrypt``. A report without counts gets a header for 0.
     """
+    reports = materialize(reports.withColumn("report", F.monotonically_increasing_id()))
     if key is None and not reports.where("encrypt").isEmpty():
         raise ValueError("encrypted reports need a key")
     store = FileStore(counts.sparkSession)
-    staging_name = F.sha2(F.col(by).cast("string"), 256).alias("report")
-    with cached(counts), store.scratch_folder(base_dir) as scratch:
-        rows = _headers(counts, reports, by, key).unionByName(_cut(counts, reports, by), allowMissingColumns=True)
+    assigned = lookup_join(counts, reports.select(by, "report", "top_n"), [by]).drop(by)
+    with cached(assigned), store.scratch_folder(base_dir) as scratch:
+        rows = _headers(assigned, reports, key).unionByName(_cut(assigned, reports), allowMissingColumns=True)
         # A header has no count, so it comes first.
-        ordered = rows.select("*", staging_name).orderBy("report", F.desc_nulls_first("count"), "word")
+        ordered = rows.orderBy("report", F.desc_nulls_first("count"), "word")
         line = F.coalesce("header", format_row(F.col("word"), F.col("count"), "tsv"))
         ordered.select("report", line).write.partitionBy("report").text(f"{scratch}/parts")
 
@@ -110,7 +111,7 @@ def publish_reports(counts: DataFrame, reports: DataFrame, by: str, base_dir: st
             store.join_parts(f"{scratch}/parts/report={report.report}", f"{base_dir}/{report.path}")
 
         with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            for group in rows_in_groups(reports.select(staging_name, "path"), _RENAME_THREADS):
+            for group in rows_in_groups(reports.select("report", "path"), _RENAME_THREADS):
                 list(pool.map(move_into_place, group))
 
 
@@ -137,22 +138,20 @@ def _key_column(rows: DataFrame, key: ReportKey | None) -> Column | None:
     return None if key is None else key.column(rows.sparkSession)
 
 
-def _headers(counts: DataFrame, reports: DataFrame, by: str, key: ReportKey | None) -> DataFrame:
-    totals = reports.join(total_words(counts, [by]), by, "left").fillna({"total_words": 0})
+def _headers(counts: DataFrame, reports: DataFrame, key: ReportKey | None) -> DataFrame:
+    totals = reports.join(total_words(counts, ["report"]), "report", "left").fillna({"total_words": 0})
     header = F.when(F.col("encrypt"), F.col("header")).otherwise(format_header(F.col("total_words")))
-    return with_headers(totals, _key_column(counts, key)).select(by, header.alias("header"))
+    return with_headers(totals, _key_column(counts, key)).select("report", header.alias("header"))
 
 
-def _cut(counts: DataFrame, reports: DataFrame, by: str) -> DataFrame:
+def _cut(counts: DataFrame, reports: DataFrame) -> DataFrame:
     """Each report's counts, cut to its own ``top_n`` where that is positive."""
-    limits = reports.where(F.col("top_n") > 0).select(by, "top_n")
-    deepest = limits.agg(F.max("top_n")).first()[0]
-    if deepest is None:
-        return counts
-    limited = lookup_join(counts, limits, [by], "left")
-    leading = top_rows_per_group(limited.where(F.col("top_n").isNotNull()), [by], report_order(), deepest)
-    kept = leading.where(F.col("position") <= F.col("top_n")).select(counts.columns)
-    return limited.where(F.col("top_n").isNull()).select(counts.columns).unionByName(kept)
+    is_cut = F.zeroifnull("top_n") > 0
+    deepest = reports.where(is_cut).agg(F.max("top_n")).first()[0]
+    if deepest is not None:
+        leading = top_rows_per_group(counts.where(is_cut), ["report"], report_order(), deepest)
+        counts = counts.where(~is_cut).unionByName(leading.where(F.col("position") <= F.col("top_n")).drop("position"))
+    return counts.drop("top_n")
 
 
 def _with_total(first_lines: DataFrame, key: Column | None, allow_plain: bool) -> DataFrame:

@@ -48,20 +48,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """``corpus_lines``, ready to be tokenized on all cores."""
-    return _read_text_table(spark, data_dir, "corpus_lines")
+    return read_spread(spark, data_dir, "corpus_lines")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents``, ready to be tokenized on all cores."""
-    return _read_text_table(spark, data_dir, "documents")
+    return read_spread(spark, data_dir, "documents")
 
 
-def _read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Shuffle a table only if it has too few row groups to keep the cores busy.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, shuffled only if it has too few row groups to keep the cores busy.
 
-    Tokenizing costs several times more than moving the text, so that pays for small tables. A
-    table of any real size is tokenized where it is read. Rows are dealt out in small blocks by their
-    place in the file, which is even whatever their keys are, and the same when a task is retried.
+    Tokenizing or encrypting a row costs several times more than moving it, so that pays for small
+    tables. A table of any real size is worked on where it is read. Rows are dealt out in small blocks by
+    their place in the file, which is even whatever their keys are, and the same when a task is retried.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism

@@ -16,6 +16,7 @@ from lexitally.operators.counting import clean_words, count_words, parse_count_l
 from lexitally.operators.uploads import first_uploads, lines_of
 from lexitally.sources.stored_tables import WORD_COUNT_SCHEMA, CountTable, StoredTable, combine_by, open_word_counts
 from lexitally.streaming.jobs import StreamJob, snapshot_into, upsert_into
+from lexitally.workspace import materialize
 
 
 def word_count_stream(
@@ -49,9 +50,12 @@ def daily_count_stream(lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAU
 def first_version_stream(
     lines: DataFrame, files: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER
 ) -> StreamJob:
-    """Keep counts over the first upload of each visible name in ``files``; other lines are passed over."""
+    """Keep counts over the first upload of each visible name in ``files``; other lines are passed over.
+
+    The catalog is read once, when the job is built, so build the job anew for each scheduled run.
+    """
     table = open_word_counts(lines.sparkSession, path)
-    counted = first_uploads(files.where(is_visible(F.col("file_name")))).select("file_id")
+    counted = materialize(first_uploads(files.where(is_visible(F.col("file_name")))).select("file_id"))
     arriving = lines.select("file_id", "value")
     return upsert_into(table, arriving, lambda batch: _occurrences(lines_of(batch, counted), [], tokenizer))
 

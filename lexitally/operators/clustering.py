@@ -31,13 +31,17 @@ def feature_counts(counts: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def cluster_files(counts: DataFrame, *, n_clusters: int = 6, n_features: int = 500, seed: int = 0) -> DataFrame:
-    """K-means over counts per file and word: each file's ``cluster`` and ``distance`` to its centre.
+    """K-means over rows of ``file_id``, ``word`` and ``count``: each file's ``cluster`` and ``distance`` to its centre.
 
     A file is the square roots of its shares of the corpus's most frequent words, which makes
     Euclidean distance the Hellinger distance. Files without any such word are left out.
+
+    The rows may be single occurrences. They are read twice, to choose the words and then to add up
+    only those per file, which shuffles far less than a count table of every file and word would.
     """
-    counts = materialize(counts)
-    features = top_rows(counts.groupBy("word").agg(F.sum("count").alias("count")), report_order(), n_features)
+    summed = F.sum("count").alias("count")
+    features = materialize(top_rows(counts.groupBy("word").agg(summed), report_order(), n_features))
+    counts = counts.join(F.broadcast(features.select("word")), "word", "semi").groupBy("file_id", "word").agg(summed)
     roots = F.transform("entries.count", lambda count: F.sqrt(count / F.col("feature_words")))
     vector = sparse_vector(n_features, F.col("entries.index"), roots)
     files = materialize(feature_counts(counts, features).select("file_id", "feature_words", vector.alias("features")))

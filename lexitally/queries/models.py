@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.dates import utc_day
 from lexitally.operators.clustering import cluster_files
-from lexitally.operators.counting import count_words
+from lexitally.operators.counting import count_words, tokenize
 from lexitally.operators.genres import GenreModel
 from lexitally.operators.topics import learn_topics
 from lexitally.sources.tables import read_corpus, read_table
@@ -18,7 +18,7 @@ TRAINING_ENDS = date(2024, 1, 26)
 
 def cluster_files_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in six clusters, by how they use the corpus's 500 most frequent words."""
-    return cluster_files(_file_counts(spark, data_dir))
+    return cluster_files(tokenize(read_corpus(spark, data_dir), ["file_id"]).withColumn("count", F.lit(1)))
 
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:

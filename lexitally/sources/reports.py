@@ -57,7 +57,10 @@ class Report:
         return lines.select("line_no", F.coalesce(header, "line").alias("line"))
 
     def rows(self) -> DataFrame:
-        """``position`` from 1, ``word``, ``count`` and ``total_words``. A file without a header is all rows."""
+        """``position`` from 1, ``word``, ``count`` and ``total_words``.
+
+        A file without a header is all rows, and a malformed row has a null count.
+        """
         lines, total = self._read()
         parsed = lines.select(
             (F.col("line_no") - total.isNotNull().cast("int")).alias("position"),

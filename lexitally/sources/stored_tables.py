@@ -7,7 +7,7 @@ this is as safe on an object store as on HDFS. A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,12 @@ _MANIFEST_NAME = "_manifest.json"
 
 @dataclass(frozen=True)
 class _Manifest:
+    """The folders of one version, and the last named change and stream batch that it includes."""
+
     version: int = 0
-    change_id: str | None = None
     folders: list[str] = field(default_factory=list)
+    change_id: str | None = None
+    batch_id: int = -1
 
 
 class StoredTable:
@@ -52,11 +55,17 @@ class StoredTable:
         """Make ``rows`` the content."""
         self._commit(self._current(), rows, kept=[])
 
-    def _commit(self, previous: _Manifest, rows: DataFrame, kept: list[str], change_id: str | None = None) -> None:
+    def obsolete_folders(self) -> list[str]:
+        """The folders of older versions that the table no longer needs, for a retention job to retire."""
+        current = self._current()
+        older = [name for name in self._store.folder_names(self.path, "v*") if name < _label(current.version)]
+        return [f"{self.path}/{name}" for name in sorted(older) if name not in current.folders]
+
+    def _commit(self, previous: _Manifest, rows: DataFrame, kept: list[str]) -> None:
         version = previous.version + 1
-        folder = self._store.new_folder(self.path, f"v{version:012d}")
+        folder = self._store.new_folder(self.path, _label(version))
         rows.to(self._schema).write.mode("append").parquet(folder)
-        manifest = _Manifest(version, change_id, [*kept, folder.rpartition("/")[2]])
+        manifest = replace(previous, version=version, folders=[*kept, folder.rpartition("/")[2]])
         self._store.write_small_file(f"{folder}/{_MANIFEST_NAME}", json.dumps(asdict(manifest)))
         if not kept:
             # Readers may still be on the version just replaced, so only the one before it is let go.
@@ -98,18 +107,24 @@ class CountTable(StoredTable):
         current = self._current()
         if change_id == current.change_id or self._store.exists(self._receipt(change_id)):
             return False
+        if current.change_id is not None:
+            # A manifest names only the last change, so that gets a receipt before a newer one takes its place.
+            self._store.ensure_folder(self._receipt(current.change_id))
+        self._merge(replace(current, change_id=change_id), changes)
+        return True
+
+    def upsert_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """``upsert`` for a stream. Its batches are numbered in order, so only the last number has to be kept."""
+        current = self._current()
+        if batch_id > current.batch_id:
+            self._merge(replace(current, batch_id=batch_id), changes)
+
+    def _merge(self, current: _Manifest, changes: DataFrame) -> None:
         touched = self._combine(changes)
         if len(current.folders) > self._max_deltas:
-            self._commit(current, self._combine(touched.unionByName(self._scan(current.folders))), [], change_id)
+            self._commit(current, self._combine(touched.unionByName(self._scan(current.folders))), kept=[])
         else:
-            self._commit(current, touched, current.folders, change_id)
-        return True
-
-    def _commit(self, previous: _Manifest, rows: DataFrame, kept: list[str], change_id: str | None = None) -> None:
-        """A manifest names only its own change, so that gets a receipt before a newer manifest hides it."""
-        if previous.change_id is not None:
-            self._store.ensure_folder(self._receipt(previous.change_id))
-        super()._commit(previous, rows, kept, change_id)
+            self._commit(current, touched, kept=current.folders)
 
     def _receipt(self, change_id: str) -> str:
         return f"{self.path}/_applied/change-{quote(change_id, safe='')}"
@@ -127,3 +142,7 @@ def open_word_counts(spark: SparkSession, path: str, *, max_deltas: int = 8) ->
         return rows.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
 
     return CountTable(spark, path, WORD_COUNT_SCHEMA, combine, max_deltas=max_deltas)
+
+
+def _label(version: int) -> str:
+    return f"v{version:012d}"

@@ -65,7 +65,7 @@ def running_totals_stream(
         manifest = batch.first()
         lines = spark.read.schema("value STRING").parquet(escape_glob(f"{backlog}/{manifest.folder}"))
         with cached(count_words(lines, tokenizer=tokenizer)) as delivered:
-            counts.upsert(delivered, f"batch-{batch_id}")
+            counts.upsert_batch(delivered, batch_id)
             so_far = counts.read().agg(
                 F.zeroifnull(F.sum("count")).alias("total_words"),
                 F.count("*").alias("distinct_words"),

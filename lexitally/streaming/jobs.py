@@ -102,7 +102,7 @@ def upsert_into(table: CountTable, stream: DataFrame, changes: Callable[[DataFra
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(changes(batch), f"batch-{batch_id}")
+        table.upsert_batch(changes(batch), batch_id)
 
     return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(upsert), table.checkpoint, table.read)
 

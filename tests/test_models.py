@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from lexitally.operators.clustering import cluster_files, settle_clusters
-from lexitally.operators.genres import GenreModel
+from lexitally.operators.genres import MAX_GENRES, GenreModel
 from lexitally.operators.topics import learn_topics
 from lexitally.queries import models
 from tests.helpers import assert_rows, corpus_counts, counts_by, ranked, table
@@ -95,6 +95,12 @@ def test_without_training_words_the_priors_decide(spark):
     assert_rows(GenreModel.fit(counts, labels).predict(counts, counts.select("file_id")), [(9, "b")])
 
 
+def test_free_text_is_not_taken_for_genres(spark):
+    labels = spark.range(MAX_GENRES + 1).selectExpr("id AS file_id", "string(id) AS genre")
+    with pytest.raises(ValueError, match="genres"):
+        GenreModel.fit(spark.createDataFrame([], COUNTS), labels)
+
+
 def test_every_file_with_words_gets_a_mix_of_topics(spark, data_dir):
     vocabulary, mixes = corpus_counts(data_dir), defaultdict(list)
     result = models.corpus_topics(spark, data_dir).collect()

@@ -185,6 +185,7 @@ def test_a_lookup_is_measured_in_bytes_not_rows(spark):
         assert skew.fits_broadcast(spark.range(100))
         assert not skew.fits_broadcast(spark.range(1_000))
         assert not skew.fits_broadcast(spark.range(2).select(F.struct(F.repeat(F.lit("x"), 9_000)).alias("wide")))
+        assert not skew.fits_broadcast(spark.range(2).select(F.array_repeat("id", 900).alias("long")))
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

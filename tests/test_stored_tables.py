@@ -39,6 +39,16 @@ def test_a_change_is_applied_once_also_after_a_restart(spark, tmp_path, max_delt
     assert_rows(open_word_counts(spark, str(tmp_path)).read(), [("a", 5)])
 
 
+@merge_styles
+def test_stream_batches_count_once_without_receipts_also_around_a_named_change(spark, tmp_path, max_deltas):
+    table = open_word_counts(spark, str(tmp_path), max_deltas=max_deltas)
+    for batch_id in (0, 0, 1, 1, 2):
+        table.upsert_batch(counts(spark, a=1), batch_id)
+        table.upsert(counts(spark, b=1), "correction")
+    assert_rows(table.read(), [("a", 3), ("b", 1)])
+    assert not (tmp_path / "_applied").exists()
+
+
 @merge_styles
 def test_a_failed_change_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp_path, max_deltas):
     table = open_word_counts(spark, str(tmp_path), max_deltas=max_deltas)
@@ -81,3 +91,4 @@ def test_the_previous_version_stays_readable_and_only_own_older_ones_go(spark, t
         table.upsert(counts(spark, a=1), str(change))
         assert_rows(before, [("a", change + 1)])
     assert sorted(int(path.name[1:13]) for path in tmp_path.glob("v*")) == [1, 4, 5]
+    assert table.obsolete_folders() == [str(path) for path in sorted(tmp_path.glob("v*"))[:2]]

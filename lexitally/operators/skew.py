@@ -1,8 +1,8 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, which
-is not so when one of them is an aggregate. These helpers do not depend on it. None of their
-broadcasts exceeds ``spark.lexitally.broadcastLimitBytes``, and a null key matches a null key.
+is not so when one of them is an aggregate. These helpers do not depend on it. They broadcast
+no lookup beyond ``spark.lexitally.broadcastLimitBytes``, and a null key matches a null key.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from lexitally.session import shuffle_partitions
 from lexitally.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.lexitally.broadcastLimitBytes"
+SALT = "_salt"
 
 _DEFAULT_BROADCAST_LIMIT_BYTES = 64 << 20
 _FIELD_BYTES = 8
@@ -34,32 +36,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a lookup of any size that has one row per key; ``how`` is inner, left, semi or anti.
 
-    A lookup that measures small enough is broadcast whole. Of a larger one only the frequent keys
-    are, so their rows stay where they are and just the rows of rare keys are shuffled. With words
-    as keys, that leaves most of a corpus in place.
-
-    Either side may be evaluated more than once, so materialize one that is costly to compute.
+    A lookup that measures small enough is broadcast. A larger one takes a salted join, after a pass over
+    the key columns of ``rows``. So materialize a side whose keys are costly to compute.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how)
-    frequent = materialize(frequent_entries(rows, lookup.withColumn("_listed", F.lit(True)), keys))
-    frequent_keys = F.broadcast(frequent.select(*keys))
-    frequent_lookup = F.broadcast(frequent.where("_listed").select(lookup.columns))
-    in_place = _join(_join(rows, frequent_keys, keys, "semi"), frequent_lookup, keys, how)
-    shuffled = _join(_join(rows, frequent_keys, keys, "anti"), lookup.hint("merge"), keys, how)
-    return in_place.unionByName(shuffled)
+    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
 
 
-def frequent_entries(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are worth broadcasting, with their lookup columns, which are null if they have none.
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The keys that hold more than half of a task's fair share of the rows, and into how many slices each is cut.
 
-    A key qualifies if its share of the rows is at least its entry's share of the broadcast limit.
-    The shares of the rows add up to one, so the entries together cannot pass the limit.
+    There are thus at most two per shuffle partition. They are kept as hashes, which makes the result
+    safe to broadcast. ``weight`` names a column that says how many rows each row stands for.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.sum(weight or F.lit(1)).alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    entries = _join(sizes, lookup, keys, "left")
-    return entries.where(_row_bytes(lookup.schema) <= share * _broadcast_limit(rows.sparkSession)).drop("_rows")
+    slices = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession)).cast("int")
+    return materialize(sizes.select("_key_hash", slices.alias("_slices")).where(F.col("_slices") > 1))
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_salt``: from 1 for the slices of a hot key, else 0. A key's rows in one task share a salt."""
+    salt = F.zeroifnull(F.spark_partition_id() % F.col("_slices") + 1)
+    return _with_slices(rows, keys, hot).withColumn(SALT, salt).drop("_slices")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """One shuffle join in which each slice of a key from ``hot_keys`` meets its own copy of the lookup row."""
+    salts = F.coalesce(F.sequence(F.lit(1), "_slices"), F.array(F.lit(0)))
+    copies = _with_slices(lookup, keys, hot).withColumn(SALT, F.explode(salts)).drop("_slices")
+    return _join(with_salt(rows, keys, hot), copies.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def with_group_sums(rows: DataFrame, keys: Sequence[str], **addends: Column) -> DataFrame:
@@ -76,6 +85,10 @@ def with_group_sums(rows: DataFrame, keys: Sequence[str], **addends: Column) ->
     return joined.withColumns({name: F.coalesce(F.col(name), value) for name, value in addends.items()})
 
 
+def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     twins = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

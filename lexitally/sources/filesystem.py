@@ -43,6 +43,10 @@ class FileStore:
         system, target = self._resolve(path)
         return system.getContentSummary(target).getLength()
 
+    def full_path(self, path: str) -> str:
+        """A path with its scheme and from the root of its file system."""
+        return self._resolve(path)[1].toString()
+
     def parent(self, path: str) -> str:
         """The folder that holds a path."""
         return self._resolve(path)[1].getParent().toString()
@@ -122,7 +126,13 @@ class FileStore:
         return max((entry.getModificationTime() for entry in self._matching(folder, pattern)), default=0)
 
     def write_small_file(
-        self, path: str, text: str, *, replace: bool = True, private: bool = False, modified_at: int | None = None
+        self,
+        path: str,
+        content: str | bytes,
+        *,
+        replace: bool = True,
+        private: bool = False,
+        modified_at: int | None = None,
     ) -> None:
         """Write a control file so that readers see all of it or none of it."""
         with self.scratch_folder(self.parent(path)) as scratch:
@@ -130,7 +140,7 @@ class FileStore:
             with closing(system.create(draft)) as stream:
                 if private:
                     system.setPermission(draft, self._hadoop.fs.permission.FsPermission("600"))
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             if modified_at is not None:
                 system.setTimes(draft, modified_at, -1)
             self._rename(draft, path, replace)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexitally import workspace
 from lexitally.operators import ordering, skew
 from lexitally.operators.counting import count_words
+from lexitally.operators.uploads import lines_of
 from lexitally.queries.catalog import all_queries
 from lexitally.sources import tables
 from tests import awkward_tables
@@ -167,12 +168,16 @@ def test_a_join_to_a_large_lookup_equals_a_plain_one(spark, as_if_large, skewed,
         assert_hot_key_is_spread(joined)
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(0, []), (200, [0]), (2_000, [0, 1, 3, 5, 7, 11, 13, 15, 17, 19])])
-def test_only_entries_that_earn_their_bytes_are_broadcast(spark, skewed, limit, expected):
-    label = F.repeat(F.lit("x"), F.when(F.col("id") == 9, 500).otherwise(1))
-    lookup = spark.range(10).select(F.col("id").alias("key"), label.alias("label"))
-    with session_settings(spark, {skew.BROADCAST_LIMIT_SETTING: str(limit)}):
-        assert sorted(key for key, _ in rows_of(skew.frequent_entries(skewed, lookup, ["key"]))) == expected
+def test_only_keys_beyond_half_a_task_are_salted(skewed):
+    salted = skew.with_salt(skewed, ["key"], skew.hot_keys(skewed, ["key"]))
+    assert_rows(salted.where(F.col(skew.SALT) > 0).select("key", skew.SALT).distinct(), [(0, 1), (0, 2), (0, 3)])
+
+
+def test_a_large_list_of_uploads_costs_one_scan_of_the_text(spark, sample_dir, as_if_large, materialized_plans):
+    lines, files = (tables.read_table(spark, sample_dir, name) for name in ("corpus_lines", "corpus_files"))
+    named = lines_of(lines.select("file_id", "value"), files.select("file_id", "file_name"))
+    plan = "\n".join([final_plan(named), *materialized_plans])
+    assert "SortMergeJoin" in plan and len(re.findall(r"ReadSchema: struct<.*value", plan)) == 1
 
 
 def assert_hot_key_is_spread(rows):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lexitally.session import is_single_machine
 from lexitally.sources.filesystem import FileStore
+from lexitally.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: readers can skip columns, and Spark knows its true size.
+
+    A checkpoint inherits an estimated size, whose digits multiply with every join of an iteration.
+    """
+    return write_table(rows, f"{work_folder(rows.sparkSession, 'stored')}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions in a block. Lost blocks are computed again from their lineage."""

@@ -6,6 +6,7 @@ its bytes (Berglund and van der Merwe, NCMA 2023). So a window around the seam i
 and last token come out unchanged, every pair of neighbours is known to be right and nothing outside can change.
 
 A piece of any length thus takes about linear time, and halves and windows that recur are encoded once.
+Which characters are letters and digits follows the Unicode version of the ``regex`` package.
 """
 
 import heapq

@@ -142,7 +142,8 @@ def _fingerprint_index(windows: DataFrame, winnowers: list[Winnower]) -> DataFra
 def _extend(hits: DataFrame, windows: DataFrame) -> DataFrame:
     """Per ``row``, the sorted positions of its ``hit_words`` and its ``item_ids``."""
     start = F.col("position") - F.col("offset")
-    candidates = hits.select("row", "position", "lead", "context", F.inline("shapes")).select(
+    placed = hits.select("row", "position", "lead", "context", F.inline("shapes")).where(start >= 0)
+    candidates = placed.select(
         "row",
         F.sequence(start, start + F.col("length") - 1).alias("covered"),
         F.array_join(F.slice("context", F.col("lead") - F.col("offset") + 1, F.col("length")), " ").alias("phrase"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.skew import lookup_join
-from lexitally.workspace import materialize
+from lexitally.workspace import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and all other links move to the targets of their ends, so the passes grow only with the logarithm of a
     component's size. They end when only stars are left. No task ever holds the links of a whole node.
     """
-    edges = materialize(_downward(links))
+    edges = store(_downward(links))
     while True:
         targets = materialize(edges.groupBy("high").agg(F.min("low").alias("high_target")))
         ends = edges
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not ends.where(~is_pointer | F.col("low_target").isNotNull()).count():
             return edges.toDF("node", "component")
         moved_high = F.when(is_pointer, F.col("high")).otherwise(F.col("high_target"))
-        edges = materialize(_downward(ends.select(moved_high, F.coalesce("low_target", "low"))))
+        edges = store(_downward(ends.select(moved_high, F.coalesce("low_target", "low"))))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm import personal_data, url_filter
 from lexitally.llm.byte_bpe import encode_documents
 from lexitally.llm.contamination import find_contamination
 from lexitally.llm.exact_duplicates import find_exact_duplicates
 from lexitally.llm.language_id import fit_language_model
+from lexitally.llm.licenses import scan_licenses
+from lexitally.llm.main_text import extract_main_text
 from lexitally.llm.near_duplicates import Similarity, find_near_duplicates
 from lexitally.llm.tables import BYTE_BPE_FILE, WORD_BPE_FILE, read_input, read_ranks, tokenizer_file
 from lexitally.llm.token_files import write_token_dataset
@@ -14,6 +17,13 @@ from lexitally.workspace import work_folder
 
 NEAR_DUPLICATE_SIMILARITY = Similarity(min_percent=85, shingle_words=5)
 END_OF_DOCUMENT_ID = 2
+URL_RULES = [
+    url_filter.UrlRule("allow", "com"),
+    url_filter.UrlRule("block", "example.com", "/en/"),
+    url_filter.UrlRule("allow", "www.example.com", "/en/"),
+    url_filter.UrlRule("block", "net", "/es/"),
+    url_filter.UrlRule("block", "net", "/fr/"),
+]
 
 EXACT_DUPLICATE_GROUPS_SQL = """
 WITH contents AS (
@@ -31,11 +41,43 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_input(spark, data_dir, "documents"), NEAR_DUPLICATE_SIMILARITY)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, the strictest of their terms, and the sentences that show them."""
+    found = scan_licenses(read_input(spark, data_dir, "documents"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data. The counts by kind and the digest cover its base spans."""
+    classifier = personal_data.fit_span_classifier(personal_data.starter_lessons(spark))
+    found = personal_data.find_personal_data(read_input(spark, data_dir, "documents"), classifier)
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return found.select(
+        "doc_id",
+        *map(count_of, personal_data.BASE_KINDS),
+        _list_digest(spelled(base)).alias("base_sha256"),
+        F.array_join(spelled(F.col("spans")), ",").alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_added"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of equal texts and the one of them that stays."""
     return find_exact_duplicates(read_input(spark, data_dir, "documents"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without the menus, adverts, comments and markup around it."""
+    return extract_main_text(read_input(spark, data_dir, "pages"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with the multilingual byte-level vocabulary, and decoded again."""
     docs = read_input(spark, data_dir, "documents")
@@ -54,6 +96,14 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page allowed or blocked by ``URL_RULES``, or else by a classifier that seed words teach on the crawl."""
+    pages = read_input(spark, data_dir, "pages")
+    segmenter = url_filter.Segmenter.from_vocabulary(tokenizer_file(WORD_BPE_FILE), url_filter.SEED_WORDS)
+    classifier = url_filter.fit_url_classifier(url_filter.label_by_seed_words(pages, segmenter), segmenter)
+    return url_filter.judge_urls(pages, URL_RULES, classifier)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third are ``held_out`` of training, to measure accuracy on."""
     docs = read_input(spark, data_dir, "documents")

@@ -10,10 +10,11 @@ Which characters are letters and digits follows the Unicode version of the ``reg
 """
 
 import heapq
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast, SparkContext
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from lexitally.llm.columns import or_empty
 from lexitally.llm.tables import read_ranks
-from lexitally.llm.tasks import Batches, map_batches, small_batches
+from lexitally.llm.tasks import Batches, map_batches, offsets_of, small_batches
 
 Tokens = tuple[int, ...]
 
@@ -30,12 +31,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LEAF_BYTES = 6
 _LEAF_TOKENS = 512
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 690_000
 _LONGEST_MEMO_KEY = 48
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a function for short arguments. When full it drops the newest, as frequent ones come early."""
 
     def __init__(self, function: Callable):
         super().__init__()
@@ -45,7 +46,8 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= _LONGEST_MEMO_KEY:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range(_MEMO_ENTRIES // 8):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -60,9 +62,9 @@ class TreeCodec:
         self._pieces = _Memo(self._encode_piece)
         self._merged = _Memo(self._merge)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         """The ids of a text. No merge crosses from one match of the pattern to the next."""
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
+        return array("i", b"".join(map(self._pieces.__getitem__, self._split(text))))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of some ids, concatenated up a balanced tree. An unknown id raises ``KeyError``."""
@@ -91,9 +93,10 @@ class TreeCodec:
             before *= 1 if left_holds else 2
             after *= 1 if right_holds else 2
 
-    def _encode_piece(self, piece: str) -> Tokens:
+    def _encode_piece(self, piece: str) -> bytes:
+        """Packed ids, which are far cheaper to keep and to string together than Python's integers."""
         data = piece.encode()
-        return (self._ranks[data],) if data in self._ranks else self.reduce(data)
+        return array("i", (self._ranks[data],) if data in self._ranks else self.reduce(data)).tobytes()
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE for leaves and windows: merge the neighbours of lowest rank, leftmost first, while any have one."""
@@ -127,11 +130,9 @@ def encode_documents(
         codec = _task_codec(ranks, pattern)
         for batch in small_batches(batches, "text"):
             ids = [codec.encode(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
-            columns = {
-                "doc_id": batch["doc_id"],
-                "ids": pa.array(ids, pa.list_(pa.int32())),
-                "n_tokens": [len(tokens) for tokens in ids],
-            }
+            lengths = [len(tokens) for tokens in ids]
+            lists = pa.ListArray.from_arrays(offsets_of(lengths), np.frombuffer(b"".join(ids), np.int32))
+            columns = {"doc_id": batch["doc_id"], "ids": lists, "n_tokens": lengths}
             if round_trip:
                 columns["decoded"] = [codec.decode(tokens) for tokens in ids]
             yield pa.record_batch(columns)

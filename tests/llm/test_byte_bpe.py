@@ -14,6 +14,8 @@ from lexitally.llm.tables import read_ranks
 from tests.helpers import assert_rows
 from tests.llm.inputs import documents
 
+ALPHABETS = ["aeinrst", "ab", ".-= \n", "01", "日本語é"]
+
 
 @pytest.fixture(scope="module")
 def library(rank_file):
@@ -39,17 +41,17 @@ def test_the_sample_agrees_with_the_library(spark, sample_dir, sample_texts, lib
 
 
 @settings(max_examples=1_500, deadline=None, derandomize=True, database=None)
-@given(st.one_of(st.text(), *(st.text(letters, max_size=200) for letters in ["aeinrst", "ab", ".-= \n", "01", "日本語é"])))
+@given(st.one_of(st.text(), *(st.text(letters, max_size=200) for letters in ALPHABETS)))
 def test_any_text_is_encoded_as_by_the_library_and_decoded_exactly(codec, library, text):
     ids = codec.encode(text)
-    assert ids == library.encode_ordinary(text)
+    assert ids.tolist() == library.encode_ordinary(text)
     assert codec.decode(ids) == text.encode()
 
 
 def test_every_assigned_character_is_classed_as_by_the_library(codec, library):
     characters = [one for one in map(chr, range(0x34000)) if unicodedata.category(one) not in ("Cn", "Cs")]
     text = "".join(f"a{character}'s 1{character}'s  {character}" for character in characters)
-    assert codec.encode(text) == library.encode_ordinary(text)
+    assert codec.encode(text).tolist() == library.encode_ordinary(text)
 
 
 def test_joining_gives_the_same_wherever_the_seam_lies(codec):

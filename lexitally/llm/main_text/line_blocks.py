@@ -82,7 +82,7 @@ DEFAULT_LINE_BLOCKS = LineBlocks()
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = DEFAULT_LINE_BLOCKS) -> DataFrame:
-    """For every row ``page_id``, ``url``, the main ``text`` of its ``html``, and that text's code points as ``n_chars``.
+    """For every row ``page_id``, ``url``, the main ``text`` of its ``html``, and its code points as ``n_chars``.
 
     The text has one line per block, with character references decoded and white space reduced to single spaces.
     It is empty for null or empty pages and those with nothing but links and furniture. Every row is handled by

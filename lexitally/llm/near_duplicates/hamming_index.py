@@ -52,7 +52,7 @@ class HammingIndex:
         """The chance that the MinHash signatures of two sets this similar lie beyond the radius."""
         size = self.n_symbols
         too_far = range(self.radius + 1, size + 1)
-        return sum(math.comb(size, wrong) * (1 - similarity) ** wrong * similarity ** (size - wrong) for wrong in too_far)
+        return sum(math.comb(size, n) * (1 - similarity) ** n * similarity ** (size - n) for n in too_far)
 
     def neighbourhoods(self, signatures: DataFrame) -> DataFrame:
         """Rows of ``pivot`` and ``doc_id`` such that any two signatures within the radius have a pivot in common.

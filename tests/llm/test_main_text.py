@@ -22,8 +22,8 @@ REMARK = "I disagree with all of this, and here is why. " * 3
 DESIGNS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}<footer>Tags</footer></article>
         <section id=comments><article><p>{REMARK * 9}</article></section></main><aside>{REMARK}</aside>""",
-    "classes": f"""<body class="has-sidebar"><div class=cookieNotice>{REMARK}</div><div class="post tag-ads">{BODY}</div>
-        <div class=sidebar>{REMARK}</div><form><label>Your name</label></form>""",
+    "classes": f"""<body class="has-sidebar"><div class=cookieNotice>{REMARK}</div>
+        <div class="post tag-ads">{BODY}</div><div class=sidebar>{REMARK}</div><form><label>Your name</label></form>""",
     "no hints at all": f"""<div><p>Welcome</p>{LINKS}</div><div>{BODY}</div>
         <div><div><p>{REMARK}</div><div><p>{REMARK}</div></div><div>{LINKS}<p>Imprint</div>""",
     "table": f"<table><tr><td>{LINKS}<td><b>Flood</b><br>{FIRST}<br><br>So.<br>{SECOND}<td>Buy now</table>",
@@ -33,6 +33,7 @@ DESIGNS = {
     "title in a header": f"""<article><header><h1><a href=/>Flood</a></h1></header><div><div><p>{FIRST}</div></div>
         <aside>{REMARK}</aside><p>S<span hidden>x</span>o.<script>"<p>no</p>"</script><!-- <p>no --><p>{SECOND}""",
 }
+FRAGMENTS = [*"<>/&#;x1 '", "<![", "<!--", "9" * 5_000, *re.findall("<[^>]+>", DESIGNS["semantic"])]
 
 
 @pytest.mark.parametrize("design", DESIGNS)
@@ -52,7 +53,7 @@ def test_references_are_decoded_once_and_white_space_is_reduced():
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/&#;x1 '", "<![", "<!--", "9" * 5_000, *re.findall("<[^>]+>", DESIGNS["semantic"])])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     assert all(line and line == line.strip() for line in LineBlocks().main_text("".join(parts)).splitlines())
 

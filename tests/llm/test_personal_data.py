@@ -83,7 +83,7 @@ def test_the_sample_agrees_with_plain_patterns(spark, sample_dir, sample_texts):
 
 
 def test_base_spans_in_random_clutter(spark, classifier):
-    parts = [*"0123456789.. -+(@_aé😀", "255.", "0001.", "256", "a@b.c", "1.2.3.4", "4111111111111111", "+1 415 555 0132"]
+    parts = [*"0123456789.. -+(@_aé😀", "255.", "0001.", "256", "a@b.c", "1.2.3.4", "4111111111111111", "+14155550132"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=length)) for length in [*range(300), 5_000]]
     found = by_id(find_personal_data(documents(spark, enumerate(texts)), classifier))

@@ -1,65 +1,76 @@
 """Predicting a file's genre from its word counts with multinomial naive Bayes.
 
-The model is a table with one row per word, so unlike MLlib's it need not fit on one machine and no
-word has to be hashed or left out.
+The model is two tables, so unlike MLlib's it need not fit on one machine, and no word or genre is left out.
 """
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
-# Every word of the model has a count for each genre. More labels than this are free text, not genres.
-MAX_GENRES = 1_000
-
-
-@dataclass(frozen=True)
-class Genre:
-    """A label with the logarithms of its training files and of its smoothed number of words."""
-
-    name: str
-    log_files: float
-    log_words: float
-
 
 @dataclass(frozen=True)
 class GenreModel:
     """Naive Bayes with add-one smoothing over the training vocabulary and priors by share of files.
 
-    ``words`` has the array ``seen`` for every training word, with its count in each of ``genres``.
+    ``words`` has how often each ``word`` was ``seen`` in a ``genre``, where it was at all. ``genres`` has
+    each one's ``n_files`` and its smoothed ``n_words``.
     """
 
-    genres: list[Genre]
+    genres: DataFrame
     words: DataFrame
 
     @classmethod
     def fit(cls, counts: DataFrame, labels: DataFrame) -> "GenreModel":
         """Learn from materialized counts per ``file_id`` and word, and ``labels`` of ``file_id`` and ``genre``."""
-        classes = sorted(labels.groupBy("genre").count().take(MAX_GENRES + 1))
-        if len(classes) > MAX_GENRES:
-            raise ValueError(f"the labels name more than {MAX_GENRES} genres")
         labelled = lookup_join(counts, labels.select("file_id", "genre"), ["file_id"])
-        seen = [F.sum(F.when(F.col("genre") == name, F.col("count")).otherwise(0)) for name, _ in classes]
-        words = materialize(labelled.groupBy("word").agg(F.array(*seen).alias("seen")))
-        smoothed = [F.sum(F.col("seen")[index] + 1) for index in range(len(classes))]
-        sizes = words.agg(F.array(*smoothed)).first()[0]
-        genres = [Genre(name, math.log(n_files), math.log(size or 1)) for (name, n_files), size in zip(classes, sizes)]
-        return cls(genres, words)
+        words = materialize(labelled.groupBy("word", "genre").agg(F.sum("count").alias("seen")))
+        vocabulary_size = max(words.select("word").distinct().count(), 1)
+        genres = (
+            labels.groupBy("genre")
+            .agg(F.count("*").alias("n_files"))
+            .join(words.groupBy("genre").agg(F.sum("seen").alias("n_words")), "genre", "left")
+            .withColumn("n_words", F.zeroifnull("n_words") + vocabulary_size)
+        )
+        return cls(materialize(genres), words)
 
     def predict(self, counts: DataFrame, files: DataFrame) -> DataFrame:
-        """Add ``predicted_genre`` to ``files``. Unknown words are ignored; ties go by code point."""
-        if not self.genres:
-            return files.withColumn("predicted_genre", F.lit(None).cast("string"))
-        likelihoods, candidates = [], []
-        for index, genre in enumerate(self.genres):
-            likelihoods.append(F.sum(F.col("count") * (F.log1p(F.col("seen")[index]) - genre.log_words)))
-            surprise = -genre.log_files - F.zeroifnull(F.col("likelihoods")[index])
-            candidates.append(F.struct(surprise.alias("surprise"), F.lit(genre.name).alias("genre")))
-        known = lookup_join(counts, self.words, ["word"])
-        evidence = known.groupBy("file_id").agg(F.array(*likelihoods).alias("likelihoods"))
-        best = F.array_min(F.array(*candidates))["genre"]
-        return files.join(evidence, "file_id", "left").select(*files.columns, best.alias("predicted_genre"))
+        """Add ``predicted_genre`` to ``files``. Unknown words are ignored; ties go by code point.
+
+        A file is scored for the genres that share a word with it, and for the few that could win without one.
+        """
+        sightings = self.words.groupBy("word").agg(F.collect_list(F.struct("genre", "seen")).alias("sightings"))
+        asked = lookup_join(counts, files.select("file_id"), ["file_id"], "semi")
+        known = lookup_join(asked, materialize(sightings), ["word"])
+        shared = known.select("file_id", "count", F.posexplode("sightings").alias("nth", "of")).select(
+            "file_id",
+            "of.genre",
+            (F.col("count") * F.log1p("of.seen")).alias("evidence"),
+            F.when(F.col("nth") == 0, F.col("count")).alias("n_known"),
+        )
+        unshared = files.select("file_id", self._contenders().alias("genres")).select(
+            "file_id", F.explode("genres").alias("genre"), F.lit(0.0), F.lit(0)
+        )
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("evidence", "n_known")]
+        candidates = materialize(shared.union(unshared).groupBy("file_id", "genre").agg(*sums))
+        lengths = candidates.groupBy("file_id").agg(F.sum("n_known").alias("length"))
+        surprise = F.col("length") * F.log("n_words") - F.col("evidence") - F.log("n_files")
+        best = (
+            lookup_join(candidates, self.genres, ["genre"])
+            .join(lengths, "file_id")
+            .groupBy("file_id")
+            .agg(F.min(F.struct(F.round(surprise, 9), "genre"))["genre"].alias("predicted_genre"))
+        )
+        return files.join(best, "file_id", "left")
+
+    def _contenders(self) -> Column:
+        """Of genres with equally many files, the one with the fewest words and the first by name.
+
+        Labels of n files have fewer than sqrt(2n) different frequencies, which bounds this array.
+        """
+        leanest = F.min(F.struct("n_words", "genre"))["genre"]
+        ties = self.genres.groupBy("n_files").agg(F.array(leanest, F.min("genre")).alias("genres"))
+        return ties.agg(F.array_distinct(F.flatten(F.collect_list("genres")))).scalar()

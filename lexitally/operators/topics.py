@@ -1,81 +1,98 @@
-"""Topics of a corpus by latent Dirichlet allocation over counts per file and word."""
+"""Topics of a corpus by latent Dirichlet allocation over word counts.
 
-from collections.abc import Sequence
+Every occurrence of every word counts. Words are hashed to a fixed number of features, so the model does not grow
+with the vocabulary, and files are modelled in passages, so no task holds a whole long file.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.functions.vectors import sparse_vector
-from lexitally.operators.clustering import feature_counts
-from lexitally.operators.ordering import top_rows
+from lexitally.operators.counting import count_words
+from lexitally.operators.ordering import top_rows, top_rows_per_group
+from lexitally.operators.skew import lookup_join
 from lexitally.session import shuffle_partitions
 from lexitally.workspace import cached, materialize
 
 TOPIC_SCHEMA = "file_id BIGINT, topic INT, weight DOUBLE, leading_words STRING"
+PASSAGE = ["file_id", "passage"]
 
-# All counts of a longer file are scaled down to this sum. It keeps its proportions, but one huge file
-# can neither decide every topic nor hold up inference, whose tolerance is an absolute number of words.
-HEAVIEST_FILE = 1_000
+
+def passage_counts(lines: DataFrame, passage_lines: int = 100, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
+    """Word counts per ``file_id`` and ``passage``, a stretch of so many line numbers."""
+    numbered = lines.withColumn("passage", F.floor((F.col("line_no") - 1) / passage_lines))
+    return count_words(numbered, PASSAGE, tokenizer=tokenizer)
 
 
 def learn_topics(
     counts: DataFrame,
     *,
     n_topics: int = 8,
-    vocabulary_size: int = 4_000,
+    n_features: int = 1 << 15,
     n_leading_words: int = 10,
     iterations: int = 10,
+    n_starts: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per file and topic: the topic's ``weight`` in the file and its ``leading_words``.
+    """From ``passage_counts``, one row per file and topic: the topic's ``weight`` there and its ``leading_words``.
 
-    Each file's weights sum to 1. They are equal for a file that has no word of the model's vocabulary.
+    A file's weights are those of its passages, averaged by length, and sum to 1. An unlucky random start can fuse
+    two topics for good, so the likeliest model of ``n_starts`` is taken.
     """
     counts = materialize(counts)
-    files = materialize(counts.select("file_id").distinct())
-    n_files = files.count()
-    if n_files == 0:
+    if counts.isEmpty():
         return counts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    vocabulary = materialize(_telling_words(counts, n_files, vocabulary_size))
-    words = [word for _, word in sorted(vocabulary.select("position", "word").collect())]
-    bags = materialize(_bags_of_words(counts, vocabulary, len(words)))
-    # Every pass sees every file, and the prior starts flat; small batches or a sparse start tend to fuse topics.
+    bags = materialize(hashed_bags(counts, n_features))
+    # Every pass sees every file, and the prior stays flat; small batches or a sparse prior tend to fuse topics.
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])
     with cached(bags):
-        model = lda.setSeed(seed).fit(bags)
-
-    mixes = model.transform(bags).select("file_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / n_topics), n_topics))
-    return (
-        files.join(mixes, "file_id", "left")
-        .select("file_id", F.posexplode(mix).alias("topic", "weight"))
-        .withColumn("leading_words", F.lit(_name_topics(model, words, n_leading_words))[F.col("topic")])
+        fits = (lda.setOptimizeDocConcentration(False).setSeed(seed + start).fit(bags) for start in range(n_starts))
+        inferred = max(fits, key=lambda model: model.logLikelihood(bags)).transform(bags)
+        mixes = materialize(inferred.select(*PASSAGE, "n_words", vector_to_array("topicDistribution").alias("mix")))
+    files = mixes.groupBy("file_id").agg(_words_by_topic("n_words", n_topics), F.sum("n_words").alias("n_words"))
+    names = _name_topics(lookup_join(counts, mixes, PASSAGE), n_topics, n_leading_words)
+    return files.select("file_id", "n_words", F.posexplode("by_topic").alias("topic", "words")).select(
+        "file_id", "topic", F.expr("words / n_words AS weight"), F.lit(names)[F.col("topic")].alias("leading_words")
     )
 
 
-def _telling_words(counts: DataFrame, n_files: int, limit: int) -> DataFrame:
-    """The words with the greatest summed TF-IDF. Those in most files come last, as they set no file apart."""
-    files_with_word = F.count("*")
-    salience = F.sum(F.log1p("count")) * F.log((n_files + 1) / files_with_word)
-    words = counts.groupBy("word").agg(
-        (2 * files_with_word > n_files).alias("ubiquitous"), F.round(salience, 6).alias("salience")
+def hashed_bags(counts: DataFrame, n_features: int) -> DataFrame:
+    """Per passage its ``n_words`` and the vector of ``features`` that the model sees, which adds up to them.
+
+    Only hash values that occur become features, as the prior on empty ones would favour whichever topic is largest.
+    """
+    hashed = counts.withColumn("hash", F.pmod(F.xxhash64("word"), F.lit(n_features)))
+    used = materialize(top_rows(hashed.select("hash").distinct(), ["hash"], n_features))
+    bag = F.sort_array(F.collect_list(F.struct((F.col("position") - 1).alias("index"), "count")))
+    return (
+        hashed.join(F.broadcast(used), "hash")
+        .repartition(shuffle_partitions(counts.sparkSession), *PASSAGE)
+        .groupBy(*PASSAGE, "position")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*PASSAGE)
+        .agg(F.sum("count").alias("n_words"), bag.alias("bag"))
+        .withColumn("features", sparse_vector(used.count(), F.col("bag.index"), F.col("bag.count")))
+        .drop("bag")
     )
-    return top_rows(words, ["ubiquitous", F.desc("salience"), "word"], limit)
 
 
-def _bags_of_words(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    scale = F.least(F.lit(1.0), HEAVIEST_FILE / F.col("feature_words"))
-    bag = sparse_vector(size, F.col("entries.index"), F.transform("entries.count", lambda count: count * scale))
-    files = feature_counts(counts, vocabulary).repartition(shuffle_partitions(counts.sparkSession), "file_id")
-    return files.select("file_id", bag.alias("features"))
+def _words_by_topic(count: str, n_topics: int) -> Column:
+    """An aggregate that shares out each row's words among the topics by its ``mix``."""
+    return F.array(*[F.sum(F.col(count) * F.col("mix")[topic]) for topic in range(n_topics)]).alias("by_topic")
 
 
-def _name_topics(model: LDAModel, words: Sequence[str], n_words: int) -> list[str]:
-    """Per topic the words that add most to its divergence from the average topic: likely in it and not elsewhere."""
-    weights = model.topicsMatrix().toArray()
-    shares = weights / weights.sum(axis=0)
-    distinction = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
-    return [" ".join(words[index] for index in np.argsort(-topic, kind="stable")[:n_words]) for topic in distinction.T]
+def _name_topics(mixed_counts: DataFrame, n_topics: int, n_words: int) -> list[str]:
+    """Per topic the words whose count in it most exceeds their due, by Poisson deviance."""
+    totals = _words_by_topic("count", n_topics), F.sum("count").alias("all")
+    words = materialize(mixed_counts.groupBy("word").agg(*totals))
+    cells = words.select("word", "all", F.posexplode("by_topic").alias("topic", "own"))
+    shares = cells.groupBy("topic").agg((F.sum("own") / F.sum("all")).alias("share"))
+    own, due = F.col("own"), F.col("all") * F.col("share")
+    distinction = F.signum(own - due) * (own * F.log(own / due) - own + due)
+    scored = cells.join(F.broadcast(shares), "topic").withColumn("distinction", F.round(distinction, 6))
+    leading = top_rows_per_group(scored, ["topic"], [F.desc("distinction"), "word"], n_words)
+    ranked = sorted(leading.select("topic", "position", "word").collect())
+    return [" ".join(row.word for row in ranked if row.topic == topic) for topic in range(n_topics)]

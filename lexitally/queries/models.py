@@ -9,7 +9,7 @@ from lexitally.functions.dates import utc_day
 from lexitally.operators.clustering import cluster_files
 from lexitally.operators.counting import count_words, tokenize
 from lexitally.operators.genres import GenreModel
-from lexitally.operators.topics import learn_topics
+from lexitally.operators.topics import learn_topics, passage_counts
 from lexitally.sources.tables import read_corpus, read_table
 from lexitally.workspace import materialize
 
@@ -23,20 +23,16 @@ def cluster_files_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's mix of topics, one row per file and topic, with the topic's leading words."""
-    return learn_topics(_file_counts(spark, data_dir))
+    return learn_topics(passage_counts(read_corpus(spark, data_dir)))
 
 
 def genre_from_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted genre for every file, except the labelled ones before ``TRAINING_ENDS`` that teach the model."""
     files = read_table(spark, data_dir, "corpus_files")
     teaches = F.col("genre").isNotNull() & (utc_day("landed_at") < TRAINING_ENDS)
-    counts = materialize(_file_counts(spark, data_dir))
+    counts = materialize(count_words(read_corpus(spark, data_dir), ["file_id"]))
     predicted = GenreModel.fit(counts, files.where(teaches)).predict(counts, files.where(~teaches))
     sizes = counts.groupBy("file_id").agg(F.sum("count").alias("size"))
     return predicted.join(sizes, "file_id", "left").select(
         "file_id", F.zeroifnull("size").alias("total_words"), "genre", "predicted_genre"
     )
-
-
-def _file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_words(read_corpus(spark, data_dir), ["file_id"])

@@ -9,9 +9,10 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from lexitally.operators.clustering import cluster_files, settle_clusters
-from lexitally.operators.genres import MAX_GENRES, GenreModel
-from lexitally.operators.topics import learn_topics
+from lexitally.operators.genres import GenreModel
+from lexitally.operators.topics import hashed_bags, learn_topics, passage_counts
 from lexitally.queries import models
+from lexitally.sources.tables import read_table
 from tests.helpers import assert_rows, corpus_counts, counts_by, ranked, table
 
 COUNTS = "file_id BIGINT, word STRING, count BIGINT"
@@ -95,10 +96,17 @@ def test_without_training_words_the_priors_decide(spark):
     assert_rows(GenreModel.fit(counts, labels).predict(counts, counts.select("file_id")), [(9, "b")])
 
 
-def test_free_text_is_not_taken_for_genres(spark):
-    labels = spark.range(MAX_GENRES + 1).selectExpr("id AS file_id", "string(id) AS genre")
-    with pytest.raises(ValueError, match="genres"):
-        GenreModel.fit(spark.createDataFrame([], COUNTS), labels)
+def test_over_a_thousand_genres_are_told_apart(spark):
+    labels = spark.range(1_001).selectExpr("id AS file_id", "string(id) AS genre")
+    counts = spark.range(2_002).selectExpr("id AS file_id", "concat('w', id % 1001) AS word", "3L AS count")
+    predicted = GenreModel.fit(counts, labels).predict(counts, spark.range(1_001, 2_002).toDF("file_id"))
+    assert_rows(predicted, [(1_001 + number, str(number)) for number in range(1_001)])
+
+
+def test_a_common_genre_can_win_without_sharing_a_word(spark):
+    counts = spark.createDataFrame([(0, "rare", 1), (1, "usual", 1), (99, "rare", 1)], COUNTS)
+    labels = spark.range(10).selectExpr("id AS file_id", "if(id = 0, 'a', 'b') AS genre")
+    assert_rows(GenreModel.fit(counts, labels).predict(counts, spark.range(99, 100).toDF("file_id")), [(99, "b")])
 
 
 def test_every_file_with_words_gets_a_mix_of_topics(spark, data_dir):
@@ -120,17 +128,27 @@ def test_planted_topics_are_found(spark, seed):
         (n, f"{themes[n % 3]}{word}", chance.randint(1, 9)) for n in range(90) for word in chance.sample(range(20), 12)
     ]
     counts = spark.createDataFrame(rows + [(n, "the", 30) for n in range(90)], COUNTS)
-    main_topics = learn_topics(counts, n_topics=3, vocabulary_size=60, seed=seed).where("weight > 0.8").collect()
+    mixes = learn_topics(counts.selectExpr("*", "0 AS passage"), n_topics=3, seed=seed)
+    main_topics = mixes.where("weight > 0.8").collect()
     assert len(main_topics) == 90
     for row in main_topics:
-        assert all(word.startswith(themes[row.file_id % 3]) for word in row.leading_words.split())
+        assert all(word.startswith(themes[row.file_id % 3]) for word in row.leading_words.split()), row
+
+
+def test_the_model_is_given_the_whole_weight_of_the_corpus(spark, sample_dir):
+    bags = hashed_bags(passage_counts(read_table(spark, sample_dir, "corpus_lines")), n_features=64).collect()
+    assert sum(bag.features.values.sum() for bag in bags) == corpus_counts(sample_dir).total()
+    assert len(bags) > len({bag.file_id for bag in bags})
 
 
-def test_one_enormous_file_does_not_decide_the_topics(spark):
+def test_a_long_file_mixes_its_passages_by_length_and_rare_words_count(spark):
     themes = ["sea", "farm"]
-    rows = [(n, f"{themes[n % 2]}{word}", 1 + (n + word) % 5) for n in range(200) for word in range(20)]
-    dump = [(-1, f"{theme}{word}", 10**13) for theme in themes for word in range(0, 20, 2)]
-    mixes = learn_topics(spark.createDataFrame(rows + dump, COUNTS), n_topics=2).collect()
-    assert len({(row.file_id % 2, row.topic) for row in mixes if row.weight > 0.8}) == 2
-    assert sum(row.weight > 0.8 for row in mixes) == 200
-    assert [row.weight for row in mixes if row.file_id == -1] == pytest.approx([0.5, 0.5], abs=0.1)
+    rows = [(n, 0, f"{themes[n % 2]}{word}", 1 + (n + word) % 5) for n in range(200) for word in range(20)]
+    rows += [(n, 0, f"rare{n}x{word}", 1) for n in range(200) for word in range(25)]
+    long_file = [(-1, part, f"{themes[part]}{word}", 15 - 10 * part) for part in (0, 1) for word in range(20)]
+    only_rare = [(-2, 0, f"rare{n}x0", 1) for n in range(0, 200, 2)]
+    counts = spark.createDataFrame(rows + long_file + only_rare, ["file_id", "passage", "word", "count"])
+    weights = {(row.file_id, row.topic): row.weight for row in learn_topics(counts, n_topics=2).collect()}
+    sea = max((0, 1), key=lambda topic: weights[0, topic])
+    assert weights[-1, sea] == pytest.approx(0.75, abs=0.05)
+    assert weights[-2, sea] > 0.8

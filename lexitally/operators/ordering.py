@@ -80,7 +80,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], line_no: str, value: Col
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first rows with their ``position``. A short list is merged from the first rows of each task."""
     if limit > SHORT_LIST_ROWS:
-        return with_positions(rows, [], order).where(F.col("position") <= limit)
+        return _up_to(with_positions(rows, [], order), limit)
     return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -94,4 +94,8 @@ def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
         ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         ranked = with_positions(rows, keys, order)
+    return _up_to(ranked, limit)
+
+
+def _up_to(ranked: DataFrame, limit: int) -> DataFrame:
     return ranked.where(F.col("position") <= limit).withColumn("position", F.col("position").cast("int"))

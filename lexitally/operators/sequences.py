@@ -12,30 +12,38 @@ from lexitally.operators.skew import lookup_join
 from lexitally.workspace import materialize
 
 PAIR = ("first_word", "second_word")
+_LINE = ("file_id", "line_no")
 
 # A frequent phrase takes up at least one in this many positions, so no length has more phrases than this.
 PHRASE_RARITY = 100_000
 
 
-def pairs_within_lines(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
-    """One row of ``first_word`` and ``second_word`` for every two consecutive words of a line."""
-    return _windows(lines, tokenizer, 2).where(F.col("w1").isNotNull()).toDF(*PAIR)
+def pairs_within_lines(
+    lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` columns, ``first_word`` and ``second_word`` for every two consecutive words of a line."""
+    return _windows(lines, tokenizer, 2, keep).where(F.col("w1").isNotNull()).toDF(*keep, *PAIR)
 
 
 def count_word_pairs(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """Count consecutive words of each file, also across line ends; resent lines count once.
 
-    Only the first and last word of each line take part in finding the pairs that span lines.
+    The text is scanned twice instead of being shuffled. The first scan keeps only each line's first and last word,
+    which give the pairs that span lines and show which lines were resent. The second counts the pairs within lines,
+    where a line that came n times weighs 1/n.
     """
-    lines = lines.where(tokenizer.has_words("value")).select("file_id", "line_no", "value").distinct()
-    words = tokenizer.words("value")
-    edges = lines.select("file_id", "line_no", words[0].alias("opening"), F.element_at(words, -1).alias("closing"))
+    lines, words = lines.where(tokenizer.has_words("value")).select(*_LINE, "value"), tokenizer.words("value")
+    ends = lines.select(*_LINE, words[0].alias("opening"), F.element_at(words, -1).alias("closing"))
+    edges = materialize(ends.groupBy(ends.columns).agg(F.count("*").alias("copies")))
     across_lines = (
         with_previous(edges, ["file_id"], "line_no", F.col("closing"), "first_word")
         .where(F.col("first_word").isNotNull())
-        .select("first_word", F.col("opening").alias("second_word"))
+        .select(F.lit(1).alias("copies"), "first_word", F.col("opening").alias("second_word"))
     )
-    return pairs_within_lines(lines, tokenizer).unionByName(across_lines).groupBy(*PAIR).count()
+    weighed = lookup_join(lines, edges.where("copies > 1").select(*_LINE, "copies"), _LINE, "left")
+    within_lines = pairs_within_lines(weighed.fillna({"copies": 1}), tokenizer, ["copies"])
+    tallies = within_lines.unionByName(across_lines).groupBy(*PAIR, "copies").count()
+    return tallies.groupBy(*PAIR).agg(F.sum(F.expr("count div copies")).alias("count"))
 
 
 def with_lift(pairs: DataFrame) -> DataFrame:
@@ -72,8 +80,9 @@ def frequent_phrases(
     return _mark_maximal(phrases.select("phrase", F.array_size(F.split("phrase", " ")).alias("n_words"), "count"))
 
 
-def _windows(lines: DataFrame, tokenizer: Tokenizer, width: int) -> DataFrame:
-    return lines.select(tokenizer.words("value").alias("words")).select(F.inline(word_windows(F.col("words"), width)))
+def _windows(lines: DataFrame, tokenizer: Tokenizer, width: int, keep: Sequence[str] = ()) -> DataFrame:
+    split = lines.select(*keep, tokenizer.words("value").alias("words"))
+    return split.select(*keep, F.inline(word_windows(F.col("words"), width)))
 
 
 def _phrase(start: int, length: int) -> Column:

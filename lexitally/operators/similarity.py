@@ -1,6 +1,6 @@
 """How alike groups of text are, by shared vocabulary and by the cosine of their word counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.ordering import with_positions
@@ -24,15 +24,11 @@ def compare_groups(counts: DataFrame, by: str) -> DataFrame:
     width = min(n_groups, TILE_WIDTH)
     cells = lookup_join(counts, groups.select(by, "index"), [by]).select("word", "index", "count")
 
-    own_tile = F.floor(F.col("index") / width)
-    upper_tiles = groups.select(
-        F.struct(*groups.columns).alias("a"),
-        "index",
-        F.explode(F.sequence(own_tile, F.lit((n_groups - 1) // width))).alias("tile"),
-    )
+    from_own_tile = F.explode(F.sequence(F.floor(F.col("index") / width), F.lit((n_groups - 1) // width)))
+    upper_tiles = groups.select(F.struct(*groups.columns).alias("a"), "index", from_own_tile.alias("tile"))
     no_overlap = F.array_repeat(F.struct(F.lit(0).cast("long").alias("shared_words"), F.lit(0.0).alias("dot")), width)
     entries = (
-        upper_tiles.join(_tile_products(cells, width), ["index", "tile"], "left")
+        upper_tiles.join(_tile_products(cells, width, from_own_tile), ["index", "tile"], "left")
         .select("a", "tile", F.posexplode(F.coalesce("products", no_overlap)).alias("slot", "product"))
         .select("a", (F.col("tile") * width + F.col("slot")).alias("index"), "product.*")
         .where(F.col("index") > F.col("a.index"))
@@ -47,7 +43,7 @@ def compare_groups(counts: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _tile_products(cells: DataFrame, width: int) -> DataFrame:
+def _tile_products(cells: DataFrame, width: int, from_own_tile: Column) -> DataFrame:
     """Per group and tile at or after its own, the shared words and dot product with each slot."""
     tile = F.floor(F.col("index") / width)
     slots = [f"slot_{slot}" for slot in range(width)]
@@ -59,8 +55,8 @@ def _tile_products(cells: DataFrame, width: int) -> DataFrame:
         for name in slots
     ]
     return (
-        cells.join(tiles, "word")
-        .where(F.col("tile") >= tile)
+        cells.withColumn("tile", from_own_tile)
+        .join(tiles, ["word", "tile"])
         .groupBy("index", "tile")
         .agg(F.array(*products).alias("products"))
     )

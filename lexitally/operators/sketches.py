@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import DEFAULT_TOKENIZER, ColumnOrName, Tokenizer
 from lexitally.operators.counting import count_words, report_order, tokenize
 from lexitally.operators.ordering import top_rows_per_group
-from lexitally.operators.skew import lookup_join
-from lexitally.workspace import materialize
 
 # Theta sketches keep the 2**14 smallest hashes: exact up to that many words, 0.8% standard error beyond.
 THETA_LOG_SIZE = 14
@@ -20,6 +18,7 @@ COUNT_MIN_ROWS = 4
 COUNT_MIN_WIDTH = 1 << 16
 
 _MERGE_BRANCHES = 256
+_LEADERS_TYPE = "ARRAY<STRUCT<word: STRING, estimate: BIGINT>>"
 
 
 def by_branch(rows: DataFrame, by: Sequence[str] = (), branches: int = _MERGE_BRANCHES) -> GroupedData:
@@ -60,21 +59,27 @@ def rolling_vocabulary(sketches: DataFrame, day: str) -> DataFrame:
     )
 
 
-def frequent_word_sketches(words: DataFrame, by: Sequence[str] = (), branches: int = _MERGE_BRANCHES) -> DataFrame:
-    """Up to ``branches`` frequent-item sketches per group, each with its exact total. Works on streams too."""
+def frequent_word_sketches(
+    words: DataFrame, by: Sequence[str] = (), branches: int = _MERGE_BRANCHES, beside: Sequence[Column] = ()
+) -> DataFrame:
+    """Up to ``branches`` frequent-item sketches per group, each with its exact total. Works on streams too.
+
+    ``beside`` are further aggregates to compute in the same pass.
+    """
     sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(TRACKED_WORDS))
-    return by_branch(words, by, branches).agg(sketch.alias("sketch"), F.count("*").alias("total_words"))
+    return by_branch(words, by, branches).agg(sketch.alias("sketch"), F.count("*").alias("total_words"), *beside)
 
 
-def leading_words(sketches: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+def leading_words(sketches: DataFrame, by: Sequence[str], limit: int, beside: Sequence[Column] = ()) -> DataFrame:
     """Merge each group's sketches into ``total_words`` and ``leaders``, an array of word and estimate."""
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_WORDS))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(limit))
     # The constant key keeps this a grouped aggregate; a global one fails in tasks that have no sketch.
     return (
-        sketches.groupBy(*by, F.lit(True))
-        .agg(merged.alias("sketch"), F.sum("total_words").alias("total_words"))
-        .select(*by, "total_words", leaders.cast("ARRAY<STRUCT<word: STRING, estimate: BIGINT>>").alias("leaders"))
+        sketches.groupBy(*by, F.lit(True).alias("constant"))
+        .agg(merged.alias("sketch"), F.sum("total_words").alias("total_words"), *beside)
+        .withColumn("leaders", leaders.cast(_LEADERS_TYPE))
+        .drop("constant", "sketch")
     )
 
 
@@ -83,20 +88,19 @@ def estimate_top_words(
 ) -> DataFrame:
     """Each group's most frequent words from a sketch, with ``position``, ``estimate`` and ``total_words``.
 
-    A sketch names only words that stand out from its error. A group so flat that too few do is
-    counted exactly in a second pass.
+    A sketch names only words that stand out from its error, which in a flat group of over ten thousand different
+    words can be too few. So the same pass keeps one spare word from each of ``limit`` hash buckets. A spare that
+    the sketch does not name is rare enough for an estimate of 1 to be within its error.
     """
-    sketches = frequent_word_sketches(tokenize(lines, [by], tokenizer=tokenizer), [by])
-    groups = materialize(leading_words(sketches, [by], limit))
-    accounted = F.aggregate("leaders.estimate", F.lit(0).cast("long"), lambda total, estimate: total + estimate)
-    too_flat = (F.array_size("leaders") < limit) & (accounted != F.col("total_words"))
-    estimates = groups.where(~too_flat).select(by, F.inline("leaders"))
-    flat = groups.where(too_flat).select(by)
-    if not flat.isEmpty():
-        counts = count_words(lookup_join(lines, flat, [by], "semi"), [by], tokenizer=tokenizer)
-        estimates = estimates.unionByName(counts.withColumnRenamed("count", "estimate"))
+    spares = [f"spare_{bucket}" for bucket in range(limit)]
+    words = tokenize(lines, [by], tokenizer=tokenizer).withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(limit)))
+    firsts = [F.min(F.when(F.col("bucket") == bucket, F.col("word"))).alias(name) for bucket, name in enumerate(spares)]
+    merged = F.array_compact(F.array(*map(F.min, spares))).alias("spares")
+    groups = leading_words(frequent_word_sketches(words, [by], beside=firsts), [by], limit, beside=[merged])
+    unnamed = F.transform(F.array_except("spares", "leaders.word"), lambda word: F.struct(word, F.lit(1)))
+    estimates = groups.select(by, "total_words", F.inline(F.concat("leaders", unnamed.cast(_LEADERS_TYPE))))
     leading = top_rows_per_group(estimates, [by], report_order("estimate"), limit)
-    return leading.join(groups, by).select(by, "position", "word", "estimate", "total_words")
+    return leading.select(by, "position", "word", "estimate", "total_words")
 
 
 def count_min_summary(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.sources.filesystem import FileStore, escape_glob
+from lexitally.sources.filesystem import escape_glob
 
 SCHEMAS = {
     "corpus_lines": (
@@ -29,9 +29,8 @@ SCHEMAS = {
     "word_lists": "list_name STRING, word STRING",
 }
 
-# Spark's smallest default file split, and the usual upper size of a Parquet row group.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 128 << 20
+SPREAD_SETTING = "spark.lexitally.spreadTasks"
+
 _SPREAD_BLOCK_BITS = 5
 
 
@@ -47,35 +46,26 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``corpus_lines``, ready to be tokenized on all cores."""
+    """``corpus_lines``, ready to be tokenized."""
     return read_spread(spark, data_dir, "corpus_lines")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents``, ready to be tokenized on all cores."""
+    """``documents``, ready to be tokenized."""
     return read_spread(spark, data_dir, "documents")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, shuffled only if it has too few row groups to keep the cores busy.
+    """One table, worked on where it is read unless ``spark.lexitally.spreadTasks`` names a number of tasks.
 
-    Tokenizing or encrypting a row costs several times more than moving it, so that pays for small
-    tables. A table of any real size is worked on where it is read. Rows are dealt out in small blocks by
-    their place in the file, which is even whatever their keys are, and the same when a task is retried.
+    That option pays for a table with fewer row groups than there are cores. Rows are dealt out in small blocks
+    by their place in the file, which is even whatever their keys are, and the same when a task is retried.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    bytes_per_core = FileStore(spark).size(_table_path(data_dir, name)) / cores
-    if bytes_per_core >= _ROW_GROUP_BYTES:
-        return table
-    if bytes_per_core >= _SMALLEST_SPLIT_BYTES and 2 * _splits_with_rows(table) > cores:
+    table, tasks = read_table(spark, data_dir, name), int(spark.conf.get(SPREAD_SETTING, "0"))
+    if not tasks:
         return table
     block = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _SPREAD_BLOCK_BITS))
-    return table.withColumn("_block", block).repartition(cores, "_block").drop("_block")
-
-
-def _splits_with_rows(table: DataFrame) -> int:
-    return table.select().select(F.spark_partition_id()).distinct().count()
+    return table.withColumn("_block", block).repartition(tasks, "_block").drop("_block")
 
 
 def _table_path(data_dir: str, name: str) -> str:

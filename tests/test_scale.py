@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexitally import workspace
 from lexitally.operators import ordering, skew
 from lexitally.operators.counting import count_words
+from lexitally.operators.sketches import estimate_top_words
 from lexitally.operators.uploads import lines_of
 from lexitally.queries.catalog import all_queries
 from lexitally.sources import tables
@@ -41,7 +42,6 @@ ONE_SCAN_QUERIES = {
     "vocabulary_size_fit": {"file_id", "value"},
     "file_keywords": {"file_id", "value"},
     "folder_similarity": {"input_dir", "value"},
-    "word_pair_counts": {"file_id", "line_no", "value"},
     "fold_spelling_variants": {"value"},
     "genre_from_word_counts": {"file_id", "value"},
 }
@@ -64,9 +64,8 @@ def materialized_plans(spark, monkeypatch):
 
 
 @pytest.fixture
-def large_tables(spark, monkeypatch):
-    """Plan as for tables that are too large to spread or to broadcast unchecked."""
-    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 0)
+def large_tables(spark):
+    """Plan as for tables that are too large to broadcast unchecked."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -100,9 +99,25 @@ def test_counting_shuffles_once_after_combining_and_filters_reach_the_scan(spark
     assert "EqualTo(input_dir,library)" in plan
 
 
-def test_a_small_table_is_spread_even_if_all_its_rows_are_copies(spark, tmp_path):
+def test_word_pairs_shuffle_no_text(spark, sample_dir, large_tables, materialized_plans):
+    plan = "\n".join([final_plan(all_queries()["word_pair_counts"](spark, sample_dir)), *materialized_plans])
+    assert not re.search(r"(Exchange|keys=\[).*value#|SortMergeJoin", plan)
+
+
+def test_a_flat_folder_gives_its_top_words_without_grouping_by_word(spark):
+    lines = spark.range(30_000).selectExpr("'logs' AS folder", "concat('get ok id', id) AS value")
+    top = estimate_top_words(lines, "folder")
+    plan, rows = final_plan(top), sorted(rows_of(top))
+    assert plan.count("Range (") == 1 and not re.search(r"keys=\[[^]]*word#", plan)
+    assert [row[2] for row in rows[:2]] == ["get", "ok"] and len({row[2] for row in rows}) == 20
+    assert all(abs(estimate - (30_000 if position <= 2 else 1)) <= 90 for _, position, _, estimate, _ in rows)
+
+
+def test_a_table_is_spread_only_on_request_even_if_all_its_rows_are_copies(spark, tmp_path):
     copies = {"corpus_lines": [(1, 1, "in", awkward_tables.at(0), None, "again")] * 6_000}
-    lines = tables.read_corpus(spark, awkward_tables.write(tmp_path, copies))
+    assert "Exchange" not in final_plan(tables.read_corpus(spark, awkward_tables.write(tmp_path, copies)))
+    with session_settings(spark, {tables.SPREAD_SETTING: "3"}):
+        lines = tables.read_corpus(spark, str(tmp_path))
     tasks = Counter(rows_of(lines.select(F.spark_partition_id())))
     assert tasks.total() == 6_000 and max(tasks.values()) < 3_000
 
@@ -131,6 +146,7 @@ def test_a_long_top_list_is_not_gathered_in_one_task(as_if_large, skewed):
     expected = sorted(rows_of(skewed), key=lambda row: row[1])[:500]
     assert_rows(leading, [(*row, position) for position, row in enumerate(expected, 1)])
     assert_hot_key_is_spread(leading)
+    assert leading.dtypes == ordering.top_rows(skewed, ["line_no"], 1).dtypes
 
 
 def test_positions_and_running_sums_cross_the_ranges_of_a_sort(as_if_large, skewed):

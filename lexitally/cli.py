@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from lexitally.functions.count_lines import SEPARATORS
 from lexitally.functions.text import DEFAULT_CHARSET, Tokenizer
+from lexitally.operators.counting import total_words
 from lexitally.plans.batch_report import run_batch_report, run_staged_report
 from lexitally.queries.catalog import all_queries
 from lexitally.session import build_session
@@ -17,6 +18,7 @@ from lexitally.sources.keys import ReportKey
 from lexitally.sources.landing import land_text
 from lexitally.sources.reports import Report
 from lexitally.streaming.report import published_report, report_stream
+from lexitally.streaming.stored_report import backfill, stored_report_stream
 
 # Where a YAML settings file keeps each option.
 CONFIG_KEYS = {
@@ -75,6 +77,8 @@ def _parser(configured: dict) -> argparse.ArgumentParser:
     stream.add_argument("--continuous", action="store_true", help="keep watching until interrupted")
     stream.add_argument("--files-per-batch", type=int, default=1, help="0 admits all waiting files")
     stream.add_argument("--from-scratch", action="store_true", help="read all files again under a new checkpoint")
+    stream.add_argument("--stored", action="store_true", help="keep the counts as a table, going on from a backfill")
+    command("backfill", _backfill, source, report)
     show = command("show", _show, source, report)
     show.add_argument("--format", choices=SEPARATORS, default="tsv", help="csv for the report of a stream")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -133,7 +137,9 @@ def _summarize(report: Report) -> None:
 
 def _land(options: argparse.Namespace) -> None:
     """Put a text dataset into the input folder, replacing one of the same name."""
-    print(land_text(build_session(), options.source, _under_base(options, options.input_dir), options.name))
+    input_dir = _under_base(options, options.input_dir)
+    land_text(build_session(), options.source, input_dir, options.name)
+    print(f"{input_dir}: landed {options.name}")
 
 
 def _batch(options: argparse.Namespace) -> None:
@@ -149,7 +155,7 @@ def _staged(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Count the files that are new since the last run and republish the report."""
     spark, settings = _job(options)
-    job = report_stream(
+    job = (stored_report_stream if options.stored else report_stream)(
         spark, settings, files_per_batch=options.files_per_batch or None, from_scratch=options.from_scratch
     )
     if options.continuous:
@@ -159,6 +165,11 @@ def _stream(options: argparse.Namespace) -> None:
     _summarize(published_report(spark, settings))
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Count the files that are there now in one batch run, for "stream --stored" to go on from."""
+    print(f"backlog: {total_words(backfill(*_job(options))).first().total_words} words")
+
+
 def _show(options: argparse.Namespace) -> None:
     """Print the first rows of a published report and its total."""
     spark, settings = _job(options)

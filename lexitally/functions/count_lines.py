@@ -39,12 +39,13 @@ def line_verdict(line: Column) -> Column:
 
 
 def format_row(word: Column, count: Column, row_format: str) -> Column:
-    """One count line. CSV words are quoted when they hold a comma or a quote."""
+    """One count line. A CSV word is quoted if it has a comma or a quote, or starts like a byte order mark."""
     plain = F.concat(word, F.lit(SEPARATORS[row_format]), count.cast("string"))
     if row_format == "tsv":
         return plain
-    needs_quotes = word.contains(",") | word.contains('"')
-    return F.when(needs_quotes, F.to_csv(F.struct(word, count), CSV_OPTIONS)).otherwise(plain)
+    needs_quotes = word.contains(",") | word.contains('"') | word.startswith("\ufeff")
+    quoted = F.concat(F.lit('"'), F.replace(word, F.lit('"'), F.lit('""')), F.lit('",'), count.cast("string"))
+    return F.when(needs_quotes, quoted).otherwise(plain)
 
 
 def parse_row(line: Column, row_format: str) -> Column:

@@ -23,14 +23,15 @@ def is_visible(file_name: Column) -> Column:
     return skip_reason(file_name).isNull()
 
 
-def percent_encode(name: Column) -> Column:
-    """Spell any string with characters that are safe in one segment of a path."""
-    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    return F.replace(encoded, F.lit("*"), F.lit("%2A"))
+def folder_name(name: Column) -> Column:
+    """Any string as one short, safe step of a path: itself if it is plain, else its start and a digest."""
+    start = F.left(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), F.lit(40))
+    spelled = F.concat(F.lit("for-"), start, F.lit("."), F.left(F.sha2(name, 256), F.lit(32)))
+    return F.when(name.rlike(r"\A[A-Za-z0-9][\w-]{0,99}\z"), name).otherwise(spelled)
 
 
 def percent_decode(encoded: Column) -> Column:
-    """Undo ``percent_encode`` or the escaping of a URI. A plus sign stays a plus sign."""
+    """Undo the escaping of a URI. A plus sign stays a plus sign."""
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

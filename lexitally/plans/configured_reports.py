@@ -1,12 +1,12 @@
 """One report per stored configuration, all from a shared scan of the corpus."""
 
 import logging
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import HIDDEN_PREFIXES, UNFINISHED_SUFFIX
 from lexitally.functions.text import DEFAULT_CHARSET, RAW_TOKENIZER, Tokenizer
 from lexitally.operators.counting import count_words, recount
 from lexitally.settings import DEFAULT_FILENAME, DEFAULT_INPUT_DIR, DEFAULT_OUTPUT_DIR, ReportSettings
@@ -41,14 +41,10 @@ def run_configured_reports(
     spark = configs.sparkSession
     FileStore(spark).ensure_folder(base_dir)
     rejected = {}
-    for group in rows_in_groups(configs.fillna(CONFIG_DEFAULTS), CONFIGS_PER_SCAN):
-        jobs = {}
-        for config in group:
-            try:
-                jobs[config.config_id] = _settings(spark, config)
-            except ValueError as error:
-                _log.warning("configuration %d is skipped: %s", config.config_id, error)
-                rejected[config.config_id] = str(error)
+    for jobs, reasons in _checked_groups(configs):
+        for config_id, reason in reasons.items():
+            _log.warning("configuration %d is skipped: %s", config_id, reason)
+        rejected |= reasons
         if key is None and any(job.encrypt for job in jobs.values()):
             key = ReportKey.load_or_create(spark, f"{base_dir}/{KEY_FILE_NAME}")
         if jobs:
@@ -56,19 +52,32 @@ def run_configured_reports(
     return rejected
 
 
-def read_configured_reports(spark: SparkSession, base_dir: str, key: ReportKey | None) -> DataFrame:
+def read_configured_reports(configs: DataFrame, base_dir: str, key: ReportKey | None) -> DataFrame:
     """``config_id``, ``line_no``, ``line`` with headers decrypted, and whether the stored total is ``encrypted``."""
-    config_id = F.substring_index("path", "/", 1).cast("long").alias("config_id")
-    return read_reports(spark, base_dir, key, allow_plain=True).select(config_id, "line_no", "line", "encrypted")
+    paths = {config_id: job.report_path for jobs, _ in _checked_groups(configs) for config_id, job in jobs.items()}
+    columns = {"config_id": pa.array(paths, pa.int64()), "path": pa.array(paths.values(), pa.string())}
+    reports = configs.sparkSession.createDataFrame(pa.table(columns))
+    return read_reports(reports, base_dir, key, allow_plain=True).drop("path")
+
+
+def _checked_groups(configs: DataFrame) -> Iterator[tuple[dict[int, ReportSettings], dict[int, str]]]:
+    """For one scan after another, the settings of its valid configurations and what is wrong with the others."""
+    for group in rows_in_groups(configs.fillna(CONFIG_DEFAULTS), CONFIGS_PER_SCAN):
+        jobs, reasons = {}, {}
+        for config in group:
+            try:
+                jobs[config.config_id] = _settings(configs.sparkSession, config)
+            except ValueError as error:
+                reasons[config.config_id] = str(error)
+        yield jobs, reasons
 
 
 def _settings(spark: SparkSession, config: Row) -> ReportSettings:
     tokenizer = Tokenizer(config.lowercase, config.allowed_charset)
     tokenizer.validate(spark)
     names = [name for name in f"{config.output_dir}/{config.filename}".split("/") if name not in ("", ".")]
-    hidden = [name for name in names if name.startswith(HIDDEN_PREFIXES) or name.endswith(UNFINISHED_SUFFIX)]
-    if hidden or not config.filename.strip("/."):
-        raise ValueError("the report must be a visible file inside the configuration's own folder")
+    if ".." in names or config.filename.strip("/") in ("", "."):
+        raise ValueError("the report must be a file inside the configuration's own folder")
     return ReportSettings(
         input_dir=config.input_dir.strip("/"),
         output_dir="/".join([str(config.config_id), *names[:-1]]),

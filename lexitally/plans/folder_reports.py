@@ -1,44 +1,72 @@
-"""From a landing zone to one encrypted report per input folder."""
+"""From a landing zone to encrypted reports per input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import percent_decode, percent_encode
+from lexitally.functions.names import folder_name
 from lexitally.operators.counting import count_words
+from lexitally.plans.batch_report import run_batch_report
 from lexitally.settings import ReportSettings
+from lexitally.sources.filesystem import escape_glob
 from lexitally.sources.landing import read_landed
 from lexitally.sources.reports import publish_reports, read_reports
+from lexitally.streaming.report import published_report, report_stream
+from lexitally.workspace import rows_in_groups, work_folder
+
+FOLDERS_AT_ONCE = 6
 
-_FOLDER_PREFIX = "for-"
-_FOLDER_SUFFIX = ".d"
+_ROWS_SCHEMA = "input_dir STRING, mode STRING, position BIGINT, word STRING, count BIGINT, total_words BIGINT"
 
 
 def publish_folder_reports(folders: DataFrame, settings: ReportSettings) -> None:
     """Count the visible datasets in the zone at ``settings.input_dir`` and publish all reports at once.
 
-    Each ``input_dir`` in ``folders`` gets ``for-<folder>.d/<filename>`` in the output folder, with a
-    header for 0 if nothing in it counts.
+    Each ``input_dir`` in ``folders`` gets a report in an output folder that is called like its input
+    folder, with a header for 0 if nothing in it counts.
     """
     spark = folders.sparkSession
     settings.tokenizer.validate(spark)
-    path = F.concat(
-        F.lit(_FOLDER_PREFIX), percent_encode(F.col("input_dir")), F.lit(f"{_FOLDER_SUFFIX}/{settings.filename}")
-    )
-    reports = (
-        folders.select("input_dir")
-        .distinct()
-        .withColumns({"path": path, "top_n": F.lit(settings.top_n).cast("int"), "encrypt": F.lit(settings.encrypt)})
-    )
+    options = {"top_n": F.lit(settings.top_n).cast("int"), "encrypt": F.lit(settings.encrypt)}
+    reports = _report_paths(folders, settings).withColumns(options)
     lines = read_landed(spark, settings.input_dir, visible_only=True)
     counts = count_words(lines, ["input_dir"], tokenizer=settings.tokenizer)
     publish_reports(counts, reports, "input_dir", settings.output_dir, settings.resolve_key(spark))
 
 
-def read_folder_reports(spark: SparkSession, settings: ReportSettings) -> DataFrame:
+def read_folder_reports(folders: DataFrame, settings: ReportSettings) -> DataFrame:
     """``input_dir``, ``line_no`` and ``line`` of those reports, the headers decrypted."""
-    own_name = f"{_FOLDER_SUFFIX}/{settings.filename}"
-    lines = read_reports(spark, settings.output_dir, settings.resolve_key(spark))
-    encoded = F.substring("path", len(_FOLDER_PREFIX) + 1, F.length("path") - len(_FOLDER_PREFIX + own_name))
-    return lines.where(F.col("path").endswith(own_name)).select(
-        percent_decode(encoded).alias("input_dir"), "line_no", "line"
-    )
+    reports, key = _report_paths(folders, settings), settings.resolve_key(folders.sparkSession)
+    return read_reports(reports, settings.output_dir, key).select("input_dir", "line_no", "line")
+
+
+def report_in_both_modes(folders: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Run the ordinary batch and stream jobs on each folder of a zone, and return the rows of all their reports.
+
+    The reports go to ``<folder>/batch`` and ``<folder>/stream`` in the output folder, under one key.
+    """
+    spark = folders.sparkSession
+    key, gathered = settings.resolve_key(spark), work_folder(spark, "modes")
+
+    def report(folder: Row) -> None:
+        source, target = f"{settings.input_dir}/{folder.name}", f"{settings.output_dir}/{folder.name}"
+        batch = replace(settings, input_dir=source, output_dir=f"{target}/batch", key=key)
+        stream = replace(batch, output_dir=f"{target}/stream")
+        report_stream(spark, stream, files_per_batch=None).run_once()
+        for mode, published in (("batch", run_batch_report(spark, batch)), ("stream", published_report(spark, stream))):
+            if published.exists():
+                rows = published.rows().withColumns({"input_dir": F.lit(folder.input_dir), "mode": F.lit(mode)})
+                rows.write.parquet(f"{gathered}/{mode}-{folder.name}")
+
+    names = folders.select("input_dir", folder_name(F.col("input_dir")).alias("name")).distinct()
+    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+        for group in rows_in_groups(names, FOLDERS_AT_ONCE):
+            list(pool.map(report, group))
+    return spark.read.schema(_ROWS_SCHEMA).parquet(escape_glob(gathered), recursiveFileLookup=True)
+
+
+def _report_paths(folders: DataFrame, settings: ReportSettings) -> DataFrame:
+    path = F.concat(folder_name(F.col("input_dir")), F.lit(f"/{settings.filename}"))
+    return folders.select("input_dir").distinct().withColumn("path", path)

@@ -5,10 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.functions.text import Tokenizer
 from lexitally.operators.counting import count_words
 from lexitally.plans.batch_report import run_batch_report, run_staged_report
 from lexitally.plans.configured_reports import read_configured_reports, run_configured_reports
-from lexitally.plans.folder_reports import publish_folder_reports, read_folder_reports
+from lexitally.plans.folder_reports import publish_folder_reports, read_folder_reports, report_in_both_modes
 from lexitally.queries import sql_parts as sql
 from lexitally.settings import DEFAULT_FILENAME, ReportSettings
 from lexitally.sources.filesystem import FileStore
@@ -81,8 +82,9 @@ def land_count_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """From uploads to reports: land them, count the current visible files, and publish a report per folder."""
     files, lines = read_table(spark, data_dir, "corpus_files"), read_table(spark, data_dir, "corpus_lines")
     with job_folders(spark) as settings:
-        publish_folder_reports(land_uploads(files, lines, settings.input_dir), settings)
-        return read_folder_reports(spark, settings)
+        uploads = land_uploads(files, lines, settings.input_dir)
+        publish_folder_reports(uploads, settings)
+        return read_folder_reports(uploads, settings)
 
 
 LAND_COUNT_PUBLISH_SQL = f"""
@@ -96,12 +98,31 @@ SELECT input_dir, 1 + row_number() OVER (PARTITION BY input_dir {sql.REPORT_ORDE
 FROM counts"""
 
 
+def land_batch_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the uploads once, and count each folder's printable-ASCII words both in batch and as a stream."""
+    files, lines = read_table(spark, data_dir, "corpus_files"), read_table(spark, data_dir, "corpus_lines")
+    with job_folders(spark, tokenizer=Tokenizer(charset="!-~")) as settings:
+        return report_in_both_modes(land_uploads(files, lines, settings.input_dir), settings)
+
+
+LAND_BATCH_AND_STREAM_SQL = f"""
+WITH counts AS (
+  SELECT input_dir, word, count(*) AS count
+  FROM {sql.uploads("DESC")}
+  JOIN (SELECT file_id, unnest(regexp_extract_all(lower(value), '[!-~]+')) AS word FROM corpus_lines) USING (file_id)
+  WHERE {sql.VISIBLE} GROUP BY ALL)
+SELECT input_dir, unnest(['batch', 'stream']) AS mode,
+       row_number() OVER (PARTITION BY input_dir {sql.REPORT_ORDER}) AS position, word, count,
+       (sum(count) OVER (PARTITION BY input_dir))::BIGINT AS total_words
+FROM counts"""
+
+
 def configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the report of every stored configuration, each with its own folder, tokenizer and options."""
-    base_dir = work_folder(spark, "configured")
+    configs, base_dir = read_table(spark, data_dir, "job_configs"), work_folder(spark, "configured")
     key = ReportKey.load_or_create(spark, f"{base_dir}/{KEY_FILE_NAME}")
-    run_configured_reports(read_table(spark, data_dir, "job_configs"), read_corpus(spark, data_dir), base_dir, key)
-    return read_configured_reports(spark, base_dir, key)
+    run_configured_reports(configs, read_corpus(spark, data_dir), base_dir, key)
+    return read_configured_reports(configs, base_dir, key)
 
 
 CONFIGURED_REPORTS_SQL = f"""

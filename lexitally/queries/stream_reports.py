@@ -2,27 +2,35 @@
 
 from contextlib import AbstractContextManager
 from dataclasses import replace
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexitally.functions.dates import utc_week
 from lexitally.functions.text import Tokenizer
+from lexitally.operators.uploads import file_versions
 from lexitally.queries import sql_parts as sql
 from lexitally.queries.reports import job_folders
+from lexitally.settings import DEFAULT_INPUT_DIR, ReportSettings
 from lexitally.sources.filesystem import FileStore
-from lexitally.sources.tables import read_corpus
+from lexitally.sources.landing import land_versions
+from lexitally.sources.tables import read_corpus, read_table
 from lexitally.sources.text import write_text_folder
 from lexitally.streaming.replay import Delivery, Split, feed_running, prepare_deliveries
-from lexitally.streaming.report import published_report, report_stream
+from lexitally.streaming.report import CHECKPOINT_NAME, published_report, report_stream
+from lexitally.streaming.stored_report import backfill, compare_with_report, stored_report_stream
+from lexitally.workspace import materialize, work_folder
+
+# Every batch rewrites the whole report, so waiting files are taken several at a time.
+BACKLOG_FILES_PER_BATCH = 8
 
 
 def stream_word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files waiting in a folder in about three batches, republishing after each, then stop."""
+    """Count the files waiting in a folder, republishing after each batch, then stop."""
     with job_folders(spark) as settings, _deliveries(spark, data_dir, 3) as deliveries:
         for delivery in deliveries:
             delivery.drop_into(settings.input_dir)
-        n_files = FileStore(spark).count_entries(settings.input_dir, "*")
-        report_stream(spark, settings, files_per_batch=ceil(n_files / len(deliveries))).run_once()
+        report_stream(spark, settings, files_per_batch=BACKLOG_FILES_PER_BATCH).run_once()
         return published_report(spark, settings).lines()
 
 
@@ -70,5 +78,55 @@ SELECT word, count(*) AS count
 FROM (SELECT unnest(regexp_extract_all(lower(value), '[a-z]+')) AS word FROM corpus_lines) GROUP BY ALL)""")
 
 
+def stream_clear_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every file's first version, land the last versions, clear the checkpoint, and run the same job again.
+
+    All files share one folder, named there after their first upload. Each ``run`` gives its table beside its report.
+    """
+    zone, output_dir, store = work_folder(spark, "landed"), work_folder(spark, "output"), FileStore(spark)
+    settings = ReportSettings(f"{zone}/{DEFAULT_INPUT_DIR}", output_dir)
+    names = {"input_dir": F.lit(DEFAULT_INPUT_DIR), "file_name": F.col("first_id").cast("string")}
+    versions = materialize(file_versions(read_table(spark, data_dir, "corpus_files")).withColumns(names))
+
+    def run(number: int, version: str) -> DataFrame:
+        land_versions(versions.withColumn("file_id", F.col(version)), read_corpus(spark, data_dir), zone)
+        checkpoint = store.create_folder(f"{output_dir}/{CHECKPOINT_NAME}")
+        stored_report_stream(spark, settings, files_per_batch=None).run_once()
+        store.discard(checkpoint)
+        return materialize(compare_with_report(spark, settings).select(F.lit(number).alias("run"), "*"))
+
+    return run(1, "first_id").union(run(2, "last_id"))
+
+
+STREAM_CLEAR_CHECKPOINT_SQL = f"""
+SELECT run, word, count(*) AS stored_count, count(*) AS report_count,
+       (sum(count(*)) OVER (PARTITION BY run))::BIGINT AS total_words
+FROM (SELECT 1 AS run, file_id FROM {sql.uploads("ASC")} UNION ALL SELECT 2, file_id FROM {sql.uploads("DESC")})
+JOIN {sql.OCCURRENCES} USING (file_id) GROUP BY run, word"""
+
+
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all weeks but the last in one batch run, and let a stream add the last, with a stop in between."""
+    lines, week = read_corpus(spark, data_dir), utc_week("landed_at")
+    in_backlog = week < F.lit(lines.agg(F.max(week)).first()[0]).cast("date")
+    split = Split(F.when(in_backlog, 0).otherwise(1 + Split.by_key(["file_id"], 2).number), 3)
+    with job_folders(spark) as settings, prepare_deliveries(lines, split, text="value") as (backlog, *later):
+        backlog.drop_into(settings.input_dir)
+        handed_over = backfill(spark, settings).withColumnRenamed("count", "backlog_count")
+        for delivery in later:
+            delivery.drop_into(settings.input_dir)
+            stored_report_stream(spark, settings, files_per_batch=None).run_once()
+        rows = published_report(spark, settings).rows().join(handed_over, "word", "left")
+        return rows.select("position", "word", "count", "backlog_count", "total_words").fillna({"backlog_count": 0})
+
+
+BACKFILL_THEN_STREAM_SQL = f"""
+SELECT position, word, count, backlog_count, total_words
+FROM ({sql.report_rows(sql.CORPUS_COUNTS)})
+JOIN (SELECT word,
+             count(*) FILTER ({sql.LANDED_WEEK} < (SELECT max({sql.LANDED_WEEK}) FROM corpus_lines)) AS backlog_count
+      FROM {sql.OCCURRENCES} GROUP BY word) USING (word)"""
+
+
 def _deliveries(spark: SparkSession, data_dir: str, parts: int) -> AbstractContextManager[list[Delivery]]:
     return prepare_deliveries(read_corpus(spark, data_dir), Split.by_key(["file_id"], parts), text="value")

@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from the tables. Each query returns what its job has stored at the end."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ FROM {sql.OCCURRENCES} GROUP BY word"""
 
 def stream_first_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of a stream of uploads in which each visible name is read once, so overwrites do not count."""
-    files = read_table(spark, data_dir, "corpus_files")
+    files = partial(read_table, spark, data_dir, "corpus_files")
     return _replay_corpus(spark, data_dir, lambda lines, path: counts.first_version_stream(lines, files, path))
 
 

@@ -41,7 +41,7 @@ def read_export(spark: SparkSession, folder: str, by: Sequence[str]) -> DataFram
 
 def write_counts_csv(counts: DataFrame, folder: str) -> None:
     """Replace a folder with ``word,count`` CSV whose parts, taken in order, are in report order."""
-    sort_counts(counts.select("word", "count")).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    _write_lines(sort_counts(counts), format_row(F.col("word"), F.col("count"), "csv"), folder, [])
 
 
 def read_counts_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def escape_glob(path: str) -> str:
 class FileStore:
     """Hadoop's file system API under the session's configuration.
 
-    A store removes only the folders that it made itself, through ``new_folder``.
+    A store removes only the folders that it made itself, through ``new_folder`` or ``create_folder``.
     """
 
     def __init__(self, spark: SparkSession):
@@ -38,10 +38,10 @@ class FileStore:
         system, target = self._resolve(path)
         return system.exists(target)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        system, target = self._resolve(path)
-        return system.getContentSummary(target).getLength()
+    def matches_anything(self, pattern: str) -> bool:
+        """Whether any file or folder fits a path with wildcards."""
+        system, target = self._resolve(pattern)
+        return bool(system.globStatus(target))
 
     def full_path(self, path: str) -> str:
         """A path with its scheme and from the root of its file system."""
@@ -51,9 +51,9 @@ class FileStore:
         """The folder that holds a path."""
         return self._resolve(path)[1].getParent().toString()
 
-    def depth(self, path: str) -> int:
-        """How many names lie between the root of the file system and the end of a path."""
-        return self._resolve(path)[1].depth()
+    def path_from_root(self, path: str) -> str:
+        """A path from the root of its file system, without the scheme."""
+        return self._resolve(path)[1].toUri().getPath()
 
     def is_local(self, path: str) -> bool:
         """Whether a path is on a mounted disk."""
@@ -79,7 +79,12 @@ class FileStore:
 
     def new_folder(self, parent: str, label: str) -> str:
         """Create a folder with a name that nothing else has."""
-        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        return self.create_folder(f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def create_folder(self, path: str) -> str:
+        """Create a folder where there is nothing yet."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} already exists")
         self.ensure_folder(path)
         self._own_folders.add(path)
         return path
@@ -145,6 +150,17 @@ class FileStore:
                 system.setTimes(draft, modified_at, -1)
             self._rename(draft, path, replace)
 
+    def move_folder(self, folder: str, target: str) -> None:
+        """Put a finished scratch folder in a place where there is nothing yet, in one step where the store has one."""
+        system, destination = self._resolve(target)
+        self.ensure_folder(self.parent(target))
+        if system.exists(destination) or not system.rename(self._resolve(folder)[1], destination):
+            raise OSError(f"cannot move {folder} to {target}")
+
+    def copy_file(self, path: str, target: str) -> None:
+        """Copy a file's bytes through a small buffer."""
+        self._hadoop.fs.FileUtil.copy(*self._resolve(path), *self._resolve(target), False, self._conf)
+
     def move_parts(self, folder: str, target: str, prefix: str) -> None:
         """Move the part files of a scratch folder into another folder, with a prefix to their names."""
         self.ensure_folder(target)

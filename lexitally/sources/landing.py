@@ -1,88 +1,108 @@
-"""Landing named text datasets, so that a later upload replaces the earlier one of its name.
+"""Landing named text datasets in input folders, so that a later upload replaces the earlier one of its name.
 
-``land_dataset`` puts one dataset into an input folder as a plain file. ``land_uploads`` lands a
-whole catalog in one job, into a zone laid out as ``input_dir=<folder>/file_name=<name>/part-*``.
-A large dataset has several parts there, which in name order give its lines in order.
+Executors write all text, in the layout that ``lexitally.sources.landed`` describes. One rename per input folder
+then makes a landing visible there as a whole, so it is safe under a running stream. A folder has one writer at a time.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import is_visible, to_partition_value
-from lexitally.functions.text import ColumnOrName
+from lexitally.functions.names import folder_name, is_visible
 from lexitally.operators.ordering import SERIAL
+from lexitally.operators.skew import lookup_join
 from lexitally.operators.uploads import NAME, latest_uploads, lines_of
-from lexitally.session import shuffle_partitions
-from lexitally.sources.filesystem import FileStore
-from lexitally.sources.text import read_partitioned_text, with_place_in_file, write_text_file
+from lexitally.sources import landed
+from lexitally.sources.filesystem import FileStore, escape_glob
+from lexitally.sources.text import with_place_in_file
 from lexitally.workspace import materialize
 
-# On a mounted disk, Hadoop would otherwise write a checksum file beside every dataset.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_UNCATALOGUED_ID = -1
 
 
 def land_dataset(
     source: DataFrame, input_dir: str, name: str, *, text: str = "value", order: Sequence[str] = ("line_no",)
-) -> str:
-    """Store a table's lines, sorted by ``order``, as the file ``name`` in an input folder.
-
-    The folder is created if need be, and the file appears whole or not at all, so it is safe to
-    land under a running stream. Returns the path of the file.
-    """
+) -> None:
+    """Store a table's lines, sorted by ``order``, as the dataset ``name`` of an input folder, made if need be."""
     if ".." in name.split("/") or not name.strip("/."):
         raise ValueError(f"{name!r} does not name a file inside the input folder")
-    path = f"{input_dir}/{name}"
-    write_text_file(source, path, F.col(text), _splitting_copies(order))
-    return path
+    spark, only_id = source.sparkSession, F.lit(_UNCATALOGUED_ID).cast("long").alias("file_id")
+    catalog = landed.read_catalog(spark, escape_glob(input_dir))
+    replaces = not catalog.where(F.col("file_name") == name).isEmpty()
+    facts = {"input_dir": input_dir.rstrip("/").rpartition("/")[2], "file_name": name, "replaces": replaces}
+    upload = spark.range(1).select(only_id, *[F.lit(fact).alias(column) for column, fact in facts.items()])
+    lines = source.select(only_id, F.struct(*order).alias("line_no"), F.col(text).alias("value"))
+    _land(upload, lines, catalog, input_dir, lambda _: input_dir)
 
 
-def land_text(spark: SparkSession, source_path: str, input_dir: str, name: str) -> str:
+def land_text(spark: SparkSession, source_path: str, input_dir: str, name: str) -> None:
     """``land_dataset`` for any text that Spark can read; several files are joined in name order."""
     lines = with_place_in_file(spark.read.text(source_path))
-    return land_dataset(lines, input_dir, name, order=["file", "split", SERIAL])
+    land_dataset(lines, input_dir, name, order=["file", "split", SERIAL])
 
 
 def land_uploads(files: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
-    """Land the latest upload of every name, leave other names in the zone alone, and return those uploads."""
-    FileStore(files.sparkSession).ensure_folder(zone)
+    """Land the latest upload of every name of a catalog, and return those uploads."""
     uploads = materialize(latest_uploads(files))
-    places = uploads.withColumns({name: to_partition_value(F.col(name)) for name in NAME})
-    landing = lines_of(lines.select("file_id", "line_no", "value"), places)
-    ordered = landing.orderBy(_splitting_copies([*NAME, "line_no"]))
-    _replacing(ordered.select(*NAME, F.coalesce("value", F.lit(""))), zone).text(zone)
-
-    # The text writer ends every row with a line feed. The CSV writer emits nothing for a lone null,
-    # which gives an upload without lines the empty file that replaces its predecessor.
-    empty = places.join(lines.select("file_id").distinct(), "file_id", "anti")
-    empty = empty.repartition(shuffle_partitions(files.sparkSession), *NAME)
-    _replacing(empty.select(*NAME, F.lit(None).cast("string")), zone).option("extension", "txt").csv(zone)
+    land_versions(uploads, lines, zone)
     return uploads
 
 
+def land_versions(uploads: DataFrame, lines: DataFrame, zone: str) -> None:
+    """Land one ``file_id`` per ``input_dir`` and ``file_name``, each in its input folder below ``zone``.
+
+    The folders are called by ``folder_name``. Other names are left alone, and so is an upload that is already there.
+    """
+    catalog = landed.read_catalog(uploads.sparkSession, _folders_in(zone))
+    present = landed.current_versions(catalog).select("folder", "file_name", F.col("file_id").alias("present_id"))
+    due = (
+        uploads.withColumn("folder", folder_name(F.col("input_dir")))
+        .join(present, ["folder", "file_name"], "left")
+        .where(~F.col("file_id").eqNullSafe(F.col("present_id")))
+        .withColumn("replaces", F.col("present_id").isNotNull())
+    )
+    _land(materialize(due), lines.select("file_id", "line_no", "value"), catalog, zone, lambda name: f"{zone}/{name}")
+
+
 def read_landed(spark: SparkSession, zone: str, *, visible_only: bool = False) -> DataFrame:
-    """The lines in a zone, with their dataset's name and their part's name and size.
+    """The lines of the current datasets of all folders in a zone, with ``input_dir`` and ``file_name``.
 
     ``visible_only`` skips hidden files, unfinished copies and subfolders without opening them.
     """
-    part = [F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_size").alias("part_bytes")]
-    lines = read_partitioned_text(spark, zone, NAME, *part)
-    return lines.where(is_visible(F.col("file_name"))) if visible_only else lines
+    kinds = [landed.NEW, landed.REVISED] + ([] if visible_only else [landed.SKIPPED])
+    lines = landed.read_parts(spark.read, landed.existing(spark, landed.parts_pattern(_folders_in(zone), *kinds)))
+    versions = materialize(landed.current_versions(landed.read_catalog(spark, _folders_in(zone))))
+    return lookup_join(lines, versions, landed.VERSION).select(*NAME, "value")
 
 
 def describe_landed(uploads: DataFrame, zone: str) -> DataFrame:
-    """Add to landed uploads the ``n_lines`` and ``n_bytes`` that the zone really holds for them."""
-    parts = read_landed(uploads.sparkSession, zone).groupBy(*NAME, "part", "part_bytes").count()
-    stored = parts.groupBy(*NAME).agg(F.sum("count").alias("n_lines"), F.sum("part_bytes").alias("n_bytes"))
+    """Add to landed uploads the ``n_lines`` and ``n_bytes`` of text, with line ends, that the zone holds for them."""
+    sizes = F.count("*").alias("n_lines"), F.sum(F.octet_length("value") + 1).alias("n_bytes")
+    stored = read_landed(uploads.sparkSession, zone).groupBy(*NAME).agg(*sizes)
     return uploads.join(stored, list(NAME), "left").fillna({"n_lines": 0, "n_bytes": 0})
 
 
-def _splitting_copies(order: Sequence[str]) -> list[ColumnOrName]:
-    """A sort sends equal rows to one task. Copies of a resent line are told apart by the task they come from."""
-    return [*order, F.spark_partition_id()]
-
-
-def _replacing(rows: DataFrame, zone: str) -> DataFrameWriter:
-    options = _NO_LOCAL_CHECKSUMS if FileStore(rows.sparkSession).is_local(zone) else {}
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).partitionBy(*NAME)
+def _land(uploads: DataFrame, lines: DataFrame, catalog: DataFrame, base: str, path_of: Callable[[str], str]) -> None:
+    """Write in a scratch folder under ``base``, and move each input folder's share to where ``path_of`` its name is."""
+    store = FileStore(lines.sparkSession)
+    landing = max(time.time_ns() // 1_000, catalog.agg(F.zeroifnull(F.max("landing"))).first()[0] + 1)
+    kind = F.when(~is_visible(F.col("file_name")), landed.SKIPPED).when(F.col("replaces"), landed.REVISED)
+    places = uploads.withColumns({"folder": folder_name(F.col("input_dir")), "kind": kind.otherwise(landed.NEW)})
+    # A sort sends equal rows to one task. Copies of a resent line are told apart by the task they come from.
+    ordered = lines_of(lines, places.select("file_id", "folder", "kind")).orderBy(
+        "folder", "kind", "file_id", "line_no", F.spark_partition_id()
+    )
+    text = ordered.select("folder", "kind", landed.format_line(F.col("file_id"), F.col("value")))
+    entries = places.select("folder", F.lit(landed.CATALOG).alias("kind"), F.to_json(F.struct(*NAME, "file_id")))
+    with store.scratch_folder(base) as scratch:
+        for rows in (text, entries):
+            rows.write.mode("append").partitionBy("folder", "kind").text(scratch)
+        for share in store.folder_names(scratch, "folder=*"):
+            target = path_of(share.removeprefix("folder="))
+            store.move_folder(f"{scratch}/{share}", f"{target}/{landed.LANDED}/{landing}")
+
+
+def _folders_in(zone: str) -> str:
+    return f"{escape_glob(zone)}/*"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.count_lines import format_header, format_row, header_value, parse_row, parse_total
-from lexitally.functions.names import HIDDEN_PREFIXES, percent_decode
+from lexitally.functions.names import HIDDEN_PREFIXES, UNFINISHED_SUFFIX, percent_decode
 from lexitally.operators.counting import limit_counts, report_order, total_words
 from lexitally.operators.ordering import top_rows_per_group
 from lexitally.operators.sealing import unseal, with_headers
@@ -16,9 +16,11 @@ from lexitally.operators.skew import lookup_join
 from lexitally.sources.filesystem import FileStore, escape_glob
 from lexitally.sources.keys import ReportKey
 from lexitally.sources.text import number_lines, write_text_file
-from lexitally.workspace import cached, materialize, rows_in_groups
+from lexitally.workspace import cached, materialize, rows_in_groups, work_folder
 
 _RENAME_THREADS = 16
+_MISREAD_SUFFIXES = (UNFINISHED_SUFFIX.lower(), ".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,10 @@ class Report:
 
     def _read(self) -> tuple[DataFrame, Column]:
         """The numbered lines and their total. A header that changes meanwhile betrays a new publication."""
-        if self.path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
-            raise ValueError(f"Spark does not read hidden files such as {self.path}")
         store = FileStore(self.spark)
         first_line = store.read_first_line(self.path)
         total = self._total_in(first_line)
-        lines = number_lines(self.spark.read.text(escape_glob(self.path)), "file_name")
+        lines = number_lines(self.spark.read.text(escape_glob(_readable(self.spark, self.path))), "file_name")
         if store.read_first_line(self.path) != first_line:
             raise OSError(f"{self.path} was replaced while it was being read")
         return lines, F.lit(total).cast("long")
@@ -118,23 +118,39 @@ def publish_reports(counts: DataFrame, reports: DataFrame, by: str, base_dir: st
                 list(pool.map(move_into_place, group))
 
 
-def read_reports(spark: SparkSession, base_dir: str, key: ReportKey | None, *, allow_plain: bool = False) -> DataFrame:
-    """All reports below a folder, as ``path`` relative to it, ``line_no`` and ``line``.
+def read_reports(reports: DataFrame, base_dir: str, key: ReportKey | None, *, allow_plain: bool = False) -> DataFrame:
+    """For rows with the ``path`` of a report below ``base_dir``, their columns with each ``line_no`` and ``line``.
 
     Headers are shown with their plain total, and ``encrypted`` tells whether the report stores a token.
     ``allow_plain`` accepts plain totals next to encrypted ones.
     """
-    lines = number_lines(spark.read.text(escape_glob(base_dir), recursiveFileLookup=True))
+    spark, store = reports.sparkSession, FileStore(reports.sparkSession)
+    paths = [row.path for row in reports.select("path").toLocalIterator()]
+    sources = [_readable(spark, f"{base_dir}/{path}") for path in paths]
+    places = {"path": pa.array(paths, pa.string()), "place": pa.array(map(store.path_from_root, sources), pa.string())}
+    placed = spark.createDataFrame(pa.table(places)).join(reports, "path")
+
+    lines = number_lines(spark.read.text([escape_glob(source) for source in sources]))
     is_first = F.col("line_no") == 1
-    leading_folders = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{FileStore(spark).depth(base_dir)}}}/"
     files = _with_total(lines.where(is_first), _key_column(lines, key), allow_plain).select(
         "file",
-        F.regexp_replace(percent_decode(F.col("file")), leading_folders, "").alias("path"),
+        percent_decode(F.regexp_replace("file", _SCHEME_AND_HOST, "")).alias("place"),
         format_header(F.col("total_words")).alias("header"),
         (F.col("total_words").isNotNull() & parse_total(header_value(F.col("line"))).isNull()).alias("encrypted"),
     )
     line = F.coalesce(F.when(is_first, F.col("header")), "line")
-    return lookup_join(lines, materialize(files), ["file"]).select("path", "line_no", line.alias("line"), "encrypted")
+    named = lookup_join(lines, materialize(files.join(placed, "place")), ["file"])
+    return named.select(*reports.columns, "line_no", line.alias("line"), "encrypted")
+
+
+def _readable(spark: SparkSession, path: str) -> str:
+    """The path of a report, or of a copy if Spark would skip the file or try to decompress it for its name."""
+    name = path.rpartition("/")[2]
+    if not (name.startswith(HIDDEN_PREFIXES) or name.lower().endswith(_MISREAD_SUFFIXES) or ":" in name):
+        return path
+    copy = f"{work_folder(spark, 'report')}/copy.txt"
+    FileStore(spark).copy_file(path, copy)
+    return copy
 
 
 def _key_column(rows: DataFrame, key: ReportKey | None) -> Column | None:

@@ -29,7 +29,9 @@ class _Manifest:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     change_id: str | None = None
+    stream_id: str | None = None
     batch_id: int = -1
+    rebuilds: int = 0
 
 
 class StoredTable:
@@ -105,19 +107,27 @@ class CountTable(StoredTable):
     def upsert(self, changes: DataFrame, change_id: str) -> bool:
         """Insert new keys and update known ones, unless the change was applied before. Returns whether it ran."""
         current = self._current()
-        if change_id == current.change_id or self._store.exists(self._receipt(change_id)):
+        if change_id == current.change_id or self._store.exists(self._receipt(current, change_id)):
             return False
         if current.change_id is not None:
             # A manifest names only the last change, so that gets a receipt before a newer one takes its place.
-            self._store.ensure_folder(self._receipt(current.change_id))
+            self._store.ensure_folder(self._receipt(current, current.change_id))
         self._merge(replace(current, change_id=change_id), changes)
         return True
 
-    def upsert_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """``upsert`` for a stream. Its batches are numbered in order, so only the last number has to be kept."""
+    def upsert_batch(self, changes: DataFrame, batch_id: int, stream_id: str) -> None:
+        """``upsert`` for a stream. Its batches are numbered in order, so only the last number has to be kept.
+
+        A stream under a fresh checkpoint reads all input again, so its first batch starts the table anew.
+        Any other batch that does not go on from the table's last one raises ``ValueError``.
+        """
         current = self._current()
-        if batch_id > current.batch_id:
-            self._merge(replace(current, batch_id=batch_id), changes)
+        if current.stream_id not in (None, stream_id):
+            current = _Manifest(current.version, rebuilds=current.rebuilds + 1)
+        if batch_id == current.batch_id + 1:
+            self._merge(replace(current, stream_id=stream_id, batch_id=batch_id), changes)
+        elif batch_id != current.batch_id:
+            raise ValueError(f"{self.path} does not fit batch {batch_id} of this stream; clear its checkpoint")
 
     def _merge(self, current: _Manifest, changes: DataFrame) -> None:
         touched = self._combine(changes)
@@ -126,8 +136,8 @@ class CountTable(StoredTable):
         else:
             self._commit(current, touched, kept=current.folders)
 
-    def _receipt(self, change_id: str) -> str:
-        return f"{self.path}/_applied/change-{quote(change_id, safe='')}"
+    def _receipt(self, current: _Manifest, change_id: str) -> str:
+        return f"{self.path}/_applied/{current.rebuilds}/change-{quote(change_id, safe='')}"
 
 
 def combine_by(keys: Sequence[str], **measures: Callable[[Column], Column]) -> Combine:

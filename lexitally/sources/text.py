@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.names import from_partition_value
+from lexitally.functions.names import from_partition_value, percent_decode
 from lexitally.functions.text import DEFAULT_TOKENIZER, ColumnOrName, Tokenizer
 from lexitally.operators.ordering import SERIAL, count_along_runs
+from lexitally.operators.skew import broadcast_if_small
 from lexitally.session import session_defaults
+from lexitally.sources import landed
 from lexitally.sources.filesystem import FileStore, escape_glob
 from lexitally.workspace import materialize
 
+_VISIBLE = "[!_.]*"
 # Spark takes subfolders named like this for partitions, and then reads them in place of the files.
 _PARTITION_LIKE = "[!.]*=*"
 # By default Spark lists each partition folder in a task of its own, which costs more than the listing.
@@ -19,21 +22,28 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 
 
 def read_text_folder(spark: SparkSession, folder: str, *, missing_ok: bool = False) -> DataFrame:
-    """The lines of the files directly in a folder, whatever their line ends or compression.
+    """The lines of the files directly in a folder, whatever their line ends or compression, and of its landed datasets.
 
     Names that start with ``_`` or ``.``, unfinished ``._COPYING_`` files and subfolders are skipped.
     A missing folder raises ``FileNotFoundError`` unless ``missing_ok`` makes it an empty corpus.
     """
+    if not missing_ok and not FileStore(spark).exists(folder):
+        raise FileNotFoundError(f"input folder {folder} does not exist")
+    return read_files(spark, folder, landed.latest_landing(spark, folder)).select("value")
+
+
+def read_files(spark: SparkSession, folder: str, landing: int) -> DataFrame:
+    """Those lines, each with the ``file`` that holds it, and with the datasets as they were after a landing."""
     store = FileStore(spark)
-    if not store.exists(folder):
-        if not missing_ok:
-            raise FileNotFoundError(f"input folder {folder} does not exist")
-        paths = []
-    elif store.folder_names(folder, _PARTITION_LIKE):
+    if store.folder_names(folder, _PARTITION_LIKE):
         paths = [f"{folder}/{name}" for name in store.file_names(folder)]
     else:
-        paths = [folder]
-    return spark.read.text([escape_glob(path) for path in paths], pathGlobFilter="[!_.]*")
+        paths = [folder] if store.exists(folder) else []
+    plain = _with_file(spark.read.text([escape_glob(path) for path in paths], pathGlobFilter=_VISIBLE))
+    if not landing:
+        return plain
+    parts = landed.read_parts(spark.read, landed.existing(spark, _visible_parts(folder)))
+    return _without_replaced(plain, parts.where(F.col("landing") <= landing), folder, landing)
 
 
 def read_partitioned_text(spark: SparkSession, folder: str, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -49,17 +59,24 @@ def read_partitioned_text(spark: SparkSession, folder: str, by: Sequence[str], *
 
 
 def watch_text_folder(spark: SparkSession, folder: str, *, files_per_batch: int | None = 1) -> DataFrame:
-    """The same lines as a stream: each file is read once, oldest first, however old it is.
+    """The same lines as a stream: each name is read once, oldest first, however old it is.
 
-    ``files_per_batch`` limits a batch; None admits everything that is waiting.
+    ``files_per_batch`` limits the plain files of a batch, and also the parts of landed datasets; None admits
+    everything that is waiting. A landed dataset is read in its first version.
     """
+    return watch_files(spark, folder, 0, files_per_batch).select("value")
+
+
+def watch_files(spark: SparkSession, folder: str, since: int, files_per_batch: int | None) -> DataFrame:
+    """That stream with each line's ``file``. Datasets are read as of the landing ``since``, or as they first come."""
     store = FileStore(spark)
     store.ensure_folder(folder)
     if store.folder_names(folder, _PARTITION_LIKE):
         raise ValueError(f"cannot watch {folder}: it has subfolders named like partitions")
-    return spark.readStream.options(**arrival_options(files_per_batch)).text(
-        escape_glob(folder), pathGlobFilter="[!_.]*"
-    )
+    options = arrival_options(files_per_batch)
+    plain = _with_file(spark.readStream.options(**options).text(escape_glob(folder), pathGlobFilter=_VISIBLE))
+    parts = landed.read_parts(spark.readStream.options(**options).schema("value STRING"), _visible_parts(folder))
+    return _without_replaced(plain, parts.where(F.col("is_new") | (F.col("landing") <= since)), folder, since)
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, str]:
@@ -115,3 +132,22 @@ def number_lines(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
     placed = materialize(with_place_in_file(scan, file_field))
     numbered = count_along_runs(placed, ["file"], ["split"], line_no=F.lit(1))
     return numbered.select("file", "line_no", F.col("value").alias("line"))
+
+
+def _with_file(scan: DataFrame) -> DataFrame:
+    return scan.select(percent_decode(F.col("_metadata.file_name")).alias("file"), "value")
+
+
+def _visible_parts(folder: str) -> str:
+    return landed.parts_pattern(escape_glob(folder), landed.NEW, landed.REVISED)
+
+
+def _without_replaced(plain: DataFrame, parts: DataFrame, folder: str, landing: int) -> DataFrame:
+    """Both kinds of lines, except those of the files and versions that the landings up to one have replaced."""
+    if landing:
+        catalog = landed.read_catalog(plain.sparkSession, escape_glob(folder)).where(F.col("landing") <= landing)
+        current = materialize(landed.current_versions(catalog))
+        replaced = materialize(catalog.join(current, landed.VERSION, "anti").select(landed.VERSION))
+        plain = plain.join(broadcast_if_small(current.select(F.col("file_name").alias("file"))), "file", "anti")
+        parts = parts.join(broadcast_if_small(replaced), landed.VERSION, "anti")
+    return plain.union(parts.select("file", "value"))

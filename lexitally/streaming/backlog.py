@@ -18,7 +18,7 @@ from lexitally.operators.counting import count_words, first_in_report_order, tot
 from lexitally.sources.filesystem import FileStore, escape_glob
 from lexitally.sources.stored_tables import open_word_counts
 from lexitally.sources.text import arrival_options
-from lexitally.streaming.jobs import StreamJob
+from lexitally.streaming.jobs import StreamJob, stream_id
 from lexitally.workspace import cached
 
 HISTORY_SCHEMA = "week_start DATE, batch_words BIGINT, total_words BIGINT, distinct_words BIGINT, top_word STRING"
@@ -65,7 +65,7 @@ def running_totals_stream(
         manifest = batch.first()
         lines = spark.read.schema("value STRING").parquet(escape_glob(f"{backlog}/{manifest.folder}"))
         with cached(count_words(lines, tokenizer=tokenizer)) as delivered:
-            counts.upsert_batch(delivered, batch_id)
+            counts.upsert_batch(delivered, batch_id, stream_id(spark, counts.checkpoint))
             so_far = counts.read().agg(
                 F.zeroifnull(F.sum("count")).alias("total_words"),
                 F.count("*").alias("distinct_words"),

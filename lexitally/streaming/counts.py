@@ -3,6 +3,7 @@
 None of these jobs sets a watermark: a line counts however late it arrives.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -48,16 +49,18 @@ def daily_count_stream(lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAU
 
 
 def first_version_stream(
-    lines: DataFrame, files: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER
+    lines: DataFrame, read_catalog: Callable[[], DataFrame], path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER
 ) -> StreamJob:
-    """Keep counts over the first upload of each visible name in ``files``; other lines are passed over.
+    """Keep counts over the first upload of each visible name in a catalog; other lines are passed over.
 
-    The catalog is read once, when the job is built, so build the job anew for each scheduled run.
+    Every batch reads the catalog anew, so an upload counts if it is listed by the time that its lines arrive.
     """
-    table = open_word_counts(lines.sparkSession, path)
-    counted = materialize(first_uploads(files.where(is_visible(F.col("file_name")))).select("file_id"))
-    arriving = lines.select("file_id", "value")
-    return upsert_into(table, arriving, lambda batch: _occurrences(lines_of(batch, counted), [], tokenizer))
+
+    def changes(batch: DataFrame) -> DataFrame:
+        counted = first_uploads(read_catalog().where(is_visible(F.col("file_name")))).select("file_id")
+        return _occurrences(lines_of(batch, materialize(counted)), [], tokenizer)
+
+    return upsert_into(open_word_counts(lines.sparkSession, path), lines.select("file_id", "value"), changes)
 
 
 def merged_count_stream(count_lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> StreamJob:

@@ -1,6 +1,8 @@
 """Running a stream once or continuously, and feeding a stored table from it."""
 
+import json
 import signal
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +18,8 @@ from lexitally.sources.text import arrival_options
 
 POLL_INTERVAL = "2 seconds"
 _STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+# Jobs that start side by side must not take away each other's session settings.
+_STARTING = threading.Lock()
 
 # For state as large as a vocabulary: keep it off the heap, and upload only each batch's changes.
 _LARGE_STATE_SETTINGS = {
@@ -83,7 +87,7 @@ class StreamJob:
             settings |= _LARGE_STATE_SETTINGS
         if FileStore(self.spark).is_local(self.checkpoint):
             settings |= _LOCAL_CHECKPOINT_SETTINGS
-        with session_defaults(self.spark, settings):
+        with _STARTING, session_defaults(self.spark, settings):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -95,14 +99,20 @@ def watch_table_folder(
     return spark.readStream.schema(schema).options(**arrival_options(files_per_batch)).parquet(escape_glob(folder))
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Spark gave a stream at its first start. It lasts as long as the checkpoint."""
+    return json.loads(FileStore(spark).read_small_file(f"{checkpoint}/metadata"))["id"]
+
+
 def upsert_into(table: CountTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
     """Merge each batch's ``changes`` into a table, once even if the batch is replayed.
 
     The table is the only state, so no memory grows with the vocabulary and nothing has to expire.
+    Under a fresh checkpoint it is built anew.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_batch(changes(batch), batch_id)
+        table.upsert_batch(changes(batch), batch_id, stream_id(stream.sparkSession, table.checkpoint))
 
     return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(upsert), table.checkpoint, table.read)
 

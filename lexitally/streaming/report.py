@@ -1,18 +1,24 @@
-"""A report that follows a watched folder of text files."""
+"""A report that follows a watched folder of text files.
+
+Everything that a stream knows about its progress lies in ``_checkpoint_stream`` in the output folder. Remove that
+folder, and the next start reads every file again.
+"""
 
 import json
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators.counting import count_words
 from lexitally.settings import ReportSettings
 from lexitally.sources.filesystem import FileStore
+from lexitally.sources.landed import latest_landing
 from lexitally.sources.reports import Report
-from lexitally.sources.text import watch_text_folder
+from lexitally.sources.text import watch_files
 from lexitally.streaming.jobs import StreamJob
 
 CHECKPOINT_NAME = "_checkpoint_stream"
+_RESTART_PREFIX = "restart_"
 
 
 def published_report(spark: SparkSession, settings: ReportSettings) -> Report:
@@ -27,32 +33,44 @@ def report_stream(
 
     Counts never expire, and the report is left alone while nothing arrives. Every batch rewrites
     the vocabulary, so raise ``files_per_batch`` for a backlog. ``from_scratch`` starts a new
-    checkpoint beside the old one and so reads all files again; later starts resume the newest.
+    checkpoint inside the old one and so reads all files again; later starts resume the newest.
     """
     settings.tokenizer.validate(spark)
-    report = published_report(spark, settings)
-    lines = watch_text_folder(spark, settings.input_dir, files_per_batch=files_per_batch)
+    report, checkpoint = published_report(spark, settings), current_checkpoint(spark, settings, from_scratch)
+    lines = arriving_lines(spark, settings, checkpoint, files_per_batch)
     writer = (
         count_words(lines, tokenizer=settings.tokenizer)
         .writeStream.outputMode("complete")
         .foreachBatch(lambda counts, _batch_id: report.publish(counts, settings.top_n))
     )
-    return StreamJob(spark, writer, _checkpoint(spark, settings, from_scratch), report.rows, large_state=True)
-
-
-def _checkpoint(spark: SparkSession, settings: ReportSettings, from_scratch: bool) -> str:
-    """The checkpoint to use. Each records its tokenizer, as resuming with another would mix vocabularies."""
-    store = FileStore(spark)
-    names = store.folder_names(settings.output_dir, f"{CHECKPOINT_NAME}*")
-    suffixes = [name.removeprefix(CHECKPOINT_NAME).removeprefix("_") or "1" for name in names]
-    newest = max((int(suffix) for suffix in suffixes if suffix.isdecimal()), default=0)
-    generation = newest + 1 if from_scratch else newest
-    path = f"{settings.output_dir}/{CHECKPOINT_NAME}" + (f"_{generation}" if generation > 1 else "")
-
-    record = f"{path}/tokenizer.json"
-    tokenizer = json.dumps(asdict(settings.tokenizer))
-    if not store.exists(record):
-        store.write_small_file(record, tokenizer)
-    elif store.read_small_file(record) != tokenizer:
-        raise ValueError(f"{path} holds counts from another tokenizer; start from scratch to change it")
-    return path
+    return StreamJob(spark, writer, checkpoint, report.rows, large_state=True)
+
+
+def current_checkpoint(spark: SparkSession, settings: ReportSettings, from_scratch: bool = False) -> str:
+    """The newest checkpoint of an output folder, or one after it."""
+    home = f"{settings.output_dir}/{CHECKPOINT_NAME}"
+    restarts = FileStore(spark).folder_names(home, f"{_RESTART_PREFIX}*")
+    number = max((int(name.removeprefix(_RESTART_PREFIX)) for name in restarts), default=0) + from_scratch
+    return f"{home}/{_RESTART_PREFIX}{number}" if number else home
+
+
+def arriving_lines(
+    spark: SparkSession, settings: ReportSettings, checkpoint: str, files_per_batch: int | None
+) -> DataFrame:
+    """The stream of ``file`` and ``value`` that belongs to a checkpoint."""
+    since = starting_point(spark, settings, checkpoint, latest_landing(spark, settings.input_dir))
+    return watch_files(spark, settings.input_dir, since, files_per_batch)
+
+
+def starting_point(spark: SparkSession, settings: ReportSettings, checkpoint: str, landing: int) -> int:
+    """The landing at which a checkpoint began, which for a new one is ``landing``.
+
+    A checkpoint also records its tokenizer, as resuming with another would mix vocabularies.
+    """
+    store, path, tokenizer = FileStore(spark), f"{checkpoint}/start.json", asdict(settings.tokenizer)
+    if not store.exists(path):
+        store.write_small_file(path, json.dumps({"tokenizer": tokenizer, "landing": landing}))
+    start = json.loads(store.read_small_file(path))
+    if start["tokenizer"] != tokenizer:
+        raise ValueError(f"{checkpoint} holds counts from another tokenizer; start from scratch to change it")
+    return start["landing"]

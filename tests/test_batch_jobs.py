@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from lexitally import ReportKey, ReportSettings, Tokenizer
 from lexitally.plans.batch_report import run_batch_report, run_staged_report
-from lexitally.plans.configured_reports import run_configured_reports
+from lexitally.plans.configured_reports import read_configured_reports, run_configured_reports
 from lexitally.plans.quarantine import load_count_lines
 from lexitally.plans.word_index import build_word_index, find_words
 from lexitally.sources import count_files
@@ -133,8 +133,7 @@ def test_reading_fails_unless_the_key_is_the_right_one(spark, tmp_path, written_
 
 def test_a_hidden_report_is_not_taken_for_an_empty_one(spark, tmp_path):
     write_files(tmp_path, {"_report.txt": "total_words:2\na\t2\n"})
-    with pytest.raises(ValueError, match="hidden"):
-        Report(spark, str(tmp_path / "_report.txt"), None).rows()
+    assert_rows(Report(spark, str(tmp_path / "_report.txt"), None).rows(), [(1, "a", 2, 2)])
 
 
 def test_rows_once_read_outlast_the_next_publication(spark, tmp_path):
@@ -169,6 +168,21 @@ def test_each_configuration_gets_its_own_file_and_bad_ones_are_named(spark, awkw
     assert files == {"_fernet.key", "2/deep/er/top 3.txt", *[f"{n}/output_dir/output.txt" for n in (1, 3, 4, 5, -6)]}
 
 
+def test_reports_with_hidden_or_misleading_names_are_published_and_read_back(spark, tmp_path):
+    places = [(None, None), ("_out", None), (None, ".r.txt"), (None, "r.gz"), ("a=1", "r._COPYING_"), ("[é] +%", "a:b")]
+    rows = [(number, None, *place, None, None, None, False) for number, place in enumerate(places)]
+    configs = spark.createDataFrame(rows, SCHEMAS["job_configs"])
+    lines = spark.createDataFrame([("input_dir", "a a")], ["input_dir", "value"])
+    assert run_configured_reports(configs, lines, str(tmp_path)) == {}
+    expected = [(row[0], *line, False) for row in rows for line in [(1, "total_words:2"), (2, "a\t2")]]
+    assert_rows(read_configured_reports(configs, str(tmp_path), None), expected)
+
+
+def test_a_token_that_starts_like_a_byte_order_mark_survives_csv(spark, tmp_path):
+    count_files.write_counts_csv(spark.createDataFrame([("\ufeffThe", 2), ("#", 1)], ["word", "count"]), str(tmp_path))
+    assert_rows(count_files.read_counts_csv(spark, str(tmp_path)), [(1, "\ufeffThe", 2), (2, "#", 1)])
+
+
 @pytest.mark.parametrize("subfolder", ["old", "year=2024"])
 def test_only_the_finished_visible_files_of_a_folder_are_read(spark, tmp_path, subfolder):
     skipped = ["_x", "_x=1", "_metadata", ".x", "x._COPYING_", f"{subfolder}/x.txt"]

@@ -18,7 +18,7 @@ def test_land_count_and_show(tmp_path, capsys, command, row_format):
     main(["land", str(tmp_path / "book.txt"), *base])
     main([command, *base])
     assert capsys.readouterr().out.splitlines() == [
-        f"{tmp_path}/project/input_dir/input.txt",
+        f"{tmp_path}/project/input_dir: landed input.txt",
         f"{tmp_path}/project/output_dir/output.txt: 6 words",
     ]
     main(["show", "--rows", "2", "--format", row_format, *base])
@@ -26,6 +26,14 @@ def test_land_count_and_show(tmp_path, capsys, command, row_format):
     assert "|1|be|2|\n|2|to|2|" in shown and "|not|" not in shown
 
 
+def test_a_backfill_hands_over_to_the_stored_stream(tmp_path, capsys):
+    write_files(tmp_path, {"input_dir/old.txt": "one two"})
+    main(["backfill", "--base", str(tmp_path)])
+    write_files(tmp_path, {"input_dir/new.txt": "three"})
+    main(["stream", "--stored", "--base", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == ["backlog: 2 words", f"{tmp_path}/output_dir/output.txt: 3 words"]
+
+
 def test_options_come_from_the_settings_file_unless_given(tmp_path):
     config = f"""
 hdfs_base: {tmp_path}/

@@ -1,37 +1,56 @@
-"""Landing datasets one at a time and in bulk."""
+"""Landing datasets one at a time and in bulk, and counting them afterwards."""
+
+import shutil
+from pathlib import Path
 
 import pytest
 
+from lexitally import ReportSettings
+from lexitally.plans.batch_report import run_batch_report
 from lexitally.sources import landing
 from lexitally.sources.tables import SCHEMAS, read_table
+from lexitally.sources.text import read_text_folder
+from lexitally.streaming.report import report_stream
 from tests.awkward_tables import at
 from tests.helpers import assert_rows, names_in, table, write_files
 
 
-def stored_text(zone, folder, name):
-    parts = sorted((zone / f"input_dir={folder}" / f"file_name={name}").glob("part-*"))
-    return len(parts), b"".join(part.read_bytes() for part in parts).decode()
+def stored_text(folder, file_id):
+    """In how many parts an upload lies, and its text."""
+    parts = sorted(Path(folder).glob("_landed/*/kind=new/part-*"))
+    tagged = [[line.split("\t", 1) for line in part.read_bytes().decode().split("\n")[:-1]] for part in parts]
+    own = ["".join(f"{text}\n" for tag, text in lines if int(tag) == file_id) for lines in tagged]
+    return sum(map(bool, own)), "".join(own)
+
+
+def land(spark, zone, *uploads):
+    files = [(file_id, "in", name, None, at(file_id), None) for file_id, name, _ in uploads]
+    lines = [(file_id, 1, "in", at(0), None, value) for file_id, _, value in uploads if value]
+    tables = map(spark.createDataFrame, (files, lines), (SCHEMAS["corpus_files"], SCHEMAS["corpus_lines"]))
+    return landing.land_uploads(*tables, str(zone))
 
 
 def test_a_dataset_replaces_its_namesake_and_nothing_else(spark, as_if_large, tmp_path):
-    def land(name, *values):
-        rows = list(enumerate(values))[::-1]
-        landing.land_dataset(spark.createDataFrame(rows, "line_no INT, value STRING"), str(tmp_path / "new"), name)
+    folder = tmp_path / "in [é] *"
 
-    land("a.txt", "old")
-    land("b.txt", "other")
-    land("c.txt", "emptied")
-    land("a.txt", "first", None, "Third é", "fourth")
-    land("c.txt")
-    texts = {name: (tmp_path / "new" / name).read_text() for name in names_in(tmp_path / "new")}
-    assert texts == {"a.txt": "first\n\nThird é\nfourth\n", "b.txt": "other\n", "c.txt": ""}
+    def land_one(name, *values):
+        landing.land_dataset(spark.createDataFrame(enumerate(values), "line_no INT, value STRING"), str(folder), name)
+
+    write_files(folder, {"a b.txt": "old", "plain.txt": "plain"})
+    land_one("book.txt.gz", "two\r\nlines")
+    land_one("c.txt", "emptied")
+    land_one("a b.txt", "first", None, "\tThird é")
+    land_one("c.txt")
+    expected = ["plain", "two", "lines", "first", "", "\tThird é"]
+    assert_rows(read_text_folder(spark, str(folder)), [(line,) for line in expected])
+    assert names_in(folder) == ["_landed", "a b.txt", "plain.txt"]
 
 
 def test_text_files_are_landed_in_order_across_splits(spark, as_if_large, tmp_path):
     text = "".join(f"line {number}\n" for number in range(1_000))
     write_files(tmp_path / "source", {"1.txt": "start", "2.txt": text})
     landing.land_text(spark, str(tmp_path / "source"), str(tmp_path / "in"), "book.txt")
-    assert (tmp_path / "in" / "book.txt").read_text() == f"start\n{text}"
+    assert stored_text(tmp_path / "in", -1) == (3, f"start\n{text}")
 
 
 @pytest.mark.parametrize("name", ["../outside.txt", "a/../../b", "", "."])
@@ -45,7 +64,7 @@ def test_a_large_upload_is_stored_in_ordered_parts(spark, as_if_large, awkward_d
     landing.land_uploads(files, lines, str(tmp_path))
     corpus = table(awkward_dir, "corpus_lines")
     dump = sorted((row["line_no"], row["value"] or "") for row in corpus if row["file_id"] == 1)
-    n_parts, text = stored_text(tmp_path, "input_dir", "dump.txt")
+    n_parts, text = stored_text(tmp_path / "input_dir", 1)
     assert n_parts > 1
     assert text == "".join(f"{value}\n" for _, value in dump)
 
@@ -54,19 +73,42 @@ def test_the_copies_of_one_line_are_written_by_several_tasks(spark, as_if_large,
     files = spark.createDataFrame([(1, "in", "echo.txt", None, at(0), None)], SCHEMAS["corpus_files"])
     lines = spark.range(900, numPartitions=9).selectExpr("1L AS file_id", "1L AS line_no", "'again' AS value")
     landing.land_uploads(files, lines, str(tmp_path))
-    assert stored_text(tmp_path, "in", "echo.txt") == (3, "again\n" * 900)
+    assert stored_text(tmp_path / "in", 1) == (3, "again\n" * 900)
 
 
 def test_later_uploads_replace_their_names_and_landing_again_changes_nothing(spark, tmp_path):
-    def land(*uploads):
-        files = [(file_id, "in", name, None, at(file_id), None) for file_id, name, _ in uploads]
-        lines = [(file_id, 1, "in", at(0), None, value) for file_id, _, value in uploads if value]
-        tables = map(spark.createDataFrame, (files, lines), (SCHEMAS["corpus_files"], SCHEMAS["corpus_lines"]))
-        return landing.describe_landed(landing.land_uploads(*tables, str(tmp_path)), str(tmp_path))
-
-    land((1, "kept", "one"), (2, "revised", "two"), (3, "emptied", "three"))
+    land(spark, tmp_path, (1, "kept", "one"), (2, "revised", "two"), (3, "emptied", "three"))
     for _ in range(2):
-        described = land((4, "revised", "zwölf"), (5, "emptied", None))
+        uploads = land(spark, tmp_path, (4, "revised", "zwölf"), (5, "emptied", None))
+        described = landing.describe_landed(uploads, str(tmp_path))
         assert_rows(described, [("in", "revised", 4, 1, 7), ("in", "emptied", 5, 0, 0)])
-    stored = [stored_text(tmp_path, "in", name) for name in ("kept", "revised", "emptied")]
-    assert stored == [(1, "one\n"), (1, "zwölf\n"), (1, "")]
+        assert len(names_in(tmp_path / "in" / "_landed")) == 2
+    assert_rows(landing.read_landed(spark, str(tmp_path)), [("in", "kept", "one"), ("in", "revised", "zwölf")])
+
+
+def test_many_names_need_no_more_files_than_a_few(spark, tmp_path):
+    land(spark, tmp_path, *[(number, f"{number}.txt", "word") for number in range(300)])
+    assert len(list(tmp_path.rglob("[!.]*"))) < 15
+
+
+def test_batch_and_stream_count_what_was_landed(spark, tmp_path):
+    settings = ReportSettings(str(tmp_path / "in"), str(tmp_path / "out"), encrypt=False)
+    report = Path(settings.report_path)
+    write_files(settings.input_dir, {"plain.txt": "b", "sub/x.txt": "no"})
+    land(spark, tmp_path, (1, "a.txt", "a b a"), (2, "n" * 250, "long"), (3, "z.gz", "z"), (4, "_x", "no"))
+    run_batch_report(spark, settings)
+    assert report.read_text() == "total_words:6\na\t2\nb\t2\nlong\t1\nz\t1\n"
+
+    with report_stream(spark, settings).running("100 milliseconds") as query:
+        query.processAllAvailable()
+        assert report.read_text() == "total_words:6\na,2\nb,2\nlong,1\nz,1\n"
+        land(spark, tmp_path, (5, "a.txt", "new"), (6, "later.txt", "z"))
+        query.processAllAvailable()
+        query.processAllAvailable()
+    assert report.read_text() == "total_words:7\na,2\nb,2\nz,2\nlong,1\n"
+
+    run_batch_report(spark, settings)
+    assert report.read_text() == "total_words:5\nz\t2\nb\t1\nlong\t1\nnew\t1\n"
+    shutil.rmtree(tmp_path / "out" / "_checkpoint_stream")
+    report_stream(spark, settings, files_per_batch=None).run_once()
+    assert report.read_text() == "total_words:5\nz,2\nb,1\nlong,1\nnew,1\n"

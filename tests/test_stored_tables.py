@@ -43,12 +43,25 @@ def test_a_change_is_applied_once_also_after_a_restart(spark, tmp_path, max_delt
 def test_stream_batches_count_once_without_receipts_also_around_a_named_change(spark, tmp_path, max_deltas):
     table = open_word_counts(spark, str(tmp_path), max_deltas=max_deltas)
     for batch_id in (0, 0, 1, 1, 2):
-        table.upsert_batch(counts(spark, a=1), batch_id)
+        table.upsert_batch(counts(spark, a=1), batch_id, "stream")
         table.upsert(counts(spark, b=1), "correction")
     assert_rows(table.read(), [("a", 3), ("b", 1)])
     assert not (tmp_path / "_applied").exists()
 
 
+def test_a_new_stream_rebuilds_the_table_and_a_stale_one_is_refused(spark, tmp_path):
+    table = open_word_counts(spark, str(tmp_path))
+    table.upsert_batch(counts(spark, old=1), 0, "first stream")
+    for name in ("correction", "another"):
+        table.upsert(counts(spark, fix=1), name)
+    table.upsert_batch(counts(spark, new=1), 0, "second stream")
+    assert table.upsert(counts(spark, fix=1), "correction")
+    for batch_id, stream in [(1, "first stream"), (2, "second stream")]:
+        with pytest.raises(ValueError, match="clear its checkpoint"):
+            table.upsert_batch(counts(spark, lost=1), batch_id, stream)
+    assert_rows(table.read(), [("new", 1), ("fix", 1)])
+
+
 @merge_styles
 def test_a_failed_change_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp_path, max_deltas):
     table = open_word_counts(spark, str(tmp_path), max_deltas=max_deltas)

@@ -1,6 +1,7 @@
 """Streams across batches, restarts and replays."""
 
 import os
+import shutil
 import signal
 import threading
 import time
@@ -13,11 +14,13 @@ import pytest
 from lexitally import ReportSettings, Tokenizer
 from lexitally.operators.counting import listed_words
 from lexitally.sources.reports import Report
-from lexitally.sources.tables import read_table
+from lexitally.sources.tables import SCHEMAS, read_table
 from lexitally.streaming import backlog, counts, ingest, monitoring
 from lexitally.streaming.jobs import watch_table_folder
 from lexitally.streaming.replay import Split, prepare_deliveries
 from lexitally.streaming.report import published_report, report_stream
+from lexitally.streaming.stored_report import backfill, stored_report_stream
+from tests.awkward_tables import at
 from tests.helpers import assert_rows, names_in, rows_of, write_files
 
 DAY_SECONDS = 86_400
@@ -103,6 +106,50 @@ def test_another_tokenizer_needs_a_fresh_checkpoint_which_later_starts_resume(sp
     assert published(settings) == "total_words:3\nr,2\nd,1\n"
 
 
+@pytest.mark.parametrize("make_job", [report_stream, stored_report_stream])
+def test_clearing_the_checkpoint_recounts_also_after_a_start_from_scratch(spark, settings, make_job):
+    arrive(settings, "1.txt", "old a")
+    make_job(spark, settings).run_once()
+    make_job(spark, settings, from_scratch=True).run_once()
+    arrive(settings, "1.txt", "new a")
+    shutil.rmtree(f"{settings.output_dir}/_checkpoint_stream")
+    make_job(spark, settings).run_once()
+    assert published(settings) == "total_words:2\na,1\nnew,1\n"
+
+
+def test_a_backlog_is_taken_over_once_and_its_text_is_not_counted_again(spark, settings):
+    arrive(settings, "back log.txt", "a b a")
+    assert_rows(backfill(spark, settings), [("a", 2), ("b", 1)])
+    with pytest.raises(FileExistsError):
+        backfill(spark, settings)
+    arrive(settings, "back log.txt", "would show if it were counted")
+    arrive(settings, "between.txt", "b", days_ago=400)
+    stored_report_stream(spark, settings, files_per_batch=None).run_once()
+    assert forget_last_commit(f"{settings.output_dir}/_checkpoint_stream") == 0
+    stored_report_stream(spark, settings).run_once()
+    arrive(settings, "later.txt", "c")
+    stored_report_stream(spark, settings).run_once()
+    assert published(settings) == "total_words:5\na,2\nb,2\nc,1\n"
+
+
+def test_later_uploads_count_and_a_fresh_checkpoint_loses_none(spark, tmp_path):
+    def upload(file_id, value):
+        entry, line = (file_id, "in", f"{file_id}.txt", None, at(0), None), (file_id, 1, "in", at(0), None, value)
+        for name, row in (("corpus_files", entry), ("corpus_lines", line)):
+            spark.createDataFrame([row], SCHEMAS[name]).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    lines = watch_table_folder(spark, f"{tmp_path}/corpus_lines.parquet", SCHEMAS["corpus_lines"])
+    job = counts.first_version_stream(lines, lambda: read_table(spark, tmp_path, "corpus_files"), f"{tmp_path}/table")
+    for file_id, value in [(1, "a"), (2, "a b")]:
+        upload(file_id, value)
+        job.run_once()
+    assert_rows(job.result(), [("a", 2), ("b", 1)])
+    upload(3, "c")
+    shutil.rmtree(job.checkpoint)
+    job.run_once()
+    assert_rows(job.result(), [("a", 2), ("b", 1), ("c", 1)])
+
+
 def test_a_running_stream_follows_arrivals_and_rests_in_between(spark, settings):
     with report_stream(spark, settings).running("100 milliseconds") as query:
         for number, expected in enumerate(["total_words:1\na,1\n", "total_words:2\na,2\n"]):
@@ -149,7 +196,9 @@ TABLE_JOBS = {
     "running counts": lambda stream, path, read: counts.word_count_stream(stream, path),
     "dated counts": lambda stream, path, read: counts.dated_count_stream(stream, path),
     "daily counts": lambda stream, path, read: counts.daily_count_stream(stream, path),
-    "first versions": lambda stream, path, read: counts.first_version_stream(stream, read("corpus_files"), path),
+    "first versions": lambda stream, path, read: counts.first_version_stream(
+        stream, lambda: read("corpus_files"), path
+    ),
     "merged counts": lambda stream, path, read: counts.merged_count_stream(stream, path),
     "watched": lambda stream, path, read: monitoring.watched_word_stream(
         stream, listed_words(read("word_lists")), path

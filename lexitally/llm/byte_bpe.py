@@ -10,6 +10,7 @@ Which characters are letters and digits follows the Unicode version of the ``reg
 """
 
 import heapq
+import re
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -52,13 +53,27 @@ class _Memo(dict):
         return value
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """``findall``. The usual pattern runs over twice as fast in ``re``, with its classes spelled out up to U+FFFF."""
+    general = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return general
+    plane = "".join(map(chr, range(0x10000)))
+    letters, digits, spaces = ("".join(regex.findall(kind, plane)) for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    spelled = pattern.replace(r"\s\p{L}\p{N}", spaces + letters + digits).replace(r"\S", f"[^{spaces}]")
+    for kind, members in ((r"\p{L}", letters), (r"\p{N}", digits), (r"\s", spaces)):
+        spelled = spelled.replace(kind, f"[{members}]")
+    fast = re.compile(spelled).findall
+    return lambda text: fast(text) if len(text.encode("utf-16-le")) == 2 * len(text) else general(text)
+
+
 class TreeCodec:
     """Encodes and decodes by a table of ranks, which must hold every single byte."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = _splitter(pattern)
         self._pieces = _Memo(self._encode_piece)
         self._merged = _Memo(self._merge)
 
@@ -85,7 +100,7 @@ class TreeCodec:
         before = after = 1
         while True:
             window = left[-before:] + right[:after]
-            merged = self._merged[self.decode(window)]
+            merged = self._merged[b"".join([self._bytes_of[token] for token in window])]
             left_holds = before >= len(left) or merged[0] == window[0]
             right_holds = after >= len(right) or merged[-1] == window[-1]
             if left_holds and right_holds:

@@ -2,6 +2,7 @@
 
 import hashlib
 import unicodedata
+from itertools import groupby
 
 import pytest
 import tiktoken
@@ -50,8 +51,9 @@ def test_any_text_is_encoded_as_by_the_library_and_decoded_exactly(codec, librar
 
 def test_every_assigned_character_is_classed_as_by_the_library(codec, library):
     characters = [one for one in map(chr, range(0x34000)) if unicodedata.category(one) not in ("Cn", "Cs")]
-    text = "".join(f"a{character}'s 1{character}'s  {character}" for character in characters)
-    assert codec.encode(text).tolist() == library.encode_ordinary(text)
+    for _, plane in groupby(characters, key=lambda character: ord(character) >> 16):
+        text = "".join(f"a{character}'s 1{character}'s  {character}" for character in plane)
+        assert codec.encode(text).tolist() == library.encode_ordinary(text)
 
 
 def test_joining_gives_the_same_wherever_the_seam_lies(codec):

@@ -3,7 +3,7 @@
 Encodings form a monoid: ``join`` makes the encoding of two byte strings put together from their own. It rests on
 the fact that a token sequence is the encoding of its bytes exactly if every pair of neighbours is the encoding of
 its bytes (Berglund and van der Merwe, NCMA 2023). So a window around the seam is encoded anew, and once its first
-and last token come out unchanged, every pair of neighbours is known to be right and nothing outside can change.
+and last token each make such a pair with the token outside, all pairs are right and nothing outside can change.
 
 A piece of any length thus takes about linear time, and halves and windows that recur are encoded once.
 Which characters are letters and digits follows the Unicode version of the ``regex`` package.
@@ -75,7 +75,8 @@ class TreeCodec:
         self._bytes_of = {rank: token for token, rank in ranks.items()}
         self._split = _splitter(pattern)
         self._pieces = _Memo(self._encode_piece)
-        self._merged = _Memo(self._merge)
+        self._leaves = _Memo(self._merge)
+        self._windows = _Memo(lambda tokens: self._merge(self.decode(tokens)))
 
     def encode(self, text: str) -> array:
         """The ids of a text. No merge crosses from one match of the pattern to the next."""
@@ -91,18 +92,20 @@ class TreeCodec:
     def reduce(self, data: bytes) -> Tokens:
         """The encoding of a byte string, from those of its halves."""
         if len(data) <= LEAF_BYTES:
-            return self._merged[data]
+            return self._leaves[data]
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two neighbours' bytes. The window doubles on each side whose outermost token changed."""
-        before = after = 1
+        """The encoding of two neighbours' bytes. The window doubles on each side where the next token would change."""
+        encoded, before, after = self._windows, 1, 1
         while True:
             window = left[-before:] + right[:after]
-            merged = self._merged[b"".join([self._bytes_of[token] for token in window])]
-            left_holds = before >= len(left) or merged[0] == window[0]
-            right_holds = after >= len(right) or merged[-1] == window[-1]
+            merged = encoded[window]
+            if merged == window:
+                return left + right
+            left_holds = before >= len(left) or encoded[pair := (left[-before - 1], merged[0])] == pair
+            right_holds = after >= len(right) or encoded[pair := (merged[-1], right[after])] == pair
             if left_holds and right_holds:
                 return left[:-before] + merged + right[after:]
             before *= 1 if left_holds else 2

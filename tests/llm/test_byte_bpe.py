@@ -56,6 +56,12 @@ def test_every_assigned_character_is_classed_as_by_the_library(codec, library):
         assert codec.encode(text).tolist() == library.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("sign", "-=a0 ")
+def test_long_runs_whose_windows_grow_far(codec, library, sign):
+    for length in (63, 200, 1_001):
+        assert codec.encode(sign * length).tolist() == library.encode_ordinary(sign * length)
+
+
 def test_joining_gives_the_same_wherever_the_seam_lies(codec):
     data = "internationalisierungsbemühungenaaaaaaaaaaaaa".encode()
     joined = {codec.join(codec.reduce(data[:seam]), codec.reduce(data[seam:])) for seam in range(1, len(data))}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.columns import ascii_lower, or_empty
-from lexitally.operators.skew import SALT, hot_keys, with_salt
+from lexitally.operators.skew import SALT, broadcast_if_small, hot_keys, with_salt
 from lexitally.workspace import materialize
 
 
@@ -24,10 +24,36 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
     Of equal texts the row with the largest id is kept, and a null id ranks lowest. Exactly one row of
     a group is kept, also where rows are repeated. An empty table gives an empty result.
     """
+    return _verdicts(docs).drop("text_hash")
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows that ``find_exact_duplicates`` keeps. Where a kept row is itself repeated, one copy of it stays."""
+    tallies = _verdicts(docs).where("group_size > 1").groupBy("doc_id", "text_hash")
+    losers = materialize(tallies.agg(F.count("*").alias("n"), F.count_if("kept").alias("n_kept")).where("n_kept < n"))
+    same_row = F.expr("docs.doc_id <=> losers.doc_id AND xxhash64(docs.text) = losers.text_hash")
+
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        return docs.alias("docs").join(broadcast_if_small(listed).alias("losers"), same_row, how)
+
+    repeated_winners = matched(losers.where("n_kept > 0"), "semi").dropDuplicates(["doc_id", "text"])
+    return matched(losers, "anti").union(repeated_winners)
+
+
+def content_digest(content: Column) -> Column:
+    """The SHA-256 of a text's UTF-8 bytes, in lowercase hex."""
+    return F.sha2(content, 256)
+
+
+def _verdicts(docs: DataFrame) -> DataFrame:
+    """The result with each row's ``text_hash``, which tells apart the rows that share an id."""
+    member = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    contents = docs.select(member.alias("member"), ascii_lower(or_empty("text")).alias("content"))
+    contents = contents.withColumn("digest", content_digest(F.col("content")))
     groups = materialize(
-        _salted_contents(docs, F.col("doc_id"))
+        with_salt(contents, ["digest"], hot_keys(contents, ["digest"]))
         .groupBy("digest", SALT, "content")
-        .agg(F.collect_list(F.struct("doc_id")).alias("members"), F.max("doc_id").alias("keep_id"))
+        .agg(F.collect_list("member").alias("members"), F.max("member.doc_id").alias("keep_id"))
         .withColumns({"content": F.when(F.col(SALT) > 0, F.col("content")), "group": F.monotonically_increasing_id()})
     )
     settled = groups.where(F.col(SALT) == 0).select(
@@ -47,35 +73,5 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
     members = settled.unionByName(combined).select(
         "*", F.posexplode(F.sort_array("members", asc=False)).alias("place", "member")
     )
-    kept = F.col("won") & (F.col("place") == 0)
-    return members.select(
-        "member.doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256")
-    )
-
-
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps. Whole rows compete, which spares a join back to the corpus."""
-    best_row = F.max_by("row", F.struct("row.doc_id", "row.text")).alias("row")
-    groups = materialize(
-        _salted_contents(docs, F.struct("*").alias("row"))
-        .groupBy("digest", SALT, "content")
-        .agg(best_row)
-        .drop("content")
-    )
-    combined = groups.where(F.col(SALT) > 0).groupBy("digest", _content("row.text")).agg(best_row)
-    return groups.where(F.col(SALT) == 0).select("row.*").union(combined.select("row.*"))
-
-
-def content_digest(content: Column) -> Column:
-    """The SHA-256 of a text's UTF-8 bytes, in lowercase hex."""
-    return F.sha2(content, 256)
-
-
-def _content(text: str) -> Column:
-    return ascii_lower(or_empty(text))
-
-
-def _salted_contents(docs: DataFrame, payload: Column) -> DataFrame:
-    contents = docs.select(payload, _content("text").alias("content"))
-    contents = contents.withColumn("digest", content_digest(F.col("content")))
-    return with_salt(contents, ["digest"], hot_keys(contents, ["digest"]))
+    kept, digest = (F.col("won") & (F.col("place") == 0)).alias("kept"), F.col("digest").alias("text_sha256")
+    return members.select("member.doc_id", "keep_id", "group_size", kept, digest, "member.text_hash")

@@ -44,10 +44,10 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Batches:
     """Cut batches by the bytes of a non-null text column, so that working memory does not follow the batch size."""
     for batch in batches:
-        for rows in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES):
+        for rows in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]
 
 

@@ -32,7 +32,8 @@ from lexitally.workspace import materialize
 
 TOKENS_PER_FILE = 1 << 24
 
-_TOKENS_PER_BATCH = 1 << 20
+_TEXT_BYTES_PER_BATCH = 12 << 20
+_TOKENS_PER_BATCH = 1 << 18
 _STRETCH_BITS = 24
 
 
@@ -128,7 +129,7 @@ def _file_contents(
     batches: Batches, encoder: BatchEncoder, end_id: int, tokens_per_file: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, list[np.ndarray]]]:
     doc_ids, lengths, runs = [], [], []
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", _TEXT_BYTES_PER_BATCH):
         ids, counts = encoder.encode(batch["text"])
         doc_ids += batch["doc_id"].to_pylist()
         lengths.append(counts + 1)

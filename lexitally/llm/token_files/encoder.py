@@ -2,14 +2,11 @@
 
 import json
 from array import array
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-
-from lexitally.llm.tasks import offsets_of
+from tokenizers import Tokenizer, normalizers
 
 # The text preparation of word-end BPE files. Under it no token spans white space or a letter and a sign after it.
 _WORDWISE_NORMALIZERS = [
@@ -26,19 +23,20 @@ _WORDWISE_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# A Latin letter that normalization leaves a letter, and a sign that it never joins to what stands before.
-_LETTER_THEN_SIGN = r"""([A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&()*+,./:;?])"""
+# Latin letters that normalization only lower-cases, and signs that it never joins to what stands before.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_LETTER_THEN_SIGN = rf"""({_LETTER})([!"#$%&()*+,./:;?])"""
 
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 400_000
 _LONGEST_KNOWN_WORD = 64
-_TEXTS_PER_CALL = 2_000
 
 
 class BatchEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens being added.
 
     The library spends most of its time on words that it has seen before. If the tokenizer is of a kind that
-    treats words independently, it is asked once per word. Any other tokenizer is given the whole texts.
+    treats words independently, it is asked once per word, and words of plain letters go straight to its merges.
+    Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -46,45 +44,50 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _treats_words_independently(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), self._ask_library([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null texts one after another, and how many each text has."""
         if self._wordwise:
             words = _words(texts)
-            distinct = words.flatten().dictionary_encode()
-            packed = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-            encoded = _as_lists(packed).take(distinct.indices)
+            encoded = self._look_up(words.flatten())
             text_offsets = encoded.offsets.take(words.offsets)
         else:
-            encoded = _as_lists(self._ask_library(texts.to_pylist()))
+            encoded = self._ask_library(texts.to_pylist())
             text_offsets = encoded.offsets
         return encoded.flatten().to_numpy(), np.diff(text_offsets.to_numpy())
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _KNOWN_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _KNOWN_WORDS // 2))
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._ask_library([words[place] for place in missing])):
-            packed[place] = ids
-            if len(words[place]) <= _LONGEST_KNOWN_WORD:
-                self._known[words[place]] = ids
-        return packed
-
-    def _ask_library(self, texts: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            group = texts[start : start + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-            packed += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return packed
-
-
-def _as_lists(packed: list[bytes]) -> pa.LargeListArray:
-    ids = np.frombuffer(b"".join(packed), np.uint32)
-    return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize, ids)
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The known words head the dictionary, so all that follows them there is new."""
+        n_known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words.cast(pa.string())]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
+        if n_known < _KNOWN_WORDS:
+            # Frequent words turn up early, so the first ones are those worth keeping.
+            kept = np.flatnonzero(pc.binary_length(numbered.dictionary).to_numpy() <= _LONGEST_KNOWN_WORD)
+            self._known_words, self._known_ids = numbered.dictionary.take(kept), ids.take(kept)
+        return ids.take(numbered.indices[n_known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.match_substring_regex(words, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+        plain = self._merge(pc.utf8_lower(words.filter(is_plain)))
+        others = self._ask_library(words.filter(~is_plain).to_pylist())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _merge(self, words: pa.Array) -> pa.LargeListArray:
+        """The library's merges without its text preparation, for lower-case words that need none."""
+        tokenize, spell_bytes = self._tokenizer.model.tokenize, normalizers.ByteLevel().normalize_str
+        ids, ends = array("I"), [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            for token in tokenize(word if word.isascii() else spell_bytes(word)):
+                ids.append(token.id)
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(ends, np.asarray(ids))
+
+    def _ask_library(self, texts: list[str]) -> pa.LargeListArray:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array((encoding.ids for encoding in encodings), pa.large_list(pa.uint32()))
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -92,12 +95,12 @@ def _words(texts: pa.Array) -> pa.ListArray:
 
 
 def _treats_words_independently(settings: dict) -> bool:
-    added = settings["added_tokens"]
+    added, model = settings["added_tokens"], settings["model"]
     added_words = _words(pa.array([token["content"] for token in added], pa.string())).flatten()
     return (
         settings["normalizer"] == {"type": "Sequence", "normalizers": _WORDWISE_NORMALIZERS}
         and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORDWISE_SPLITTERS}
-        and not settings["model"].get("dropout")
+        and not model.get("dropout")
         and len(added_words) == len(added)
         and not any(token["single_word"] or token["normalized"] for token in added)
     )

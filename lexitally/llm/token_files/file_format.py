@@ -94,7 +94,7 @@ class TokenFile:
         """The ids at the positions from ``start`` up to ``stop``. No token outside of them is decoded."""
         if not 0 <= start <= stop <= self.n_tokens:
             raise IndexError(f"positions {start} to {stop} are not among {self.n_tokens} tokens")
-        return self._ids[self._codes(0, start, stop)]
+        return self._ids.take(self._codes(0, start, stop))
 
     @cached_property
     def _ids(self) -> np.ndarray:
@@ -102,14 +102,16 @@ class TokenFile:
 
     def _codes(self, level: int, start: int, stop: int) -> np.ndarray:
         """What this level and those above hold of the tokens at some places of this level."""
-        codes = self._read(f"chunks{level}", start, stop).astype(np.int64)
+        codes = self._read(f"chunks{level}", start, stop).astype(np.min_scalar_type(self._n_ids))
         if level + 1 < self._n_levels and start < stop:
             block, skipped = divmod(start, _RANK_BLOCK_BITS)
             bitmap = self._read(f"bitmap{level}", block * _RANK_BLOCK_BITS // 8, -(-stop // 8))
             bits = np.unpackbits(bitmap, bitorder="little").view(bool)
             rank = int(self._read(f"ranks{level}", block, block + 1)[0] + np.count_nonzero(bits[:skipped]))
             continuing = np.flatnonzero(bits[skipped : skipped + len(codes)])
-            codes[continuing] |= self._codes(level + 1, rank, rank + len(continuing)) << 8
+            higher = np.zeros_like(codes)
+            higher[continuing] = self._codes(level + 1, rank, rank + len(continuing))
+            codes |= higher << 8
         return codes
 
     def _declare(self, section: str, item: np.dtype, length: int) -> None:

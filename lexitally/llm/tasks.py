@@ -1,38 +1,16 @@
 """Support for the steps that run Python inside tasks."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
 
-import lexitally
-from lexitally.sources.filesystem import FileStore
-from lexitally.workspace import work_folder
+from lexitally.tasks import Batches, map_batches, ship_library
 
-Batches = Iterator[pa.RecordBatch]
+__all__ = ["SLICE_BYTES", "Batches", "bounded_ranges", "map_batches", "offsets_of", "ship_library", "small_batches"]
 
 SLICE_BYTES = 2 << 20
-_ARCHIVE_NAME = "lexitally-tasks.zip"
-
-
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that it need not be installed there."""
-    if not any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
-        path = f"{work_folder(spark, 'code')}/{_ARCHIVE_NAME}"
-        FileStore(spark).write_small_file(path, _package_archive())
-        spark.sparkContext.addPyFile(path)
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -54,12 +32,3 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = S
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-@cache
-def _package_archive() -> bytes:
-    root, archive = Path(lexitally.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in sorted(root.rglob("*.py")):
-            files.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    return archive.getvalue()

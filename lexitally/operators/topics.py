@@ -4,8 +4,6 @@ Every occurrence of every word counts. Words are hashed to a fixed number of fea
 with the vocabulary, and files are modelled in passages, so no task holds a whole long file.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +12,22 @@ from lexitally.functions.vectors import sparse_vector
 from lexitally.operators.counting import count_words
 from lexitally.operators.ordering import top_rows, top_rows_per_group
 from lexitally.operators.skew import lookup_join
+from lexitally.operators.topic_model import fit_topics, likeliest_mixes
 from lexitally.session import shuffle_partitions
-from lexitally.workspace import cached, materialize
+from lexitally.workspace import materialize, store
 
 TOPIC_SCHEMA = "file_id BIGINT, topic INT, weight DOUBLE, leading_words STRING"
 PASSAGE = ["file_id", "passage"]
 
 
 def passage_counts(lines: DataFrame, passage_lines: int = 100, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
-    """Word counts per ``file_id`` and ``passage``, a stretch of so many line numbers."""
+    """Word counts per ``file_id`` and ``passage``, a stretch of so many line numbers.
+
+    Few words repeat within a passage, so its lines are cheaper to shuffle than its counts.
+    """
     numbered = lines.withColumn("passage", F.floor((F.col("line_no") - 1) / passage_lines))
-    return count_words(numbered, PASSAGE, tokenizer=tokenizer)
+    gathered = numbered.repartition(shuffle_partitions(lines.sparkSession), *PASSAGE)
+    return count_words(gathered, PASSAGE, tokenizer=tokenizer)
 
 
 def learn_topics(
@@ -42,16 +45,11 @@ def learn_topics(
     A file's weights are those of its passages, averaged by length, and sum to 1. An unlucky random start can fuse
     two topics for good, so the likeliest model of ``n_starts`` is taken.
     """
-    counts = materialize(counts)
+    counts = store(counts)
     if counts.isEmpty():
         return counts.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    bags = materialize(hashed_bags(counts, n_features))
-    # Every pass sees every file, and the prior stays flat; small batches or a sparse prior tend to fuse topics.
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])
-    with cached(bags):
-        fits = (lda.setOptimizeDocConcentration(False).setSeed(seed + start).fit(bags) for start in range(n_starts))
-        inferred = max(fits, key=lambda model: model.logLikelihood(bags)).transform(bags)
-        mixes = materialize(inferred.select(*PASSAGE, "n_words", vector_to_array("topicDistribution").alias("mix")))
+    bags = store(hashed_bags(counts, n_features))
+    mixes = likeliest_mixes(bags, fit_topics(bags, n_topics, iterations, range(seed, seed + n_starts)))
     files = mixes.groupBy("file_id").agg(_words_by_topic("n_words", n_topics), F.sum("n_words").alias("n_words"))
     names = _name_topics(lookup_join(counts, mixes, PASSAGE), n_topics, n_leading_words)
     return files.select("file_id", "n_words", F.posexplode("by_topic").alias("topic", "words")).select(

@@ -6,14 +6,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
 
+from lexitally.operators import topic_model
 from lexitally.operators.clustering import cluster_files, settle_clusters
 from lexitally.operators.genres import GenreModel
 from lexitally.operators.topics import hashed_bags, learn_topics, passage_counts
 from lexitally.queries import models
 from lexitally.sources.tables import read_table
-from tests.helpers import assert_rows, corpus_counts, counts_by, ranked, table
+from tests.helpers import assert_rows, corpus_counts, counts_by, ranked, session_settings, table
 
 COUNTS = "file_id BIGINT, word STRING, count BIGINT"
 
@@ -152,3 +154,45 @@ def test_a_long_file_mixes_its_passages_by_length_and_rare_words_count(spark):
     sea = max((0, 1), key=lambda topic: weights[0, topic])
     assert weights[-1, sea] == pytest.approx(0.75, abs=0.05)
     assert weights[-2, sea] > 0.8
+
+
+@pytest.fixture
+def bags(spark):
+    """Passages of one word up to millions, over 40 features."""
+    chance = np.random.default_rng(1)
+    counts = [chance.multinomial(size, chance.dirichlet([0.3] * 40)) for size in [1, 2, 5_000_000, *range(10, 400, 13)]]
+    vectors = [Vectors.sparse(40, row.nonzero()[0], row[row > 0]) for row in counts]
+    return spark.createDataFrame(list(enumerate(vectors)), ["passage", "features"])
+
+
+def test_a_pass_counts_every_word_once_and_more_starts_take_no_more_jobs(spark, bags):
+    totals, context, n_jobs = sum(bag.features.toArray() for bag in bags.collect()), spark.sparkContext, []
+    for n_starts in (1, 3):
+        context.setLocalProperty("spark.jobGroup.id", group := f"{n_starts} starts")
+        try:
+            counts = topic_model.topic_counts(bags, np.random.default_rng(0).gamma(2, size=(n_starts, 4, 40)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert counts.sum(axis=1) == pytest.approx(np.tile(totals, (n_starts, 1)), rel=1e-5)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert n_jobs[0] == n_jobs[1] > 0
+
+
+def test_mixes_and_likelihood_equal_those_of_mllib(bags):
+    model = LDA(k=4, maxIter=2, subsamplingRate=1.0, docConcentration=[1.0], optimizeDocConcentration=False, seed=0)
+    model = model.fit(bags)
+    topics = model.topicsMatrix().toArray().T
+    inferred = sorted(topic_model.infer_mixes(bags, topics[None]).collect())
+    expected = [row.topicDistribution.toArray() for row in model.transform(bags).collect()]
+    assert np.array([row.mix for row in inferred]) == pytest.approx(np.array(expected), abs=2e-3)
+    bound = sum(row.bound for row in inferred) - topic_model._divergence(topics, 1 / 4).sum()
+    assert bound == pytest.approx(model.logLikelihood(bags), rel=1e-6)
+
+
+def test_topics_do_not_depend_on_how_passages_are_dealt_to_tasks(spark):
+    rows = [(n, 0, f"w{n % 2}x{word}", 1 + (n + word) % 4) for n in range(30) for word in range(n % 5, 9)]
+    counts, results = spark.createDataFrame(rows, ["file_id", "passage", "word", "count"]), []
+    for partitions in ("1", "3"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append([row.weight for row in sorted(learn_topics(counts, n_topics=2, iterations=2).collect())])
+    assert results[0] == pytest.approx(results[1], abs=1e-4)

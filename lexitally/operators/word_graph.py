@@ -1,16 +1,21 @@
 """Ranking words by their centrality in the graph of neighbouring words (weighted PageRank)."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.operators.sequences import PAIR, pairs_within_lines
-from lexitally.operators.skew import fits_broadcast, lookup_join
-from lexitally.session import shuffle_partitions
-from lexitally.workspace import cached, materialize
+from lexitally.session import session_defaults, shuffle_partitions
+from lexitally.workspace import cached, materialize, store
 
+# A slice with fewer edges is not worth a task, and one with more than the most may not fit in it.
 EDGES_PER_SLICE = 100_000
+_MOST_EDGES_PER_SLICE = 8_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
+# All rounds have one fixed plan, which need not be revised or compiled anew for each.
+_ROUND_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 def link_words(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
@@ -22,63 +27,81 @@ def link_words(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> Da
 def rank_words(links: DataFrame, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked word's ``n_neighbours``, ``strength`` and ``score``; the scores sum to 1.
 
-    The edges are partitioned once and never move again. If the vocabulary measures small enough,
-    the scores are broadcast to them. Otherwise the scores are shuffled to them, and the edges of a
-    hub such as "the" are cut into slices that each get a copy of its score.
+    Words are hashed into a few bands, and the links between two bands form a slice, which is placed once and
+    never moves again. In a round, a word sends one number to each slice that holds a link of its own and gets one
+    sum back. So even a hub such as "the" costs two rows per band, and its links are spread over as many tasks.
     """
-    links = materialize(links)
+    links = store(links)
     nodes = materialize(
         links.select(F.explode(F.array("a", "b")).alias("word"), "weight")
         .groupBy("word")
-        .agg(*_degrees())
+        .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
         .sortWithinPartitions("word")
         .withColumn("id", F.monotonically_increasing_id())
     )
-    even_share = 1 / max(nodes.count(), 1)
-    small = fits_broadcast(nodes)
-    scores = nodes.select("id", "n_neighbours", "strength", F.lit(even_share).alias("score"))
+    even_share, n_bands = 1 / max(nodes.count(), 1), _count_bands(links)
+    scores = nodes.select("id", F.lit(even_share).alias("score"))
     score = (1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("share"))
-    with cached(_edges(links, nodes, small)) as edges:
+    with session_defaults(links.sparkSession, _ROUND_SETTINGS), cached(_edges(links, nodes, n_bands)) as edges:
         edges.count()
-        for done in range(1, iterations + 1):
-            # Links go both ways, so a word's incoming edges give its degrees again without a join.
-            scores = _send(scores, edges, small).groupBy(F.col("target").alias("id"))
-            scores = scores.agg(*_degrees(), score.alias("score"))
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores)
-    return nodes.select("id", "word").join(scores, "id").drop("id")
+        with cached(_routes(edges, nodes)) as routes:
+            routes.count()
+            for done in range(1, iterations + 1):
+                sent = _join_in_slices(edges, _shares(scores, routes), "source", n_bands)
+                scores = sent.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
+                if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                    scores = store(scores)
+    return nodes.join(scores, "id").drop("id")
+
+
+def _count_bands(links: DataFrame) -> int:
+    """The fewest bands whose slices keep the cores busy and fit in a task, as each band adds to a round's shuffle."""
+    n_edges, cores = 2 * links.count(), links.sparkSession.sparkContext.defaultParallelism
+    n_slices = max(1, min(cores, n_edges / EDGES_PER_SLICE), n_edges / _MOST_EDGES_PER_SLICE)
+    return math.ceil((math.sqrt(8 * n_slices + 1) - 1) / 2)
+
+
+def _band(word: str, n_bands: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(n_bands))
+
 
+def _slice(band: Column, other_band: Column) -> Column:
+    """Number the unordered pairs of bands from 0."""
+    high = F.greatest(band, other_band)
+    return (high * (high + 1) / 2 + F.least(band, other_band)).cast("int")
 
-def _degrees() -> list[Column]:
-    return [F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")]
 
+def _into_slices(rows: DataFrame, n_bands: int) -> DataFrame:
+    return rows.repartitionById(n_bands * (n_bands + 1) // 2, "slice")
 
-def _slices(n_neighbours: Column) -> Column:
-    return F.ceil(n_neighbours / EDGES_PER_SLICE)
 
+def _join_in_slices(placed: DataFrame, lookup: DataFrame, key: str, n_bands: int) -> DataFrame:
+    """Bring a lookup to rows that already lie in their slices."""
+    return placed.join(_into_slices(lookup, n_bands).hint("shuffle_hash"), ["slice", key])
 
-def _edges(links: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
-    """Both directions of each link between node ids, partitioned for ``_send``."""
+
+def _edges(links: DataFrame, nodes: DataFrame, n_bands: int) -> DataFrame:
+    """Both directions of each link between node ids, with a partition per ``slice``."""
+    placed = _into_slices(links.withColumn("slice", _slice(_band("a", n_bands), _band("b", n_bands))), n_bands)
+    copies = nodes.withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+    copies = copies.select(_slice(_band("word", n_bands), F.col("other_band")), "word", "id")
     for end in ("a", "b"):
-        ends = nodes.select(F.col("word").alias(end), F.struct("id", "n_neighbours").alias(f"node_{end}"))
-        links = lookup_join(links, ends, [end])
+        placed = _join_in_slices(placed, copies.toDF("slice", end, f"id_{end}"), end, n_bands)
     directions = [
-        F.struct(F.col(source).alias("origin"), F.col(target)["id"].alias("target"))
-        for source, target in (("node_a", "node_b"), ("node_b", "node_a"))
+        F.struct(F.col(source).alias("source"), F.col(target).alias("target"))
+        for source, target in (("id_a", "id_b"), ("id_b", "id_a"))
     ]
-    edges = links.select(F.inline(F.array(*directions)), "weight").withColumn("source", F.col("origin.id"))
-    partitions = shuffle_partitions(links.sparkSession)
-    if small:
-        return edges.drop("origin").repartition(partitions, "target")
-    sliced = edges.withColumn("slice", F.pmod(F.xxhash64("target"), _slices(F.col("origin.n_neighbours"))))
-    return sliced.drop("origin").repartition(partitions, "source", "slice").sortWithinPartitions("source", "slice")
-
-
-def _send(scores: DataFrame, edges: DataFrame, small: bool) -> DataFrame:
-    """Put next to each edge the ``share`` of its source's score that one unit of weight carries."""
-    share = (F.col("score") / F.col("strength")).alias("share")
-    source = F.col("id").alias("source")
-    if small:
-        return edges.join(F.broadcast(scores.select(source, share)), "source")
-    every_slice = F.explode(F.sequence(F.lit(0), _slices(F.col("n_neighbours")) - 1)).alias("slice")
-    return edges.join(scores.select(source, every_slice, share).hint("merge"), ["source", "slice"])
+    return placed.select("slice", F.inline(F.array(*directions)), "weight")
+
+
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``slice`` in which a node has edges, partitioned like the scores that a round gives."""
+    routes = edges.select("slice", F.col("source").alias("id")).distinct()
+    by_node = routes.repartition(shuffle_partitions(edges.sparkSession), "id")
+    return by_node.join(nodes.select("id", "strength").hint("shuffle_hash"), "id")
+
+
+def _shares(scores: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per ``slice`` and ``source``, the ``share`` of its score that one unit of weight carries."""
+    routed = routes.join(scores.hint("shuffle_hash"), "id")
+    return routed.select("slice", F.col("id").alias("source"), (F.col("score") / F.col("strength")).alias("share"))

@@ -2,14 +2,16 @@
 
 import string
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexitally.operators import sequences as operators
+from lexitally.operators.word_graph import rank_words
 from lexitally.queries import sequences
 from lexitally.sources.tables import read_table
-from tests.helpers import assert_rows, corpus_counts, ranked, table, words
+from tests.helpers import assert_rows, corpus_counts, ranked, session_settings, table, words
 
 
 def one_edit_away(word):
@@ -74,3 +76,19 @@ def test_the_phrase_threshold_rises_with_the_corpus(spark, awkward_dir, monkeypa
     result = operators.frequent_phrases(read_table(spark, awkward_dir, "corpus_lines"), max_words=max_words)
     assert threshold > 5
     assert_rows(result.select("phrase", "count"), [item for item in counts.items() if item[1] >= threshold])
+
+
+def test_an_iteration_shuffles_few_sums_per_word_however_many_its_neighbours(spark, as_if_large, monkeypatch):
+    names, frame_class, n_sums = [f"w{number}" for number in range(40)], type(spark.range(0)), []
+    group_by = frame_class.groupBy
+
+    def note_and_group(rows, *keys):
+        if "target" in rows.columns:
+            n_sums.append(len(set(rows.select("target", F.spark_partition_id()).collect())))
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_class, "groupBy", note_and_group)
+    links = spark.createDataFrame([(a, b, 2) for a, b in combinations(names, 2)], ["a", "b", "weight"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert_rows(rank_words(links, iterations=1), [(name, 39, 78, 1 / 40) for name in names])
+    assert n_sums == [2 * len(names)]

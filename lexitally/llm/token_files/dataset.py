@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.columns import or_empty
-from lexitally.llm.tasks import Batches, bounded_ranges, map_batches, small_batches
+from lexitally.llm.tasks import Batches, bounded_ranges, map_batches, offsets_of, small_batches
 from lexitally.llm.token_files.encoder import BatchEncoder
 from lexitally.llm.token_files.file_format import TokenFile, write_token_file
 from lexitally.operators.skew import lookup_join
@@ -96,7 +96,7 @@ def write_token_dataset(
 ) -> TokenDataset:
     """Encode every text, append ``end_id``, and write all ids in ascending ``doc_id`` order to a new folder.
 
-    The texts are shuffled once, by ranges. A file ends with the batch of documents that fills it. A null or
+    The texts are shuffled once, by ranges. A file ends with the document that fills it. A null or
     empty text is the end id alone. Rows without an id come first, rows that share one are ordered by a hash
     of their text, and repeated rows are all written. An empty table gives a dataset without files.
     """
@@ -131,13 +131,17 @@ def _file_contents(
     doc_ids, lengths, runs = [], [], []
     for batch in small_batches(batches, "text", _TEXT_BYTES_PER_BATCH):
         ids, counts = encoder.encode(batch["text"])
-        doc_ids += batch["doc_id"].to_pylist()
-        lengths.append(counts + 1)
-        ended = np.insert(ids, np.cumsum(counts), end_id)
-        runs.append(ended.astype(np.min_scalar_type(ended.max())))
-        if sum(map(len, runs)) >= tokens_per_file:
-            yield pa.array(doc_ids, pa.int64()), np.concatenate(lengths), runs
-            doc_ids, lengths, runs = [], [], []
+        ended, offsets, first = np.insert(ids, np.cumsum(counts), end_id), offsets_of(counts + 1), 0
+        while first < len(counts):
+            room = tokens_per_file - sum(map(len, runs))
+            stop = int(np.clip(np.searchsorted(offsets, offsets[first] + room), first + 1, len(counts)))
+            doc_ids += batch["doc_id"][first:stop].to_pylist()
+            lengths.append(counts[first:stop] + 1)
+            run, first = ended[offsets[first] : offsets[stop]], stop
+            runs.append(run.astype(np.min_scalar_type(run.max())))
+            if len(run) >= room:
+                yield pa.array(doc_ids, pa.int64()), np.concatenate(lengths), runs
+                doc_ids, lengths, runs = [], [], []
     if runs:
         yield pa.array(doc_ids, pa.int64()), np.concatenate(lengths), runs
 

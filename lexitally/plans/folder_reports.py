@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.names import folder_name
 from lexitally.operators.counting import count_words
 from lexitally.plans.batch_report import run_batch_report
+from lexitally.session import session_defaults
 from lexitally.settings import ReportSettings
 from lexitally.sources.filesystem import escape_glob
 from lexitally.sources.landing import read_landed
@@ -19,6 +20,8 @@ from lexitally.workspace import rows_in_groups, work_folder
 FOLDERS_AT_ONCE = 6
 
 _ROWS_SCHEMA = "input_dir STRING, mode STRING, position BIGINT, word STRING, count BIGINT, total_words BIGINT"
+# Each folder's stream ends after one batch. By default its state stores would stay open while later folders run.
+_ONE_BATCH_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def publish_folder_reports(folders: DataFrame, settings: ReportSettings) -> None:
@@ -61,7 +64,7 @@ def report_in_both_modes(folders: DataFrame, settings: ReportSettings) -> DataFr
                 rows.write.parquet(f"{gathered}/{mode}-{folder.name}")
 
     names = folders.select("input_dir", folder_name(F.col("input_dir")).alias("name")).distinct()
-    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+    with session_defaults(spark, _ONE_BATCH_SETTINGS), ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
         for group in rows_in_groups(names, FOLDERS_AT_ONCE):
             list(pool.map(report, group))
     return spark.read.schema(_ROWS_SCHEMA).parquet(escape_glob(gathered), recursiveFileLookup=True)

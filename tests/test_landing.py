@@ -7,6 +7,7 @@ import pytest
 
 from lexitally import ReportSettings
 from lexitally.plans.batch_report import run_batch_report
+from lexitally.plans.folder_reports import report_in_both_modes
 from lexitally.sources import landing
 from lexitally.sources.tables import SCHEMAS, read_table
 from lexitally.sources.text import read_text_folder
@@ -112,3 +113,12 @@ def test_batch_and_stream_count_what_was_landed(spark, tmp_path):
     shutil.rmtree(tmp_path / "out" / "_checkpoint_stream")
     report_stream(spark, settings, files_per_batch=None).run_once()
     assert report.read_text() == "total_words:5\nz,2\nb,1\nlong,1\nnew,1\n"
+
+
+def test_the_stream_of_a_finished_folder_keeps_no_state_store_open(spark, tmp_path):
+    local_disk = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    open_before = set(local_disk.rglob("MANIFEST-*"))
+    settings = ReportSettings(str(tmp_path / "zone"), str(tmp_path / "out"))
+    rows = report_in_both_modes(land(spark, settings.input_dir, (1, "a.txt", "a a")), settings)
+    assert_rows(rows, [("in", mode, 1, "a", 2, 2) for mode in ("batch", "stream")])
+    assert set(local_disk.rglob("MANIFEST-*")) <= open_before

@@ -29,9 +29,14 @@ def parts_pattern(folders: str, *kinds: str) -> str:
     return f"{folders}/{LANDED}/*/kind={{{','.join(kinds)}}}"
 
 
+def landings(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of an input folder's landings."""
+    return [int(name) for name in FileStore(spark).folder_names(f"{folder}/{LANDED}", "[0-9]*")]
+
+
 def latest_landing(spark: SparkSession, folder: str) -> int:
     """The number of an input folder's latest landing, or 0."""
-    return max(map(int, FileStore(spark).folder_names(f"{folder}/{LANDED}", "[0-9]*")), default=0)
+    return max(landings(spark, folder), default=0)
 
 
 def read_catalog(spark: SparkSession, folders: str) -> DataFrame:

@@ -143,11 +143,21 @@ def _visible_parts(folder: str) -> str:
 
 
 def _without_replaced(plain: DataFrame, parts: DataFrame, folder: str, landing: int) -> DataFrame:
-    """Both kinds of lines, except those of the files and versions that the landings up to one have replaced."""
+    """Both kinds of lines, except those of the files and versions that the landings up to one have replaced.
+
+    The catalog is read only if there can be any. A landing holds one version of each name, so it takes a second
+    landing to replace a version. Plain files can be ruled out for a batch, but may yet arrive under a stream.
+    """
+    spark = plain.sparkSession
     if landing:
-        catalog = landed.read_catalog(plain.sparkSession, escape_glob(folder)).where(F.col("landing") <= landing)
-        current = materialize(landed.current_versions(catalog))
-        replaced = materialize(catalog.join(current, landed.VERSION, "anti").select(landed.VERSION))
-        plain = plain.join(broadcast_if_small(current.select(F.col("file_name").alias("file"))), "file", "anti")
-        parts = parts.join(broadcast_if_small(replaced), landed.VERSION, "anti")
+        several_landings = sum(number <= landing for number in landed.landings(spark, folder)) > 1
+        may_have_plain = plain.isStreaming or FileStore(spark).count_entries(folder, _VISIBLE) > 0
+        if several_landings or may_have_plain:
+            catalog = landed.read_catalog(spark, escape_glob(folder)).where(F.col("landing") <= landing)
+            current = materialize(landed.current_versions(catalog))
+            if may_have_plain:
+                plain = plain.join(broadcast_if_small(current.select(F.col("file_name").alias("file"))), "file", "anti")
+            if several_landings:
+                replaced = materialize(catalog.join(current, landed.VERSION, "anti").select(landed.VERSION))
+                parts = parts.join(broadcast_if_small(replaced), landed.VERSION, "anti")
     return plain.union(parts.select("file", "value"))

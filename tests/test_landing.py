@@ -8,7 +8,7 @@ import pytest
 from lexitally import ReportSettings
 from lexitally.plans.batch_report import run_batch_report
 from lexitally.plans.folder_reports import report_in_both_modes
-from lexitally.sources import landing
+from lexitally.sources import landed, landing
 from lexitally.sources.tables import SCHEMAS, read_table
 from lexitally.sources.text import read_text_folder
 from lexitally.streaming.report import report_stream
@@ -87,6 +87,25 @@ def test_later_uploads_replace_their_names_and_landing_again_changes_nothing(spa
     assert_rows(landing.read_landed(spark, str(tmp_path)), [("in", "kept", "one"), ("in", "revised", "zwölf")])
 
 
+def test_a_batch_reads_the_catalog_only_once_something_can_be_replaced(spark, tmp_path, monkeypatch):
+    land(spark, tmp_path, (1, "kept", "one"), (2, "emptied", "two"), (3, "empty", None))
+    with monkeypatch.context() as patch:
+        patch.setattr(landed, "read_catalog", lambda *_: pytest.fail("the catalog was read"))
+        assert_rows(read_text_folder(spark, str(tmp_path / "in")), [("one",), ("two",)])
+    land(spark, tmp_path, (4, "emptied", None))
+    assert_rows(read_text_folder(spark, str(tmp_path / "in")), [("one",)])
+
+
+def test_a_single_landing_hides_a_plain_namesake_that_arrives_later(spark, tmp_path):
+    settings = ReportSettings(str(tmp_path / "in"), str(tmp_path / "out"), encrypt=False)
+    land(spark, tmp_path, (1, "a.txt", "landed"))
+    job = report_stream(spark, settings, files_per_batch=None)
+    write_files(settings.input_dir, {"a.txt": "hidden", "b.txt": "plain"})
+    job.run_once()
+    assert Path(settings.report_path).read_text() == "total_words:2\nlanded,1\nplain,1\n"
+    assert_rows(read_text_folder(spark, settings.input_dir), [("landed",), ("plain",)])
+
+
 def test_many_names_need_no_more_files_than_a_few(spark, tmp_path):
     land(spark, tmp_path, *[(number, f"{number}.txt", "word") for number in range(300)])
     assert len(list(tmp_path.rglob("[!.]*"))) < 15

@@ -1,5 +1,6 @@
 """From a landing zone to encrypted reports per input folder."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -11,11 +12,10 @@ from lexitally.operators.counting import count_words
 from lexitally.plans.batch_report import run_batch_report
 from lexitally.session import session_defaults
 from lexitally.settings import ReportSettings
-from lexitally.sources.filesystem import escape_glob
 from lexitally.sources.landing import read_landed
-from lexitally.sources.reports import publish_reports, read_reports
+from lexitally.sources.reports import Report, publish_reports, read_reports
 from lexitally.streaming.report import published_report, report_stream
-from lexitally.workspace import rows_in_groups, work_folder
+from lexitally.workspace import rows_in_groups
 
 FOLDERS_AT_ONCE = 6
 
@@ -48,26 +48,32 @@ def read_folder_reports(folders: DataFrame, settings: ReportSettings) -> DataFra
 def report_in_both_modes(folders: DataFrame, settings: ReportSettings) -> DataFrame:
     """Run the ordinary batch and stream jobs on each folder of a zone, and return the rows of all their reports.
 
-    The reports go to ``<folder>/batch`` and ``<folder>/stream`` in the output folder, under one key.
+    The reports go to ``<folder>/batch`` and ``<folder>/stream`` in the output folder, under one key. Those of one
+    mode are read back together.
     """
     spark = folders.sparkSession
-    key, gathered = settings.resolve_key(spark), work_folder(spark, "modes")
+    key = settings.resolve_key(spark)
 
-    def report(folder: Row) -> None:
+    def report(folder: Row) -> dict[str, Report]:
         source, target = f"{settings.input_dir}/{folder.name}", f"{settings.output_dir}/{folder.name}"
         batch = replace(settings, input_dir=source, output_dir=f"{target}/batch", key=key)
         stream = replace(batch, output_dir=f"{target}/stream")
         report_stream(spark, stream, files_per_batch=None).run_once()
-        for mode, published in (("batch", run_batch_report(spark, batch)), ("stream", published_report(spark, stream))):
-            if published.exists():
-                rows = published.rows().withColumns({"input_dir": F.lit(folder.input_dir), "mode": F.lit(mode)})
-                rows.write.parquet(f"{gathered}/{mode}-{folder.name}")
+        reports = {"batch": run_batch_report(spark, batch), "stream": published_report(spark, stream)}
+        return {mode: published for mode, published in reports.items() if published.exists()}
 
     names = folders.select("input_dir", folder_name(F.col("input_dir")).alias("name")).distinct()
+    by_mode: dict[str, dict[str, Report]] = defaultdict(dict)
     with session_defaults(spark, _ONE_BATCH_SETTINGS), ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
         for group in rows_in_groups(names, FOLDERS_AT_ONCE):
-            list(pool.map(report, group))
-    return spark.read.schema(_ROWS_SCHEMA).parquet(escape_glob(gathered), recursiveFileLookup=True)
+            for folder, reports in zip(group, pool.map(report, group)):
+                for mode, published in reports.items():
+                    by_mode[mode][folder.input_dir] = published
+
+    rows = spark.createDataFrame([], _ROWS_SCHEMA).limit(0)
+    for mode, reports in by_mode.items():
+        rows = rows.unionByName(Report.rows(*reports.values(), input_dir=list(reports)).withColumn("mode", F.lit(mode)))
+    return rows
 
 
 def _report_paths(folders: DataFrame, settings: ReportSettings) -> DataFrame:

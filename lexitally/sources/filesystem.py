@@ -55,6 +55,10 @@ class FileStore:
         """A path from the root of its file system, without the scheme."""
         return self._resolve(path)[1].toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The full path with percent escapes, as Spark's file metadata spells it."""
+        return self._path_class(self.full_path(path)).toUri().toString()
+
     def is_local(self, path: str) -> bool:
         """Whether a path is on a mounted disk."""
         return _is_local(self._resolve(path)[0])

@@ -1,5 +1,6 @@
 """Reports: one named file with a ``total_words:`` header and then the counts, most frequent first."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -54,32 +55,44 @@ class Report:
 
     def lines(self) -> DataFrame:
         """``line_no`` from 1 and ``line`` as they are now, the header shown with its plain total."""
-        lines, total = self._read()
-        header = F.when(F.col("line_no") == 1, format_header(total))
-        return lines.select("line_no", F.coalesce(header, "line").alias("line"))
+        header = F.when(F.col("line_no") == 1, format_header(F.col("total_words")))
+        return self._read().select("line_no", F.coalesce(header, "line").alias("line"))
 
-    def rows(self) -> DataFrame:
+    def rows(self, *others: "Report", **labels: Sequence[str]) -> DataFrame:
         """``position`` from 1, ``word``, ``count`` and ``total_words``.
 
         A file without a header is all rows, and a malformed row has a null count.
+
+        ``others`` are further reports of this row format, to be read in the same scan. ``labels`` become leading
+        columns that tell the reports apart; each lists a value for this report and for every other.
         """
-        lines, total = self._read()
-        parsed = lines.select(
-            (F.col("line_no") - total.isNotNull().cast("int")).alias("position"),
+        if any(other.row_format != self.row_format for other in others):
+            raise ValueError("reports that are read together need the same row format")
+        parsed = self._read(*others, **labels).select(
+            *labels,
+            (F.col("line_no") - F.isnotnull("total_words").cast("int")).alias("position"),
             parse_row(F.col("line"), self.row_format).alias("row"),
+            "total_words",
         )
         body = parsed.where(F.col("position") > 0)
-        return body.select("position", "row.word", "row.count", total.alias("total_words"))
-
-    def _read(self) -> tuple[DataFrame, Column]:
-        """The numbered lines and their total. A header that changes meanwhile betrays a new publication."""
-        store = FileStore(self.spark)
-        first_line = store.read_first_line(self.path)
-        total = self._total_in(first_line)
-        lines = number_lines(self.spark.read.text(escape_glob(_readable(self.spark, self.path))), "file_name")
-        if store.read_first_line(self.path) != first_line:
-            raise OSError(f"{self.path} was replaced while it was being read")
-        return lines, F.lit(total).cast("long")
+        return body.select(*labels, "position", "row.word", "row.count", "total_words")
+
+    def _read(self, *others: "Report", **labels: Sequence[str]) -> DataFrame:
+        """The numbered lines with their total and labels. A header that changes meanwhile betrays a new publication."""
+        spark, store, reports = self.spark, FileStore(self.spark), [self, *others]
+        first_lines = [store.read_first_line(report.path) for report in reports]
+        totals = [report._total_in(line) for report, line in zip(reports, first_lines)]
+        sources = [_readable(spark, report.path) for report in reports]
+        file, names = _short_names(store, sources)
+        lines = number_lines(spark.read.text([escape_glob(source) for source in sources]), file)
+        for report, line in zip(reports, first_lines):
+            if store.read_first_line(report.path) != line:
+                raise OSError(f"{report.path} was replaced while it was being read")
+        if not others:
+            facts = {name: F.lit(value) for name, (value,) in labels.items()}
+            return lines.withColumns({"total_words": F.lit(totals[0]).cast("long"), **facts})
+        facts = pa.table({"file": names, "total_words": pa.array(totals, pa.int64()), **labels})
+        return lookup_join(lines, spark.createDataFrame(facts), ["file"])
 
     def _total_in(self, first_line: str) -> int | None:
         line, key = self._with_key(line=first_line)
@@ -153,6 +166,19 @@ def _readable(spark: SparkSession, path: str) -> str:
     return copy
 
 
+def _short_names(store: FileStore, paths: Sequence[str]) -> tuple[Column, list[str]]:
+    """The last steps of some paths, enough to tell them apart: as a column of their scan, and as a list.
+
+    Every numbered line is stored with the name of its file, and a whole path is many times longer than a count line.
+    """
+    uris = [store.uri(path).split("/") for path in paths]
+    for steps in range(1, max(map(len, uris)) + 1):
+        names = ["/".join(uri[-steps:]) for uri in uris]
+        if len(set(names)) == len(names):
+            return F.substring_index("_metadata.file_path", "/", -steps), names
+    raise ValueError("the same report is listed twice")
+
+
 def _key_column(rows: DataFrame, key: ReportKey | None) -> Column | None:
     return None if key is None else key.column(rows.sparkSession)
 

@@ -111,20 +111,21 @@ def write_text_file(
         store.join_parts(f"{scratch}/parts", path, start="" if header is None else f"{header}\n")
 
 
-def with_place_in_file(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
+def with_place_in_file(scan: DataFrame, file_field: ColumnOrName = "file_path") -> DataFrame:
     """Add to a file scan each row's ``file``, the byte offset of its ``split`` and its ``serial`` number there.
 
-    ``file_field`` is the piece of file metadata that tells the files apart.
+    ``file_field`` is the piece of file metadata that tells the files apart, by its name or as an expression.
     """
+    file = F.col("_metadata")[file_field] if isinstance(file_field, str) else file_field
     return scan.select(
         "*",
-        F.col("_metadata")[file_field].alias("file"),
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias(SERIAL),
     )
 
 
-def number_lines(scan: DataFrame, file_field: str = "file_path") -> DataFrame:
+def number_lines(scan: DataFrame, file_field: ColumnOrName = "file_path") -> DataFrame:
     """``file``, ``line_no`` from 1 and ``line`` of a text scan. Files are read in splits and never shuffled.
 
     The splits depend on how many executors there are at the moment, so the files are read just once.

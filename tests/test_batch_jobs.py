@@ -136,6 +136,25 @@ def test_a_hidden_report_is_not_taken_for_an_empty_one(spark, tmp_path):
     assert_rows(Report(spark, str(tmp_path / "_report.txt"), None).rows(), [(1, "a", 2, 2)])
 
 
+def test_reports_read_together_keep_their_own_positions_and_totals(spark, as_if_large, tmp_path):
+    texts = {
+        "a b+é%20[*]/r.txt": "total_words:900\n" + "".join(f"w{index}\t1\n" for index in range(900)),
+        "day=1/deep/r.txt": "no\t2\nheader\n",
+        "wordless/r.txt": "total_words:0\n",
+        "empty/r.txt": "",
+        "_hidden.txt": "total_words:2\na\t2\n",
+    }
+    write_files(tmp_path, texts)
+    reports = {name: Report(spark, str(tmp_path / name), None) for name in texts}
+    alone = [(name, *row) for name, report in reports.items() for row in report.rows().collect()]
+    assert len(alone) == 903
+    assert_rows(Report.rows(*reports.values(), name=list(reports)), alone)
+    report = reports["empty/r.txt"]
+    for other in (report, replace(reports["wordless/r.txt"], row_format="csv")):
+        with pytest.raises(ValueError):
+            report.rows(other)
+
+
 def test_rows_once_read_outlast_the_next_publication(spark, tmp_path):
     report = Report(spark, str(tmp_path / "report.txt"), None)
     report.publish(spark.createDataFrame([("old", 1)], ["word", "count"]))

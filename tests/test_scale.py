@@ -104,6 +104,21 @@ def test_word_pairs_shuffle_no_text(spark, sample_dir, large_tables, materialize
     assert not re.search(r"(Exchange|keys=\[).*value#|SortMergeJoin", plan)
 
 
+def test_the_reports_of_all_folders_are_read_back_in_one_scan_per_mode(spark, tmp_path, materialized_plans):
+    day = awkward_tables.at(0)
+    uploads = {1: ("in", "a.txt"), 2: ("other/é", "a.txt"), 3: ("wordless", "a.txt"), 4: ("hidden", "_a.txt")}
+    lines = [(1, 1, 'a,"b'), (1, 1, 'a,"b'), (1, 2, None), (1, 3, "c"), (2, 1, "d"), (3, 1, ""), (4, 1, "no")]
+    data = {
+        "corpus_files": [(file_id, *name, None, day, None) for file_id, name in uploads.items()],
+        "corpus_lines": [(file_id, line_no, uploads[file_id][0], day, None, text) for file_id, line_no, text in lines],
+    }
+    rows = all_queries()["land_batch_and_stream"](spark, awkward_tables.write(tmp_path, data))
+    counted = [("in", 1, 'a,"b', 2, 3), ("in", 2, "c", 1, 3), ("other/é", 1, "d", 1, 1)]
+    assert_rows(rows, [(folder, mode, *row) for folder, *row in counted for mode in ("batch", "stream")])
+    assert sum("file_block_start" in plan for plan in materialized_plans) == 2
+    assert "FileScan" not in final_plan(rows)
+
+
 def test_a_flat_folder_gives_its_top_words_without_grouping_by_word(spark):
     lines = spark.range(30_000).selectExpr("'logs' AS folder", "concat('get ok id', id) AS value")
     top = estimate_top_words(lines, "folder")

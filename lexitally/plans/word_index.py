Size the tasks of word_file_index by the amount of text

Symptom: A scan task held a row for every word of every file in its split, and later tasks a fixed share of the index, so larger splits and corpora spilled.
Evidence: On 0.08 GB a task held 185 MB for a 10 MB split, and 101 MB in the sort. Nothing spills yet at that size.
Fix: Use a task per 4 MiB of text for counting, joining and sorting. Short files are dealt out whole before they are tokenized; only long ones are combined in the scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1465 -> 1303 s, shuffle 3.96 -> 3.53 GB, spill 1.10 -> 0.00 GB, read 1.48 -> 3.06 GB, longest task 55 -> 6 s, peak JVM execution memory of a task 885 -> 302 MB; at 6 GB of input CPU 7850 -> 7643 s, shuffle 30.68 -> 31.61 GB, spill 8.91 -> 0.18 GB, read 8.80 -> 18.37 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1342 -> 1208 MB; with hot keys, at 1 GB of input CPU 1440 -> 1298 s, shuffle 3.96 -> 3.53 GB, spill 1.10 -> 0.00 GB, read 1.48 -> 3.06 GB, longest task 55 -> 7 s, peak JVM execution memory of a task 906 -> 302 MB.

@@ -1,5 +1,6 @@
 """An inverted index: for any word, which files hold it, how often and where first."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +9,50 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from lexitally.operators.counting import tokenize
 from lexitally.operators.keywords import with_file_frequency
+from lexitally.operators.skew import lookup_join
+from lexitally.session import session_defaults, shuffle_partitions
 from lexitally.sources.filesystem import escape_glob
 from lexitally.sources.tables import write_table
 from lexitally.workspace import materialize
 
+# While they are counted or sorted, the index rows of short files take about ten times the room of their text.
+TEXT_BYTES_PER_TASK = 4 << 20
+_INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_word_index(lines: DataFrame, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """Replace the index at ``path`` and return it.
 
     The rows are sorted by word and file. Parquet statistics then lead a lookup to a few row groups,
     while the rows of a word that every file has are still split over many tasks.
+
+    The number of tasks follows the size of the text. Short files are dealt out whole and counted where they arrive,
+    as counting them in the scan would hold a row for every word of every file in a split. A file beyond one task's
+    share is counted in the scan, where its words repeat enough to combine.
     """
-    postings = (
-        tokenize(lines, ["file_id", "line_no"], tokenizer=tokenizer)
-        .groupBy("word", "file_id")
-        .agg(F.count("*").alias("count"), F.min("line_no").alias("first_line_no"))
-    )
-    return write_table(with_file_frequency(materialize(postings)).orderBy("word", "file_id"), path)
+    spark, lines = lines.sparkSession, lines.where(F.col("value") != "").select("file_id", "line_no", "value")
+    sizes = materialize(lines.groupBy("file_id").agg(F.sum(F.octet_length("value")).alias("bytes")))
+    text_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(shuffle_partitions(spark), math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
+
+    long_files = sizes.where(F.col("bytes") > text_bytes / tasks).select("file_id")
+    short = lookup_join(lines, long_files, ["file_id"], "anti").repartition(tasks, "file_id")
+    long = lookup_join(lines, long_files, ["file_id"], "semi")
+    # The shuffles that Spark adds need as many tasks, above all the join to a vocabulary too large to broadcast.
+    with session_defaults(spark, {_INITIAL_TASKS_SETTING: str(tasks)}):
+        postings = materialize(_postings(short, tokenizer).union(_postings(long, tokenizer)))
+        ranges = with_file_frequency(postings).repartitionByRange(tasks, "word", "file_id")
+        return write_table(ranges.sortWithinPartitions("word", "file_id"), path)
 
 
 def find_words(spark: SparkSession, path: str, words: Sequence[str]) -> DataFrame:
     """The index rows of some words."""
     return spark.read.parquet(escape_glob(path)).where(F.col("word").isin(*words))
+
+
+def _postings(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    return (
+        tokenize(lines, ["file_id", "line_no"], tokenizer=tokenizer)
+        .groupBy("word", "file_id")
+        .agg(F.count("*").alias("count"), F.min("line_no").alias("first_line_no"))
+    )

@@ -5,11 +5,13 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lexitally import ReportKey, ReportSettings, Tokenizer
+from lexitally.plans import word_index
 from lexitally.plans.batch_report import run_batch_report, run_staged_report
 from lexitally.plans.configured_reports import read_configured_reports, run_configured_reports
 from lexitally.plans.quarantine import load_count_lines
@@ -19,7 +21,7 @@ from lexitally.sources.filesystem import FileStore
 from lexitally.sources.reports import Report, publish_reports
 from lexitally.sources.tables import SCHEMAS, read_table
 from lexitally.sources.text import read_text_folder, write_normalized
-from tests.helpers import assert_rows, final_plan, names_in, ranked, session_settings, write_files
+from tests.helpers import assert_rows, final_plan, names_in, ranked, rows_of, session_settings, write_files
 from tests.plain_fernet import made_up_key, unseal
 
 FILES = {"1.txt": "The cat, the dog.\n\nTHE end", "2.txt": "dog 10 9\r\n"}
@@ -245,6 +247,26 @@ def test_the_word_index_is_replaced_and_lookups_reach_the_scan(spark, sample_dir
     assert "PushedFilters: [In(word" in final_plan(found)
 
 
+@pytest.mark.parametrize("n_files", [400, 800])
+def test_the_word_index_gets_more_tasks_for_more_text_and_stays_sorted(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(word_index, "TEXT_BYTES_PER_TASK", 500, raising=False)
+    build_word_index(spark.range(n_files).selectExpr("id file_id", "1L line_no", "'b a b' value"), str(tmp_path))
+    parts = [rows_of(pq.read_table(part)) for part in sorted(tmp_path.glob("part-*"))]
+    assert len(parts) == n_files / 100 and max(map(len, parts)) < 400
+    expected = [(word, file, count, 1, n_files) for word, count in (("a", 1), ("b", 2)) for file in range(n_files)]
+    assert [row for part in parts for row in part] == expected
+
+
+@pytest.mark.parametrize(("long_id", "short_id"), [(1, None), (None, 1)])
+def test_the_word_index_takes_odd_rows_of_long_and_short_files(spark, as_if_large, tmp_path, long_id, short_id):
+    odd = [(7, "A b"), (7, "A b"), (None, "c"), (1, None), (2, ""), (3, "?")]
+    lines = [(file_id, *line) for file_id in (long_id, short_id) for line in odd]
+    lines += [(long_id, 5, "a " * 50), (2, 1, None)]
+    index = build_word_index(spark.createDataFrame(lines, "file_id LONG, line_no LONG, value STRING"), str(tmp_path))
+    alike = [(word, file, *facts) for file in (long_id, short_id) for word, *facts in (("b", 2, 7), ("c", 1, None))]
+    assert_rows(index, [(*row, 2) for row in (("a", long_id, 52, 5), ("a", short_id, 2, 7), *alike)])
+
+
 def test_a_store_removes_only_folders_of_its_own(spark, tmp_path):
     store = FileStore(spark)
     own, foreign = store.new_folder(str(tmp_path), "own"), FileStore(spark).new_folder(str(tmp_path), "foreign")

Shuffle the pairs of word_pair_counts once

Symptom: Every pair was shuffled by its words and its line's number of copies, then again by its words, only to discount the few resent lines.
Evidence: At sf0.1 the query wrote 87 MB of shuffle and read 98 MB for 7 MB of input. On 0.08 GB these two shuffles were 560 of 703 MB.
Fix: Discount the resent lines in a branch of their own, and sum all pairs in one shuffle under a single string key.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1629 -> 1337 s, shuffle 8.80 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.42 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 910 -> 776 MB; at 6 GB of input CPU 8509 -> 5952 s, shuffle 37.89 -> 20.61 GB, spill 8.01 -> 0.72 GB, read 9.72 -> 14.57 GB, longest task 84 -> 65 s, peak JVM execution memory of a task 1040 -> 1208 MB; with hot keys, at 1 GB of input CPU 1776 -> 1363 s, shuffle 8.80 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.42 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 910 -> 776 MB.

@@ -28,22 +28,34 @@ def pairs_within_lines(
 def count_word_pairs(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """Count consecutive words of each file, also across line ends; resent lines count once.
 
-    The text is scanned twice instead of being shuffled. The first scan keeps only each line's first and last word,
-    which give the pairs that span lines and show which lines were resent. The second counts the pairs within lines,
-    where a line that came n times weighs 1/n.
+    The text is scanned again instead of being shuffled. The first scan keeps only each line's first and last word,
+    which give the pairs that span lines and show which lines were resent. Those lines are counted apart, where one that
+    came n times weighs 1/n, so that all other pairs are shuffled just once.
     """
-    lines, words = lines.where(tokenizer.has_words("value")).select(*_LINE, "value"), tokenizer.words("value")
-    ends = lines.select(*_LINE, words[0].alias("opening"), F.element_at(words, -1).alias("closing"))
+    lines, words = lines.select(*_LINE, "value"), tokenizer.words("value")
+    ends = lines.where(tokenizer.has_words("value")).select(
+        *_LINE, words[0].alias("opening"), F.element_at(words, -1).alias("closing")
+    )
     edges = materialize(ends.groupBy(ends.columns).agg(F.count("*").alias("copies")))
     across_lines = (
         with_previous(edges, ["file_id"], "line_no", F.col("closing"), "first_word")
         .where(F.col("first_word").isNotNull())
-        .select(F.lit(1).alias("copies"), "first_word", F.col("opening").alias("second_word"))
+        .select("first_word", F.col("opening").alias("second_word"))
+    )
+    resent = edges.where("copies > 1").select(*_LINE, "copies")
+
+    # No word holds a space, and one string takes less room in a shuffle than two.
+    pair = F.concat_ws(" ", *PAIR).alias("pair")
+    in_single_lines = pairs_within_lines(lookup_join(lines, resent, _LINE, "anti"), tokenizer)
+    in_resent_lines = (
+        pairs_within_lines(lookup_join(lines, resent, _LINE), tokenizer, ["copies"])
+        .groupBy(pair, "copies")
+        .count()
+        .select("pair", F.expr("count div copies").alias("count"))
     )
-    weighed = lookup_join(lines, edges.where("copies > 1").select(*_LINE, "copies"), _LINE, "left")
-    within_lines = pairs_within_lines(weighed.fillna({"copies": 1}), tokenizer, ["copies"])
-    tallies = within_lines.unionByName(across_lines).groupBy(*PAIR, "copies").count()
-    return tallies.groupBy(*PAIR).agg(F.sum(F.expr("count div copies")).alias("count"))
+    tallies = in_single_lines.union(across_lines).select(pair, F.lit(1).alias("count")).union(in_resent_lines)
+    halves = [F.substring_index("pair", " ", end).alias(word) for word, end in zip(PAIR, (1, -1))]
+    return tallies.groupBy("pair").agg(F.sum("count").alias("count")).select(*halves, "count")
 
 
 def with_lift(pairs: DataFrame) -> DataFrame:

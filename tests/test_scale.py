@@ -4,12 +4,13 @@ import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from lexitally import workspace
-from lexitally.operators import ordering, skew
+from lexitally.operators import ordering, sequences, skew
 from lexitally.operators.counting import count_words
 from lexitally.operators.sketches import estimate_top_words
 from lexitally.operators.uploads import lines_of
@@ -104,6 +105,36 @@ def test_word_pairs_shuffle_no_text(spark, sample_dir, large_tables, materialize
     assert not re.search(r"(Exchange|keys=\[).*value#|SortMergeJoin", plan)
 
 
+def test_the_pairs_of_lines_that_came_once_are_shuffled_once(spark, large_tables):
+    words = "array_join(transform(sequence(0, 50), place -> concat(id, 'w', place)), ' ') AS value"
+    lines = spark.range(100).selectExpr("0L AS file_id", "id AS line_no", words)
+    written, _ = shuffled_rows(spark, lambda: sequences.count_word_pairs(lines).collect())
+    assert 5_099 <= written < 6_000
+
+
+def test_word_pairs_pass_over_resent_wordless_and_unnumbered_lines(spark, as_if_large):
+    copies = {(1, 1, "a b"): 3, (1, 2, None): 2, (1, 3, "?"): 1, (1, 4, "a"): 2, (1, 5, "b a b"): 1, (1, 64, "c"): 4}
+    copies |= {(1, 99, "a"): 1, (None, None, "a b"): 2, (None, 1, "x"): 1, (2, 1, ""): 1}
+    lines = spark.createDataFrame(Counter(copies).elements(), "file_id LONG, line_no LONG, value STRING")
+    expected = [("a", "b", 4), ("b", "a", 2), ("b", "c", 1), ("c", "a", 1), ("b", "x", 1)]
+    assert_rows(sequences.count_word_pairs(lines), expected)
+
+
+def shuffled_rows(spark, action):
+    """How many rows all the stages of an action write to shuffles, and how many they read from them."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleReadRecords() for stage in stages)
+
+
 def test_the_reports_of_all_folders_are_read_back_in_one_scan_per_mode(spark, tmp_path, materialized_plans):
     day = awkward_tables.at(0)
     uploads = {1: ("in", "a.txt"), 2: ("other/é", "a.txt"), 3: ("wordless", "a.txt"), 4: ("hidden", "_a.txt")}

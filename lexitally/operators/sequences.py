Shuffle less in word_pair_counts when lookups are large

Symptom: With a vocabulary too large to broadcast, every pair was shuffled to meet the total of its first word and again for that of its second.
Evidence: The broadcast word totals grow from 13 MB at sf0.1 to 48 MB on 0.08 GB, so larger corpora take this path.
Fix: Look up only the words that make up a millionth of the text or more, and let the pairs with a rarer word add up their own totals. Resent and other lines share one lookup.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1629 -> 1337 s, shuffle 8.80 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.42 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 910 -> 776 MB; at 6 GB of input CPU 8509 -> 5952 s, shuffle 37.89 -> 20.61 GB, spill 8.01 -> 0.72 GB, read 9.72 -> 14.57 GB, longest task 84 -> 65 s, peak JVM execution memory of a task 1040 -> 1208 MB; with hot keys, at 1 GB of input CPU 1776 -> 1363 s, shuffle 8.80 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.42 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 910 -> 776 MB.

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import DEFAULT_TOKENIZER, Tokenizer, word_windows
 from lexitally.operators.counting import grand_total
 from lexitally.operators.ordering import with_previous
-from lexitally.operators.skew import lookup_join
+from lexitally.operators.skew import fits_broadcast, lookup_join
 from lexitally.workspace import materialize
 
 PAIR = ("first_word", "second_word")
@@ -16,6 +16,8 @@ _LINE = ("file_id", "line_no")
 
 # A frequent phrase takes up at least one in this many positions, so no length has more phrases than this.
 PHRASE_RARITY = 100_000
+# The same bound on the words whose totals are looked up when the whole vocabulary is too large to broadcast.
+COMMON_WORD_RARITY = 1_000_000
 
 
 def pairs_within_lines(
@@ -42,13 +44,13 @@ def count_word_pairs(lines: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER)
         .where(F.col("first_word").isNotNull())
         .select("first_word", F.col("opening").alias("second_word"))
     )
-    resent = edges.where("copies > 1").select(*_LINE, "copies")
+    weighed = lookup_join(lines, edges.where("copies > 1").select(*_LINE, "copies"), _LINE, "left")
 
     # No word holds a space, and one string takes less room in a shuffle than two.
     pair = F.concat_ws(" ", *PAIR).alias("pair")
-    in_single_lines = pairs_within_lines(lookup_join(lines, resent, _LINE, "anti"), tokenizer)
+    in_single_lines = pairs_within_lines(weighed.where(F.isnull("copies")), tokenizer)
     in_resent_lines = (
-        pairs_within_lines(lookup_join(lines, resent, _LINE), tokenizer, ["copies"])
+        pairs_within_lines(weighed.where(F.isnotnull("copies")), tokenizer, ["copies"])
         .groupBy(pair, "copies")
         .count()
         .select("pair", F.expr("count div copies").alias("count"))
@@ -62,7 +64,7 @@ def with_lift(pairs: DataFrame) -> DataFrame:
     """Add ``lift``: how many times more often a pair occurs than if its words were independent."""
     pairs = scored = materialize(pairs)
     for word, name in zip(PAIR, ("starting", "ending")):
-        scored = lookup_join(scored, materialize(pairs.groupBy(word).agg(F.sum("count").alias(name))), [word])
+        scored = _with_word_totals(scored, materialize(pairs.groupBy(word).agg(F.sum("count").alias(name))))
     lift = F.col("count").cast("double") * grand_total(pairs) / (F.col("starting").cast("double") * F.col("ending"))
     return scored.select(*PAIR, "count", lift.alias("lift"))
 
@@ -92,6 +94,21 @@ def frequent_phrases(
     return _mark_maximal(phrases.select("phrase", F.array_size(F.split("phrase", " ")).alias("n_words"), "count"))
 
 
+def _with_word_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to each pair the total of one of its words; ``totals`` has that word's column and the sum of its counts.
+
+    If there are too many words to broadcast, only the common ones are looked up, which settles most pairs where they
+    lie. The other pairs are shuffled to add up their own totals, and a rare word is never a hot key.
+    """
+    word, name = totals.columns
+    if fits_broadcast(totals):
+        return lookup_join(pairs, totals, [word])
+    common = totals.where(F.col(name) >= totals.agg(F.sum(name)).scalar() / COMMON_WORD_RARITY)
+    looked_up = lookup_join(pairs, materialize(common), [word], "left")
+    rare = looked_up.where(F.isnull(name)).withColumn(name, F.sum("count").over(Window.partitionBy(word)))
+    return looked_up.where(F.isnotnull(name)).unionByName(rare)
+
+
 def _windows(lines: DataFrame, tokenizer: Tokenizer, width: int, keep: Sequence[str] = ()) -> DataFrame:
     split = lines.select(*keep, tokenizer.words("value").alias("words"))
     return split.select(*keep, F.inline(word_windows(F.col("words"), width)))

@@ -120,6 +120,17 @@ def test_word_pairs_pass_over_resent_wordless_and_unnumbered_lines(spark, as_if_
     assert_rows(sequences.count_word_pairs(lines), expected)
 
 
+def test_only_pairs_with_a_rare_word_are_shuffled_for_their_lift(spark, large_tables, monkeypatch):
+    counts = [(f"a{first}", f"b{second}", 100) for first in range(60) for second in range(60)]
+    counts += [pair for n in range(50) for pair in ((f"r{n}", "b1", 1), ("a1", f"r{n}", 2), (f"r{n}", f"r{n}", 3))]
+    pairs = spark.createDataFrame([*counts, (None, "b1", 1), ("a1", None, 9_000)], [*sequences.PAIR, "count"])
+    expected, scored = sequences.with_lift(pairs).collect(), []
+    monkeypatch.setattr(sequences, "COMMON_WORD_RARITY", 1_000, raising=False)
+    with session_settings(spark, {skew.BROADCAST_LIMIT_SETTING: "4000"}):
+        written, _ = shuffled_rows(spark, lambda: scored.extend(sequences.with_lift(pairs).collect()))
+    assert Counter(scored) == Counter(expected) and written < len(counts) / 2
+
+
 def shuffled_rows(spark, action):
     """How many rows all the stages of an action write to shuffles, and how many they read from them."""
     context, group = spark.sparkContext, uuid4().hex
